@@ -10,9 +10,15 @@ from skyledger.functions.numbers import is_finite, pearson, percentile_rank, var
 from skyledger.operators.joins import lookup
 from skyledger.operators.ordering import with_rows_before
 from skyledger.operators.rollups import city_summary
-from skyledger.schema import KEY, MEASURES, TEMP_MAX, Measure
+from skyledger.operators.streaks import with_streaks
+from skyledger.schema import KEY, MEASURES, PRECIPITATION, TEMP_MAX, TEMP_MIN, Measure
 from skyledger.storage.scratch import stage
 
+# Thresholds of the ETCCDI climate indices.
+SUMMER_DAY_CELSIUS = 25.0
+TROPICAL_NIGHT_CELSIUS = 20.0
+WET_DAY_MM = 1.0
+
 
 def seasonal_normals(facts: DataFrame) -> DataFrame:
     """Per city, month of the year and measure: the distribution of its plausible values over all years."""
@@ -77,6 +83,23 @@ def heat_spells(facts: DataFrame, percent: int = 90, min_days: int = 3) -> DataF
     )
 
 
+def annual_indices(facts: DataFrame) -> DataFrame:
+    """Per city and year, the customary indices of climate extremes, from plausible values only."""
+    high, low, rain = plausible(TEMP_MAX), plausible(TEMP_MIN), plausible(PRECIPITATION)
+    year = F.year("observed_date")
+    # A dry day carries its year as its value, so that the turn of the year ends a spell.
+    days = with_streaks(facts, {"dry_spell": F.when(rain < WET_DAY_MM, year)})
+    return days.groupBy("city_id", year.alias("year")).agg(
+        F.count("*").alias("days_observed"),
+        F.count_if(low < 0).alias("frost_days"),
+        F.count_if(high > SUMMER_DAY_CELSIUS).alias("summer_days"),
+        F.count_if(low > TROPICAL_NIGHT_CELSIUS).alias("tropical_nights"),
+        F.count_if(rain >= WET_DAY_MM).alias("wet_days"),
+        F.max(rain).alias("wettest_day_mm"),
+        F.zeroifnull(F.max("dry_spell.days")).alias("longest_dry_spell"),
+    )
+
+
 def diurnal_range_correlations(facts: DataFrame, cities: DataFrame, sites: DataFrame) -> DataFrame:
     """How closely a city's diurnal range follows its distance from the sea, its elevation and its latitude."""
     factors = ["coast_km", "elevation_m", "abs_latitude"]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import utc_date
+from skyledger.functions.dates import real_date, utc_date
 from skyledger.functions.measures import has_any_value, per_measure, plausible
 from skyledger.functions.numbers import finite, is_finite, millionths
 from skyledger.operators.checks import VALUE_CHECKS, counted_by_any, profile, results
@@ -32,6 +32,31 @@ def check_failure_trend(landings: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def window_audit(landings: DataFrame, landed: DataFrame) -> DataFrame:
+    """The landings whose dates are not those that were asked for, which none of the checks looks at.
+
+    ``stray_rows`` have no real date inside the window. ``short_cities`` came, but not with every day of it,
+    and together lack ``missing_days``.
+    """
+    windows = landings.select("landing_id", "range_start", "range_end")
+    day = real_date("observed_date")
+    asked_day = F.when(day.between(F.col("range_start"), F.col("range_end")), day)
+    lacking = F.datediff("range_end", "range_start") + 1 - F.col("days")
+    return (
+        lookup(landed, windows, ["landing_id"])
+        .select(*windows.columns, "city_id", asked_day.alias("day"))
+        .groupBy(*windows.columns, "city_id")
+        .agg(F.count_if(F.col("day").isNull()).alias("strays"), F.count_distinct("day").alias("days"))
+        .groupBy("landing_id")
+        .agg(
+            F.sum("strays").alias("stray_rows"),
+            F.count_if(lacking > 0).alias("short_cities"),
+            F.sum(F.greatest(lacking, F.lit(0))).alias("missing_days"),
+        )
+        .where("stray_rows + missing_days > 0")
+    )
+
+
 def settling_lag(landed: DataFrame) -> DataFrame:
     """By a day's age when it was fetched: how often it came empty, or with a mean that later changed."""
     rows = with_real_dates(landed).select(

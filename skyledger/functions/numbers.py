@@ -1,10 +1,8 @@
 """Decimal-exact arithmetic on doubles.
 
-Values are scaled to whole millionths. Whole numbers add up exactly in a double, so sums do not depend on
-row order or partitioning and a result that lies on a rounding tie is recognised as one. This is several
-times faster than casting every value to DECIMAL, and an absurdly large reading costs precision instead of
-failing the job. Results are exact while a sum stays below 1e9 in the measure's own unit, which one city's
-history does; ``pooled_mean`` covers sums over many cities.
+Values are added up as whole millionths, so sums do not depend on row order or partitioning and a result on
+a rounding tie is recognised as one. Only the sums become DECIMAL, which is several times faster than
+casting every value, and no finite reading, however absurd, overflows.
 """
 
 import math
@@ -13,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MILLION = 1e6
-MILLIONTHS_PER_HUNDREDTH = 10_000
 
 # Moves an exact half one step away from zero, so that rint() does not round it to the even side.
 _PAST_THE_TIE = math.nextafter(1.0, 2.0)
@@ -29,13 +26,9 @@ def finite(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
-def _nearest_whole(value: Column) -> Column:
-    return F.rint(value * _PAST_THE_TIE)
-
-
 def millionths(value: Column) -> Column:
     """``value`` at six decimals as a whole number of millionths, halves away from zero."""
-    return _nearest_whole(value * MILLION)
+    return F.rint(value * MILLION * _PAST_THE_TIE)
 
 
 def exceeds(value: Column, limit: float) -> Column:
@@ -43,15 +36,21 @@ def exceeds(value: Column, limit: float) -> Column:
     return millionths(F.abs(value)) > limit * MILLION
 
 
-def rounded_mean(total: Column, count: Column | int) -> Column:
-    """A total of millionths divided by ``count``, at two decimals with halves away from zero."""
-    # Adding zero turns -0.0 into 0.0.
-    return _nearest_whole(total / (count * MILLIONTHS_PER_HUNDREDTH)) / 100 + 0.0
+def summands(value: Column) -> tuple[Column, Column]:
+    """A finite value as two parts that each add up exactly: BIGINT millionths, and whole units as a double.
+
+    The second part is zero unless the value is so large that its millionths could overflow a sum.
+    """
+    units = F.when(F.abs(value) < MILLION, 0.0).otherwise(F.rint(value))
+    return millionths(value - units).cast("long"), units
 
 
-def rounded_total(total: Column) -> Column:
-    """A total of millionths at two decimals, halves away from zero."""
-    return rounded_mean(total, 1)
+def rounded_quotient(millionths_sum: str, units_sum: str, divisor: str = "1") -> Column:
+    """Summed ``summands`` divided by a count, at two decimals with halves away from zero."""
+    total = f"(CAST({units_sum} AS DECIMAL(20, 0)) * 1000000 + {millionths_sum})"
+    hundredths = f"({total} + bigint(sign({total})) * 5000 * {divisor}) div (10000 * {divisor})"
+    # A double of 1e16 or more has no decimals to get right.
+    return F.expr(f"if(abs({units_sum}) < 1e16, ({hundredths}) / 100, {units_sum} / {divisor})")
 
 
 def rounded_value(value: Column | str) -> Column:
@@ -59,15 +58,6 @@ def rounded_value(value: Column | str) -> Column:
     return F.round(F.round(value, 6), 2)
 
 
-def pooled_mean(total: str, count: str) -> Column:
-    """Aggregate: ``rounded_mean`` over many partial totals, summed as decimals to stay exact at any size."""
-    exact_total = f"sum(try_cast({total} AS DECIMAL(28, 0)))"
-    divisor = f"(sum({count}) * {MILLIONTHS_PER_HUNDREDTH})"
-    exact = F.expr(f"sign({exact_total}) * ((abs({exact_total}) + {divisor} div 2) div {divisor})")
-    fits_decimal = F.max(F.abs(total)) < 1e22
-    return F.when(fits_decimal, exact / 100 + 0.0).otherwise(rounded_mean(F.sum(total), F.sum(count)))
-
-
 def percentile_rank(count: Column, percent: int) -> Column:
     """The rank ``ceil(count * percent / 100)``, from 1, in integer arithmetic."""
     return F.call_function("div", count.cast("long") * percent + 99, F.lit(100))

@@ -24,8 +24,8 @@ def refresh_gold(warehouse: Warehouse, loaded: DataFrame) -> None:
     """
     month = month_start("observed_date").alias("month")
     touched = stage(loaded.select("city_id", month).distinct())
-    days = F.explode(F.sequence("month", F.last_day("month"))).alias("observed_date")
-    nearby = warehouse.facts.read_periods_of(touched.select("month").distinct().select(days))
+    whole_months = F.explode(F.sequence("month", F.last_day("month"))).alias("observed_date")
+    nearby = warehouse.facts.read_periods_of(touched.select("month").distinct().select(whole_months))
     affected = nearby.select("*", month).join(touched, ["city_id", "month"], "left_semi").drop("month")
     merge_months(warehouse, month_totals(affected))
     rebuild_summary(warehouse)

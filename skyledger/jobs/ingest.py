@@ -19,7 +19,7 @@ from skyledger.jobs.restore import restore_lost_facts
 from skyledger.operators import payloads
 from skyledger.operators.checks import REAL_DATES, STANDARD_CHECKS, Check, profile
 from skyledger.operators.cities import configured_cities
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, spread
 from skyledger.operators.keyed import conform, latest
 from skyledger.operators.outcomes import MESSAGE_LIMIT, run_outcomes, source_failures
 from skyledger.operators.requests import build_requests, runnable, with_window
@@ -40,14 +40,6 @@ class RunFailed(RuntimeError):
     """A run loaded nothing. It has been logged; the message says why."""
 
 
-def new_run(
-    spark: SparkSession, start: date | None = None, end: date | None = None, days: int | None = None
-) -> DataFrame:
-    """The request for one run that starts now, under a new id."""
-    values = (uuid.uuid4().hex[:12], datetime.now(UTC), start, end, days)
-    return conform(spark.range(1).select(*map(F.lit, values)).toDF(*RUN_REQUEST.names), RUN_REQUEST)
-
-
 @dataclass(frozen=True)
 class IngestJob:
     """Runs requests for all cities of ``config`` against ``archive`` and into ``warehouse``.
@@ -64,9 +56,17 @@ class IngestJob:
     gold: bool = True
     export: bool = True
 
-    def run_window(self, start: date | None = None, end: date | None = None, days: int | None = None) -> Row:
-        """Ingest one date window, by default the last settled day. Raises ``RunFailed`` if it is not loaded."""
-        outcome = self.run(new_run(self.warehouse.spark, start, end, days)).first()
+    def run_window(
+        self,
+        start: date | None = None,
+        end: date | None = None,
+        days: int | None = None,
+        run_id: str | None = None,
+    ) -> Row:
+        """Ingest one date window now, by default the last settled day. Raises ``RunFailed`` if it fails."""
+        values = (run_id or uuid.uuid4().hex[:12], datetime.now(UTC), start, end, days)
+        request = self.warehouse.spark.range(1).select(*map(F.lit, values)).toDF(*RUN_REQUEST.names)
+        outcome = self.run(conform(request, RUN_REQUEST)).first()
         if outcome.status != "succeeded":
             raise RunFailed(f"run {outcome.run_id} failed: {outcome.message}")
         return outcome
@@ -97,8 +97,7 @@ class IngestJob:
 
     def load(self, requests: DataFrame) -> DataFrame:
         """Fetch, land and check every run, and upsert the accepted ones. It may be repeated."""
-        cities = stage(configured_cities(self.config))
-        self.warehouse.cities.upsert(cities)
+        cities = self.warehouse.cities.upsert(configured_cities(self.config))
         restore_lost_facts(self.warehouse)
 
         runs = with_window(requests, self.lag_days).withColumn("landing", landing_name())
@@ -123,7 +122,7 @@ class IngestJob:
     def _fetch(self, requests: DataFrame) -> DataFrame:
         """Decoded answers to all requests. Answers are kept, and a run never asks for a city twice."""
         kept, key = self.warehouse.payloads, list(REQUEST_KEY)
-        requests = stage(requests)
+        requests = stage(spread(requests, key))
         kept.append(self.archive.fetch(requests.join(kept.read_periods_of(requests), key, "left_anti")))
         decoded = payloads.decode(requests.join(kept.read_periods_of(requests).select(*key, "payload"), key))
         failure = payloads.failure_message().alias("failure")

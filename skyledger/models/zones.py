@@ -22,8 +22,8 @@ def climate_profiles(facts: DataFrame, min_days: int = 300) -> DataFrame:
     return profiles.where(F.col("days") >= min_days).drop("days")
 
 
-def assign_zones(profiles: DataFrame, zones: int = 4, starts: int = 3) -> DataFrame:
-    """Add each city's ``zone``, from 1 for the coolest: the best of several k-means fits.
+def assign_zones(profiles: DataFrame, zones: int = 4, seed: int = 0) -> DataFrame:
+    """Add each city's ``zone``, from 1 for the coolest, as found by k-means.
 
     The features are standardised first, so that none dominates by its unit.
     """
@@ -33,9 +33,7 @@ def assign_zones(profiles: DataFrame, zones: int = 4, starts: int = 3) -> DataFr
     if distinct_points < 2:
         return profiles.withColumn("zone", F.lit(1))
 
-    kmeans = KMeans(k=distinct_points, initSteps=zones, maxIter=100, tol=1e-3)
-    fits = (kmeans.fit(points, {kmeans.seed: seed}) for seed in range(starts))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = [tuple(centre) for centre in best.clusterCenters()]
+    model = KMeans(k=distinct_points, initSteps=zones, maxIter=100, tol=1e-3, seed=seed).fit(points)
+    centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
-    return best.transform(points).select(*profiles.columns, numbers[F.col("prediction")].alias("zone"))
+    return model.transform(points).select(*profiles.columns, numbers[F.col("prediction")].alias("zone"))

@@ -88,6 +88,26 @@ def backfill_ranges(facts: DataFrame, cities: DataFrame, today: date) -> DataFra
     return gaps(day_masks(facts), wanted)
 
 
+def merge_gaps(open_ranges: DataFrame, max_refetched_days: int = 30) -> DataFrame:
+    """Join a city's ``gaps`` that only a few stored days separate into one window, with its ``missing_days``.
+
+    The archive limits requests, not days, and loading a day again does no harm.
+    """
+    in_order = Window.partitionBy("city_id").orderBy("start_date")
+    stored_between = F.datediff("start_date", F.lag("end_date").over(in_order)) - 1
+    return (
+        open_ranges.withColumn("is_apart", stored_between > max_refetched_days)
+        .withColumn("window", F.count_if("is_apart").over(in_order))
+        .groupBy("city_id", "window")
+        .agg(
+            F.min("start_date").alias("start_date"),
+            F.max("end_date").alias("end_date"),
+            F.sum("days").alias("missing_days"),
+        )
+        .drop("window")
+    )
+
+
 def coverage_summary(masks: DataFrame) -> DataFrame:
     """Per city: its first and latest date, and the days and gaps that lie open between them."""
     covered_until = F.lag("last_day").over(Window.partitionBy("city_id").orderBy("first_day"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.storage.scratch import stage, stage_sized
+from skyledger.storage.scratch import stage, staged_bytes
 
 HOT_KEY_SETTING = "spark.skyledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -17,6 +17,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle by ``key`` into all of the session's partitions, for a step that does much work per byte.
+
+    Adaptive execution would merge them by size. A join or grouping on the same key reuses this shuffle.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, marked for broadcast; ``None`` if there is none.
 
@@ -38,8 +46,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
         self.key = list(key)
-        self.table, size = stage_sized(table)
-        self._fits = size <= broadcast_limit(table.sparkSession)
+        self.table = stage(table)
+        self._fits = staged_bytes(self.table) <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``rows`` on the left; ``how`` is inner, left, left_semi or left_anti."""

@@ -12,12 +12,10 @@ from skyledger.functions.dates import real_date
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, by name: extra columns are dropped and absent ones are null."""
-    present = set(rows.columns)
-    return rows.select(
+    sources = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
         *(
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType.simpleString())
-            .alias(field.name)
+            f"CAST({sources.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in schema
         )
     )
@@ -38,16 +36,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row that is greatest in the ``order`` columns, nulls being least.
-
-    This is an aggregate, so each task passes on one row per key however often the key repeats.
-    """
-    others = [name for name in rows.columns if name not in key]
-    winners = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("winner"))
-    return winners.select(*key, "winner.*").select(*rows.columns)
-
-
 def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Per key, the first ``count`` rows in ``order``, with their ``rank`` from 1.
 
@@ -55,3 +43,11 @@ def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str
     """
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the whole row that is greatest in the ``order`` columns, nulls being least.
+
+    As in ``first_rows``, each task passes on one row per key, however often the key repeats.
+    """
+    return first_rows(rows, key, [F.desc(name) for name in order], 1).drop("rank")

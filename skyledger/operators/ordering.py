@@ -1,7 +1,7 @@
 """Positions, running totals and predecessors in a total order, without one task seeing all rows.
 
-The rows are sorted into ranges ("slices") and staged, because range boundaries are sampled and would differ
-if a lost partition were computed again. Each slice is then offset by the total of those before it.
+The rows are sorted into ranges ("slices") and staged, because range boundaries are sampled and differ from
+one execution to the next. Each slice is then offset by the total of those before it.
 """
 
 from collections.abc import Mapping, Sequence

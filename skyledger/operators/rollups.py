@@ -10,17 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_start
-from skyledger.functions.numbers import (
-    finite,
-    millionths,
-    pooled_mean,
-    rounded_mean,
-    rounded_total,
-    rounded_value,
-)
+from skyledger.functions.numbers import finite, rounded_quotient, rounded_value, summands
 from skyledger.operators.keyed import stack
 from skyledger.schema import (
     CITY_LABEL,
+    EXACT_SUM,
     GOLD_MONTHLY,
     GOLD_SUMMARY,
     GOLD_TOTALS,
@@ -35,28 +29,37 @@ from skyledger.schema import (
 _MERGE = {"first_date": F.min, "last_date": F.max, "highest": F.max, "lowest": F.min}
 
 
-def totals(facts: DataFrame, by: Sequence[Column | str]) -> DataFrame:
-    """Counts, extremes and exact sums of the finite values per group. Works on a stream too."""
+def _totals(facts: DataFrame, *period: Column) -> DataFrame:
+    """Counts, extremes and exact sums of the finite values per city, and per ``period`` if one is given."""
     highest, lowest = finite(TEMP_MAX.name), finite(TEMP_MIN.name)
     summed = {
-        "temp": millionths(finite(TEMP_MEAN.name)),
-        "range": millionths(highest) - millionths(lowest),
-        "rain": millionths(finite(PRECIPITATION.name)),
-        "wind": millionths(finite(WINDSPEED.name)),
+        "temp": summands(finite(TEMP_MEAN.name)),
+        "range": [high - low for high, low in zip(summands(highest), summands(lowest))],
+        "rain": summands(finite(PRECIPITATION.name)),
+        "wind": summands(finite(WINDSPEED.name)),
     }
-    return facts.groupBy(*by).agg(
+    sums = [
+        total
+        for name, (millionths, units) in summed.items()
+        for total in (
+            F.sum(millionths).cast(EXACT_SUM).alias(f"{name}_millionths"),
+            F.sum(units).alias(f"{name}_units"),
+            F.count(units).alias(f"{name}_days"),
+        )
+    ]
+    return facts.groupBy("city_id", *period).agg(
         F.count("*").alias("days_observed"),
         F.min("observed_date").alias("first_date"),
         F.max("observed_date").alias("last_date"),
         F.max(highest).alias("highest"),
         F.min(lowest).alias("lowest"),
-        *(F.sum(value).alias(f"{name}_total") for name, value in summed.items()),
-        *(F.count(value).alias(f"{name}_days") for name, value in summed.items()),
+        *sums,
     )
 
 
 def month_totals(facts: DataFrame) -> DataFrame:
-    return totals(facts, ["city_id", month_start("observed_date").alias("month")])
+    """The mergeable totals of each city and calendar month. Works on a stream too."""
+    return _totals(facts, month_start("observed_date").alias("month"))
 
 
 def _merged(parts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -65,7 +68,11 @@ def _merged(parts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _mean(name: str) -> Column:
-    return rounded_mean(F.col(f"{name}_total"), F.col(f"{name}_days"))
+    return rounded_quotient(f"{name}_millionths", f"{name}_units", f"{name}_days")
+
+
+def _total(name: str) -> Column:
+    return rounded_quotient(f"{name}_millionths", f"{name}_units")
 
 
 def _labelled(per_city: DataFrame, cities: DataFrame) -> DataFrame:
@@ -79,7 +86,7 @@ def with_monthly_figures(months: DataFrame, cities: DataFrame) -> DataFrame:
             "avg_temp_mean": _mean("temp"),
             "max_temp": rounded_value("highest"),
             "min_temp": rounded_value("lowest"),
-            "total_precipitation": rounded_total(F.col("rain_total")),
+            "total_precipitation": _total("rain"),
             "avg_max_windspeed": _mean("wind"),
         }
     )
@@ -89,7 +96,7 @@ def _summary_figures(per_city: DataFrame) -> DataFrame:
     figures = {
         "avg_temp_mean": _mean("temp"),
         "avg_diurnal_range": _mean("range"),
-        "total_precipitation": rounded_total(F.col("rain_total")),
+        "total_precipitation": _total("rain"),
     }
     return per_city.withColumns(figures).select(*GOLD_SUMMARY.names)
 
@@ -101,7 +108,7 @@ def monthly_city(facts: DataFrame, cities: DataFrame) -> DataFrame:
 
 def city_summary(facts: DataFrame, cities: DataFrame) -> DataFrame:
     """Whole-history weather figures per known city."""
-    return _summary_figures(_labelled(totals(facts, ["city_id"]), cities))
+    return _summary_figures(_labelled(_totals(facts), cities))
 
 
 def summary_from_months(months: DataFrame, cities: DataFrame) -> DataFrame:
@@ -125,15 +132,14 @@ def country_periods(facts: DataFrame, cities: DataFrame) -> DataFrame:
     """
     periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
     months = month_totals(facts).withColumn("period", F.explode(periods)).drop("month")
-    return (
-        _labelled(_merged(months, ["city_id", "period"]), cities)
-        .groupBy("country", "period")
-        .agg(
-            F.count("*").alias("cities"),
-            F.sum("days_observed").alias("days_observed"),
-            pooled_mean("temp_total", "temp_days").alias("avg_temp_mean"),
-            pooled_mean("rain_total", "rain_days").alias("avg_daily_precipitation"),
-            rounded_value(F.max("highest")).alias("max_temp"),
-            rounded_value(F.min("lowest")).alias("min_temp"),
-        )
+    city_periods = _merged(months, ["city_id", "period"]).join(cities.select("city_id", "country"), "city_id")
+    return _merged(city_periods.withColumn("cities", F.lit(1)).drop("city_id"), ["country", "period"]).select(
+        "country",
+        "period",
+        "cities",
+        "days_observed",
+        _mean("temp").alias("avg_temp_mean"),
+        _mean("rain").alias("avg_daily_precipitation"),
+        rounded_value("highest").alias("max_temp"),
+        rounded_value("lowest").alias("min_temp"),
     )

@@ -31,6 +31,11 @@ def heat_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
     return climate.heat_spells(_facts(spark, sf_dir))
 
 
+def annual_climate_indices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Frost days, summer days, tropical nights, wet days and the longest dry spell per city and year."""
+    return climate.annual_indices(_facts(spark, sf_dir))
+
+
 def diurnal_range_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether diurnal range sorts cities by their distance from the sea, their elevation or their latitude."""
     tables = Tables(spark, sf_dir)

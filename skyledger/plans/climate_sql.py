@@ -1,6 +1,16 @@
 """DuckDB SQL with the same results as those queries in ``climate`` that have one right answer."""
 
-from skyledger.plans.shared_sql import HIGH, LOW, MEAN, MEANS, SOUND_EXTREMES, exact, long_form, mean_two_places
+from skyledger.plans.shared_sql import (
+    HIGH,
+    LOW,
+    MEAN,
+    MEANS,
+    RAIN,
+    SOUND_EXTREMES,
+    exact,
+    long_form,
+    mean_two_places,
+)
 
 SEASONAL_NORMALS = f"""
 SELECT city_id, month(observed_date)::INT AS month_of_year, measure, count(*) AS days,
@@ -26,6 +36,22 @@ SELECT city_id, min(observed_date) AS start_date, max(observed_date) AS end_date
 FROM hot GROUP BY city_id, threshold, spell HAVING days >= 3
 """
 
+ANNUAL_CLIMATE_INDICES = f"""
+WITH days AS (
+    SELECT *, year(observed_date)::INT AS year, {RAIN} >= 0 AND {RAIN} < 1 AS is_dry,
+           observed_date - row_number() OVER (PARTITION BY city_id, is_dry ORDER BY observed_date)::INT AS run
+    FROM fact_daily_weather),
+sized AS (SELECT *, count(*) OVER (PARTITION BY city_id, year, is_dry, run) AS run_days FROM days)
+SELECT city_id, year, count(*) AS days_observed,
+       count(*) FILTER ({LOW} >= -70 AND {LOW} < 0) AS frost_days,
+       count(*) FILTER ({HIGH} > 25 AND {HIGH} <= 60) AS summer_days,
+       count(*) FILTER ({LOW} > 20 AND {LOW} <= 50) AS tropical_nights,
+       count(*) FILTER ({RAIN} BETWEEN 1 AND 500) AS wet_days,
+       max({RAIN}) FILTER ({RAIN} BETWEEN 0 AND 500) AS wettest_day_mm,
+       max(if(is_dry, run_days, 0))::INT AS longest_dry_spell
+FROM sized GROUP BY city_id, year
+"""
+
 DIURNAL_RANGE_DRIVERS = f"""
 WITH ranges AS (
     SELECT city_id, {mean_two_places(f"{exact(HIGH)} - {exact(LOW)}")} AS y

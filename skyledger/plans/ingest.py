@@ -32,7 +32,7 @@ ARCHIVE_URL_SETTING = "spark.skyledger.archiveUrl"
 
 
 def _archive(tables: Tables) -> RecordedArchive:
-    return RecordedArchive(tables["archive_responses"])
+    return RecordedArchive(tables.for_parsing("archive_responses"))
 
 
 def _job(tables: Tables) -> IngestJob:
@@ -85,6 +85,13 @@ def ingest_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.gold_summary.read().select(*GOLD_SUMMARY.names)
 
 
+def run_window(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The dates that each run's arguments come to for each city, or why they make no window."""
+    tables = Tables(spark, sf_dir)
+    asked = for_each_city(with_window(tables["run_requests"]), configured_cities(tables["city_config"]))
+    return asked.select(*REQUEST_KEY, "start_date", "end_date", "window_error")
+
+
 def request_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One archive request per run and city. A run with a reversed window is logged as an error instead."""
     tables = Tables(spark, sf_dir)
@@ -108,7 +115,7 @@ def live_archive_fetch(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def payload_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shape verdict on every answer that came with status 200."""
-    answers = Tables(spark, sf_dir)["archive_responses"].where("http_status = 200")
+    answers = Tables(spark, sf_dir).for_parsing("archive_responses").where("http_status = 200")
     decoded = payloads.decode(answers, "body")
     return decoded.select(*ATTEMPT_KEY, "verdict", "measure", "date_count", "value_count").distinct()
 
@@ -144,7 +151,7 @@ def bronze_write(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The variables and units that each run received, to notice when the archive changes either."""
-    return source.schema_drift(Tables(spark, sf_dir)["archive_responses"])
+    return source.schema_drift(Tables(spark, sf_dir).for_parsing("archive_responses"))
 
 
 def source_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:

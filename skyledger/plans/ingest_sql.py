@@ -2,6 +2,7 @@
 
 from skyledger.plans.shared_sql import (
     ANSWERS,
+    ARCHIVE_QUERY,
     CONFIGURED,
     INVERTED,
     MEASURES,
@@ -95,18 +96,17 @@ dimension AS (
 {summary_gold("merged", "dimension")}
 """
 
-
-def _coordinate(name: str) -> str:
-    return f"regexp_replace({name}::VARCHAR::DECIMAL(38, 30)::VARCHAR, '(\\.[0-9]+?)0*$', '\\1')"
-
+RUN_WINDOW = f"""
+WITH {_WINDOWS}, {CONFIGURED}
+SELECT run_id, city_id, start_date, end_date,
+       CASE WHEN start_date > end_date THEN 'end ' || end_date || ' precedes start ' || start_date END
+           AS window_error
+FROM windows, configured
+"""
 
 REQUEST_TABLE = f"""
 WITH {_WINDOWS}, {CONFIGURED}
-SELECT run_id, city_id, start_date, end_date,
-       'latitude=' || {_coordinate("latitude")} || '&longitude=' || {_coordinate("longitude")}
-       || '&start_date=' || start_date || '&end_date=' || end_date
-       || '&daily={each("{m}", "%2C")}&timezone=UTC' AS query
-FROM runs, configured
+SELECT run_id, city_id, start_date, end_date, {ARCHIVE_QUERY} AS query FROM runs, configured
 """
 
 FETCH_PAYLOADS = f"""

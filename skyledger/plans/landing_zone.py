@@ -6,6 +6,12 @@ from skyledger.analytics import landing_zone, sketches
 from skyledger.sources.tables import Tables
 
 
+def landing_window_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landings that hold dates nobody asked for, or lack dates that were asked for."""
+    tables = Tables(spark, sf_dir)
+    return landing_zone.window_audit(tables["landings"], tables["bronze_weather"])
+
+
 def settling_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often values are missing or later changed, by their age when fetched: a test of the archive lag."""
     return landing_zone.settling_lag(Tables(spark, sf_dir)["bronze_weather"])

@@ -1,6 +1,29 @@
 """DuckDB SQL with the same results as the exact queries in ``landing_zone``."""
 
-from skyledger.plans.shared_sql import BAD_VALUES, DATED, MEAN, MEASURES, WIND, accepted_landings, long_form, utc_day
+from skyledger.plans.shared_sql import (
+    BAD_VALUES,
+    DATED,
+    MEAN,
+    MEASURES,
+    WIND,
+    accepted_landings,
+    long_form,
+    real_date,
+    utc_day,
+)
+
+LANDING_WINDOW_AUDIT = f"""
+WITH marked AS (
+    SELECT *, coalesce({real_date()} BETWEEN range_start AND range_end, false) AS is_asked
+    FROM bronze_weather JOIN landings USING (landing_id)),
+cities AS (
+    SELECT landing_id, count(*) FILTER (NOT is_asked) AS strays,
+           greatest(range_end - range_start + 1, 0) - count(DISTINCT observed_date) FILTER (is_asked) AS lacking
+    FROM marked GROUP BY landing_id, range_start, range_end, city_id)
+SELECT landing_id, sum(strays)::BIGINT AS stray_rows, count(nullif(lacking, 0)) AS short_cities,
+       sum(lacking)::BIGINT AS missing_days
+FROM cities GROUP BY landing_id HAVING stray_rows > 0 OR short_cities > 0
+"""
 
 SETTLING_LAG = f"""
 WITH {DATED},

@@ -53,14 +53,15 @@ def gated_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bronze_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every landed JSON line as typed columns, or with what is wrong with it. Bad lines are quarantined."""
-    return set_aside_unreadable(Warehouse.scratch(spark), parse_lines(Tables(spark, sf_dir)["bronze_lines"]))
+    parsed = parse_lines(Tables(spark, sf_dir).for_parsing("bronze_lines"))
+    return set_aside_unreadable(Warehouse.scratch(spark), parsed)
 
 
 def bronze_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The facts after reprocessing the landed files, each with the file that wrote it."""
     tables = Tables(spark, sf_dir)
     warehouse = Warehouse.scratch(spark, tables["fact_daily_weather"])
-    replay_files(warehouse, tables["bronze_lines"])
+    replay_files(warehouse, tables.for_parsing("bronze_lines"))
     return warehouse.facts.read().select(*OBSERVATION.names, "file_name")
 
 
@@ -76,21 +77,21 @@ def import_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The facts after restoring the snapshot over them."""
     tables = Tables(spark, sf_dir)
     warehouse = Warehouse.scratch(spark, tables["fact_daily_weather"])
-    import_snapshot(warehouse, tables["snapshot_lines"])
+    import_snapshot(warehouse, tables.for_parsing("snapshot_lines"))
     return warehouse.facts.read().select(*OBSERVATION.names)
 
 
 def snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A dry run of a restore: the facts that the snapshot would add or change."""
     tables = Tables(spark, sf_dir)
-    snapshot = stage(snapshot_rows(parse_snapshot(tables["snapshot_lines"])))
+    snapshot = stage(snapshot_rows(parse_snapshot(tables.for_parsing("snapshot_lines"))))
     return snapshot_changes(snapshot, tables["fact_daily_weather"])
 
 
 def warehouse_rehydrate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly gold of a warehouse that was rebuilt from nothing but the city list and the snapshot."""
     tables, warehouse = Tables(spark, sf_dir), Warehouse.scratch(spark)
-    rehydrate(warehouse, tables["city_config"], tables["snapshot_lines"])
+    rehydrate(warehouse, tables["city_config"], tables.for_parsing("snapshot_lines"))
     return warehouse.gold_monthly.read().select(*GOLD_MONTHLY.names)
 
 

@@ -6,7 +6,8 @@ from skyledger.analytics import runs
 from skyledger.jobs.gold import rebuild_gold
 from skyledger.jobs.reports import write_status
 from skyledger.operators import coverage
-from skyledger.operators.cities import unmatched_cities
+from skyledger.operators.cities import configured_cities, unmatched_cities
+from skyledger.operators.requests import archive_query
 from skyledger.sources.tables import Tables
 from skyledger.storage.warehouse import Warehouse
 
@@ -55,6 +56,13 @@ def backfill_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return coverage.backfill_ranges(tables["fact_daily_weather"], cities, tables.today)
 
 
+def backfill_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The backfill plan as archive requests, with gaps that lie close together fetched in one."""
+    cities = configured_cities(Tables(spark, sf_dir)["city_config"])
+    windows = coverage.merge_gaps(backfill_plan(spark, sf_dir))
+    return windows.join(cities, "city_id").select(*windows.columns, archive_query().alias("query"))
+
+
 def orphans_and_idle_cities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Facts that silently drop out of gold, and cities that are never loaded or no longer configured."""
     tables = Tables(spark, sf_dir)

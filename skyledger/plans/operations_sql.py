@@ -1,6 +1,6 @@
 """DuckDB SQL with the same results as the queries in ``operations``."""
 
-from skyledger.plans.shared_sql import CONFIGURED, TODAY, utc_day
+from skyledger.plans.shared_sql import ARCHIVE_QUERY, CONFIGURED, TODAY, utc_day
 
 STATUS_SUMMARY = f"""
 SELECT count(*) AS fact_rows, (SELECT count(*) FROM dim_city) AS cities, max(observed_date) AS latest_date,
@@ -50,6 +50,18 @@ SELECT city_id, min(day) AS start_date, max(day) AS end_date, count(*)::INT AS d
 FROM missing GROUP BY city_id, gap
 """
 
+BACKFILL_REQUESTS = f"""
+WITH {CONFIGURED},
+openers AS (
+    SELECT *, CASE WHEN start_date - lag(end_date) OVER in_order <= 31 THEN NULL ELSE start_date END AS opens
+    FROM ({BACKFILL_PLAN}) WINDOW in_order AS (PARTITION BY city_id ORDER BY start_date)),
+windows AS (
+    SELECT city_id, opened AS start_date, max(end_date) AS end_date, sum(days)::BIGINT AS missing_days
+    FROM (SELECT *, max(opens) OVER (PARTITION BY city_id ORDER BY start_date) AS opened FROM openers)
+    GROUP BY city_id, opened)
+SELECT windows.*, {ARCHIVE_QUERY} AS query FROM windows JOIN configured USING (city_id)
+"""
+
 ORPHANS_AND_IDLE_CITIES = """
 WITH ids AS (
     SELECT city_id, city_id IN (SELECT city_id FROM dim_city) AS in_dimension,

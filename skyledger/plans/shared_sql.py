@@ -114,6 +114,15 @@ def summary_gold(facts: str = "fact_daily_weather", cities: str = "dim_city") ->
     FROM {facts} JOIN {cities} USING (city_id) GROUP BY ALL"""
 
 
+def _coordinate(name: str) -> str:
+    return rf"regexp_replace({name}::VARCHAR::DECIMAL(38, 30)::VARCHAR, '(\.[0-9]+?)0*$', '\1')"
+
+
+ARCHIVE_QUERY = f"""'latitude=' || {_coordinate("latitude")} || '&longitude=' || {_coordinate("longitude")}
+    || '&start_date=' || start_date || '&end_date=' || end_date
+    || '&daily={each("{m}", "%2C")}&timezone=UTC'"""
+
+
 def json_object(text: str) -> str:
     return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN try_cast({text} AS JSON) END"
 

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
+EXACT_SUM = T.DecimalType(28, 0)
 INT = T.IntegerType()
 LONG = T.LongType()
 STRING = T.StringType()
@@ -64,6 +65,7 @@ FACT = record(
 
 CITY_LABEL = record(city_id=STRING, city_name=STRING, country=STRING)
 CITY = record(CITY_LABEL, latitude=DOUBLE, longitude=DOUBLE)
+CITY_ENTRY = record(record(entry_no=LONG), CITY)
 
 # Landed rows keep the date as the text that the source sent.
 BRONZE = record(CITY, record(observed_date=STRING), VALUES)
@@ -119,13 +121,10 @@ GOLD_SUMMARY = record(
     total_precipitation=DOUBLE,
 )
 
-# Unrounded sums (in millionths) and counts, from which the figures of any longer period follow.
+# Exact sums and counts, from which the figures of any longer period follow.
 GOLD_TOTALS = record(
-    first_date=DATE,
-    last_date=DATE,
-    temp_total=DOUBLE,
-    temp_days=LONG,
-    range_total=DOUBLE,
-    range_days=LONG,
-    rain_total=DOUBLE,
+    record(first_date=DATE, last_date=DATE),
+    record(temp_millionths=EXACT_SUM, temp_units=DOUBLE, temp_days=LONG),
+    record(range_millionths=EXACT_SUM, range_units=DOUBLE, range_days=LONG),
+    record(rain_millionths=EXACT_SUM, rain_units=DOUBLE),
 )

@@ -1,12 +1,11 @@
 """A Spark session with the settings that the jobs run best with."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-import skyledger
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job compiles more classes than the default cache holds, and each stream start would do it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -28,4 +30,4 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def ship_library() -> None:
     """Send this library's Python functions along with the tasks, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(skyledger)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.documents import is_json_object
+from skyledger.operators.joins import spread
 from skyledger.schema import REQUEST_KEY
 
 
@@ -60,7 +61,8 @@ class RecordedArchive:
         return self._settled(tried, list(REQUEST_KEY))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        return self._settled(requests.join(self.outcomes(), list(REQUEST_KEY), "left"), requests.columns)
+        answered = spread(requests, REQUEST_KEY).join(self.outcomes(), list(REQUEST_KEY), "left")
+        return self._settled(answered, requests.columns)
 
     def _settled(self, tried: DataFrame, keep: list[str]) -> DataFrame:
         """A request without a good answer used up all attempts."""

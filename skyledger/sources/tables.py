@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schema
 from skyledger.schema import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
+from skyledger.storage.files import Location
 
 TODAY_SETTING = "spark.skyledger.today"
 DEFAULT_TODAY = "2025-06-20"
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 SCHEMAS = {
     "archive_responses": schema.RESPONSE,
     "bronze_lines": schema.TEXT_LINE,
     "bronze_weather": schema.LANDED_ROW,
-    "city_config": record(record(entry_no=LONG), schema.CITY),
+    "city_config": schema.CITY_ENTRY,
     "city_sites": record(city_id=STRING, coast_km=DOUBLE, elevation_m=DOUBLE),
     "dim_city": schema.CITY,
     "fact_daily_weather": record(schema.OBSERVATION, loaded_at=TIMESTAMP),
@@ -42,9 +44,18 @@ class Tables:
         return date.fromisoformat(self.spark.conf.get(TODAY_SETTING, DEFAULT_TODAY))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    def for_parsing(self, name: str) -> DataFrame:
+        """A table of raw text. One that is too small to be split by bytes is dealt out to all cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = Location(self.spark, self._path(name)).size() < cores * _SMALLEST_SPLIT_BYTES // 2
+        return self[name].repartition(cores) if is_small else self[name]
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files."""
         # A stream cannot be opened on a single file, but it can on a pattern that matches only that file.
         return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from skyledger.storage.files import OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_staged: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,13 +55,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stage_sized(rows: DataFrame, reader: SparkSession | None = None) -> tuple[DataFrame, int]:
-    """Like ``stage``, and also return the size of the written table in bytes."""
-    table = scratch_folder(rows.sparkSession, "stage") / "rows"
-    rows.write.parquet(table.path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(table.path), table.size()
-
-
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into scratch space and read them back, through ``reader`` if one is given."""
-    return stage_sized(rows, reader)[0]
+    """Compute ``rows`` once into scratch space and read them back, through ``reader`` if one is given.
+
+    A frame that ``stage`` returned is not written a second time.
+    """
+    if rows in _staged:
+        return rows
+    table = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(table.path, mode="append")
+    staged = (reader or rows.sparkSession).read.schema(rows.schema).parquet(table.path)
+    _staged[staged] = table
+    return staged
+
+
+def staged_bytes(staged: DataFrame) -> int:
+    """The size on disk of a frame that ``stage`` returned."""
+    return _staged[staged].size()

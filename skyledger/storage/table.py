@@ -2,25 +2,36 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.dates import utc_date
-from skyledger.operators.keyed import conform, empty, latest
+from skyledger.operators.keyed import conform, empty, latest, stack
 from skyledger.schema import DATE, TIMESTAMP, record
 from skyledger.storage.files import Location, OwnFolder
 from skyledger.storage.scratch import stage
 
-PERIOD = "period"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+_AS_NUMBER = {DATE: (F.unix_date, F.date_from_unix_date), TIMESTAMP: (F.unix_micros, F.timestamp_micros)}
 
 Grain = Literal["day", "month", "year"]
 
 
+def grain_for(rows: int) -> Grain:
+    """The period that cuts a few years with this many rows into partitions neither tiny nor huge."""
+    return "year" if rows < 5_000_000 else "month" if rows < 5_000_000_000 else "day"
+
+
+def stored_grain(spark: SparkSession, path: str) -> Grain | None:
+    """The period by which the table at ``path`` is partitioned; ``None`` if it has no partitions."""
+    columns = {name.partition("=")[0] for name in Location(spark, path).names()}
+    return next((grain for grain in get_args(Grain) if f"{grain}_from" in columns), None)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with a declared schema, optionally partitioned by the period of a time column.
@@ -42,15 +53,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. An absent table is empty and typed."""
-        return self._scan(self.path).drop(PERIOD)
+        return self._scan(self.path).drop(self._partition)
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` fall into."""
-        if not (self.time_column and self.exists()):
-            return self.read()
-        # The list of periods is bounded by the calendar, however many rows there are.
-        periods = rows.agg(F.collect_set(self._period())).first()[0]
-        return self._scan(self.path).where(F.col(PERIOD).isin(periods)).drop(PERIOD)
+        return self._around(rows)[0]
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
@@ -64,43 +71,29 @@ class Table:
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. ``rows`` must not repeat a key."""
         self.recover()
-        rows = stage(conform(rows, self.schema))
+        rows = conform(stage(rows), self.schema)
         self.append(rows.join(self.read_periods_of(rows), list(self.key), "left_anti"))
 
     def upsert(self, rows: DataFrame, newest_by: Sequence[str] = ()) -> DataFrame:
         """Insert ``rows``, or replace the stored rows with their keys whole. They must not repeat a key.
 
         With ``newest_by``, a stored row that is greater in those columns stays. Only the partitions that
-        ``rows`` fall into are read. If all keys are new, as in a daily load, nothing is rewritten.
-        Returns the given rows, computed once and in the table's columns.
+        ``rows`` fall into are rewritten, and none if all their times are new, as in a daily load.
+        Returns the given rows, staged.
         """
         self.recover()
-        key = list(self.key)
-        rows = stage(conform(rows, self.schema))
-        stored = self.read_periods_of(rows)
-        contested = stored.join(rows, key, "left_semi")
-        if contested.select(*key).isEmpty():
+        rows = stage(rows)
+        stored, overlapping = self._around(conform(rows, self.schema))
+        if overlapping.isEmpty():
             self.append(rows)
         else:
-            winners = latest(contested.unionByName(rows), key, newest_by) if newest_by else rows
-            self.replace_partitions(stored.join(rows, key, "left_anti").unionByName(winners))
+            self._rewrite(self._merged(stored, conform(rows, self.schema), newest_by))
         return rows
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may be read from this table, the whole content of the partitions they fall into.
-
-        Spark swaps partitions one by one, so a complete copy stays in a journal until it has swapped all.
-        """
+        """Make ``rows`` the whole content of the partitions they fall into: all of those, or none."""
         self.recover()
-        entry = OwnFolder(self.spark, self._journal_path, "rewrite")
-        try:
-            self._write(self._laid_out(rows), (entry / "rows").path, "errorifexists")
-        except Exception:
-            entry.remove()
-            raise
-        (entry / _READY).write_text("")
-        self._publish(entry)
-        entry.remove()
+        self._rewrite(self._laid_out(rows))
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier writer had journalled but not published. Every write does this."""
@@ -110,10 +103,49 @@ class Table:
             if (entry / _READY).exists():
                 self._publish(entry)
 
+    @property
+    def _partition(self) -> str:
+        """The partition column, which holds the first day of a row's period."""
+        return f"{self.grain}_from"
+
     @property
     def _journal_path(self) -> str:
         return f"{self.path}.journal"
 
+    def _around(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of the partitions that ``rows`` fall into, and those within their span of time."""
+        if not (self.time_column and self.exists()):
+            stored = self.read()
+            return stored, stored
+        time = F.col(self.time_column)
+        # Times travel as numbers: a Python datetime would be ambiguous when the clocks go back.
+        encode, decode = _AS_NUMBER[self.schema[self.time_column].dataType]
+        # The list of periods is bounded by the calendar, however many rows there are.
+        extent = rows.agg(F.collect_set(self._period()), encode(F.min(time)), encode(F.max(time)))
+        periods, first, last = extent.first()
+        stored = self._scan(self.path).where(F.col(self._partition).isin(periods)).drop(self._partition)
+        return stored, stored.where(time.between(decode(F.lit(first)), decode(F.lit(last))))
+
+    def _merged(self, stored: DataFrame, rows: DataFrame, newest_by: Sequence[str]) -> DataFrame:
+        """One range shuffle both finds each key's winner and lays the files out by period and key."""
+        both = stack([stored, rows.withColumn("_incoming", F.lit(True))])
+        group = list(self.key)
+        if self.time_column:
+            both, group = both.withColumn(self._partition, self._period()), [self._partition, *group]
+        return latest(both.repartitionByRange(*group), group, [*newest_by, "_incoming"]).drop("_incoming")
+
+    def _rewrite(self, laid_out: DataFrame) -> None:
+        """Spark swaps partitions one by one, so a complete copy stays in a journal until it has swapped all."""
+        entry = OwnFolder(self.spark, self._journal_path, "rewrite")
+        try:
+            self._write(laid_out, (entry / "rows").path, "errorifexists")
+        except Exception:
+            entry.remove()
+            raise
+        (entry / _READY).write_text("")
+        self._publish(entry)
+        entry.remove()
+
     def _publish(self, entry: Location) -> None:
         self._write(self._scan((entry / "rows").path), self.path, "overwrite", overwrite="dynamic")
         (entry / _READY).move_to(entry / _PUBLISHED)
@@ -128,14 +160,14 @@ class Table:
         rows = conform(rows, self.schema)
         if not self.time_column:
             return rows.hint("rebalance")
-        return rows.withColumn(PERIOD, self._period()).hint("rebalance", PERIOD)
+        return rows.withColumn(self._partition, self._period()).hint("rebalance", self._partition)
 
     def _write(self, rows: DataFrame, path: str, mode: str, overwrite: str = "static") -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
-        (writer.partitionBy(PERIOD) if self.time_column else writer).parquet(path)
+        (writer.partitionBy(self._partition) if self.time_column else writer).parquet(path)
 
     def _scan(self, path: str) -> DataFrame:
-        schema = record(self.schema, **{PERIOD: DATE}) if self.time_column else self.schema
+        schema = record(self.schema, **{self._partition: DATE}) if self.time_column else self.schema
         if not Location(self.spark, path).exists():
             return empty(self.spark, schema)
         return self.spark.read.schema(schema).parquet(path)

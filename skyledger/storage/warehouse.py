@@ -8,7 +8,7 @@ from skyledger import schema
 from skyledger.operators.keyed import stack
 from skyledger.schema import BOOLEAN, KEY, LONG, REQUEST_KEY, STRING, TIMESTAMP, record
 from skyledger.storage.scratch import scratch_folder
-from skyledger.storage.table import Grain, Table
+from skyledger.storage.table import Grain, Table, grain_for, stored_grain
 
 _PAYLOAD = record(record(run_id=STRING, city_id=STRING, started_at=TIMESTAMP), schema.FETCH_OUTCOME)
 _STORED_MONTH = record(schema.GOLD_MONTHLY, schema.GOLD_TOTALS, refreshed=BOOLEAN)
@@ -21,14 +21,15 @@ _UNREADABLE_LINE = record(schema.TEXT_LINE, status=STRING)
 class Warehouse:
     """Everything stored under one root folder. Opening it writes nothing; absent tables read as empty.
 
-    ``fact_grain`` is the period that a correction rewrites. Choose ``day`` once a month of facts is too much
-    to rewrite, and keep the same value for the life of the warehouse.
+    ``fact_grain`` is the period by which a new fact table is partitioned, and so what a correction rewrites.
+    An existing table keeps its own.
     """
 
     def __init__(self, spark: SparkSession, root: str, fact_grain: Grain = "month"):
         self.spark = spark
         self.root = root.rstrip("/")
 
+        fact_grain = stored_grain(spark, f"{self.root}/fact_daily_weather") or fact_grain
         self.facts = self.table("fact_daily_weather", schema.FACT, KEY, "observed_date", fact_grain)
         self.cities = self.table("dim_city", schema.CITY, ("city_id",))
         self.gold_monthly = self.table(
@@ -53,8 +54,11 @@ class Warehouse:
         cls, spark: SparkSession, facts: DataFrame | None = None, cities: DataFrame | None = None
     ) -> "Warehouse":
         """A new warehouse in scratch space that starts with the given tables."""
-        warehouse = cls(spark, scratch_folder(spark, "warehouse").path)
-        if facts is not None:
+        root = scratch_folder(spark, "warehouse").path
+        if facts is None:
+            warehouse = cls(spark, root)
+        else:
+            warehouse = cls(spark, root, grain_for(facts.count()))
             warehouse.facts.replace(facts)
         if cities is not None:
             warehouse.cities.replace(cities)
