@@ -7,6 +7,7 @@ from skyledger.functions.dates import real_date, utc_date
 from skyledger.functions.measures import has_any_value, per_measure, plausible
 from skyledger.functions.numbers import finite, is_finite, millionths
 from skyledger.operators.checks import VALUE_CHECKS, counted_by_any, profile, results
+from skyledger.operators.coverage import day_masks, uncovered
 from skyledger.operators.gate import rejected_batches, without_batches
 from skyledger.operators.joins import Lookup, lookup
 from skyledger.operators.keyed import latest, with_real_dates
@@ -111,8 +112,8 @@ def days_lost_to_gate(landed: DataFrame, facts: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.count_distinct("landing_id").alias("rejected_landings"), F.bool_or(is_sound).alias("recoverable"))
     )
-    loaded = with_real_dates(rejected.join(landed, "left_anti")).select(*KEY).distinct()
-    return turned_away.join(loaded, list(KEY), "left_anti").join(facts, list(KEY), "left_anti")
+    loaded = with_real_dates(rejected.join(landed, "left_anti")).select(*KEY)
+    return uncovered(turned_away, day_masks(loaded.unionByName(facts.select(*KEY))))
 
 
 def unit_change_suspects(landed: DataFrame, facts: DataFrame) -> DataFrame:

@@ -6,15 +6,19 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import month_start
 from skyledger.functions.measures import per_measure
 from skyledger.functions.numbers import finite
-from skyledger.operators.keyed import with_real_dates
+from skyledger.operators.keyed import stack, with_real_dates
 from skyledger.schema import KEY, Measure
 
 # A quantile is off by at most one in this many ranks.
 QUANTILE_ACCURACY = 4000
-# 2 ** 15 HyperLogLog registers give a standard error of 0.6%.
-HLL_REGISTER_BITS = 15
-# The frequent-items sketch then miscounts a city by less than 0.05% of all rows.
-TRACKED_CITIES = 10_000
+# 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
+HLL_REGISTER_BITS = 14
+# The tasks' sketches are merged in this many lanes first, so that no one task receives them all.
+MERGE_LANES = 256
+
+
+def _with_lane(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
 
 
 def measure_quantiles(landed: DataFrame) -> DataFrame:
@@ -33,8 +37,8 @@ def measure_quantiles(landed: DataFrame) -> DataFrame:
 def distinct_keys(landed: DataFrame) -> DataFrame:
     """Per month and overall: the rows landed, and about how many observations and cities they stand for."""
     months = (
-        with_real_dates(landed)
-        .groupBy(month_start("observed_date").alias("month"))
+        _with_lane(with_real_dates(landed.select(*KEY)))
+        .groupBy("lane", month_start("observed_date").alias("month"))
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg(F.xxhash64(*KEY), HLL_REGISTER_BITS).alias("distinct_keys"),
@@ -45,16 +49,26 @@ def distinct_keys(landed: DataFrame) -> DataFrame:
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("distinct_keys", "distinct_cities")
     ]
-    row_count = F.sum("row_count").alias("row_count")
-    return months.withColumn("period", periods).groupBy("period").agg(row_count, *estimates)
+    even_if_empty = landed.sparkSession.range(1).selectExpr("'all' AS period", "0L AS row_count")
+    parts = stack([months.withColumn("period", periods), even_if_empty])
+    return parts.groupBy("period").agg(F.sum("row_count").alias("row_count"), *estimates)
 
 
 def most_landed_cities(landed: DataFrame, share: float = 0.01) -> DataFrame:
-    """Every city with at least ``share`` of all rows, and none with less than half of that."""
-    cutoff = 0.75 * share
-    heaviest = F.expr(f"approx_top_k(city_id, {int(2 / share)}, {TRACKED_CITIES})")
+    """Every city with at least ``share`` of all rows, and none with less than half of that.
+
+    A lane reports only its heaviest cities, from a frequent-items sketch. Those that it leaves out have less
+    than a tenth of ``share`` there, and the sketch miscounts by less than another tenth.
+    """
+    reported = round(10 / share)
+    heaviest = F.expr(f"approx_top_k(city_id, {reported}, {3 * reported})").alias("heaviest")
     return (
-        landed.agg(heaviest.alias("heaviest"), F.count("*").alias("total_rows"))
-        .select(F.inline("heaviest").alias("city_id", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * cutoff)
+        _with_lane(landed.select("city_id"))
+        .groupBy("lane")
+        .agg(heaviest)
+        .select(F.inline("heaviest").alias("city_id", "rows"))
+        .groupBy("city_id")
+        .agg(F.sum("rows").alias("estimated_rows"))
+        .withColumn("total_rows", landed.agg(F.count("*")).scalar())
+        .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
     )

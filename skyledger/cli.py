@@ -27,7 +27,6 @@ from skyledger.storage.table import Grain
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.loading import load_new_landings
 from skyledger.streaming.replay import read_inbox
-from skyledger.streaming.runner import drain
 
 Arguments = argparse.Namespace
 
@@ -51,7 +50,7 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 def load(spark: SparkSession, args: Arguments) -> None:
     """Check and load the landings that collectors have delivered since the last call."""
     warehouse = _warehouse(spark, args)
-    drain(load_new_landings(read_inbox(spark, args.inbox, LANDED_ROW, args.format), warehouse))
+    load_new_landings(read_inbox(spark, args.inbox, LANDED_ROW, args.format), warehouse).drain()
     rebuild_gold(warehouse)
 
 

@@ -10,7 +10,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.jobs.gold import rebuild_gold
@@ -122,9 +122,10 @@ class IngestJob:
     def _fetch(self, requests: DataFrame) -> DataFrame:
         """Decoded answers to all requests. Answers are kept, and a run never asks for a city twice."""
         kept, key = self.warehouse.payloads, list(REQUEST_KEY)
-        requests = stage(spread(requests, key))
+        requests = stage(requests)
         kept.append(self.archive.fetch(requests.join(kept.read_periods_of(requests), key, "left_anti")))
-        decoded = payloads.decode(requests.join(kept.read_periods_of(requests).select(*key, "payload"), key))
+        answers = requests.join(kept.read_periods_of(requests).select(*key, "payload"), key)
+        decoded = payloads.decode(spread(answers, key))
         failure = payloads.failure_message().alias("failure")
         return stage(decoded.select(*_PER_RUN, "entry_no", *CITY.names, "days", failure))
 

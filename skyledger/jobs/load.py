@@ -72,7 +72,7 @@ def set_aside_unreadable(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
 def _log_batches(warehouse: Warehouse, verdicts: DataFrame, batch_id: str) -> None:
     passed = F.col("passed")
     entries = verdicts.select(
-        F.col(batch_id).alias("batch_id"),
+        batch_id,
         F.current_timestamp().alias("logged_at"),
         F.when(passed, "succeeded").otherwise("failed").alias("status"),
         F.when(passed, F.col("row_count")).otherwise(0).alias("rows_loaded"),

@@ -69,6 +69,25 @@ def apply_bounds(values: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
+def _with_settled_past(values: DataFrame, cycles: DataFrame, lag_days: int) -> DataFrame:
+    """The days that have a value ``lag_days`` earlier, with that value and the departures up to it."""
+    by_day = Window.partitionBy("city_id").orderBy("day")
+    settled_day = by_day.rangeBetween(-lag_days, -lag_days)
+    settled_month = by_day.rangeBetween(-lag_days - RECENT_DAYS + 1, -lag_days)
+    return (
+        values.join(cycles, "city_id")
+        .select(*KEY, "value", F.unix_date("observed_date").alias("day"), _expected().alias("expected"))
+        .withColumn("departure", F.col("value") - F.col("expected"))
+        .select(
+            "*",
+            F.max("value").over(settled_day).alias("last_settled"),
+            F.max("departure").over(settled_day).alias("last_departure"),
+            F.avg("departure").over(settled_month).alias("recent_departure"),
+        )
+        .where("last_settled IS NOT NULL")
+    )
+
+
 def backtest_forecast(values: DataFrame, first_day: date, lag_days: int = ARCHIVE_LAG_DAYS) -> DataFrame:
     """Estimate each day from ``first_day`` on with only what had settled ``lag_days`` before it.
 
@@ -76,37 +95,19 @@ def backtest_forecast(values: DataFrame, first_day: date, lag_days: int = ARCHIV
     mean departure of the month before that. The two shares are learned over all cities. Nothing is learned
     from a value that was still unsettled on ``first_day``.
     """
-    is_training = F.col("observed_date") <= F.lit(first_day - timedelta(days=lag_days))
-    is_backtested = F.col("observed_date") >= F.lit(first_day)
-    cycles = fit_cycles(values.where(is_training), MIN_TRAINING_DAYS - lag_days)
-
-    city = Window.partitionBy("city_id")
-    settled_day = city.orderBy("day").rangeBetween(-lag_days, -lag_days)
-    settled_month = city.orderBy("day").rangeBetween(-lag_days - RECENT_DAYS + 1, -lag_days)
-    days = values.join(cycles, "city_id").select(
-        *KEY, "value", F.unix_date("observed_date").alias("day"), _expected().alias("expected")
-    )
-    departure = F.col("value") - F.col("expected")
-    examples = stage(
-        days.withColumns(
-            {
-                "last_settled": F.max("value").over(settled_day),
-                "last_departure": F.max(departure).over(settled_day),
-                "recent_departure": F.avg(departure).over(settled_month),
-                "known_days": F.count_if(~is_backtested).over(city),
-            }
-        ).where("last_settled IS NOT NULL")
-    )
-
+    day, last_settled_day = F.col("observed_date"), first_day - timedelta(days=lag_days)
+    training = values.where(day <= last_settled_day)
+    cycles = stage(fit_cycles(training, MIN_TRAINING_DAYS - lag_days))
     departures = F.col("last_departure"), F.col("recent_departure")
-    shares = fit_plane(examples.where(is_training), [], departure, departures).select("model").scalar()
+    fit = fit_plane(_with_settled_past(training, cycles, lag_days), [], F.col("departure"), departures)
+
+    known_days = values.where(day < first_day).groupBy("city_id").count()
+    established = known_days.where(F.col("count") >= MIN_TRAINING_DAYS)
+    recent = values.where(day > last_settled_day - timedelta(days=RECENT_DAYS))
+    predicted = F.col("expected") + F.zeroifnull(predict(F.col("shares"), departures))
     return (
-        examples.where(is_backtested & (F.col("known_days") >= MIN_TRAINING_DAYS))
-        .withColumn("shares", shares)
-        .select(
-            *KEY,
-            F.col("value").alias("actual"),
-            "last_settled",
-            (F.col("expected") + F.zeroifnull(predict(F.col("shares"), departures))).alias("predicted"),
-        )
+        _with_settled_past(recent, cycles.join(established, "city_id", "left_semi"), lag_days)
+        .where(day >= first_day)
+        .withColumn("shares", stage(fit).select("model").scalar())
+        .select(*KEY, F.col("value").alias("actual"), "last_settled", predicted.alias("predicted"))
     )

@@ -10,6 +10,7 @@ from skyledger.storage.scratch import stage, staged_bytes
 HOT_KEY_SETTING = "spark.skyledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 20_000
+MAX_HOT_ENTRY_BYTES = 32 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -32,7 +33,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """
     floor = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sizes = rows.groupBy(*key).agg(F.count("*").alias("key_rows"))
-    fair_share = rows.agg(F.count("*") / MAX_HOT_KEYS).scalar()
+    fair_share = sizes.agg(F.sum("key_rows") / MAX_HOT_KEYS).scalar()
     hot = stage(sizes.where(F.col("key_rows") > F.greatest(fair_share, F.lit(floor))).select(*key))
     return None if hot.isEmpty() else F.broadcast(hot)
 
@@ -42,6 +43,7 @@ class Lookup:
 
     The table is written once and measured. Within the session's broadcast limit it is broadcast. Beyond it,
     only the entries of hot keys are, so their rows stay where they are while all others are shuffled.
+    Should even those entries be too large, adaptive execution splits their join.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
@@ -56,7 +58,9 @@ class Lookup:
         hot = hot_keys(rows, self.key)
         if hot is None:
             return rows.join(self.table, self.key, how)
-        hot_entries = F.broadcast(self.table.join(hot, self.key, "left_semi"))
+        hot_entries = stage(self.table.join(hot, self.key, "left_semi"))
+        if staged_bytes(hot_entries) <= MAX_HOT_ENTRY_BYTES:
+            hot_entries = F.broadcast(hot_entries)
         crowded = rows.join(hot, self.key, "left_semi").join(hot_entries, self.key, how)
         others = rows.join(hot, self.key, "left_anti").join(self.table, self.key, how)
         return crowded.unionByName(others)

@@ -3,22 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.analytics import source
 from skyledger.jobs.ingest import IngestJob, land_windows
 from skyledger.operators import payloads
 from skyledger.operators.cities import configured_cities
 from skyledger.operators.requests import build_requests, for_each_city, runnable, with_window
-from skyledger.schema import (
-    ATTEMPT_KEY,
-    BRONZE,
-    CITY,
-    GOLD_SUMMARY,
-    OBSERVATION,
-    REQUEST_KEY,
-    RUN_ORDER,
-    RUN_REQUEST,
-)
+from skyledger.schema import ATTEMPT_KEY, BRONZE, CITY, GOLD_SUMMARY, OBSERVATION, REQUEST_KEY, RUN_REQUEST
 from skyledger.sources.archive import RecordedArchive
 from skyledger.sources.landing import read_landings
 from skyledger.sources.live import LiveArchive
@@ -77,7 +69,7 @@ def ingest_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     tables = Tables(spark, sf_dir)
     requests, stopped = tables["run_requests"], _job(tables)
-    stopped.run(requests.orderBy(*RUN_ORDER).limit(1))
+    stopped.run(stage(requests.where(F.col("started_at") == requests.agg(F.min("started_at")).scalar())))
     stopped.load(stopped.unfinished(requests))
 
     warehouse = Warehouse(spark, stopped.warehouse.root)

@@ -8,7 +8,6 @@ from skyledger.sources.tables import Tables
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import alerts, loading, monitors
 from skyledger.streaming.replay import replay
-from skyledger.streaming.runner import drain
 
 
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,14 +43,14 @@ def stream_city_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_source_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The source's failures per five minutes, with the windows that count as an outage."""
     warehouse = Warehouse.scratch(spark)
-    drain(monitors.watch_outages(Tables(spark, sf_dir).stream("archive_responses"), warehouse))
+    monitors.watch_outages(Tables(spark, sf_dir).stream("archive_responses"), warehouse).drain()
     return monitors.outage_windows(warehouse).read()
 
 
 def stream_quality_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly counts of landed and faulty rows per country."""
     warehouse = Warehouse.scratch(spark)
-    drain(monitors.count_quality(Tables(spark, sf_dir).stream("bronze_weather"), warehouse))
+    monitors.count_quality(Tables(spark, sf_dir).stream("bronze_weather"), warehouse).drain()
     return monitors.quality_hours(warehouse).read()
 
 
@@ -59,12 +58,12 @@ def stream_anomaly_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One alert for each landed temperature that is plausible but far from its city's stored normal."""
     tables, warehouse = Tables(spark, sf_dir), Warehouse.scratch(spark)
     baselines = alerts.monthly_baselines(tables["fact_daily_weather"])
-    drain(alerts.alert_on_anomalies(tables.stream("bronze_weather"), baselines, warehouse))
+    alerts.alert_on_anomalies(tables.stream("bronze_weather"), baselines, warehouse).drain()
     return alerts.anomalies(warehouse).read()
 
 
 def stream_provider_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mean temperatures on which the two providers' streams disagree."""
     tables, warehouse = Tables(spark, sf_dir), Warehouse.scratch(spark)
-    drain(alerts.cross_check_providers(tables.stream("bronze_weather"), tables.stream("peer_weather"), warehouse))
+    alerts.cross_check_providers(tables.stream("bronze_weather"), tables.stream("peer_weather"), warehouse).drain()
     return alerts.disagreements(warehouse).read()

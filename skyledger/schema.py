@@ -96,7 +96,10 @@ RUN_LOG = record(
     quality_passed=BOOLEAN,
     message=STRING,
 )
-BATCH_LOG = record(batch_id=STRING, logged_at=TIMESTAMP, status=STRING, rows_loaded=LONG, message=STRING)
+# A batch is either a landing or a replayed file.
+BATCH_LOG = record(
+    landing_id=LONG, file_name=STRING, logged_at=TIMESTAMP, status=STRING, rows_loaded=LONG, message=STRING
+)
 
 CHECK_RESULT = record(name=STRING, passed=BOOLEAN, blocking=BOOLEAN, detail=STRING, failing_rows=LONG)
 QUALITY_REPORT = record(checked_at=STRING, row_count=LONG, passed=BOOLEAN, results=T.ArrayType(CHECK_RESULT))

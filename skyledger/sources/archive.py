@@ -61,7 +61,7 @@ class RecordedArchive:
         return self._settled(tried, list(REQUEST_KEY))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        answered = spread(requests, REQUEST_KEY).join(self.outcomes(), list(REQUEST_KEY), "left")
+        answered = spread(requests.join(self.outcomes(), list(REQUEST_KEY), "left"), REQUEST_KEY)
         return self._settled(answered, requests.columns)
 
     def _settled(self, tried: DataFrame, keep: list[str]) -> DataFrame:

@@ -24,13 +24,8 @@ def landing_name() -> Column:
 
 def write_landings(rows: DataFrame, folder: str, by: Sequence[str] = ("landing",)) -> None:
     """Write one subfolder per value of ``by``. Those that get rows are replaced, all others are left alone."""
-    (
-        rows.select(*by, *BRONZE.names)
-        .hint("rebalance", *by)
-        .write.partitionBy(*by)
-        .option("partitionOverwriteMode", "dynamic")
-        .json(folder, mode="overwrite", ignoreNullFields=False)
-    )
+    writer = rows.select(*by, *BRONZE.names).write.partitionBy(*by)
+    writer.option("partitionOverwriteMode", "dynamic").json(folder, mode="overwrite", ignoreNullFields=False)
 
 
 def read_landings(

@@ -11,6 +11,7 @@ from skyledger.storage.files import Location
 
 TODAY_SETTING = "spark.skyledger.today"
 DEFAULT_TODAY = "2025-06-20"
+INCREMENT_BYTES = 16 << 30
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 SCHEMAS = {
@@ -53,9 +54,10 @@ class Tables:
         return self[name].repartition(cores) if is_small else self[name]
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of its files."""
+        """The table as a stream of its files, in increments of bounded size."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", INCREMENT_BYTES)
         # A stream cannot be opened on a single file, but it can on a pattern that matches only that file.
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

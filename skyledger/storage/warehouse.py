@@ -38,7 +38,7 @@ class Warehouse:
         self.gold_summary = self.table("gold_city_summary", schema.GOLD_SUMMARY, ("city_id",))
 
         self.run_log = self.table("run_log", schema.RUN_LOG)
-        self.batch_log = self.table("batch_log", schema.BATCH_LOG, ("batch_id",))
+        self.batch_log = self.table("batch_log", schema.BATCH_LOG)
         self.payloads = self.table("payloads", _PAYLOAD, REQUEST_KEY, "started_at", "day")
         self.failing_rows = self.table("quarantine/rows", _FAILING_ROW)
         self.unreadable_lines = self.table(

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-Each job takes streaming DataFrames and returns a ``DataStreamWriter`` with its sink and checkpoint set.
-Pass it to ``runner.drain`` to process what has arrived and stop, or give it a trigger and start it.
+Each job takes streaming DataFrames and returns a ``StreamJob``. Its ``drain`` processes what has arrived and
+stops; its ``start`` keeps it running.
 
 None of them uses a watermark: backfills and corrections of any age must still count.
 """

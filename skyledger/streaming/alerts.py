@@ -7,7 +7,6 @@ months that it touches.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.analytics.comparisons import PEER_TOLERANCES
 from skyledger.analytics.stations import mean_temperatures
@@ -18,7 +17,7 @@ from skyledger.schema import DOUBLE, KEY, LONG, OBSERVATION_KEY, TEMP_MEAN, TIME
 from skyledger.storage.scratch import stage
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
-from skyledger.streaming.runner import for_each_increment
+from skyledger.streaming.runner import StreamJob, for_each_increment
 
 ANOMALY = record(OBSERVATION_KEY, value=DOUBLE, z_score=DOUBLE)
 DISAGREEMENT = record(
@@ -57,7 +56,7 @@ def monthly_baselines(facts: DataFrame, min_values: int = 20) -> DataFrame:
 
 def alert_on_anomalies(
     landed: DataFrame, baselines: DataFrame, warehouse: Warehouse, max_z: float = 3.0
-) -> DataStreamWriter:
+) -> StreamJob:
     """Raise an alert for each plausible mean temperature that is far from its ``monthly_baselines``."""
     normals = Lookup(baselines, ["city_id", "month_of_year"])
 
@@ -76,7 +75,7 @@ def _disagreeing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     return matches.select(*DISAGREEMENT.names)
 
 
-def cross_check_providers(landed: DataFrame, published: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def cross_check_providers(landed: DataFrame, published: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Report the landed and published temperatures of a key that came within a week and disagree.
 
     Each side's new rows are joined to all that the other side has delivered, so either may come first.

@@ -2,39 +2,42 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.jobs.gold import merge_months
 from skyledger.jobs.load import load_landings
 from skyledger.operators import payloads
 from skyledger.operators.joins import lookup
+from skyledger.operators.keyed import latest
 from skyledger.operators.rollups import month_totals
-from skyledger.schema import ATTEMPT_KEY, INT, LONG, RESPONSE, STRING, VALUES, record
+from skyledger.schema import ATTEMPT_KEY, INT, LANDING_ORDER, LONG, OBSERVATION, RESPONSE, STRING, VALUES, record
 from skyledger.storage.scratch import stage
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
-from skyledger.streaming.runner import for_each_increment, keep_state_on_disk
+from skyledger.streaming.runner import StreamJob, for_each_increment
 
 ANSWER_ROW = record(
     record(run_id=STRING, city_id=STRING, attempt=INT, position=INT, observed_date=STRING), VALUES
 )
 
 
-def load_new_landings(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def load_new_landings(landed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Check, load and log each landing once, in whatever order and however often it is delivered.
 
     ``landed`` is a file stream whose folders are deliveries. A landing must arrive whole in one delivery,
     so the stream may not limit the files per trigger. The log is written last and marks a landing as done.
     """
-    delivery = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    delivery = F.replace("_metadata.file_path", "_metadata.file_name").alias("delivery")
 
     def load(batch: DataFrame, _: int) -> None:
-        done = warehouse.batch_log.read().select(F.col("batch_id").try_cast("long").alias("landing_id"))
-        first_copies = batch.select("landing_id", "delivery").distinct().groupBy("landing_id")
-        due = first_copies.agg(F.min("delivery").alias("delivery")).join(done, "landing_id", "left_anti")
-        load_landings(warehouse, lookup(batch, due, ["landing_id", "delivery"], "left_semi"))
+        # Ids grow with arrival, so their range skips nearly all files of the log.
+        first, last = batch.agg(F.min("landing_id"), F.max("landing_id")).first()
+        done = warehouse.batch_log.read().where(F.col("landing_id").between(first, last))
+        copies = batch.select("landing_id", "delivery").distinct()
+        due = latest(copies, ["landing_id"], ["delivery"]).join(done, "landing_id", "left_anti")
+        load_landings(warehouse, lookup(batch, due, copies.columns, "left_semi"))
 
-    return for_each_increment(landed.withColumn("delivery", delivery), warehouse.checkpoint_folder("load"), load)
+    rows = landed.select(*OBSERVATION.names, *LANDING_ORDER, delivery)
+    return for_each_increment(rows, warehouse.checkpoint_folder("load"), load)
 
 
 def answer_rows(warehouse: Warehouse) -> Table:
@@ -47,9 +50,8 @@ def unsound_answers(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine/answers", record(RESPONSE, verdict=STRING, increment=LONG))
 
 
-def flatten_answers(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def flatten_answers(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Turn each sound answer into bronze rows, once, and quarantine every other answer."""
-    keep_state_on_disk(warehouse.spark)
 
     def split(batch: DataFrame, number: int) -> None:
         status, is_sound = F.col("http_status"), F.col("verdict") == "ok"
@@ -68,12 +70,11 @@ def flatten_answers(responses: DataFrame, warehouse: Warehouse) -> DataStreamWri
     return for_each_increment(first_deliveries, warehouse.checkpoint_folder("flatten"), split)
 
 
-def maintain_monthly_gold(new_facts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def maintain_monthly_gold(new_facts: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep monthly gold current from a stream that carries every fact once.
 
     The running totals are the stream's state. Each increment stores the months whose totals it changed.
     """
-    keep_state_on_disk(warehouse.spark)
     return for_each_increment(
         month_totals(new_facts),
         warehouse.checkpoint_folder("monthly_gold"),

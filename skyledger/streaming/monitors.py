@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.measures import has_any_value
 from skyledger.operators.checks import MAX_NOT_BELOW_MIN, NULL_CHECKS, RANGE_CHECKS, counted_by_any
@@ -11,7 +10,7 @@ from skyledger.operators.keyed import with_real_dates
 from skyledger.schema import ATTEMPT_KEY, BOOLEAN, DATE, LONG, STRING, TIMESTAMP, record
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
-from skyledger.streaming.runner import for_each_increment, keep_state_on_disk
+from skyledger.streaming.runner import StreamJob, for_each_increment
 
 OUTAGE_WINDOW = record(window_start=TIMESTAMP, attempts=LONG, failures=LONG, timeouts=LONG, outage=BOOLEAN)
 QUALITY_HOUR = record(
@@ -38,9 +37,8 @@ def covered_blocks(warehouse: Warehouse) -> Table:
     return warehouse.table("city_coverage", COVERED_BLOCK, ("city_id", "block_start"), "block_start", "year")
 
 
-def _mirror(aggregate: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
+def _mirror(aggregate: DataFrame, table: Table, checkpoint: str) -> StreamJob:
     """Store the groups that each increment changes. They carry totals, so storing twice does no harm."""
-    keep_state_on_disk(table.spark)
     return for_each_increment(aggregate, checkpoint, lambda changed, _: table.upsert(changed), mode="update")
 
 
@@ -48,7 +46,7 @@ def _window_start(name: str) -> Column:
     return F.col("window.start").alias(name)
 
 
-def watch_outages(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def watch_outages(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Count attempts and failures per five minutes, and flag the windows in which most attempts failed."""
     status = F.col("http_status")
     windows = (
@@ -65,7 +63,7 @@ def watch_outages(responses: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     return _mirror(windows, outage_windows(warehouse), warehouse.checkpoint_folder("outages"))
 
 
-def count_quality(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def count_quality(landed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Count landed rows and their kinds of fault per hour and country."""
     hours = landed.groupBy(F.window("landed_at", "1 hour"), "country").agg(
         F.count("*").alias("row_count"),
@@ -77,7 +75,7 @@ def count_quality(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return _mirror(counters, quality_hours(warehouse), warehouse.checkpoint_folder("quality"))
 
 
-def track_coverage(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def track_coverage(landed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Track on which dates each city has had a value. The state is one bit per city and day."""
     masks = day_masks(with_real_dates(landed.where(has_any_value())))
     return _mirror(masks, covered_blocks(warehouse), warehouse.checkpoint_folder("coverage"))

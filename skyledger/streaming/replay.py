@@ -4,11 +4,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from skyledger.storage.scratch import scratch_folder
-from skyledger.streaming.runner import drain
+from skyledger.streaming.runner import StreamJob
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
@@ -17,7 +16,7 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType, file_format
 
 
 def replay(
-    rows: DataFrame, together: Sequence[str], job: Callable[[DataFrame], DataStreamWriter], increments: int = 3
+    rows: DataFrame, together: Sequence[str], job: Callable[[DataFrame], StreamJob], increments: int = 3
 ) -> None:
     """Deliver all ``rows`` to ``job`` in several increments, starting and stopping it for each.
 
@@ -34,4 +33,4 @@ def replay(
     for name in waiting.names():
         if name.startswith("increment="):
             (waiting / name).move_to(inbox / name.replace("=", "-"))
-            drain(job(read_inbox(spark, inbox.path, rows.schema)))
+            job(read_inbox(spark, inbox.path, rows.schema)).drain()

@@ -1,20 +1,53 @@
-"""Attaching a sink to a stream, and running a stream over what has arrived so far."""
+"""Attaching a sink to a stream, and running it."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.storage.scratch import scratch_scope, stage
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream with its sink and checkpoint. Every start resumes from where the last one stopped."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start with the given trigger, such as ``processingTime="10 minutes"``.
+
+        Unless the session says otherwise, state is kept on disk, since it never expires, and in one
+        partition per core, since adaptive execution cannot resize it.
+        """
+        preferred = {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+        }
+        unset = [name for name in preferred if self.spark.conf.get(name, None) is None]
+        # A stream copies the session's settings when it starts, so they need only hold until then.
+        try:
+            for name in unset:
+                self.spark.conf.set(name, preferred[name])
+            return self.writer.trigger(**trigger).start()
+        finally:
+            for name in unset:
+                self.spark.conf.unset(name)
+
+    def drain(self) -> None:
+        """Process everything that has arrived, and stop."""
+        self.start(availableNow=True).awaitTermination()
+
+
 def for_each_increment(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that passes each micro-batch and its number to ``handle``, which must be repeatable.
+) -> StreamJob:
+    """A job that passes each micro-batch and its number to ``handle``, which must be repeatable.
 
     The batch is staged first. It is thereby computed only once, and it is handed over in the stream's
     parent session, where adaptive execution is not switched off.
@@ -25,15 +58,5 @@ def for_each_increment(
         with scratch_scope():
             handle(stage(batch, reader=spark), number)
 
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(staged)
-
-
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Use RocksDB for streaming state unless the session chose a store: this state never expires."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is None:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-
-
-def drain(writer: DataStreamWriter) -> None:
-    """Resume from the checkpoint, process everything that has arrived since, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    return StreamJob(spark, writer.foreachBatch(staged))

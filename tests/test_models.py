@@ -189,4 +189,5 @@ def test_each_distinct_climate_gets_a_zone_when_there_are_few(spark, kinds):
     [name for name, query in named_queries().items() if not equivalent_sql(query) and name != "live_archive_fetch"],
 )
 def test_nothing_is_learned_from_empty_tables(spark, empty_tables, name):
-    assert named_queries()[name](spark, empty_tables).collect() == []
+    expected = [("all", 0, 0, 0)] if name == "approx_distinct_keys" else []
+    assert rows_of(named_queries()[name](spark, empty_tables)) == expected

@@ -71,10 +71,10 @@ def test_an_older_landing_that_is_loaded_later_does_not_win(warehouse):
     load_landings(warehouse, landed(landed_row(2), landed_row(3, day=2), landed_row(3, **{HIGH: 99.0})))
     load_landings(warehouse, landed(landed_row(1), landed_row(1, day=2)))
     assert rows_of(warehouse.facts.read(), "observed_date", "landing_id") == [(march(1), 2), (march(2), 1)]
-    assert rows_of(warehouse.batch_log.read().drop("logged_at")) == [
-        ("1", "succeeded", 2, "ok"),
-        ("2", "succeeded", 1, "ok"),
-        ("3", "failed", 0, f"blocked by range_{HIGH}"),
+    assert rows_of(warehouse.batch_log.read().drop("file_name", "logged_at")) == [
+        (1, "succeeded", 2, "ok"),
+        (2, "succeeded", 1, "ok"),
+        (3, "failed", 0, f"blocked by range_{HIGH}"),
     ]
 
 

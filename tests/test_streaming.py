@@ -11,7 +11,6 @@ from skyledger.schema import LANDED_ROW, OBSERVATION, RESPONSE
 from skyledger.sources.tables import SCHEMAS
 from skyledger.streaming import alerts, loading, monitors
 from skyledger.streaming.replay import read_inbox
-from skyledger.streaming.runner import drain
 from tests.builders import HIGH, MEAN, NOON, city_list, fact, facts, frame, landed_row, march, payload, rows_of
 
 
@@ -49,26 +48,26 @@ def test_each_landing_is_loaded_and_logged_once_however_it_is_delivered(warehous
     newer, faulty = [landed_row(2), landed_row(2, "bb")], [landed_row(3, **{HIGH: 99.0})]
     landings.deliver(*newer, *faulty)
     landings.deliver(*newer, landed_row(4, day=9), landed_row(4, day=9))
-    drain(loading.load_new_landings(landings.stream, warehouse))
+    loading.load_new_landings(landings.stream, warehouse).drain()
 
     forget_last_commit(warehouse)
     landings.deliver(landed_row(1), landed_row(1, "cc"), *faulty)
-    drain(loading.load_new_landings(landings.stream, warehouse))
+    loading.load_new_landings(landings.stream, warehouse).drain()
 
     assert rows_of(warehouse.facts.read(), "city_id", "landing_id") == [("aa", 2), ("bb", 2), ("cc", 1)]
-    logged = rows_of(warehouse.batch_log.read(), "batch_id", "rows_loaded")
-    assert logged == [("1", 2), ("2", 2), ("3", 0), ("4", 0)]
+    logged = rows_of(warehouse.batch_log.read(), "landing_id", "rows_loaded")
+    assert logged == [(1, 2), (2, 2), (3, 0), (4, 0)]
 
 
 def test_each_answer_is_flattened_or_quarantined_once(warehouse, inbox):
     answers = inbox(RESPONSE)
     first = response("aa", body=payload(1, 2)), response("bb", status=503, body=payload(1))
     answers.deliver(*first, *first)
-    drain(loading.flatten_answers(answers.stream, warehouse))
+    loading.flatten_answers(answers.stream, warehouse).drain()
 
     forget_last_commit(warehouse)
     answers.deliver(*first, response("bb", 2, body=payload(1)), response("cc", body="<made-up page>"))
-    drain(loading.flatten_answers(answers.stream, warehouse))
+    loading.flatten_answers(answers.stream, warehouse).drain()
 
     flattened = rows_of(loading.answer_rows(warehouse).read(), "city_id", "attempt", "position")
     assert flattened == [("aa", 1, 1), ("aa", 1, 2), ("bb", 2, 1)]
@@ -80,11 +79,11 @@ def test_monthly_gold_takes_in_old_rows_and_counts_none_twice(warehouse, inbox):
     warehouse.cities.replace(city_list("aa"))
     new_facts = inbox(OBSERVATION)
     new_facts.deliver(fact(day=1), fact(day=800))
-    drain(loading.maintain_monthly_gold(new_facts.stream, warehouse))
+    loading.maintain_monthly_gold(new_facts.stream, warehouse).drain()
 
     forget_last_commit(warehouse)
     new_facts.deliver(fact(day=2, **{MEAN: 15.0}))
-    drain(loading.maintain_monthly_gold(new_facts.stream, warehouse))
+    loading.maintain_monthly_gold(new_facts.stream, warehouse).drain()
     assert rows_of(warehouse.gold_monthly.read(), "days_observed", "avg_temp_mean") == [(1, 14.0), (2, 14.5)]
 
 
@@ -93,7 +92,7 @@ def test_a_late_backfill_closes_a_gap(warehouse, inbox):
 
     def coverage_after(*days):
         landings.deliver(*(landed_row(day=day) for day in days))
-        drain(monitors.track_coverage(landings.stream, warehouse))
+        monitors.track_coverage(landings.stream, warehouse).drain()
         return rows_of(coverage_summary(monitors.covered_blocks(warehouse).read()))
 
     assert coverage_after(1, 4, 4, 400) == [("aa", march(1), march(400), 3, 397, 2)]
@@ -105,7 +104,7 @@ def test_late_answers_count_once_in_their_own_window(warehouse, inbox):
 
     def windows_after(*rows):
         answers.deliver(*rows)
-        drain(monitors.watch_outages(answers.stream, warehouse))
+        monitors.watch_outages(answers.stream, warehouse).drain()
         return [row[1:] for row in rows_of(monitors.outage_windows(warehouse).read())]
 
     timeout = response("aa", status=None)
@@ -118,7 +117,7 @@ def test_the_same_anomaly_raises_one_alert(warehouse, inbox):
     landings = inbox(LANDED_ROW)
     for means in ((30.0, 30.0, 10.5), (30.0, 31.0, 99.0)):
         landings.deliver(*(landed_row(day=25, **{MEAN: mean}) for mean in means))
-        drain(alerts.alert_on_anomalies(landings.stream, baselines, warehouse))
+        alerts.alert_on_anomalies(landings.stream, baselines, warehouse).drain()
     assert rows_of(alerts.anomalies(warehouse).read(), "value") == [(30.0,), (31.0,)]
 
 
@@ -130,10 +129,10 @@ def test_providers_are_matched_whichever_side_comes_first(warehouse, inbox):
 
     ours.deliver(landed_row(0, "aa"))
     theirs.deliver(publication("bb", -168))
-    drain(alerts.cross_check_providers(ours.stream, theirs.stream, warehouse))
+    alerts.cross_check_providers(ours.stream, theirs.stream, warehouse).drain()
 
     forget_last_commit(warehouse)
     ours.deliver(landed_row(0, "bb"), landed_row(0, "bb"))
     theirs.deliver(publication("aa", 168), publication("aa", 169), publication("bb", -168))
-    drain(alerts.cross_check_providers(ours.stream, theirs.stream, warehouse))
+    alerts.cross_check_providers(ours.stream, theirs.stream, warehouse).drain()
     assert rows_of(alerts.disagreements(warehouse).read(), "city_id") == [("aa",), ("bb",)]
