@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.stations import mean_temperatures
-from skyledger.functions.dates import month_start
+from skyledger.functions.dates import date_literal, month_start
 from skyledger.functions.measures import is_plausible, per_measure
 from skyledger.functions.numbers import exceeds, finite, millionths, pearson
 from skyledger.functions.text import names_where
@@ -28,7 +28,7 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
 
 def _during(facts: DataFrame, other: DataFrame, margin_days: int = 0) -> DataFrame:
     """The facts within the dates that ``other`` spans. The bounds are literals, so they reach the scan."""
-    first, last = (F.lit(bound).cast("date") for bound in date_range(other))
+    first, last = map(date_literal, date_range(other))
     window = F.date_sub(first, margin_days), F.date_add(last, margin_days)
     return facts.where(F.col("observed_date").between(*window))
 

@@ -15,6 +15,7 @@ from skyledger.jobs.ingest import IngestJob, RunFailed
 from skyledger.jobs.load import replay_files
 from skyledger.jobs.reports import write_status
 from skyledger.jobs.restore import rehydrate
+from skyledger.operators.cities import configured_cities
 from skyledger.plans.catalog import named_queries
 from skyledger.schema import ARCHIVE_LAG_DAYS, LANDED_ROW, RESPONSE
 from skyledger.session import build_session
@@ -47,20 +48,31 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     print(f"run {outcome.run_id} loaded {outcome.rows_loaded} rows: {outcome.message}")
 
 
-def load(spark: SparkSession, args: Arguments) -> None:
-    """Check and load the landings that collectors have delivered since the last call."""
+def _warehouse_with_cities(spark: SparkSession, args: Arguments) -> Warehouse:
     warehouse = _warehouse(spark, args)
-    load_new_landings(read_inbox(spark, args.inbox, LANDED_ROW, args.format), warehouse).drain()
-    rebuild_gold(warehouse)
+    if args.cities:
+        warehouse.cities.upsert(configured_cities(read_city_list(spark, args.cities)))
+    return warehouse
+
+
+def load(spark: SparkSession, args: Arguments) -> None:
+    """Check and load the landings delivered since the last call, and refresh gold where they touch it."""
+    landed = read_inbox(spark, args.inbox, LANDED_ROW, args.format)
+    load_new_landings(landed, _warehouse_with_cities(spark, args), with_gold=True).drain()
 
 
 def replay(spark: SparkSession, args: Arguments) -> None:
-    """Check and load landed JSON Lines files again, without asking the archive."""
-    warehouse = _warehouse(spark, args)
-    replay_files(warehouse, read_lines(spark, args.files))
+    """Check and load landed JSON Lines files again, without asking the archive, and rebuild gold."""
+    warehouse = _warehouse_with_cities(spark, args)
+    replay_files(warehouse, read_lines(spark, args.files, join_parts=True))
     rebuild_gold(warehouse)
 
 
+def gold(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild both gold tables from all facts."""
+    rebuild_gold(_warehouse_with_cities(spark, args))
+
+
 def restore(spark: SparkSession, args: Arguments) -> None:
     """Restore the facts from a CSV snapshot, and with them the dimension and gold."""
     cities = read_city_list(spark, args.cities)
@@ -103,35 +115,37 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         return options
 
-    def job(run: Callable) -> argparse.ArgumentParser:
+    def job(run: Callable, cities: str | None = None) -> argparse.ArgumentParser:
         options = command(run)
         options.add_argument("--warehouse", required=True, help="the warehouse's root folder")
         options.add_argument("--grain", choices=get_args(Grain), default="month", help="of a new fact table")
+        if cities:
+            options.add_argument("--cities", required=cities == "required", help="the city list, as CSV")
         return options
 
-    options = job(ingest)
-    options.add_argument("--cities", required=True, help="the city list, as CSV")
+    options = job(ingest, cities="required")
     options.add_argument("--start", type=date.fromisoformat, help="first date; overrides --days")
     options.add_argument("--end", type=date.fromisoformat, help="last date; default: the last settled one")
     options.add_argument("--days", type=int, help="length of the window; default: 1")
     options.add_argument("--lag-days", type=int, default=ARCHIVE_LAG_DAYS, help="until a date is settled")
-    options.add_argument("--run-id", help="reuse an id to retry a run with the answers that it already got")
+    options.add_argument("--run-id", help="the run's id in the log; default: a random one")
     options.add_argument("--no-export", dest="export", action="store_false", help="skip the CSV snapshot")
     options.add_argument("--fetch-tasks", type=int, default=LiveArchive.tasks, help="tasks that fetch at once")
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--archive-url", help="the live archive's endpoint")
     source.add_argument("--responses", help="a Parquet table of responses that were recorded for --run-id")
 
-    options = job(load)
+    options = job(load, cities="optional")
     options.add_argument("--inbox", required=True, help="a folder with one subfolder per delivery")
     options.add_argument("--format", choices=["parquet", "json"], default="parquet")
 
-    job(replay).add_argument("--files", required=True, help="a JSON Lines file, or a folder of them")
+    options = job(replay, cities="optional")
+    options.add_argument("--files", required=True, help="a JSON Lines file, or a folder of them")
 
-    options = job(restore)
-    options.add_argument("--cities", required=True, help="the city list, as CSV")
+    options = job(restore, cities="required")
     options.add_argument("--snapshot", required=True, help="a CSV file, or a folder of them")
 
+    job(gold, cities="optional")
     job(export)
     job(report).add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
 

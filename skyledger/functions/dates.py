@@ -1,5 +1,7 @@
 """Strict date parsing, and UTC calendar arithmetic that ignores the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,8 +22,13 @@ def real_date(name: str) -> Column:
     return F.expr(real_date_sql(name))
 
 
-def month_start(date: Column | str) -> Column:
-    return F.trunc(date, "month")
+def date_literal(day: date | None) -> Column:
+    """A typed constant for any date. ``lit`` fails before the year 1000, where one mistyped date can lead."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def month_start(day: Column | str) -> Column:
+    return F.trunc(day, "month")
 
 
 def utc_date(timestamp: Column | str) -> Column:

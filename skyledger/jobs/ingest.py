@@ -13,6 +13,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import utc_text
 from skyledger.jobs.gold import rebuild_gold
 from skyledger.jobs.reports import write_latest_quality
 from skyledger.jobs.restore import restore_lost_facts
@@ -23,7 +24,7 @@ from skyledger.operators.joins import lookup, spread
 from skyledger.operators.keyed import conform, latest
 from skyledger.operators.outcomes import MESSAGE_LIMIT, run_outcomes, source_failures
 from skyledger.operators.requests import build_requests, runnable, with_window
-from skyledger.schema import ARCHIVE_LAG_DAYS, CITY, KEY, OBSERVATION, REQUEST_KEY, RUN_ORDER, RUN_REQUEST
+from skyledger.schema import ARCHIVE_LAG_DAYS, CITY, KEY, OBSERVATION, RUN_ORDER, RUN_REQUEST
 from skyledger.sources.archive import Archive
 from skyledger.sources.landing import landing_name, read_landings, write_landings
 from skyledger.sources.snapshot import write_export
@@ -32,7 +33,8 @@ from skyledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_PER_RUN = ("landing", "run_id")
+# The folders of one window sort by start, so a replay prefers the later run too.
+_PER_RUN = ("landing", "started", "run_id")
 _SUCCEEDED = "status = 'succeeded'"
 
 
@@ -100,7 +102,8 @@ class IngestJob:
         cities = self.warehouse.cities.upsert(configured_cities(self.config))
         restore_lost_facts(self.warehouse)
 
-        runs = with_window(requests, self.lag_days).withColumn("landing", landing_name())
+        folders = {"landing": landing_name(), "started": utc_text("started_at", "yyyyMMdd'T'HHmmss")}
+        runs = with_window(requests, self.lag_days).withColumns(folders)
         answers = self._fetch(build_requests(runs, cities))
         rows = self._land(answers, runs)
         outcomes = self._judge(rows, answers, runs.withColumn("expected_cities", F.lit(cities.count())))
@@ -120,9 +123,9 @@ class IngestJob:
             log.info("exported %d rows", exported)
 
     def _fetch(self, requests: DataFrame) -> DataFrame:
-        """Decoded answers to all requests. Answers are kept, and a run never asks for a city twice."""
-        kept, key = self.warehouse.payloads, list(REQUEST_KEY)
-        requests = stage(requests)
+        """Decoded answers to all requests. Answers are kept, and a resumed run does not ask again."""
+        kept, requests = self.warehouse.payloads, stage(requests)
+        key = list(kept.key)
         kept.append(self.archive.fetch(requests.join(kept.read_periods_of(requests), key, "left_anti")))
         answers = requests.join(kept.read_periods_of(requests).select(*key, "payload"), key)
         decoded = payloads.decode(spread(answers, key))

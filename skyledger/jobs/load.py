@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.jobs.gold import refresh_gold
 from skyledger.operators.checks import KEY_CONSTRAINTS, LOAD_GATE, Check, profile, results, row_check
 from skyledger.operators.gate import apply_gate
 from skyledger.operators.keyed import conform, latest
@@ -38,18 +39,21 @@ def load_landings(
     landed: DataFrame,
     checks: Sequence[Check] = LOAD_GATE,
     loaded_at: Column | None = None,
-) -> DataFrame:
-    """Judge every landing, load those that pass, and log each one. Returns the newest accepted row per key.
+    with_gold: bool = False,
+) -> None:
+    """Judge every landing, load those that pass, and log each one.
 
     A key keeps the row of its newest landing, also when an older one is loaded later. ``checks`` must
-    include the ``KEY_CONSTRAINTS``. ``loaded_at`` defaults to the time of the load.
+    include the ``KEY_CONSTRAINTS``. ``loaded_at`` defaults to the time of the load. ``with_gold`` also
+    refreshes the city-months of gold that the load touches.
     """
     gated = apply_gate(landed, ["landing_id"], checks)
     winners = latest(gated.accepted.select(*OBSERVATION.names, *LANDING_ORDER), KEY, LANDING_ORDER)
     stamped = winners.withColumn("loaded_at", F.current_timestamp() if loaded_at is None else loaded_at)
     loaded = warehouse.facts.upsert(stamped, newest_by=LANDING_ORDER)
+    if with_gold:
+        refresh_gold(warehouse, loaded)
     _log_batches(warehouse, gated.verdicts, "landing_id")
-    return loaded
 
 
 def replay_files(warehouse: Warehouse, lines: DataFrame) -> None:

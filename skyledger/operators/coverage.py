@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import date_literal
 from skyledger.operators.keyed import stack
 from skyledger.schema import ARCHIVE_LAG_DAYS
 
@@ -77,7 +78,7 @@ def gaps(masks: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def missing_dates(facts: DataFrame, cities: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """One row per city of ``cities`` and date from ``start`` to ``end`` on which it has no fact."""
-    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    first, last = date_literal(start), date_literal(end)
     wanted = cities.select("city_id", first.alias("wanted_from"), last.alias("wanted_until"))
     open_ranges = gaps(day_masks(facts.where(F.col("observed_date").between(first, last))), wanted)
     return open_ranges.select("city_id", F.explode(F.sequence("start_date", "end_date")).alias("missing_date"))

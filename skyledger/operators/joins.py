@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.keyed import stack
 from skyledger.storage.scratch import stage, staged_bytes
 
 HOT_KEY_SETTING = "spark.skyledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 20_000
-MAX_HOT_ENTRY_BYTES = 32 << 20
+MAX_HOT_PARTNER_BYTES = 32 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -38,12 +39,22 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     return None if hot.isEmpty() else F.broadcast(hot)
 
 
+def _join_in_place(rows: DataFrame, other: DataFrame, hot: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the rows of the ``hot`` keys without shuffling them, by broadcasting just their partners.
+
+    Should even those be too large, it becomes a shuffle join that adaptive execution splits.
+    """
+    partners = stage(other.join(hot, hot.columns, "left_semi"))
+    if staged_bytes(partners) <= MAX_HOT_PARTNER_BYTES:
+        partners = F.broadcast(partners)
+    return rows.join(hot, hot.columns, "left_semi").join(partners, hot.columns, how)
+
+
 class Lookup:
     """A table with one row per key, ready to be joined to rows that may be heavily skewed on that key.
 
     The table is written once and measured. Within the session's broadcast limit it is broadcast. Beyond it,
     only the entries of hot keys are, so their rows stay where they are while all others are shuffled.
-    Should even those entries be too large, adaptive execution splits their join.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
@@ -58,14 +69,21 @@ class Lookup:
         hot = hot_keys(rows, self.key)
         if hot is None:
             return rows.join(self.table, self.key, how)
-        hot_entries = stage(self.table.join(hot, self.key, "left_semi"))
-        if staged_bytes(hot_entries) <= MAX_HOT_ENTRY_BYTES:
-            hot_entries = F.broadcast(hot_entries)
-        crowded = rows.join(hot, self.key, "left_semi").join(hot_entries, self.key, how)
         others = rows.join(hot, self.key, "left_anti").join(self.table, self.key, how)
-        return crowded.unionByName(others)
+        return _join_in_place(rows, self.table, hot, how).unionByName(others)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join skewed ``rows`` to a ``table`` with one row per key; see ``Lookup``."""
     return Lookup(table, key).join(rows, how)
+
+
+def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which either side may repeat its keys and have hot ones."""
+    key, crowded = list(key), []
+    for _ in range(2):
+        if (hot := hot_keys(left, key)) is not None:
+            crowded.append(_join_in_place(left, right, hot))
+            left, right = left.join(hot, key, "left_anti"), right.join(hot, key, "left_anti")
+        left, right = right, left
+    return stack([left.join(right, key), *crowded])

@@ -45,6 +45,16 @@ def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def first_arrivals(stream: DataFrame, key: Sequence[str], lanes: int = 64) -> DataFrame:
+    """The first row of a stream for each key, however late its copies come.
+
+    A stream's deduplication combines nothing before its shuffle, so copies are first thinned out in
+    several lanes and at most one per lane reaches the task that owns the key.
+    """
+    thinned = stream.withColumn("lane", F.spark_partition_id() % lanes).dropDuplicates([*key, "lane"])
+    return thinned.drop("lane").dropDuplicates(list(key))
+
+
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest in the ``order`` columns, nulls being least.
 

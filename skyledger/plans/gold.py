@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import charts
-from skyledger.jobs.gold import rebuild_gold, refresh_gold
+from skyledger.jobs.gold import rebuild_gold
 from skyledger.jobs.load import load_landings
 from skyledger.operators import rollups
 from skyledger.operators.cities import facts_with_city
@@ -44,7 +44,7 @@ def gold_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly gold after a gated load, for which only the city-months marked ``refreshed`` were recomputed."""
     warehouse = Warehouse.scratch(spark, *_star(spark, sf_dir))
     rebuild_gold(warehouse)
-    refresh_gold(warehouse, load_landings(warehouse, Tables(spark, sf_dir)["bronze_weather"]))
+    load_landings(warehouse, Tables(spark, sf_dir)["bronze_weather"], with_gold=True)
     return warehouse.gold_monthly.read().select(*GOLD_MONTHLY.names, "refreshed")
 
 

@@ -11,22 +11,26 @@ from skyledger.storage.files import Location
 from skyledger.storage.scratch import stage
 
 
-def with_file_order(scan: DataFrame) -> DataFrame:
+def with_file_order(scan: DataFrame, join_parts: bool = False) -> DataFrame:
     """Add ``file_name``, ``line_no`` within that file, and ``position`` over all files in path order.
 
     ``scan`` must come straight from a file reader. Each split of a file numbers its own rows, so a large
-    file is still read by many tasks.
+    file is still read by many tasks. With ``join_parts``, the ``part-*`` files that Spark wrote into a folder
+    count as one file with the folder's name.
     """
-    split = ["file_name", "_split"]
+    split = ["_path", "_start"]
     marks = {
-        "file_name": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
+        "_path": F.col("_metadata.file_path"),
+        "_start": F.col("_metadata.file_block_start"),
         "_serial": F.monotonically_increasing_id(),
     }
     marked = stage(scan.withColumns(marks))
     sizes = marked.groupBy(*split).agg(F.count("*").alias("count"), F.min("_serial").alias("_first_serial"))
-    file_start = F.min("rows_before").over(Window.partitionBy("file_name"))
-    splits = with_rows_before(sizes, split).withColumn("_file_start", file_start)
+    splits = (
+        with_rows_before(sizes, split)
+        .withColumn("file_name", F.regexp_replace("_path", "/part-[^/]*$", "") if join_parts else F.col("_path"))
+        .withColumn("_file_start", F.min("rows_before").over(Window.partitionBy("file_name")))
+    )
     position = F.col("rows_before") + F.col("_serial") - F.col("_first_serial") + 1
     return lookup(marked, splits, split).select(
         *scan.columns,
@@ -36,9 +40,9 @@ def with_file_order(scan: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, join_parts: bool = False) -> DataFrame:
     """Every line of a text file, or of all files below a folder. An absent path has no lines."""
     if not Location(spark, path).exists():
         return empty(spark, TEXT_LINE)
-    numbered = with_file_order(spark.read.text(path, recursiveFileLookup=True))
+    numbered = with_file_order(spark.read.text(path, recursiveFileLookup=True), join_parts)
     return numbered.withColumnRenamed("value", "line").select(*TEXT_LINE.names)

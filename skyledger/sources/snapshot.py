@@ -37,11 +37,14 @@ def write_export(facts: DataFrame, folder: str, min_rows_per_file: int = MIN_ROW
     writer = rows.write
     if total:
         rows_per_file = max(min_rows_per_file, total // MAX_FILES + 1)
-        part = F.format_string("%05d", F.floor(F.col("rows_before") / rows_per_file))
         cities = with_rows_before(rows.groupBy("city_id").count(), ["city_id"])
-        assigned = rows.join(cities.select("city_id", part.alias("part")), "city_id")
-        files = total // rows_per_file + 1
-        writer = assigned.repartition(files, "part").sortWithinPartitions("part", *KEY).write.partitionBy("part")
+        assigned = rows.join(cities.selectExpr("city_id", f"int(rows_before div {rows_per_file}) AS part"), "city_id")
+        writer = (
+            assigned.repartitionById(total // rows_per_file + 1, "part")
+            .withColumn("part", F.lpad("part", len(str(MAX_FILES)), "0"))
+            .sortWithinPartitions("part", *KEY)
+            .write.partitionBy("part")
+        )
     writer.options(partitionOverwriteMode="static", **_DIALECT).csv(f"{folder}/{_DATASET}", mode="overwrite")
     return total
 

@@ -1,5 +1,6 @@
 """Keyed Parquet tables with repeatable writes. A table has one writer at a time."""
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, get_args
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.dates import utc_date
+from skyledger.functions.dates import date_literal, utc_date
 from skyledger.operators.keyed import conform, empty, latest, stack
 from skyledger.schema import DATE, TIMESTAMP, record
 from skyledger.storage.files import Location, OwnFolder
@@ -123,7 +124,8 @@ class Table:
         # The list of periods is bounded by the calendar, however many rows there are.
         extent = rows.agg(F.collect_set(self._period()), encode(F.min(time)), encode(F.max(time)))
         periods, first, last = extent.first()
-        stored = self._scan(self.path).where(F.col(self._partition).isin(periods)).drop(self._partition)
+        is_touched = F.col(self._partition).isin([date_literal(period) for period in periods])
+        stored = self._scan(self.path).where(is_touched).drop(self._partition)
         return stored, stored.where(time.between(decode(F.lit(first)), decode(F.lit(last))))
 
     def _merged(self, stored: DataFrame, rows: DataFrame, newest_by: Sequence[str]) -> DataFrame:
@@ -164,6 +166,8 @@ class Table:
 
     def _write(self, rows: DataFrame, path: str, mode: str, overwrite: str = "static") -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
+        # Under the default id, this write would also commit the task files that a killed one left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         (writer.partitionBy(self._partition) if self.time_column else writer).parquet(path)
 
     def _scan(self, path: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql.types import StructType
 
 from skyledger import schema
 from skyledger.operators.keyed import stack
-from skyledger.schema import BOOLEAN, KEY, LONG, REQUEST_KEY, STRING, TIMESTAMP, record
+from skyledger.schema import BOOLEAN, KEY, LONG, RUN_ORDER, STRING, TIMESTAMP, record
 from skyledger.storage.scratch import scratch_folder
 from skyledger.storage.table import Grain, Table, grain_for, stored_grain
 
-_PAYLOAD = record(record(run_id=STRING, city_id=STRING, started_at=TIMESTAMP), schema.FETCH_OUTCOME)
+_PAYLOAD = record(record(run_id=STRING, started_at=TIMESTAMP, city_id=STRING), schema.FETCH_OUTCOME)
 _STORED_MONTH = record(schema.GOLD_MONTHLY, schema.GOLD_TOTALS, refreshed=BOOLEAN)
 _FAILING_ROW = record(
     record(landing_id=LONG, city_id=STRING, observed_date=STRING), schema.VALUES, failed_checks=STRING
@@ -39,7 +39,7 @@ class Warehouse:
 
         self.run_log = self.table("run_log", schema.RUN_LOG)
         self.batch_log = self.table("batch_log", schema.BATCH_LOG)
-        self.payloads = self.table("payloads", _PAYLOAD, REQUEST_KEY, "started_at", "day")
+        self.payloads = self.table("payloads", _PAYLOAD, (*RUN_ORDER, "city_id"), "started_at", "day")
         self.failing_rows = self.table("quarantine/rows", _FAILING_ROW)
         self.unreadable_lines = self.table(
             "quarantine/lines", _UNREADABLE_LINE, tuple(schema.TEXT_LINE.names)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics.comparisons import PEER_TOLERANCES
 from skyledger.analytics.stations import mean_temperatures
 from skyledger.functions.numbers import exceeds, is_finite, varies
-from skyledger.operators.joins import Lookup
+from skyledger.operators.joins import Lookup, balanced_join
 from skyledger.operators.keyed import stack, with_real_dates
 from skyledger.schema import DOUBLE, KEY, LONG, OBSERVATION_KEY, TEMP_MEAN, TIMESTAMP, record
 from skyledger.storage.scratch import stage
@@ -71,7 +71,7 @@ def alert_on_anomalies(
 def _disagreeing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     apart = F.abs(F.unix_micros("landed_at") - F.unix_micros("published_at"))
     differ = exceeds(F.col("landed_value") - F.col("peer_value"), PEER_TOLERANCES[TEMP_MEAN])
-    matches = ours.join(theirs, list(KEY)).where((apart <= MATCH_WITHIN_HOURS * 3_600_000_000) & differ)
+    matches = balanced_join(ours, theirs, KEY).where((apart <= MATCH_WITHIN_HOURS * 3_600_000_000) & differ)
     return matches.select(*DISAGREEMENT.names)
 
 
@@ -92,9 +92,9 @@ def cross_check_providers(landed: DataFrame, published: DataFrame, warehouse: Wa
         theirs = stage(batch.select(*_SEEN_PUBLISHED.names).dropna(subset="peer_value").distinct())
         # An increment that is processed again leaves copies in the seen tables, which add no alert.
         seen_published.append(theirs)
-        found = _disagreeing(ours, seen_published.read_periods_of(ours)).unionByName(
-            _disagreeing(seen_landed.read_periods_of(theirs), theirs)
-        )
+        found = _disagreeing(ours, seen_published.read_periods_of(ours))
+        if seen_landed.exists():
+            found = found.unionByName(_disagreeing(seen_landed.read_periods_of(theirs), theirs))
         disagreements(warehouse).insert_new(found.distinct())
         seen_landed.append(ours)
 

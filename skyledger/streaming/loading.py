@@ -7,7 +7,7 @@ from skyledger.jobs.gold import merge_months
 from skyledger.jobs.load import load_landings
 from skyledger.operators import payloads
 from skyledger.operators.joins import lookup
-from skyledger.operators.keyed import latest
+from skyledger.operators.keyed import first_arrivals, latest
 from skyledger.operators.rollups import month_totals
 from skyledger.schema import ATTEMPT_KEY, INT, LANDING_ORDER, LONG, OBSERVATION, RESPONSE, STRING, VALUES, record
 from skyledger.storage.scratch import stage
@@ -20,7 +20,7 @@ ANSWER_ROW = record(
 )
 
 
-def load_new_landings(landed: DataFrame, warehouse: Warehouse) -> StreamJob:
+def load_new_landings(landed: DataFrame, warehouse: Warehouse, with_gold: bool = False) -> StreamJob:
     """Check, load and log each landing once, in whatever order and however often it is delivered.
 
     ``landed`` is a file stream whose folders are deliveries. A landing must arrive whole in one delivery,
@@ -34,7 +34,7 @@ def load_new_landings(landed: DataFrame, warehouse: Warehouse) -> StreamJob:
         done = warehouse.batch_log.read().where(F.col("landing_id").between(first, last))
         copies = batch.select("landing_id", "delivery").distinct()
         due = latest(copies, ["landing_id"], ["delivery"]).join(done, "landing_id", "left_anti")
-        load_landings(warehouse, lookup(batch, due, copies.columns, "left_semi"))
+        load_landings(warehouse, lookup(batch, due, copies.columns, "left_semi"), with_gold=with_gold)
 
     rows = landed.select(*OBSERVATION.names, *LANDING_ORDER, delivery)
     return for_each_increment(rows, warehouse.checkpoint_folder("load"), load)
@@ -66,8 +66,7 @@ def flatten_answers(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
             # An increment owns one folder, so one that is processed again replaces its own output.
             rows.write.parquet(f"{table.path}/increment={number}", mode="overwrite")
 
-    first_deliveries = responses.dropDuplicates(list(ATTEMPT_KEY))
-    return for_each_increment(first_deliveries, warehouse.checkpoint_folder("flatten"), split)
+    return for_each_increment(first_arrivals(responses, ATTEMPT_KEY), warehouse.checkpoint_folder("flatten"), split)
 
 
 def maintain_monthly_gold(new_facts: DataFrame, warehouse: Warehouse) -> StreamJob:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import has_any_value
 from skyledger.operators.checks import MAX_NOT_BELOW_MIN, NULL_CHECKS, RANGE_CHECKS, counted_by_any
 from skyledger.operators.coverage import day_masks
-from skyledger.operators.keyed import with_real_dates
+from skyledger.operators.keyed import first_arrivals, with_real_dates
 from skyledger.schema import ATTEMPT_KEY, BOOLEAN, DATE, LONG, STRING, TIMESTAMP, record
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
@@ -50,8 +50,7 @@ def watch_outages(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Count attempts and failures per five minutes, and flag the windows in which most attempts failed."""
     status = F.col("http_status")
     windows = (
-        responses.select(*ATTEMPT_KEY, "received_at", "http_status")
-        .dropDuplicates(list(ATTEMPT_KEY))
+        first_arrivals(responses.select(*ATTEMPT_KEY, "received_at", "http_status"), ATTEMPT_KEY)
         .groupBy(F.window("received_at", "5 minutes"))
         .agg(
             F.count("*").alias("attempts"),

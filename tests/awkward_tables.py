@@ -83,7 +83,7 @@ def _peer(rng: random.Random) -> list[tuple]:
                 values = _weather(rng, day + timedelta(number == 3))
                 values[2] += 4 * (number == 0 and age > 40)
                 rows.append((city, day, *_spoiled(rng, values, 0.04), MIDNIGHT + timedelta(delay)))
-    return rows + rows[:20]
+    return [*rows, *rows[:20], ("plain", date(225, 6, 1), *_weather(rng, LAST_DAY), MIDNIGHT)]
 
 
 def _landings(rng: random.Random) -> tuple[list[tuple], list[tuple]]:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.schema import CITY_ENTRY, LANDED_ROW, MEASURE_NAMES, OBSERVATION
+from skyledger.schema import CITY_ENTRY, LANDED_ROW, MEASURE_NAMES, OBSERVATION, RESPONSE
+from skyledger.sources.archive import RecordedArchive
 
 HIGH, LOW, MEAN, RAIN, WIND = MEASURE_NAMES
 NOON = datetime(2025, 3, 20, 12, tzinfo=UTC)
@@ -54,6 +55,13 @@ def payload(*days: int, **values: object) -> str:
     return json.dumps({"daily": {"time": [str(march(day)) for day in days]} | series})
 
 
+def recording(bodies: dict[tuple[str, str], str]) -> RecordedArchive:
+    """An archive that answers each given (run, city) at the first attempt and times out on all others."""
+    sent = {"attempt": 1, "received_at": NOON, "http_status": 200}
+    rows = [sent | {"run_id": run, "city_id": city, "body": body} for (run, city), body in bodies.items()]
+    return RecordedArchive(frame(rows, RESPONSE))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
     rows = [tuple(row) for row in result.select(*(columns or ["*"])).collect()]

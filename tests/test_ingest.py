@@ -9,14 +9,27 @@ from urllib.error import HTTPError, URLError
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.cli import main
 from skyledger.jobs.ingest import IngestJob, land_windows
-from skyledger.schema import BRONZE, KEY, REQUEST_KEY, RESPONSE, RUN_REQUEST
+from skyledger.schema import BRONZE, KEY, REQUEST_KEY, RUN_REQUEST
 from skyledger.sources.archive import RecordedArchive
 from skyledger.sources.live import LiveArchive
 from skyledger.sources.snapshot import read_export, write_export
 from skyledger.sources.tables import Tables
-from tests.builders import HIGH, MEAN, NOON, RAIN, city_list, data_files, fact, facts, frame, march, payload, rows_of
+from tests.builders import (
+    HIGH,
+    MEAN,
+    NOON,
+    RAIN,
+    city_list,
+    data_files,
+    fact,
+    facts,
+    frame,
+    march,
+    payload,
+    recording,
+    rows_of,
+)
 
 
 def requests(*run_ids):
@@ -24,13 +37,6 @@ def requests(*run_ids):
     return frame(rows, RUN_REQUEST)
 
 
-def recording(bodies):
-    """An archive that answers each given (run, city) at the first attempt and times out on all others."""
-    sent = {"attempt": 1, "received_at": NOON, "http_status": 200}
-    rows = [sent | {"run_id": run, "city_id": city, "body": body} for (run, city), body in bodies.items()]
-    return RecordedArchive(frame(rows, RESPONSE))
-
-
 def test_a_rejected_run_is_landed_reported_and_logged_but_reaches_no_table(warehouse):
     archive = recording({("r1", "aa"): payload(1), ("r1", "bb"): payload(1, **{HIGH: 95.0})})
     IngestJob(warehouse, city_list("aa", "bb"), archive).run(requests("r1"))
@@ -88,26 +94,6 @@ def test_a_window_that_lands_again_is_replaced_unless_the_batch_is_empty(spark,
     assert (list(row), row["observed_date"], row[RAIN]) == (BRONZE.names, "2025-03-03", None)
 
 
-def test_the_command_line_ingests_reports_and_signals_a_failed_run(warehouse, tmp_path, capsys):
-    cities, responses = tmp_path / "cities.csv", str(tmp_path / "responses")
-    cities.write_text("city_id,city_name,country,latitude,longitude\naa,Old,XA,1,2\naa,Aa,XA,1,2\nbb,Bb,XA,3,4\n")
-    recording({("r1", "aa"): payload(1, 2)}).responses.write.parquet(responses)
-    ingest = ["ingest", "--warehouse", warehouse.root, "--cities", str(cities), "--responses", responses]
-
-    assert main([*ingest, "--run-id", "r1", "--end", "2025-03-02", "--days", "2"]) == 0
-    assert "run r1 loaded 2 rows: Bb: failed to fetch Bb" in capsys.readouterr().out
-    assert main([*ingest, "--start", "2025-03-09", "--end", "2025-03-02"]) == 1
-    assert "end 2025-03-02 precedes start 2025-03-09" in capsys.readouterr().err
-
-    assert main(["report", "--warehouse", warehouse.root, "--today", "2025-03-08"]) == 0
-    (status,), (bar,) = (
-        [json.loads(line) for file in data_files(f"{warehouse.reports_folder}/{name}") for line in file.open()]
-        for name in ("status", "diurnal_range")
-    )
-    assert status == {"fact_rows": 2, "cities": 2, "latest_date": "2025-03-02", "freshness_days": 6}
-    assert (bar["label"], bar["warmth"]) == ("Aa (XA)", 0.0)
-
-
 def test_the_live_client_retries_only_what_failed_with_growing_waits():
     script = {
         "quick": [b'{"daily": {}}'],

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import hot_keys, lookup
+from skyledger.operators.joins import balanced_join, hot_keys, lookup
 from skyledger.operators.keyed import latest
 from skyledger.operators.ordering import exact_percentiles, with_position, with_previous
 from skyledger.plans import gold, quality
@@ -43,6 +43,13 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark, skewed):
     assert largest_partition(lookup(skewed, table, ["key"])) < ROWS / 10
 
 
+def test_hot_keys_on_both_sides_of_a_join_are_spread(skewed):
+    other = skewed.selectExpr("if(key <= 1, 1 - key, key) AS key", "id AS other")
+    joined = balanced_join(skewed, other, ["key"])
+    assert rows_of(joined) == rows_of(skewed.join(other, "key"))
+    assert largest_partition(joined) < joined.count() / 10
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure):
     rows, table = spark.range(10**9, 10**9 + 1000), stage(spark.range(1000))
     assert "BroadcastHashJoin" in plan_of(lookup(rows, table, ["id"]))

@@ -67,6 +67,14 @@ def test_a_rewrite_that_dies_while_swapping_loses_no_rows(warehouse, monkeypatch
     assert rows_of(warehouse.facts.read(), "city_id", WIND) == [("aa", 3.0), ("bb", 4.0)]
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(warehouse):
+    new_day = facts(fact(day=2))
+    warehouse.facts.replace(facts(fact(day=1)))
+    new_day.write.parquet(f"{warehouse.facts.path}/_temporary/0/task_1_0001_m_000000/month_from=2025-03-01")
+    warehouse.facts.upsert(new_day)
+    assert rows_of(warehouse.facts.read(), "observed_date") == [(march(1),), (march(2),)]
+
+
 def test_an_older_landing_that_is_loaded_later_does_not_win(warehouse):
     load_landings(warehouse, landed(landed_row(2), landed_row(3, day=2), landed_row(3, **{HIGH: 99.0})))
     load_landings(warehouse, landed(landed_row(1), landed_row(1, day=2)))
@@ -78,6 +86,13 @@ def test_an_older_landing_that_is_loaded_later_does_not_win(warehouse):
     ]
 
 
+def test_dates_at_both_ends_of_the_calendar_can_be_reloaded(warehouse):
+    days = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    for _ in range(2):
+        load_batch(warehouse, landed(*(landed_row(observed_date=day) for day in days)))
+    assert [str(day) for (day,) in rows_of(warehouse.facts.read(), "observed_date")] == days
+
+
 def test_the_dimension_keeps_cities_that_are_no_longer_listed(warehouse):
     for listed in (("aa", "bb"), ("bb", "cc"), ("bb", "cc")):
         warehouse.cities.upsert(city_list(*listed))
