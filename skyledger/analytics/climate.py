@@ -1,4 +1,8 @@
-"""What the stored facts say about the climate of cities and countries."""
+"""What the stored facts say about the climate of cities and countries.
+
+Windows and lists span one city's facts, which the calendar bounds. Countries, which can be of any size, are
+only ever aggregated.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +14,7 @@ from skyledger.functions.numbers import is_finite, pearson, percentile_rank, var
 from skyledger.operators.joins import lookup
 from skyledger.operators.ordering import with_rows_before
 from skyledger.operators.rollups import city_summary
-from skyledger.operators.streaks import with_streaks
+from skyledger.operators.streaks import day_runs, with_streaks
 from skyledger.schema import KEY, MEASURES, PRECIPITATION, TEMP_MAX, TEMP_MIN, Measure
 from skyledger.storage.scratch import stage
 
@@ -66,21 +70,8 @@ def heat_spells(facts: DataFrame, percent: int = 90, min_days: int = 3) -> DataF
         .withColumn("threshold", F.max("threshold").over(city))
         .where("high > threshold")
     )
-    # Consecutive days keep the same difference between their date and their number among the hot days.
-    spell = F.date_sub("observed_date", F.row_number().over(city.orderBy("observed_date")))
-    return (
-        hot_days.withColumn("spell", spell)
-        .groupBy("city_id", "spell")
-        .agg(
-            F.min("observed_date").alias("start_date"),
-            F.max("observed_date").alias("end_date"),
-            F.count("*").cast("int").alias("days"),
-            F.max("threshold").alias("threshold"),
-            F.max("high").alias("peak_temp"),
-        )
-        .where(F.col("days") >= min_days)
-        .drop("spell")
-    )
+    spells = day_runs(hot_days, ["city_id"], F.max("threshold").alias("threshold"), F.max("high").alias("peak_temp"))
+    return spells.where(F.col("days") >= min_days)
 
 
 def annual_indices(facts: DataFrame) -> DataFrame:

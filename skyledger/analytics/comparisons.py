@@ -9,7 +9,7 @@ from skyledger.functions.measures import is_plausible, per_measure
 from skyledger.functions.numbers import exceeds, finite, millionths, pearson
 from skyledger.functions.text import names_where
 from skyledger.operators.coverage import date_range
-from skyledger.operators.keyed import latest
+from skyledger.operators.keyed import latest, stack
 from skyledger.operators.segmentation import segments
 from skyledger.schema import KEY, MEASURE_NAMES, PRECIPITATION, TEMPERATURES, WINDSPEED, Measure
 
@@ -26,11 +26,10 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*KEY, F.struct(*MEASURE_NAMES).alias(name))
 
 
-def _during(facts: DataFrame, other: DataFrame, margin_days: int = 0) -> DataFrame:
-    """The facts within the dates that ``other`` spans. The bounds are literals, so they reach the scan."""
+def _during(other: DataFrame, margin_days: int = 0) -> Column:
+    """Whether a row lies within the dates that ``other`` spans. The bounds are literals, so they reach the scan."""
     first, last = map(date_literal, date_range(other))
-    window = F.date_sub(first, margin_days), F.date_add(last, margin_days)
-    return facts.where(F.col("observed_date").between(*window))
+    return F.col("observed_date").between(F.date_sub(first, margin_days), F.date_add(last, margin_days))
 
 
 def snapshot_changes(snapshot: DataFrame, facts: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def snapshot_changes(snapshot: DataFrame, facts: DataFrame) -> DataFrame:
     differing = {name: ~F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in MEASURE_NAMES}
     is_stored = F.col("stored").isNotNull()
     return (
-        snapshot.join(_side(_during(facts, snapshot), "stored"), list(KEY), "left")
+        snapshot.join(_side(facts.where(_during(snapshot)), "stored"), list(KEY), "left")
         .select(
             *KEY,
             F.when(is_stored, "changed").otherwise("added").alias("change"),
@@ -60,9 +59,11 @@ def reconcile(facts: DataFrame, peer: DataFrame) -> DataFrame:
         .when(F.col("compared") == 0, "incomparable")
         .otherwise("agree")
     )
+    # The facts from before and after the peer's time have no partner, so they skip the shuffle.
+    may_match = _during(peer)
+    paired = _side(facts.where(may_match), "stored").join(_side(current_publications(peer), "peer"), list(KEY), "full")
     return (
-        _side(facts, "stored")
-        .join(_side(current_publications(peer), "peer"), list(KEY), "full")
+        stack([paired, _side(facts.where(~may_match.eqNullSafe(True)), "stored")])
         .withColumns({"compared": compared, "differing": differing})
         .select(*KEY, status.alias("status"), "compared", "differing")
     )
@@ -84,7 +85,7 @@ def bias(facts: DataFrame, peer: DataFrame) -> DataFrame:
             "correlation": pearson(ours, theirs),
         }
 
-    pairs = _side(_during(facts, peer), "stored").join(_side(current_publications(peer), "peer"), list(KEY))
+    pairs = _side(facts.where(_during(peer)), "stored").join(_side(current_publications(peer), "peer"), list(KEY))
     cities = pairs.groupBy("city_id").agg(per_measure(agreement).alias("measures"))
     return cities.select("city_id", F.inline("measures")).where("pairs > 0")
 
@@ -97,7 +98,7 @@ def date_misalignment(facts: DataFrame, peer: DataFrame, max_shift: int = 2, min
         .withColumn("observed_date", F.date_sub("observed_date", "shift"))
     )
     errors = (
-        mean_temperatures(_during(facts, peer, max_shift))
+        mean_temperatures(facts.where(_during(peer, max_shift)))
         .join(shifted, list(KEY))
         .groupBy("city_id", month_start("observed_date").alias("month"), "shift")
         .agg(F.count("*").alias("pairs"), F.avg(F.abs(F.col("value") - F.col("peer_value"))).alias("error"))
@@ -115,7 +116,7 @@ def date_misalignment(facts: DataFrame, peer: DataFrame, max_shift: int = 2, min
 def level_shifts(facts: DataFrame, peer: DataFrame, min_days: int = 15, min_jump: float = 1.0) -> DataFrame:
     """Each city's history cut where its offset from the peer jumps, as when a site or sensor changes."""
     offsets = (
-        mean_temperatures(_during(facts, peer), "ours")
+        mean_temperatures(facts.where(_during(peer)), "ours")
         .join(mean_temperatures(current_publications(peer), "theirs"), list(KEY))
         .select(*KEY, (F.col("ours") - F.col("theirs")).alias("value"))
     )

@@ -12,8 +12,8 @@ from skyledger.functions.numbers import exceeds, finite
 from skyledger.operators.checks import NULL_TOLERANCE
 from skyledger.operators.joins import lookup
 from skyledger.operators.spatial import nearest_neighbours
-from skyledger.operators.streaks import with_streaks
-from skyledger.schema import KEY, MEASURES, PRECIPITATION, TEMP_MEAN, TEMPERATURES, Measure
+from skyledger.operators.streaks import day_runs, with_streaks
+from skyledger.schema import KEY, MEASURE_NAMES, MEASURES, PRECIPITATION, TEMP_MEAN, TEMPERATURES, Measure
 
 
 def mean_temperatures(rows: DataFrame, name: str = "value") -> DataFrame:
@@ -23,7 +23,6 @@ def mean_temperatures(rows: DataFrame, name: str = "value") -> DataFrame:
 
 def sparse_stations(facts: DataFrame, tolerance: float = NULL_TOLERANCE) -> DataFrame:
     """The cities and measures with a greater share of nulls than the gate tolerates in a batch."""
-    outages = {f"outage_{m.name}": F.when(F.col(m.name).isNull(), True) for m in MEASURES}
 
     def sparseness(measure: Measure) -> dict[str, Column]:
         is_null = F.col(measure.name).isNull()
@@ -31,12 +30,18 @@ def sparse_stations(facts: DataFrame, tolerance: float = NULL_TOLERANCE) -> Data
             "days_observed": F.count("*"),
             "null_days": F.count_if(is_null),
             "null_ratio": F.count_if(is_null) / F.count("*"),
-            "longest_null_run": F.max(f"outage_{measure.name}.days").cast("long"),
             "last_value_date": F.max(F.when(~is_null, F.col("observed_date"))),
         }
 
-    cities = with_streaks(facts, outages).groupBy("city_id").agg(per_measure(sparseness).alias("measures"))
-    return cities.select("city_id", F.inline("measures")).where(F.col("null_ratio") > tolerance)
+    series = ["city_id", "measure"]
+    cities = facts.groupBy("city_id").agg(per_measure(sparseness).alias("measures"))
+    sparse = cities.select("city_id", F.inline("measures")).where(F.col("null_ratio") > tolerance)
+    # Only the nulls are shuffled to measure their runs.
+    nulls = facts.unpivot(list(KEY), list(MEASURE_NAMES), "measure", "value").where("value IS NULL")
+    longest = day_runs(nulls, series).groupBy(*series).agg(F.max("days").cast("long").alias("longest_null_run"))
+    return sparse.join(longest, series).select(
+        *series, "days_observed", "null_days", "null_ratio", "longest_null_run", "last_value_date"
+    )
 
 
 def stuck_sensors(facts: DataFrame, min_days: int = 5) -> DataFrame:

@@ -14,7 +14,7 @@ from skyledger.jobs.gold import rebuild_gold
 from skyledger.jobs.ingest import IngestJob, RunFailed
 from skyledger.jobs.load import replay_files
 from skyledger.jobs.reports import write_status
-from skyledger.jobs.restore import rehydrate
+from skyledger.jobs.restore import rehydrate, restore_lost_facts
 from skyledger.operators.cities import configured_cities
 from skyledger.plans.catalog import named_queries
 from skyledger.schema import ARCHIVE_LAG_DAYS, LANDED_ROW, RESPONSE
@@ -33,7 +33,10 @@ Arguments = argparse.Namespace
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.grain)
+    """The warehouse, made whole first: a job must not build on, or export over, lost facts."""
+    warehouse = Warehouse(spark, args.warehouse, args.grain)
+    restore_lost_facts(warehouse)
+    return warehouse
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -88,7 +91,7 @@ def export(spark: SparkSession, args: Arguments) -> None:
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Write the status figures and the charts' data into the warehouse's reports folder."""
-    write_status(_warehouse(spark, args), args.today).orderBy("position").show(truncate=False)
+    write_status(Warehouse(spark, args.warehouse), args.today).orderBy("position").show(truncate=False)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:

@@ -1,17 +1,33 @@
-"""Runs of consecutive days on which a value stays the same."""
+"""Runs of consecutive days. The rows of one series must have at most one row per calendar day."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def day_runs(rows: DataFrame, series: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per series and maximal run of days with a row: ``start_date``, ``end_date``, ``days`` and ``aggregates``."""
+    # Consecutive days keep the same difference between their date and their number in the series.
+    number = F.row_number().over(Window.partitionBy(*series).orderBy("observed_date"))
+    return (
+        rows.withColumn("run", F.date_sub("observed_date", number))
+        .groupBy(*series, "run")
+        .agg(
+            F.min("observed_date").alias("start_date"),
+            F.max("observed_date").alias("end_date"),
+            F.count("*").cast("int").alias("days"),
+            *aggregates,
+        )
+        .drop("run")
+    )
+
+
 def with_streaks(facts: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """For each named value, add a struct column that describes the run its row belongs to.
 
     ``days`` is the run's length up to this row (null for a null value) and ``is_last`` says that it ends
-    here. A missing date, a null or another value ends a run. All values share one sort of each city's rows,
-    of which there is at most one per calendar day.
+    here. A missing date, a null or another value ends a run. All values share one sort of each city's rows.
     """
     by_day = Window.partitionBy("city_id").orderBy("observed_date")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)

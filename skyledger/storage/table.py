@@ -1,7 +1,7 @@
 """Keyed Parquet tables with repeatable writes. A table has one writer at a time."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Literal, get_args
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.dates import date_literal, utc_date
+from skyledger.functions.dates import utc_date
 from skyledger.operators.keyed import conform, empty, latest, stack
 from skyledger.schema import DATE, TIMESTAMP, record
 from skyledger.storage.files import Location, OwnFolder
@@ -124,8 +124,10 @@ class Table:
         # The list of periods is bounded by the calendar, however many rows there are.
         extent = rows.agg(F.collect_set(self._period()), encode(F.min(time)), encode(F.max(time)))
         periods, first, last = extent.first()
-        is_touched = F.col(self._partition).isin([date_literal(period) for period in periods])
-        stored = self._scan(self.path).where(is_touched).drop(self._partition)
+        # Naming the folders spares the listing of all the others' files.
+        touched = {f"{self._partition}={period}" for period in periods}
+        stored = self._scan(self.path, touched.intersection(Location(self.spark, self.path).names()))
+        stored = stored.drop(self._partition)
         return stored, stored.where(time.between(decode(F.lit(first)), decode(F.lit(last))))
 
     def _merged(self, stored: DataFrame, rows: DataFrame, newest_by: Sequence[str]) -> DataFrame:
@@ -170,8 +172,10 @@ class Table:
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         (writer.partitionBy(self._partition) if self.time_column else writer).parquet(path)
 
-    def _scan(self, path: str) -> DataFrame:
+    def _scan(self, root: str, folders: Iterable[str] | None = None) -> DataFrame:
+        """The rows below ``root``, or in just the given partition folders, with their partition column."""
         schema = record(self.schema, **{self._partition: DATE}) if self.time_column else self.schema
-        if not Location(self.spark, path).exists():
+        paths = [root] if folders is None else [f"{root}/{folder}" for folder in sorted(folders)]
+        if not (paths and Location(self.spark, root).exists()):
             return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths)

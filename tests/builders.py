@@ -16,6 +16,9 @@ HIGH, LOW, MEAN, RAIN, WIND = MEASURE_NAMES
 NOON = datetime(2025, 3, 20, 12, tzinfo=UTC)
 MILD_DAY = {HIGH: 19.0, LOW: 8.5, MEAN: 14.0, RAIN: 1.5, WIND: 22.0}
 
+# Makes small data take the paths of large data: nothing fits a broadcast, and ten rows make a key hot.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.skyledger.hotKeyRows": "10"}
+
 
 def march(day: int) -> date:
     """The given day of March 2025, running on into other months."""
@@ -68,5 +71,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder: str) -> list[Path]:
     return sorted(Path(folder).rglob("part-*"))

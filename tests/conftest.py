@@ -33,12 +33,6 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
-@pytest.fixture
-def as_if_huge(configure):
-    """Make small data take the paths of large data: nothing fits a broadcast, and ten rows make a key hot."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.skyledger.hotKeyRows": "10"})
-
-
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

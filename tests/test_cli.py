@@ -4,8 +4,9 @@ import pytest
 
 from skyledger.cli import main
 from skyledger.schema import OBSERVATION
+from skyledger.sources.snapshot import read_export, write_export
 from skyledger.storage.warehouse import Warehouse
-from tests.builders import HIGH, MEAN, data_files, landed, landed_row, payload, recording, rows_of
+from tests.builders import HIGH, MEAN, data_files, fact, facts, landed, landed_row, payload, recording, rows_of
 
 HEADER = "city_id,city_name,country,latitude,longitude\n"
 
@@ -64,6 +65,12 @@ def test_what_is_loaded_can_be_exported_and_restored_elsewhere(spark, warehouse,
     assert rows_of(copy.gold_summary.read()) == rows_of(warehouse.gold_summary.read())
 
 
+def test_exporting_after_the_facts_were_lost_does_not_empty_the_last_export(spark, warehouse):
+    write_export(facts(fact()), warehouse.export_folder)
+    assert main(["export", "--warehouse", warehouse.root]) == 0
+    assert rows_of(read_export(spark, warehouse.export_folder)) == rows_of(facts(fact()))
+
+
 def test_a_city_without_coordinates_is_refused(warehouse, tmp_path):
     (tmp_path / "cities.csv").write_text(f"{HEADER}aa,Aa,XA,1,2\nbb,Bb,XA,,4\n")
     with pytest.raises(ValueError, match="entry 2"):

@@ -1,11 +1,16 @@
-"""Every named query with one right answer, against DuckDB."""
+"""Every named query with one right answer, against DuckDB.
 
+The awkward tables are queried outside UTC and on the code paths that otherwise only huge data takes.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
 
 from skyledger.plans.catalog import equivalent_sql, named_queries
-from tests.comparison import assert_matches_sql, database
+from tests.builders import AS_IF_HUGE, plan_of
+from tests.comparison import assert_same_table, database
 
 EXACT = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
 
@@ -30,31 +35,46 @@ EMPTY_CASES = [
     "warehouse_rehydrate",
 ]
 
+SETTINGS = {
+    "small_tables": {},
+    "odd_tables": AS_IF_HUGE | {"spark.sql.session.timeZone": "America/St_Johns"},
+    "empty_tables": {},
+}
+CASES = [(tables, name) for tables in SETTINGS for name in (EMPTY_CASES if tables == "empty_tables" else EXACT)]
+
 connect = cache(database)
 
 
-def check(spark, name, folder):
-    result = EXACT[name](spark, folder)
-    assert_matches_sql(result, connect(folder), equivalent_sql(EXACT[name]))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan
-    assert "NestedLoopJoin" not in plan
+def execute(session, name, folder):
+    result = EXACT[name](session, folder)
+    return result.toArrow(), plan_of(result)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_generated_tables(spark, small_tables, name):
-    check(spark, name, small_tables)
+@pytest.fixture(scope="module")
+def executions(spark, request):
+    """Runs the selected cases side by side, since on so little data a query mostly waits for its own jobs."""
+    sessions = {tables: spark.newSession() for tables in SETTINGS}
+    for tables, settings in SETTINGS.items():
+        for setting, value in settings.items():
+            sessions[tables].conf.set(setting, value)
 
+    selected = [item.callspec.params["case"] for item in request.session.items if "executions" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (tables, name): pool.submit(execute, sessions[tables], name, request.getfixturevalue(tables))
+            for tables, name in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables_without_broadcasts_outside_utc(spark, odd_tables, as_if_huge, configure, name):
-    configure({"spark.sql.session.timeZone": "America/St_Johns"})
-    check(spark, name, odd_tables)
 
-
-@pytest.mark.parametrize("name", EMPTY_CASES)
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql_without_a_cross_join(executions, request, case):
+    tables, name = case
+    rows, plan = executions[case].result()
+    expected = connect(request.getfixturevalue(tables)).sql(equivalent_sql(EXACT[name]))
+    assert_same_table(rows, expected.to_arrow_table())
+    assert "CartesianProduct" not in plan
+    assert "NestedLoopJoin" not in plan
 
 
 def test_every_query_says_what_it_is_for():

@@ -10,23 +10,19 @@ from skyledger.operators.keyed import latest
 from skyledger.operators.ordering import exact_percentiles, with_position, with_previous
 from skyledger.plans import gold, quality
 from skyledger.storage.scratch import stage
-from tests.builders import fact, facts, rows_of
+from tests.builders import AS_IF_HUGE, fact, facts, plan_of, rows_of
 
 ROWS = 30_000
 
 
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_partition(result):
     return result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
 @pytest.fixture
-def skewed(spark, as_if_huge, configure):
+def skewed(spark, configure):
     """Key 0 holds a third of the rows, and every other key one or two."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(AS_IF_HUGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     return spark.range(0, ROWS, 1, 8).selectExpr("if(id % 3 = 0, 0, id div 3 + 1) AS key", "id")
 
 
@@ -85,7 +81,7 @@ def test_the_latest_row_is_chosen_before_the_shuffle_too(skewed):
 def test_a_load_reads_only_the_partitions_it_touches(warehouse):
     warehouse.facts.replace(facts(fact(day=1), fact(day=2), fact(day=40)))
     nearby = warehouse.facts.read_periods_of(facts(fact(day=3)))
-    assert re.search(r"PartitionFilters: \[[^\]]*2025-03-01", plan_of(nearby))
+    assert {file.split("/")[-2] for file in nearby.inputFiles()} == {"month_from=2025-03-01"}
     assert nearby.count() == 2
 
 
