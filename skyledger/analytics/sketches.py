@@ -1,4 +1,7 @@
-"""One-pass profiles of the landing zone. Each task shuffles fixed-size sketches, never rows."""
+"""One-pass profiles of the landing zone. Each task shuffles fixed-size sketches, never rows.
+
+The tasks' sketches are merged in lanes first and the lanes' after that, so no one task receives them all.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,52 +9,58 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import month_start
 from skyledger.functions.measures import per_measure
 from skyledger.functions.numbers import finite
-from skyledger.operators.keyed import stack, with_real_dates
+from skyledger.operators.keyed import stack, with_lane, with_real_dates
 from skyledger.schema import KEY, Measure
 
-# A quantile is off by at most one in this many ranks.
-QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size is off by less than 0.04% of the ranks in 99 cases of 100.
+KLL_SIZE = 8192
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
-# The tasks' sketches are merged in this many lanes first, so that no one task receives them all.
-MERGE_LANES = 256
-
 
-def _with_lane(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 
 def measure_quantiles(landed: DataFrame) -> DataFrame:
-    """Per country and measure: the exact count and extremes, and the 1st, 50th and 99th percentile."""
+    """Per country and measure: the exact count and extremes, and estimates of the ``QUANTILES``."""
 
     def distribution(measure: Measure) -> dict[str, Column]:
         value = finite(measure.name)
-        quantiles = F.percentile_approx(value, [0.01, 0.5, 0.99], QUANTILE_ACCURACY)
-        exact = {"value_count": F.count(value), "min_value": F.min(value), "max_value": F.max(value)}
-        return exact | {name: quantiles[index] for index, name in enumerate(("p01", "p50", "p99"))}
+        sketch = F.kll_sketch_agg_double(value, KLL_SIZE)
+        return {"values": F.count(value), "least": F.min(value), "greatest": F.max(value), "sketch": sketch}
 
-    countries = landed.groupBy("country").agg(per_measure(distribution).alias("measures"))
-    return countries.select("country", F.inline("measures")).where("value_count > 0")
+    estimates = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
+    return (
+        with_lane(landed)
+        .groupBy("lane", "country")
+        .agg(per_measure(distribution).alias("measures"))
+        .select("country", F.inline("measures"))
+        .where(F.col("values") > 0)
+        .groupBy("country", "measure")
+        .agg(
+            F.sum("values").alias("value_count"),
+            F.min("least").alias("min_value"),
+            F.max("greatest").alias("max_value"),
+            F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"),
+        )
+        .withColumns(estimates)
+        .drop("sketch")
+    )
 
 
 def distinct_keys(landed: DataFrame) -> DataFrame:
     """Per month and overall: the rows landed, and about how many observations and cities they stand for."""
+    counted = {"distinct_keys": KEY, "distinct_cities": ("city_id",)}
+    sketches = [F.hll_sketch_agg(F.xxhash64(*key), HLL_REGISTER_BITS).alias(name) for name, key in counted.items()]
+    periods = F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
     months = (
-        _with_lane(with_real_dates(landed.select(*KEY)))
+        with_lane(with_real_dates(landed))
         .groupBy("lane", month_start("observed_date").alias("month"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.hll_sketch_agg(F.xxhash64(*KEY), HLL_REGISTER_BITS).alias("distinct_keys"),
-            F.hll_sketch_agg(F.xxhash64("city_id"), HLL_REGISTER_BITS).alias("distinct_cities"),
-        )
+        .agg(F.count("*").alias("row_count"), *sketches)
+        .withColumn("period", periods)
     )
-    periods = F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("distinct_keys", "distinct_cities")
-    ]
     even_if_empty = landed.sparkSession.range(1).selectExpr("'all' AS period", "0L AS row_count")
-    parts = stack([months.withColumn("period", periods), even_if_empty])
-    return parts.groupBy("period").agg(F.sum("row_count").alias("row_count"), *estimates)
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
+    return stack([months, even_if_empty]).groupBy("period").agg(F.sum("row_count").alias("row_count"), *estimates)
 
 
 def most_landed_cities(landed: DataFrame, share: float = 0.01) -> DataFrame:
@@ -61,11 +70,10 @@ def most_landed_cities(landed: DataFrame, share: float = 0.01) -> DataFrame:
     than a tenth of ``share`` there, and the sketch miscounts by less than another tenth.
     """
     reported = round(10 / share)
-    heaviest = F.expr(f"approx_top_k(city_id, {reported}, {3 * reported})").alias("heaviest")
     return (
-        _with_lane(landed.select("city_id"))
+        with_lane(landed)
         .groupBy("lane")
-        .agg(heaviest)
+        .agg(F.expr(f"approx_top_k(city_id, {reported}, {3 * reported})").alias("heaviest"))
         .select(F.inline("heaviest").alias("city_id", "rows"))
         .groupBy("city_id")
         .agg(F.sum("rows").alias("estimated_rows"))

@@ -12,10 +12,10 @@ from pyspark.sql import SparkSession
 
 from skyledger.jobs.gold import rebuild_gold
 from skyledger.jobs.ingest import IngestJob, RunFailed
-from skyledger.jobs.load import replay_files
+from skyledger.jobs.load import load_cities, replay_files
 from skyledger.jobs.reports import write_status
 from skyledger.jobs.restore import rehydrate, restore_lost_facts
-from skyledger.operators.cities import configured_cities
+from skyledger.operators.coverage import freshness
 from skyledger.plans.catalog import named_queries
 from skyledger.schema import ARCHIVE_LAG_DAYS, LANDED_ROW, RESPONSE
 from skyledger.session import build_session
@@ -23,7 +23,7 @@ from skyledger.sources.archive import RecordedArchive
 from skyledger.sources.city_list import read_city_list
 from skyledger.sources.lines import read_lines
 from skyledger.sources.live import LiveArchive
-from skyledger.sources.snapshot import write_export
+from skyledger.sources.snapshot import MIN_ROWS_PER_FILE, write_export
 from skyledger.storage.table import Grain
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.loading import load_new_landings
@@ -49,12 +49,14 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     job = IngestJob(_warehouse(spark, args), cities, archive, lag_days=args.lag_days, export=args.export)
     outcome = job.run_window(args.start, args.end, args.days, args.run_id)
     print(f"run {outcome.run_id} loaded {outcome.rows_loaded} rows: {outcome.message}")
+    stored = freshness(job.warehouse.facts.read(), datetime.now(UTC).date()).first()
+    print(f"the newest of {stored.fact_rows} facts is from {stored.latest_date}, {stored.freshness_days} days ago")
 
 
 def _warehouse_with_cities(spark: SparkSession, args: Arguments) -> Warehouse:
     warehouse = _warehouse(spark, args)
     if args.cities:
-        warehouse.cities.upsert(configured_cities(read_city_list(spark, args.cities)))
+        load_cities(warehouse, read_city_list(spark, args.cities))
     return warehouse
 
 
@@ -86,7 +88,8 @@ def restore(spark: SparkSession, args: Arguments) -> None:
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the sorted CSV snapshot into the warehouse's export folder."""
     warehouse = _warehouse(spark, args)
-    print(f"exported {write_export(warehouse.facts.read(), warehouse.export_folder)} rows")
+    exported = write_export(warehouse.facts.read(), warehouse.export_folder, args.rows_per_file)
+    print(f"exported {exported} rows")
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
@@ -149,7 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--snapshot", required=True, help="a CSV file, or a folder of them")
 
     job(gold, cities="optional")
-    job(export)
+    job(export).add_argument("--rows-per-file", type=int, default=MIN_ROWS_PER_FILE, help="raise it for fewer files")
     job(report).add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
 
     queries = named_queries()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import utc_text
 from skyledger.jobs.gold import rebuild_gold
+from skyledger.jobs.load import load_cities
 from skyledger.jobs.reports import write_latest_quality
 from skyledger.jobs.restore import restore_lost_facts
 from skyledger.operators import payloads
@@ -99,7 +100,7 @@ class IngestJob:
 
     def load(self, requests: DataFrame) -> DataFrame:
         """Fetch, land and check every run, and upsert the accepted ones. It may be repeated."""
-        cities = self.warehouse.cities.upsert(configured_cities(self.config))
+        cities = load_cities(self.warehouse, self.config)
         restore_lost_facts(self.warehouse)
 
         folders = {"landing": landing_name(), "started": utc_text("started_at", "yyyyMMdd'T'HHmmss")}

@@ -1,4 +1,4 @@
-"""Loading landed rows into the facts. A row replaces the stored row of its key whole, nulls included."""
+"""Loading cities and landed rows. A row replaces the stored row of its key whole, nulls included."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.gold import refresh_gold
 from skyledger.operators.checks import KEY_CONSTRAINTS, LOAD_GATE, Check, profile, results, row_check
+from skyledger.operators.cities import configured_cities
 from skyledger.operators.gate import apply_gate
 from skyledger.operators.keyed import conform, latest
-from skyledger.schema import KEY, LANDING_ORDER, OBSERVATION, STRING, VALUES, record
+from skyledger.schema import CITY, KEY, LANDING_ORDER, OBSERVATION, STRING, VALUES, record
 from skyledger.sources.landing import parse_lines
 from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
@@ -21,6 +22,15 @@ class KeyViolation(ValueError):
     """A batch has null, malformed or repeated keys, so none of it was loaded."""
 
 
+def load_cities(warehouse: Warehouse, config: DataFrame) -> DataFrame:
+    """Merge the city list into the dimension, if that changes anything, and return one row per listed city."""
+    cities = stage(configured_cities(config))
+    warehouse.cities.recover()
+    if not cities.join(warehouse.cities.read(), CITY.names, "left_anti").isEmpty():
+        warehouse.cities.upsert(cities)
+    return cities
+
+
 def load_batch(warehouse: Warehouse, batch: DataFrame) -> int:
     """Load one batch without judging its values, and return its size. An absent measure is stored as null."""
     rows = stage(conform(batch, record(record(city_id=STRING, observed_date=STRING), VALUES)))

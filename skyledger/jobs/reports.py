@@ -1,6 +1,7 @@
 """The reports folder: quality reports, the warehouse's status and the data behind its charts, as JSON."""
 
 import json
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from skyledger.schema import QUALITY_REPORT, record
 from skyledger.storage.files import Location
 from skyledger.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LATEST_QUALITY_FILE = "latest_quality.json"
 
 
@@ -33,13 +36,16 @@ def write_latest_quality(
     if report is not None:
         document = json.dumps(report.asDict(recursive=True), indent=2)
         (Location(warehouse.spark, warehouse.reports_folder) / LATEST_QUALITY_FILE).write_text(document)
+        for result in report.results:
+            if not result.passed:
+                log.log(logging.ERROR if result.blocking else logging.WARNING, "%s: %s", result.name, result.detail)
 
 
 def write_quality_reports(warehouse: Warehouse, counts: DataFrame, batch_id: str) -> DataFrame:
     """Store one JSON document per profiled batch, passed or not, and return them as read back."""
     write_latest_quality(warehouse, counts, batch_id)
-    schema = record(counts.select(batch_id).schema, QUALITY_REPORT)
-    return _publish(warehouse, "quality", reports(counts, [batch_id]).to(schema))
+    declared = record(counts.select(batch_id).schema, QUALITY_REPORT)
+    return _publish(warehouse, "quality", reports(counts, [batch_id]).to(declared))
 
 
 def write_status(

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.jobs.gold import rebuild_gold
-from skyledger.jobs.load import set_aside_unreadable
-from skyledger.operators.cities import configured_cities
+from skyledger.jobs.load import load_cities, set_aside_unreadable
 from skyledger.sources.snapshot import has_export, parse_snapshot, read_export, snapshot_rows
 from skyledger.storage.warehouse import Warehouse
 
@@ -28,7 +27,7 @@ def import_snapshot(warehouse: Warehouse, lines: DataFrame) -> int:
 
 def rehydrate(warehouse: Warehouse, config: DataFrame, lines: DataFrame) -> int:
     """Rebuild the dimension, the facts and gold from the city list and a snapshot; see ``import_snapshot``."""
-    warehouse.cities.upsert(configured_cities(config))
+    load_cities(warehouse, config)
     stored = import_snapshot(warehouse, lines)
     rebuild_gold(warehouse)
     return stored

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import date_literal
 from skyledger.operators.keyed import stack
 from skyledger.schema import ARCHIVE_LAG_DAYS
+from skyledger.storage.scratch import stage
 
 BLOCK_DAYS = 64
 FIRST_BACKFILL_DAYS = 120
@@ -36,7 +37,7 @@ def uncovered(rows: DataFrame, masks: DataFrame) -> DataFrame:
     return joined.where(F.zeroifnull("mask").bitwiseAND(bit) == 0).select(*rows.columns)
 
 
-def _spans(masks: DataFrame) -> DataFrame:
+def spans(masks: DataFrame) -> DataFrame:
     """The unbroken runs of days inside each mask, as ``first_day`` and ``last_day``."""
 
     def set_bits(bits: Column) -> Column:
@@ -52,15 +53,13 @@ def _spans(masks: DataFrame) -> DataFrame:
     )
 
 
-def gaps(masks: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The maximal runs of days that a city lacks between its ``wanted_from`` and ``wanted_until``.
+def gaps(covered: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The maximal runs of days that a city's ``spans`` leave open between its ``wanted_from`` and ``wanted_until``.
 
     ``wanted`` has one row per city. A reversed or null range has no gaps.
     """
     wanted = wanted.where("wanted_from <= wanted_until")
-    inside = (
-        _spans(masks).join(wanted, "city_id").where("last_day >= wanted_from AND first_day <= wanted_until")
-    )
+    inside = covered.join(wanted, "city_id").where("last_day >= wanted_from AND first_day <= wanted_until")
     # A span just after the range closes the last gap, and the only gap of a city without rows.
     closer = wanted.withColumn("first_day", F.date_add("wanted_until", 1))
     covered_until = F.lag("last_day").over(Window.partitionBy("city_id").orderBy("first_day"))
@@ -80,7 +79,7 @@ def missing_dates(facts: DataFrame, cities: DataFrame, start: date | None, end:
     """One row per city of ``cities`` and date from ``start`` to ``end`` on which it has no fact."""
     first, last = date_literal(start), date_literal(end)
     wanted = cities.select("city_id", first.alias("wanted_from"), last.alias("wanted_until"))
-    open_ranges = gaps(day_masks(facts.where(F.col("observed_date").between(first, last))), wanted)
+    open_ranges = gaps(spans(day_masks(facts.where(F.col("observed_date").between(first, last)))), wanted)
     return open_ranges.select("city_id", F.explode(F.sequence("start_date", "end_date")).alias("missing_date"))
 
 
@@ -91,13 +90,14 @@ def backfill_ranges(facts: DataFrame, cities: DataFrame, today: date) -> DataFra
     """
     settled = today - timedelta(days=ARCHIVE_LAG_DAYS)
     newcomer_start = settled - timedelta(days=FIRST_BACKFILL_DAYS - 1)
-    first_facts = facts.groupBy("city_id").agg(F.min("observed_date").alias("first_date"))
+    covered = stage(spans(day_masks(facts)))
+    first_facts = covered.groupBy("city_id").agg(F.min("first_day").alias("first_date"))
     wanted = cities.join(first_facts, "city_id", "left").select(
         "city_id",
         F.coalesce("first_date", F.lit(newcomer_start)).alias("wanted_from"),
         F.lit(settled).alias("wanted_until"),
     )
-    return gaps(day_masks(facts), wanted)
+    return gaps(covered, wanted)
 
 
 def merge_gaps(open_ranges: DataFrame, max_refetched_days: int = 30) -> DataFrame:
@@ -125,7 +125,7 @@ def coverage_summary(masks: DataFrame) -> DataFrame:
     covered_until = F.lag("last_day").over(Window.partitionBy("city_id").orderBy("first_day"))
     skipped = F.coalesce(F.datediff("first_day", covered_until) - 1, F.lit(0))
     return (
-        _spans(masks)
+        spans(masks)
         .withColumn("skipped", skipped)
         .groupBy("city_id")
         .agg(

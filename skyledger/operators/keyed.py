@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.dates import real_date
 
+LANES = 256
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, by name: extra columns are dropped and absent ones are null."""
@@ -28,7 +30,8 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def with_real_dates(rows: DataFrame) -> DataFrame:
     """The landed rows whose ``observed_date`` text is a real date, with that column typed."""
-    return rows.withColumn("observed_date", real_date("observed_date")).dropna(subset="observed_date")
+    dated = rows.where(real_date("observed_date").isNotNull())
+    return dated.withColumn("observed_date", F.col("observed_date").try_cast("date"))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,19 +48,23 @@ def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str], lanes: int = 64) -> DataFrame:
-    """The first row of a stream for each key, however late its copies come.
-
-    A stream's deduplication combines nothing before its shuffle, so copies are first thinned out in
-    several lanes and at most one per lane reaches the task that owns the key.
-    """
-    thinned = stream.withColumn("lane", F.spark_partition_id() % lanes).dropDuplicates([*key, "lane"])
-    return thinned.drop("lane").dropDuplicates(list(key))
-
-
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest in the ``order`` columns, nulls being least.
 
     As in ``first_rows``, each task passes on one row per key, however often the key repeats.
     """
     return first_rows(rows, key, [F.desc(name) for name in order], 1).drop("rank")
+
+
+def with_lane(rows: DataFrame) -> DataFrame:
+    """Add a ``lane`` that splits any group, even one of identical rows, by the task that reads the row."""
+    return rows.withColumn("lane", F.spark_partition_id() % LANES)
+
+
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of a stream for each key, however late its copies come.
+
+    A stream's deduplication combines nothing before its shuffle, so copies are first thinned out in lanes
+    and at most one per lane reaches the task that owns the key.
+    """
+    return with_lane(stream).dropDuplicates([*key, "lane"]).drop("lane").dropDuplicates(list(key))

@@ -10,7 +10,7 @@ from skyledger.plans import climate, diagnostics, gold, ingest, landing_zone, lo
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (ingest, quality, loading, gold, operations, landing_zone, diagnostics, climate, streams)
+MODULES = (quality, gold, operations, landing_zone, diagnostics, climate, loading, ingest, streams)
 
 
 def named_queries() -> dict[str, Query]:

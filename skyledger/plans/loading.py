@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics.comparisons import snapshot_changes
-from skyledger.jobs.load import load_landings, replay_files, set_aside_unreadable
+from skyledger.jobs.load import load_cities, load_landings, replay_files, set_aside_unreadable
 from skyledger.jobs.restore import import_snapshot, rehydrate
 from skyledger.operators.checks import KEY_CONSTRAINTS
-from skyledger.operators.cities import city_changes, configured_cities
+from skyledger.operators.cities import city_changes
 from skyledger.operators.keyed import with_real_dates
 from skyledger.schema import GOLD_MONTHLY, OBSERVATION
 from skyledger.sources.landing import parse_lines
@@ -24,9 +24,9 @@ log = logging.getLogger(__name__)
 def upsert_cities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the configured list into the dimension, which never loses a city, and say what became of each."""
     tables = Tables(spark, sf_dir)
-    dimension = Warehouse.scratch(spark, cities=tables["dim_city"]).cities
-    configured = dimension.upsert(configured_cities(tables["city_config"]))
-    return dimension.read().join(city_changes(tables["dim_city"], configured), "city_id")
+    warehouse = Warehouse.scratch(spark, cities=tables["dim_city"])
+    configured = load_cities(warehouse, tables["city_config"])
+    return warehouse.cities.read().join(city_changes(tables["dim_city"], configured), "city_id")
 
 
 def conform_facts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def quality_hours(warehouse: Warehouse) -> Table:
 
 
 def covered_blocks(warehouse: Warehouse) -> Table:
-    """Each city's covered days as masks; ``coverage_summary`` and ``gaps`` read them."""
+    """Each city's covered days as masks; ``coverage_summary`` and ``spans`` read them."""
     return warehouse.table("city_coverage", COVERED_BLOCK, ("city_id", "block_start"), "block_start", "year")
 
 

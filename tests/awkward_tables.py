@@ -228,8 +228,8 @@ def _run_log(rng: random.Random) -> list[tuple]:
     return rows
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
-    rng = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
+    rng = random.Random(seed)
     cities = [(city, f"Näme, {len(city) % 4} ", f"X{len(city) % 3}", *place) for city, place in PLACES.items()]
     listed = [*cities[1:], ("new", "New", "XN", -12.0, 0.00001234), ("Plain", "Renamed %s", "X2", 10.0, 20.0)]
     coasts = [None, NAN, INF, 0.0, 50.0, 50.0, 50.1, 700.0]

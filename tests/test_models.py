@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.analytics import sketches
 from skyledger.analytics.stations import mean_temperatures
 from skyledger.models import baseline, imputation, maritime, zones
 from skyledger.plans import climate, diagnostics, landing_zone
 from skyledger.plans.catalog import equivalent_sql, named_queries
 from skyledger.plans.shared_sql import DATED, MEANS, long_form
+from skyledger.schema import MEASURE_NAMES
 from skyledger.sources.tables import Tables
 from tests.awkward_tables import STUCK_SENSOR
 from tests.builders import HIGH, LOW, MEAN, fact, facts, rows_of
@@ -65,6 +67,21 @@ def test_heavy_cities_are_found_and_light_ones_are_not(spark, tables):
         assert all_rows == total
 
 
+def test_sketches_keep_their_bounds_on_more_rows_than_they_can_hold(spark):
+    size = 1_000_000
+    city = "CASE WHEN id < 10000 THEN 'one percent' WHEN id % 250 = 0 THEN 'too light' ELSE string(id) END"
+    values = [f"double(id * 7919 % {size}) AS {name}" for name in MEASURE_NAMES]
+    landed = spark.range(0, size, 1, 8).selectExpr(
+        f"{city} AS city_id", "'XA' AS country", "'2025-03-01' AS observed_date", *values
+    )
+    for quantiles in rows_of(sketches.measure_quantiles(landed), "p01", "p50", "p99"):
+        assert quantiles == pytest.approx((0.01 * size, 0.5 * size, 0.99 * size), abs=0.001 * size)
+    for estimates in rows_of(sketches.distinct_keys(landed), "distinct_keys", "distinct_cities"):
+        assert estimates == pytest.approx((986_042, 986_042), rel=0.05)
+    heavy = rows_of(sketches.most_landed_cities(landed))
+    assert heavy == [("one percent", pytest.approx(10_000, abs=0.005 * size), size)]
+
+
 def split_by_brute_force(series):
     def jump(cut):
         return abs(np.mean([x for _, x in series[:cut]]) - np.mean([x for _, x in series[cut:]]))

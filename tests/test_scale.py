@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skyledger.operators.joins import balanced_join, hot_keys, lookup
 from skyledger.operators.keyed import latest
 from skyledger.operators.ordering import exact_percentiles, with_position, with_previous
-from skyledger.plans import gold, quality
+from skyledger.plans import gold, landing_zone, quality, streams
+from skyledger.sources.tables import Tables
 from skyledger.storage.scratch import stage
 from tests.builders import AS_IF_HUGE, fact, facts, plan_of, rows_of
 
@@ -90,6 +91,18 @@ def test_a_single_check_reads_only_its_own_column(spark, small_tables):
     assert "ReadSchema: struct<landing_id:bigint,precipitation_sum:double>" in plan
 
 
+def test_a_sketch_reads_only_its_own_columns(spark, small_tables):
+    plan = plan_of(landing_zone.approx_distinct_keys(spark, small_tables))
+    assert "ReadSchema: struct<city_id:string,observed_date:string>" in plan
+
+
+def test_a_table_of_many_files_streams_whole(spark, small_tables, tmp_path):
+    landed = Tables(spark, small_tables)["bronze_weather"]
+    landed.repartition(3).write.parquet(str(tmp_path / "bronze_weather.parquet"))
+    counters = streams.stream_quality_counters(spark, str(tmp_path))
+    assert counters.agg(F.sum("row_count")).first()[0] == landed.count()
+
+
 def test_monthly_gold_shuffles_only_partial_totals(spark, small_tables):
     plan = plan_of(gold.gold_monthly_city(spark, small_tables))
     assert plan.count("Exchange hashpartitioning") == 1

@@ -112,6 +112,26 @@ def test_late_answers_count_once_in_their_own_window(warehouse, inbox):
     assert windows_after(timeout, response("cc", minute=4)) == [(2, 1, 1, False), (1, 0, 0, False)]
 
 
+def test_hourly_counters_survive_a_reprocessed_increment(warehouse, inbox):
+    landings = inbox(LANDED_ROW)
+    landings.deliver(landed_row(1, **{HIGH: -99.0, MEAN: None}), landed_row(90_000))
+    monitors.count_quality(landings.stream, warehouse).drain()
+
+    forget_last_commit(warehouse)
+    landings.deliver(landed_row(59))
+    monitors.count_quality(landings.stream, warehouse).drain()
+    assert [row[2:] for row in rows_of(monitors.quality_hours(warehouse).read())] == [(2, 1, 1, 1), (1, 0, 0, 0)]
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, warehouse, inbox):
+    landings, before = inbox(LANDED_ROW), spark.conf.getAll
+    landings.deliver(landed_row())
+    query = monitors.track_coverage(landings.stream, warehouse).start(availableNow=True)
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.getAll == before
+
+
 def test_the_same_anomaly_raises_one_alert(warehouse, inbox):
     baselines = alerts.monthly_baselines(facts(*(fact(day=day, **{MEAN: 10.0 + day % 2}) for day in range(1, 21))))
     landings = inbox(LANDED_ROW)
