@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import real_date, utc_date
 from skyledger.functions.measures import has_any_value, per_measure, plausible
 from skyledger.functions.numbers import finite, is_finite, millionths
-from skyledger.operators.checks import VALUE_CHECKS, counted_by_any, profile, results
+from skyledger.operators.checks import LOAD_GATE, VALUE_CHECKS, counted_by_any, profile, results
 from skyledger.operators.coverage import day_masks, uncovered
 from skyledger.operators.gate import rejected_batches, without_batches
 from skyledger.operators.joins import Lookup, lookup
@@ -33,6 +33,26 @@ def check_failure_trend(landings: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def gate_cost(landed: DataFrame) -> DataFrame:
+    """Per rule of the gate: the landings and rows that it turns away, against the rows that are at fault.
+
+    ``rows_freed`` would load without this rule, because their landing breaks no other.
+    """
+    broken_rules = sum(check.failed().cast("int") for check in LOAD_GATE)
+    counts = profile(landed, ["landing_id"], LOAD_GATE).withColumn("broken_rules", broken_rules)
+    return (
+        results(counts, ["row_count", "broken_rules"], LOAD_GATE)
+        .where("NOT passed")
+        .groupBy("name")
+        .agg(
+            F.count("*").alias("landings_rejected"),
+            F.sum("row_count").alias("rows_rejected"),
+            F.sum("failing_rows").alias("rows_at_fault"),
+            F.expr("sum(if(broken_rules = 1, row_count, 0))").alias("rows_freed"),
+        )
+    )
+
+
 def window_audit(landings: DataFrame, landed: DataFrame) -> DataFrame:
     """The landings whose dates are not those that were asked for, which none of the checks looks at.
 

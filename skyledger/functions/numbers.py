@@ -33,7 +33,7 @@ def millionths(value: Column) -> Column:
 
 def exceeds(value: Column, limit: float) -> Column:
     """Whether the size of ``value``, at six decimals, is above ``limit``; float noise never tips it."""
-    return millionths(F.abs(value)) > limit * MILLION
+    return millionths(F.abs(value)) > round(limit * MILLION)
 
 
 def summands(value: Column) -> tuple[Column, Column]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.keyed import stack
@@ -14,9 +14,10 @@ MAX_HOT_KEYS = 20_000
 MAX_HOT_PARTNER_BYTES = 32 << 20
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _fits_broadcast(staged: DataFrame) -> bool:
+    """Whether a staged table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = staged.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return staged_bytes(staged) <= limit
 
 
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -60,7 +61,7 @@ class Lookup:
     def __init__(self, table: DataFrame, key: Sequence[str]):
         self.key = list(key)
         self.table = stage(table)
-        self._fits = staged_bytes(self.table) <= broadcast_limit(table.sparkSession)
+        self._fits = _fits_broadcast(self.table)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``rows`` on the left; ``how`` is inner, left, left_semi or left_anti."""
@@ -79,8 +80,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join in which either side may repeat its keys and have hot ones."""
-    key, crowded = list(key), []
+    """An inner join in which either side may repeat its keys and have hot ones. ``right`` should be the smaller."""
+    key, right = list(key), stage(right)
+    if _fits_broadcast(right):
+        return left.join(F.broadcast(right), key)
+    crowded = []
     for _ in range(2):
         if (hot := hot_keys(left, key)) is not None:
             crowded.append(_join_in_place(left, right, hot))

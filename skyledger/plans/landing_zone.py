@@ -22,6 +22,11 @@ def observation_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landing_zone.revisions(Tables(spark, sf_dir)["bronze_weather"])
 
 
+def gate_cost_by_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many good rows each blocking rule turns away along with the bad ones, as a basis for tuning it."""
+    return landing_zone.gate_cost(Tables(spark, sf_dir)["bronze_weather"])
+
+
 def days_lost_to_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Observations that were fetched but never stored, because every batch that held them was rejected."""
     tables = Tables(spark, sf_dir)

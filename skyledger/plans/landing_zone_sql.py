@@ -3,10 +3,13 @@
 from skyledger.plans.shared_sql import (
     BAD_VALUES,
     DATED,
+    INVERTED,
     MEAN,
     MEASURES,
+    OUT_OF_RANGE,
     WIND,
     accepted_landings,
+    each,
     long_form,
     real_date,
     utc_day,
@@ -47,6 +50,20 @@ WINDOW history AS (PARTITION BY city_id, observed_date, measure ORDER BY landed_
 QUALIFY previous_landing_id IS NOT NULL AND old_value IS DISTINCT FROM new_value
 """
 
+GATE_COST_BY_CHECK = f"""
+WITH counts AS (
+    SELECT landing_id, count(*) AS size, count(*) - count(DISTINCT (city_id, observed_date)) AS unique_city_date,
+           {each("count(*) FILTER (" + OUT_OF_RANGE + ") AS range_{m}")},
+           count(*) FILTER ({INVERTED}) AS max_not_below_min, count(*) - count({real_date()}) AS real_dates
+    FROM bronze_weather GROUP BY landing_id),
+broken AS (
+    SELECT *, count(*) OVER (PARTITION BY landing_id) = 1 AS is_only
+    FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (landing_id, size)) INTO NAME name VALUE faults) WHERE faults > 0)
+SELECT name, count(*) AS landings_rejected, sum(size)::BIGINT AS rows_rejected,
+       sum(faults)::BIGINT AS rows_at_fault, sum(if(is_only, size, 0))::BIGINT AS rows_freed
+FROM broken GROUP BY name
+"""
+
 DAYS_LOST_TO_GATE = f"""
 WITH {accepted_landings()}
 SELECT city_id, observed_date, count(DISTINCT landing_id) AS rejected_landings,

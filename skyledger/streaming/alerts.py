@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.comparisons import PEER_TOLERANCES
 from skyledger.analytics.stations import mean_temperatures
+from skyledger.functions.dates import SECONDS_PER_DAY
 from skyledger.functions.numbers import exceeds, is_finite, varies
 from skyledger.operators.joins import Lookup, balanced_join
 from skyledger.operators.keyed import stack, with_real_dates
@@ -26,7 +27,7 @@ DISAGREEMENT = record(
 _SEEN_LANDED = record(OBSERVATION_KEY, landing_id=LONG, landed_at=TIMESTAMP, landed_value=DOUBLE)
 _SEEN_PUBLISHED = record(OBSERVATION_KEY, published_at=TIMESTAMP, peer_value=DOUBLE)
 
-MATCH_WITHIN_HOURS = 168
+MATCH_WITHIN_MICROS = 7 * SECONDS_PER_DAY * 1_000_000
 
 
 def anomalies(warehouse: Warehouse) -> Table:
@@ -68,11 +69,22 @@ def alert_on_anomalies(
     return for_each_increment(values, warehouse.checkpoint_folder("anomalies"), alert)
 
 
+def _finite_means(rows: DataFrame, name: str) -> DataFrame:
+    return rows.where(is_finite(TEMP_MEAN.name)).withColumnRenamed(TEMP_MEAN.name, name)
+
+
 def _disagreeing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    apart = F.abs(F.unix_micros("landed_at") - F.unix_micros("published_at"))
-    differ = exceeds(F.col("landed_value") - F.col("peer_value"), PEER_TOLERANCES[TEMP_MEAN])
-    matches = balanced_join(ours, theirs, KEY).where((apart <= MATCH_WITHIN_HOURS * 3_600_000_000) & differ)
-    return matches.select(*DISAGREEMENT.names)
+    """Compare each key's distinct values first, so that only rows that disagree and are close in time pair up."""
+    landed_at, published_at = F.unix_micros("landed_at"), F.unix_micros("published_at")
+    week = F.floor(published_at / MATCH_WITHIN_MICROS)
+    conflicts = (
+        balanced_join(theirs, ours.select(*KEY, "landed_value").distinct(), KEY)
+        .where(exceeds(F.col("landed_value") - F.col("peer_value"), PEER_TOLERANCES[TEMP_MEAN]))
+        .withColumn("week", F.explode(F.sequence(week - 1, week + 1)))
+    )
+    by_week = ours.withColumn("week", F.floor(landed_at / MATCH_WITHIN_MICROS))
+    pairs = balanced_join(by_week, conflicts, [*KEY, "landed_value", "week"])
+    return pairs.where(F.abs(landed_at - published_at) <= MATCH_WITHIN_MICROS).select(*DISAGREEMENT.names)
 
 
 def cross_check_providers(landed: DataFrame, published: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -83,12 +95,8 @@ def cross_check_providers(landed: DataFrame, published: DataFrame, warehouse: Wa
     seen_landed = warehouse.table("alerts/seen_landed", _SEEN_LANDED, time_column="observed_date")
     seen_published = warehouse.table("alerts/seen_published", _SEEN_PUBLISHED, time_column="observed_date")
 
-    def values(rows: DataFrame, seen: Table) -> DataFrame:
-        named = rows.where(is_finite(TEMP_MEAN.name)).withColumnRenamed(TEMP_MEAN.name, seen.schema.names[-1])
-        return named.select(*seen.schema.names)
-
     def match(batch: DataFrame, _: int) -> None:
-        ours = batch.select(*_SEEN_LANDED.names).dropna(subset="landed_value")
+        ours = stage(batch.select(*_SEEN_LANDED.names).dropna(subset="landed_value").distinct())
         theirs = stage(batch.select(*_SEEN_PUBLISHED.names).dropna(subset="peer_value").distinct())
         # An increment that is processed again leaves copies in the seen tables, which add no alert.
         seen_published.append(theirs)
@@ -98,5 +106,10 @@ def cross_check_providers(landed: DataFrame, published: DataFrame, warehouse: Wa
         disagreements(warehouse).insert_new(found.distinct())
         seen_landed.append(ours)
 
-    arrivals = stack([values(with_real_dates(landed), seen_landed), values(published, seen_published)])
+    arrivals = stack(
+        [
+            _finite_means(with_real_dates(landed), "landed_value").select(*_SEEN_LANDED.names),
+            _finite_means(published, "peer_value").select(*_SEEN_PUBLISHED.names),
+        ]
+    )
     return for_each_increment(arrivals, warehouse.checkpoint_folder("disagreements"), match)

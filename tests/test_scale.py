@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import balanced_join, hot_keys, lookup
-from skyledger.operators.keyed import latest
+from skyledger.operators.keyed import conform, latest
 from skyledger.operators.ordering import exact_percentiles, with_position, with_previous
 from skyledger.plans import gold, landing_zone, quality, streams
-from skyledger.sources.tables import Tables
+from skyledger.sources.tables import SCHEMAS, Tables
 from skyledger.storage.scratch import stage
-from tests.builders import AS_IF_HUGE, fact, facts, plan_of, rows_of
+from tests.builders import AS_IF_HUGE, MEAN, fact, facts, plan_of, rows_of
 
 ROWS = 30_000
 
@@ -107,3 +107,15 @@ def test_monthly_gold_shuffles_only_partial_totals(spark, small_tables):
     plan = plan_of(gold.gold_monthly_city(spark, small_tables))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_sum" in plan.partition("Exchange hashpartitioning")[2]
+
+
+def test_a_key_that_is_hot_for_both_providers_is_not_paired_up(spark, tmp_path):
+    # All pairs would be forty billion rows. Only the first publication disagrees.
+    rows = spark.range(200_000).selectExpr("id", "'aa' AS city_id", "DATE '2025-03-01' AS observed_date")
+    sides = {
+        "bronze_weather": ["id AS landing_id", "timestamp_seconds(id) AS landed_at", f"10 AS {MEAN}"],
+        "peer_weather": ["timestamp_seconds(id) AS published_at", f"if(id = 0, 20, 11) AS {MEAN}"],
+    }
+    for name, columns in sides.items():
+        conform(rows.selectExpr("*", *columns), SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert streams.stream_provider_check(spark, str(tmp_path)).count() == 200_000
