@@ -1,5 +1,7 @@
 """Change points in each city's daily series, by binary segmentation."""
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,15 +22,17 @@ def _best_cut(values: np.ndarray, min_length: int, min_jump: float) -> int | Non
     return int(before[best]) if round(jumps[best], 6) >= min_jump else None
 
 
-def segment_bounds(values: np.ndarray, min_length: int, min_jump: float) -> list[int]:
-    """The index at which each final segment starts, followed by the length of the series."""
-    bounds, open_pieces = [0, len(values)], [(0, len(values))]
-    while open_pieces:
-        start, stop = open_pieces.pop()
+def _pieces(values: np.ndarray, min_length: int, min_jump: float) -> list[dict]:
+    """Each final segment's ``first`` and ``last`` index, and how far its mean lies from the previous one's."""
+    bounds, undecided = [0, len(values)], [(0, len(values))]
+    while undecided:
+        start, stop = undecided.pop()
         if length := _best_cut(values[start:stop], min_length, min_jump):
             bounds.append(start + length)
-            open_pieces += [(start, start + length), (start + length, stop)]
-    return sorted(bounds)
+            undecided += [(start, start + length), (start + length, stop)]
+    ranges = list(pairwise(sorted(bounds)))
+    shifts = [None, *np.diff([values[start:stop].mean() for start, stop in ranges])]
+    return [{"first": start, "last": stop - 1, "shift": shift} for (start, stop), shift in zip(ranges, shifts)]
 
 
 def segments(series: DataFrame, min_length: int, min_jump: float) -> DataFrame:
@@ -38,28 +42,21 @@ def segments(series: DataFrame, min_length: int, min_jump: float) -> DataFrame:
     """
     ship_library()
 
-    @F.pandas_udf("array<int>")
-    def find_bounds(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda values: segment_bounds(values, min_length, min_jump))
+    @F.pandas_udf("array<struct<first: int, last: int, shift: double>>")
+    def cut(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda values: _pieces(values, min_length, min_jump))
 
-    def describe(start: Column, index: Column) -> Column:
-        days = F.col("bounds")[index + 1] - start
-        total = F.aggregate(F.slice("series.value", start + 1, days), F.lit(0.0), lambda sum_, x: sum_ + x)
+    def dated(piece: Column) -> Column:
         return F.struct(
-            F.col("series.observed_date")[start].alias("start_date"),
-            F.col("series.observed_date")[start + days - 1].alias("end_date"),
-            days.cast("long").alias("days"),
-            (total / days).alias("level"),
+            F.col("series")[piece["first"]]["observed_date"].alias("start_date"),
+            F.col("series")[piece["last"]]["observed_date"].alias("end_date"),
+            (piece["last"] - piece["first"] + 1).cast("long").alias("days"),
+            piece["shift"].alias("shift"),
         )
 
-    in_order = F.sort_array(F.collect_list(F.struct("observed_date", "value")))
-    starts = F.slice("bounds", 1, F.array_size("bounds") - 1)
-    shift = F.col("piece.level") - F.get("pieces.level", F.col("index") - 1)
     return (
         series.groupBy("city_id")
-        .agg(in_order.alias("series"))
-        .withColumn("bounds", find_bounds("series.value"))
-        .select("city_id", F.transform(starts, describe).alias("pieces"))
-        .select("*", F.posexplode_outer("pieces").alias("index", "piece"))
-        .select("city_id", "piece.start_date", "piece.end_date", "piece.days", shift.alias("shift"))
+        .agg(F.sort_array(F.collect_list(F.struct("observed_date", "value"))).alias("series"))
+        .withColumn("pieces", cut("series.value"))
+        .select("city_id", F.inline(F.transform("pieces", dated)))
     )

@@ -1,4 +1,4 @@
-"""DuckDB SQL with the same results as the queries in ``diagnostics``, the recursive one aside."""
+"""DuckDB SQL with the same results as the queries in ``diagnostics``, but for ``level_shifts``."""
 
 from skyledger.plans.shared_sql import HIGH, LOW, MEAN, MEANS, RAIN, WIND, each, long_form
 
@@ -81,10 +81,11 @@ GROUP BY ALL HAVING neighbours >= 2 AND round(abs(own.value - neighbour_median),
 
 COLOCATED_CITY_GROUPS = f"""
 WITH RECURSIVE {_DISTANCES},
+links AS MATERIALIZED (SELECT city_id, other_id FROM distances WHERE metres <= 5000),
 reached AS (
     SELECT city_id, city_id AS member FROM dim_city
     UNION
-    SELECT r.city_id, other_id FROM reached r JOIN distances d ON d.city_id = member AND metres <= 5000)
+    SELECT r.city_id, other_id FROM reached r JOIN links ON links.city_id = member)
 SELECT city_id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY city_id
 """
 
