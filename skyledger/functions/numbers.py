@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 MILLION = 1e6
 
-# Moves an exact half one step away from zero, so that rint() does not round it to the even side.
+# Moves an exact half one step away from zero, so that rint() does not take it to the even side.
 _PAST_THE_TIE = math.nextafter(1.0, 2.0)
 
 

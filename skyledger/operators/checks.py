@@ -70,7 +70,7 @@ def null_check(measure: Measure, tolerance: float = NULL_TOLERANCE) -> Check:
     """Warns of a sparse column. It never blocks: some stations do have gaps."""
     name = f"nulls_{measure.name}"
     share = f"try_divide({name}, row_count)"
-    # format_number rounds halves to even, which format_string does not.
+    # format_number takes a half to the even side, which format_string does not.
     detail = _text(f"%d nulls (%s%%), tolerance {tolerance:.0%}%", name, f"format_number({share} * 100, 1)")
     return Check(name, False, f"{share} <= {tolerance}D", name, detail, count_rows=f"{measure.name} IS NULL")
 

@@ -5,16 +5,19 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 from urllib.error import HTTPError, URLError
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.jobs.ingest import IngestJob, land_windows
+from skyledger.plans import ingest
 from skyledger.schema import BRONZE, KEY, REQUEST_KEY, RUN_REQUEST
 from skyledger.sources.archive import RecordedArchive
 from skyledger.sources.live import LiveArchive
 from skyledger.sources.snapshot import read_export, write_export
 from skyledger.sources.tables import Tables
+from tests.awkward_tables import write_tables
 from tests.builders import (
     HIGH,
     MEAN,
@@ -138,3 +141,13 @@ def test_the_live_client_agrees_with_the_recording_of_the_same_answers(spark, od
     live = LiveArchive("", tasks=3, get=get, sleep=lambda _: None).fetch(asked)
     assert live.rdd.getNumPartitions() == 3
     assert rows_of(live) == rows_of(RecordedArchive(responses).fetch(asked))
+
+
+def test_the_live_query_asks_the_configured_address(spark, configure, tmp_path):
+    inputs = {"run_requests": [("r1", NOON, None, None, None)], "city_config": [(1, "aa", "Aa", "XA", 1.0, 2.0)]}
+    folder = write_tables(tmp_path, inputs)
+    # A file named like the request stands in for the archive.
+    query = ingest.request_table(spark, folder).first().query
+    (tmp_path / f"archive?{unquote(query)}").write_text(payload(14))
+    configure({ingest.ARCHIVE_URL_SETTING: (tmp_path / "archive").as_uri()})
+    assert rows_of(ingest.live_archive_fetch(spark, folder), "attempts", "payload", "error") == [(1, payload(14), None)]
