@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme, for readers other than Spark's."""
+        return self._system.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
