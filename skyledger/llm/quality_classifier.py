@@ -31,7 +31,7 @@ _STEP_LENGTHS = 4.0 ** np.arange(-3, 5)
 _SCORE_BINS = 200
 _BIN_RISK = 0.1
 # The ridge penalty is this over the number of trusted documents.
-_RIDGE = 2e-3
+_RIDGE = 0.05
 
 Risk = Callable[[float, float], tuple[float, float, float]]
 
