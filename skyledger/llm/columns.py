@@ -17,9 +17,9 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def words_of(text: Column | str, word: str = r"\S+") -> Column:
-    """All matches of ``word``: by default, whatever lies between ASCII white space. Null has none."""
-    return F.regexp_extract_all(or_empty(text), F.lit(word), 0)
+def words_of(text: Column | str) -> Column:
+    """Whatever lies between ASCII white space; null has no words. Splitting at one character needs no matcher."""
+    return F.array_remove(F.split(F.regexp_replace(or_empty(text), r"[\x09-\x0D]", " "), " "), "")
 
 
 def record(**fields: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import as_bytes, offsets_of, slice_bounds
-from skyledger.llm.columns import ascii_lower, with_fields, words_of
+from skyledger.llm.columns import ascii_lower, with_fields
 from skyledger.llm.tasks import share
 from skyledger.storage.scratch import stage
 
@@ -43,7 +43,8 @@ _FINDINGS_TYPE = pa.struct(
 def benchmark_windows(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
     """Each distinct normalised ``window`` with its ``item_id``. A field of fewer words is one window."""
     texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
-    items = texts.select("item_id", words_of(ascii_lower(F.col("text")), _WORD).alias("words")).where("size(words) > 0")
+    words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0)
+    items = texts.select("item_id", words.alias("words")).where("size(words) > 0")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
     return items.select(F.explode(windows).alias("window"), "item_id").distinct()

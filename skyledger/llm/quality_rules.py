@@ -6,7 +6,8 @@ held against one threshold, so the verdicts depend on neither sampling nor parti
 """
 
 import math
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +22,24 @@ MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 
-# Punctuation is a token of its own, so that what clings to many different words is counted in one place.
-_TOKEN = r"[^\x09-\x0D -/:-@\[-`{-~]+|\p{Punct}+"
-_SYMBOLS = "[#*$%&|<>]+"
+_SYMBOLS = "[#*$%&|<>]"
+_MARK = "[" + "".join(rf"\x{ord(mark):02X}" for mark in string.punctuation + "\t\n\v\f\r") + "]"
+# Java's matcher skips to a single character faster than to a repetition.
+_MARKS = f"{_MARK}{_MARK}*"
 
 
-def _ngram_hashes(text: Column | str) -> Column:
-    def with_bigrams(unigrams: Column) -> Column:
-        later = F.slice(unigrams, 2, F.size(unigrams))
-        return F.concat(unigrams, F.transform(later, lambda second, i: F.xxhash64(F.get(unigrams, i), second)))
+def _tokens(text: Column | str) -> Column:
+    """Punctuation and line breaks begin a token, so that what clings to many words is counted in one place."""
+    return F.split(F.regexp_replace(F.nullif(or_empty(text), F.lit("")), _MARKS, " $0"), " ")
 
-    return let(F.transform(words_of(text, _TOKEN), lambda token: F.xxhash64(token)), with_bigrams)
+
+def _shifted(values: Column, places: int) -> Column:
+    return F.slice(values, places + 1, F.size(values))
+
+
+def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
+    """The buckets of the unigram and the bigram that begin with ``token``. After the last one follows null."""
+    return [ngram.bitwiseAND(buckets - 1) for ngram in (F.hash(token), F.hash(token, following))]
 
 
 def fit_ngram_weights(docs: DataFrame, buckets: int = BUCKETS, pseudo_count: float = PSEUDO_COUNT) -> list[float]:
@@ -40,9 +48,13 @@ def fit_ngram_weights(docs: DataFrame, buckets: int = BUCKETS, pseudo_count: flo
     Both multinomials are smoothed by the same share, ``pseudo_count`` trusted n-grams per bucket, so a bucket with
     little evidence weighs next to nothing. Without any trusted text every weight is 0.
     """
-    ngrams = docs.select("trusted", F.explode(_ngram_hashes("text")).alias("ngram"))
-    bucket = F.pmod("ngram", F.lit(buckets)).alias("bucket")
-    counts = ngrams.groupBy(bucket).agg(F.count_if("trusted").alias("target"), F.count("*").alias("raw")).collect()
+    if buckets.bit_count() != 1:
+        raise ValueError("the number of buckets must be a power of two")
+    # Generators keep this loop over all tokens in compiled code, which lambda functions would leave.
+    tokens = docs.select("trusted", F.explode(F.array(_tokens("text"))).alias("tokens")).select("*", F.posexplode("tokens"))
+    pair = _buckets(F.col("col"), F.get("tokens", F.col("pos") + 1), buckets)
+    ngrams = tokens.select("trusted", F.explode(F.array(*pair)).alias("bucket"))
+    counts = ngrams.groupBy("bucket").agg(F.count_if("trusted").alias("target"), F.count("*").alias("raw")).collect()
     trusted_share = sum(row.target for row in counts) / max(sum(row.raw for row in counts), 1)
     weights = [0.0] * buckets
     for row in counts:
@@ -55,35 +67,56 @@ def likelihood_ratio(text: Column | str, weights: Sequence[float]) -> Column:
     # Spark folds this into one constant array, which is far cheaper to build than an expression per weight.
     table = F.split(F.lit(",".join(f"{weight:.6f}" for weight in weights)), ",").cast("array<double>")
 
-    def mean(ngrams: Column) -> Column:
-        summed = total(ngrams, lambda ngram: F.get(table, F.pmod(ngram, F.lit(len(weights))).cast("int")))
-        return summed / F.greatest(F.size(ngrams), F.lit(1))
+    def weigh(token: Column, following: Column) -> Column:
+        unigram, bigram = _buckets(token, following, len(weights))
+        return F.get(table, unigram) + F.get(table, bigram)
 
-    return let(_ngram_hashes(text), mean)
+    def mean(tokens: Column) -> Column:
+        return total(F.zip_with(tokens, _shifted(tokens, 1), weigh)) / (2 * F.size(tokens))
 
+    return F.coalesce(let(_tokens(text), mean), F.lit(0.0))
 
-def _repeat_words(words: Column) -> Column:
-    """The number of words inside any window of ``REPEAT_WINDOW`` words that the text has twice or more."""
-    n_windows = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + shift) for shift in range(REPEAT_WINDOW)))
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key`` another has too. Sorting the entries must bring equal keys together."""
+
+    def among(ordered: Column) -> Column:
+        def twins(keys: Column) -> Column:
+            return F.filter(ordered, lambda _, i: F.get(keys, i).isin(F.get(keys, i - 1), F.get(keys, i + 1)))
+
+        return let(F.transform(ordered, key), twins)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(this: Column, i: Column) -> Column:
-            return this["window"].isin(F.get(ordered, i - 1)["window"], F.get(ordered, i + 1)["window"])
+    return let(F.sort_array(entries), among)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each ``REPEAT_WINDOW`` consecutive words, from pairs of ever longer runs that may overlap."""
+    hashes, covered = words, 1
+    while covered < REPEAT_WINDOW:
+        shift = min(covered, REPEAT_WINDOW - covered)
+        hashes = let(hashes, lambda runs: F.zip_with(runs, _shifted(runs, shift), lambda a, b: F.xxhash64(a, b)))
+        covered += shift
+    return F.slice(hashes, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
+
+
+def _repeat_words(words: Column) -> Column:
+    """The number of words inside any window that the text has twice or more. Hashes suggest, the words decide."""
 
-        return F.sort_array(F.transform(F.filter(ordered, has_twin), lambda this: this["start"]))
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.concat(F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " "), F.lit(" "), start.cast("string"))
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))))
+        return total(F.zip_with(starts, _shifted(starts, 1), lambda this, later: F.least(later - this, F.lit(REPEAT_WINDOW))))
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, i: record(window=text, start=i)))
-        any_repeat = F.size(F.array_distinct(windows)) < n_windows
-        return F.when(any_repeat, let(let(ordered, repeated_starts), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        numbered = F.transform(hashes, lambda window, start: F.shiftleft(window, 31) + start)
+        suspects = F.transform(_with_twin(numbered, lambda entry: F.shiftright(entry, 31)), spelled)
+        repeated = _with_twin(suspects, lambda entry: F.substring_index(entry, " ", REPEAT_WINDOW))
+        starts = F.sort_array(F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int")))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(starts, covered)).otherwise(0)
 
-    return let(F.transform(F.slice(words, 1, n_windows), lambda _, start: window(start)), count)
+    return let(_window_hashes(words), count)
 
 
 def text_counts(text: Column | str) -> Column:
@@ -119,6 +152,6 @@ def apply_quality_rules(docs: DataFrame, weights: Sequence[float], threshold: fl
     ``kept`` is true if the base rules pass and the score is at least ``threshold``; a tie is kept. A score of 0 means
     as likely trusted as raw. The default lies below that, so a document goes only on evidence against it.
     """
-    counted = with_fields(docs, text_counts("text").withField("score", likelihood_ratio("text", weights)))
+    counted = with_fields(with_fields(docs, text_counts("text")), record(score=likelihood_ratio("text", weights)))
     failed = fails_base_rules(F.col("n_words"), F.col("n_repeat_words"))
     return counted.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= threshold)})

@@ -202,5 +202,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, max_group_words:
         return let(gaps_between(F.col("spans"), F.size(words)), keep)
 
     untouched = record(text=text, n_words=F.size(words_of(text)).cast("long"), n_removed=F.lit(0).cast("long"))
-    result = F.when(F.col("spans").isNull(), untouched).otherwise(let(words_of(text, r"\S+\s*"), without_spans))
+    spaced_words = F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0)
+    result = F.when(F.col("spans").isNull(), untouched).otherwise(let(spaced_words, without_spans))
     return unpacked(with_fields(marked.select("document", "spans"), result).drop("spans"), "document")
