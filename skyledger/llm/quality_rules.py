@@ -154,4 +154,4 @@ def apply_quality_rules(docs: DataFrame, weights: Sequence[float], threshold: fl
     """
     counted = with_fields(with_fields(docs, text_counts("text")), record(score=likelihood_ratio("text", weights)))
     failed = fails_base_rules(F.col("n_words"), F.col("n_repeat_words"))
-    return counted.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= threshold)})
+    return with_fields(counted, record(base_failed=failed, kept=~failed & (F.col("score") >= threshold)))
