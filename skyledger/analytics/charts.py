@@ -1,6 +1,6 @@
 """Rankings and series, made from the gold tables and ready to be drawn."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.ordering import with_position
@@ -34,13 +34,21 @@ def monthly_points(monthly: DataFrame) -> DataFrame:
 def monthly_series(monthly: DataFrame) -> DataFrame:
     """The ``monthly_points`` of each city name as one line, in month order.
 
-    A row grows with the number of cities that share its name. Where that can be in the millions, use the
-    points themselves, as the reporting job does.
+    Each month of a name is put in order by a task of its own, so only bare values meet in the name's row. That row
+    still grows with the cities that share the name; where they are millions, use the points, as the report does.
     """
-    point = F.struct("month", "city_id", "avg_temp_mean")
-    lines = monthly.groupBy("city_name").agg(F.sort_array(F.collect_list(point)).alias("points"))
-    return lines.select(
-        "city_name",
-        F.array_size(F.array_distinct("points.city_id")).cast("long").alias("cities"),
-        F.transform("points", lambda each: each.dropFields("city_id")).alias("series"),
+    is_first = F.col("month") == F.min("month").over(Window.partitionBy("city_id"))
+    values = F.sort_array(F.collect_list(F.struct("city_id", "avg_temp_mean")))["avg_temp_mean"]
+    months = (
+        monthly.withColumn("is_first", is_first)
+        .groupBy("city_name", "month")
+        .agg(F.count_if("is_first").alias("new_cities"), values.alias("values"))
+    )
+
+    def points(month: Column) -> Column:
+        return F.transform(month["values"], lambda x: F.struct(month["month"].alias("month"), x.alias("avg_temp_mean")))
+
+    return months.groupBy("city_name").agg(
+        F.sum("new_cities").alias("cities"),
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("month", "values"))), points)).alias("series"),
     )

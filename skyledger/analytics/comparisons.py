@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.stations import mean_temperatures
 from skyledger.functions.dates import date_literal, month_start
-from skyledger.functions.measures import is_plausible, per_measure
+from skyledger.functions.measures import is_plausible, per_measure, plausible
 from skyledger.functions.numbers import exceeds, finite, millionths, pearson
 from skyledger.functions.text import names_where
 from skyledger.operators.coverage import date_range
 from skyledger.operators.keyed import latest, stack
 from skyledger.operators.segmentation import segments
-from skyledger.schema import KEY, MEASURE_NAMES, PRECIPITATION, TEMPERATURES, WINDSPEED, Measure
+from skyledger.schema import KEY, MEASURE_NAMES, MEASURES, PRECIPITATION, TEMPERATURES, WINDSPEED, Measure
+from skyledger.storage.scratch import stage
 
 # How far two providers may differ and still agree, in each measure's own unit.
 PEER_TOLERANCES = {**dict.fromkeys(TEMPERATURES, 2.0), PRECIPITATION: 5.0, WINDSPEED: 10.0}
@@ -69,6 +70,37 @@ def reconcile(facts: DataFrame, peer: DataFrame) -> DataFrame:
     )
 
 
+def blend(facts: DataFrame, peer: DataFrame, cities: DataFrame, min_shared_days: int = 30) -> DataFrame:
+    """One series per known city: stored values where plausible, else the peer's, which ``from_peer`` names.
+
+    The peer's temperatures are shifted by the city's median difference between the two, given enough shared days.
+    """
+
+    def usable(rows: DataFrame, name: str) -> DataFrame:
+        return _side(rows.withColumns({measure.name: plausible(measure) for measure in MEASURES}), name)
+
+    def median_gap(name: str) -> Column:
+        gap = F.col(f"stored.{name}") - F.col(f"peer.{name}")
+        median = F.get(F.sort_array(F.collect_list(gap)), F.shiftright(F.count(gap) - 1, 1).cast("int"))
+        return F.when(F.count(gap) >= min_shared_days, median).alias(name)
+
+    # The facts from before and after the peer's time have no partner, so they skip the shuffle.
+    may_match = _during(peer)
+    paired = usable(facts.where(may_match), "stored").join(usable(current_publications(peer), "peer"), list(KEY), "full")
+    paired = stage(paired)
+    offsets = paired.groupBy("city_id").agg(F.struct(*(median_gap(m.name) for m in TEMPERATURES)).alias("offset"))
+    days = stack([paired.join(offsets, "city_id"), usable(facts.where(~may_match.eqNullSafe(True)), "stored")])
+
+    borrowed = {m.name: F.col(f"peer.{m.name}") for m in MEASURES}
+    borrowed |= {m.name: borrowed[m.name] + F.zeroifnull(f"offset.{m.name}") for m in TEMPERATURES}
+    is_borrowed = {name: F.col(f"stored.{name}").isNull() & value.isNotNull() for name, value in borrowed.items()}
+    return days.join(cities, "city_id", "left_semi").select(
+        *KEY,
+        *(F.coalesce(f"stored.{name}", value).alias(name) for name, value in borrowed.items()),
+        names_where(is_borrowed).alias("from_peer"),
+    )
+
+
 def bias(facts: DataFrame, peer: DataFrame) -> DataFrame:
     """Per city and measure: how the providers' plausible values of the same days relate."""
 

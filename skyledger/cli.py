@@ -10,20 +10,23 @@ from typing import get_args
 
 from pyspark.sql import SparkSession
 
+from skyledger.jobs.backfill import BackfillJob
 from skyledger.jobs.gold import rebuild_gold
 from skyledger.jobs.ingest import IngestJob, RunFailed
 from skyledger.jobs.load import load_cities, replay_files
 from skyledger.jobs.reports import write_status
-from skyledger.jobs.restore import rehydrate, restore_lost_facts
+from skyledger.jobs.restore import export_facts, rehydrate, restore_lost_facts
 from skyledger.operators.coverage import freshness
 from skyledger.plans.catalog import named_queries
-from skyledger.schema import ARCHIVE_LAG_DAYS, LANDED_ROW, RESPONSE
+from skyledger.schema import LONG, MEASURE_NAMES, RESPONSE, TIMESTAMP, Measure, bronze, record
 from skyledger.session import build_session
-from skyledger.sources.archive import RecordedArchive
+from skyledger.settings import ARCHIVE_LAG_DAYS
+from skyledger.sources.archive import Archive, RecordedArchive
 from skyledger.sources.city_list import read_city_list
 from skyledger.sources.lines import read_lines
 from skyledger.sources.live import LiveArchive
-from skyledger.sources.snapshot import MIN_ROWS_PER_FILE, write_export
+from skyledger.sources.snapshot import MIN_ROWS_PER_FILE
+from skyledger.sources.windows import ArchiveWindows
 from skyledger.storage.table import Grain
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.loading import load_new_landings
@@ -35,24 +38,53 @@ Arguments = argparse.Namespace
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     """The warehouse, made whole first: a job must not build on, or export over, lost facts."""
     warehouse = Warehouse(spark, args.warehouse, args.grain)
+    warehouse.declare(args.measures)
     restore_lost_facts(warehouse)
     return warehouse
 
 
+def _measure(text: str) -> Measure:
+    name, low, high = text.split(":")
+    return Measure(name, float(low), float(high), required=name in MEASURE_NAMES)
+
+
+def _archive(spark: SparkSession, args: Arguments) -> Archive:
+    if args.lag_days is not None:
+        spark.conf.set(ARCHIVE_LAG_DAYS.name, args.lag_days)
+    if args.responses:
+        return RecordedArchive(spark.read.schema(RESPONSE).parquet(args.responses))
+    return LiveArchive(args.archive_url, tasks=args.fetch_tasks)
+
+
+def _ingest_job(spark: SparkSession, args: Arguments) -> IngestJob:
+    cities, gold_mode = read_city_list(spark, args.cities), "refresh" if args.refresh_gold else True
+    return IngestJob(_warehouse(spark, args), cities, _archive(spark, args), gold=gold_mode, export=args.export)
+
+
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Fetch a date window for all cities, then land, check, load, rebuild gold, export and log."""
-    if args.responses:
-        archive = RecordedArchive(spark.read.schema(RESPONSE).parquet(args.responses))
-    else:
-        archive = LiveArchive(args.archive_url, tasks=args.fetch_tasks)
-    cities = read_city_list(spark, args.cities)
-    job = IngestJob(_warehouse(spark, args), cities, archive, lag_days=args.lag_days, export=args.export)
+    job = _ingest_job(spark, args)
     outcome = job.run_window(args.start, args.end, args.days, args.run_id)
     print(f"run {outcome.run_id} loaded {outcome.rows_loaded} rows: {outcome.message}")
     stored = freshness(job.warehouse.facts.read(), datetime.now(UTC).date()).first()
     print(f"the newest of {stored.fact_rows} facts is from {stored.latest_date}, {stored.freshness_days} days ago")
 
 
+def resume(spark: SparkSession, args: Arguments) -> None:
+    """Finish the ingest runs that the log shows as cut short, from the answers that they had fetched."""
+    statuses = dict(_ingest_job(spark, args).resume().groupBy("status").count().collect())
+    print(f"finished {sum(statuses.values())} runs")
+    if "failed" in statuses:
+        raise RunFailed(f"{statuses['failed']} of them loaded nothing; the run log says why")
+
+
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Ask for each city's own gaps, then land, check, load, refresh gold, export and log."""
+    cities, source = read_city_list(spark, args.cities), ArchiveWindows(_archive(spark, args))
+    missing = BackfillJob(_warehouse(spark, args), cities, source, args.export).close_gaps(args.today)
+    print(f"{missing} dates are still missing")
+
+
 def _warehouse_with_cities(spark: SparkSession, args: Arguments) -> Warehouse:
     warehouse = _warehouse(spark, args)
     if args.cities:
@@ -62,8 +94,9 @@ def _warehouse_with_cities(spark: SparkSession, args: Arguments) -> Warehouse:
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Check and load the landings delivered since the last call, and refresh gold where they touch it."""
-    landed = read_inbox(spark, args.inbox, LANDED_ROW, args.format)
-    load_new_landings(landed, _warehouse_with_cities(spark, args), with_gold=True).drain()
+    warehouse = _warehouse_with_cities(spark, args)
+    layout = record(bronze(warehouse.measures), landing_id=LONG, landed_at=TIMESTAMP)
+    load_new_landings(read_inbox(spark, args.inbox, layout, args.format), warehouse, with_gold=True).drain()
 
 
 def replay(spark: SparkSession, args: Arguments) -> None:
@@ -87,9 +120,7 @@ def restore(spark: SparkSession, args: Arguments) -> None:
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the sorted CSV snapshot into the warehouse's export folder."""
-    warehouse = _warehouse(spark, args)
-    exported = write_export(warehouse.facts.read(), warehouse.export_folder, args.rows_per_file)
-    print(f"exported {exported} rows")
+    print(f"exported {export_facts(_warehouse(spark, args), args.rows_per_file)} rows")
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
@@ -124,25 +155,38 @@ def build_parser() -> argparse.ArgumentParser:
     def job(run: Callable, cities: str | None = None) -> argparse.ArgumentParser:
         options = command(run)
         options.add_argument("--warehouse", required=True, help="the warehouse's root folder")
-        options.add_argument("--grain", choices=get_args(Grain), default="month", help="of a new fact table")
+        options.add_argument("--grain", choices=get_args(Grain), help="of a new fact table; default: month")
+        adding = {"dest": "measures", "action": "append", "default": [], "metavar": "NAME:LOW:HIGH"}
+        options.add_argument("--measure", type=_measure, help="add a measure to the warehouse for good", **adding)
         if cities:
             options.add_argument("--cities", required=cities == "required", help="the city list, as CSV")
         return options
 
-    options = job(ingest, cities="required")
+    def fetching(run: Callable) -> argparse.ArgumentParser:
+        options = job(run, cities="required")
+        options.add_argument("--lag-days", type=int, help=f"until a date is settled; default: {ARCHIVE_LAG_DAYS.default}")
+        options.add_argument("--no-export", dest="export", action="store_false", help="skip the CSV snapshot")
+        options.add_argument("--fetch-tasks", type=int, default=LiveArchive.tasks, help="tasks that fetch at once")
+        source = options.add_mutually_exclusive_group(required=True)
+        source.add_argument("--archive-url", help="the live archive's endpoint")
+        if run is backfill:
+            options.set_defaults(responses=None)
+        else:
+            source.add_argument("--responses", help="a Parquet table of responses that were recorded for the run")
+            options.add_argument("--refresh-gold", action="store_true", help="recompute only what the load touches")
+        return options
+
+    options = fetching(ingest)
     options.add_argument("--start", type=date.fromisoformat, help="first date; overrides --days")
     options.add_argument("--end", type=date.fromisoformat, help="last date; default: the last settled one")
     options.add_argument("--days", type=int, help="length of the window; default: 1")
-    options.add_argument("--lag-days", type=int, default=ARCHIVE_LAG_DAYS, help="until a date is settled")
-    options.add_argument("--run-id", help="the run's id in the log; default: a random one")
-    options.add_argument("--no-export", dest="export", action="store_false", help="skip the CSV snapshot")
-    options.add_argument("--fetch-tasks", type=int, default=LiveArchive.tasks, help="tasks that fetch at once")
-    source = options.add_mutually_exclusive_group(required=True)
-    source.add_argument("--archive-url", help="the live archive's endpoint")
-    source.add_argument("--responses", help="a Parquet table of responses that were recorded for --run-id")
+    options.add_argument("--run-id", help="the run's id, by default a random one; give it again to retry the run")
+
+    fetching(resume)
+    fetching(backfill).add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
 
     options = job(load, cities="optional")
-    options.add_argument("--inbox", required=True, help="a folder with one subfolder per delivery")
+    options.add_argument("--inbox", required=True, help="a folder with one subfolder or file per delivery")
     options.add_argument("--format", choices=["parquet", "json"], default="parquet")
 
     options = job(replay, cities="optional")

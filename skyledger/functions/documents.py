@@ -6,27 +6,48 @@ parser would coerce or drop a value of the wrong type, and nobody could say what
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+UNREADABLE = "_unreadable"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER_OR_NULL = r"(VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))"
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one complete JSON object; never null.
+def _sole_object(text: Column, element: str) -> Column:
+    """``text`` parsed as the SQL type ``element``; null unless it is exactly one complete JSON object.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed as the
     first of two array elements: the second, a checksum of the text, is only reached if nothing trails.
     """
-    checksum = F.xxhash64(text)
-    framed = F.concat(F.lit("["), text, F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]"))
-    found = F.from_json(framed, "array<struct<_checksum: bigint>>", _STRICT)["_checksum"]
-    return found.eqNullSafe(F.array(F.lit(None), checksum)) & text.rlike(r"\A\s*\{")
+    checksum = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(',{"_checksum":'), checksum, F.lit("}]"))
+
+    def first_of_two(found: Column) -> Column:
+        return F.when((F.array_size(found) == 2) & (F.get(found, 1)["_checksum"] == checksum), F.get(found, 0))
 
+    parsed = F.get(F.transform(F.array(F.from_json(framed, f"array<{element}>", _STRICT)), first_of_two), 0)
+    return F.when(text.rlike(r"\A\s*\{"), parsed)
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one complete JSON object; never null."""
+    return _sole_object(text, "struct<_checksum: string>").isNotNull()
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """The declared fields of a JSON object; null unless ``text`` is exactly one complete object."""
-    return F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
+
+def has_top_level_key(text: Column, key: str) -> Column:
+    """Whether a JSON object has ``key``; null unless ``text`` is exactly one complete object. It is parsed once."""
+    return F.array_contains(F.map_keys(_sole_object(text, "map<string, string>")), key)
+
+
+def parse_object(text: Column, schema: StructType, validated: bool = False) -> Column:
+    """The declared fields of a JSON object; null unless ``text`` is exactly one, which ``validated`` vouches for.
+
+    A value that no variant can hold, such as an object with a repeated key, is null and sets the field ``UNREADABLE``.
+    """
+    options = _STRICT | {"columnNameOfCorruptRecord": UNREADABLE}
+    fields = F.from_json(text, StructType([*schema, StructField(UNREADABLE, StringType())]), options)
+    return fields if validated else F.when(is_json_object(text), fields)
 
 
 def json_string(value: Column) -> Column:

@@ -1,34 +1,60 @@
-"""Keeping the two gold tables in step with the facts."""
+"""Keeping the two gold tables in step with the facts.
+
+Gold notes which versions of the facts and the dimension it was made from. A refresh builds on it only if that
+note accounts for every change but the one at hand, so its figures always equal a rebuild's.
+"""
+
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_start
 from skyledger.operators.rollups import month_totals, summary_from_months, with_monthly_figures
+from skyledger.schema import CITY_LABEL
+from skyledger.storage.files import Location
 from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
 
 
+def _sources_note(warehouse: Warehouse) -> Location:
+    return Location(warehouse.spark, f"{warehouse.gold_summary.path}/_sources.json")
+
+
 def rebuild_gold(warehouse: Warehouse, facts: DataFrame | None = None) -> None:
     """Replace both gold tables from the warehouse's facts, or from ``facts`` kept elsewhere, in one scan."""
-    facts = warehouse.facts.read() if facts is None else facts
-    months = with_monthly_figures(month_totals(facts), warehouse.cities.read())
+    totals = month_totals(warehouse.facts.read() if facts is None else facts)
+    months = with_monthly_figures(totals, warehouse.cities.read())
     warehouse.gold_monthly.replace(months.withColumn("refreshed", F.lit(False)))
     rebuild_summary(warehouse)
+    if facts is None:
+        _note_sources(warehouse)
 
 
 def refresh_gold(warehouse: Warehouse, loaded: DataFrame) -> None:
-    """Recompute only the city-months that the ``loaded`` rows fall into; the figures equal a rebuild's.
+    """Bring gold up to date after the upsert of the ``loaded`` rows.
 
-    Months that are not recomputed keep the city name they were built with, so rebuild after a renaming.
+    Only their city-months are recomputed, and all months of cities that are new or relabelled. If gold is absent,
+    or the facts have changed in any other way since it was made, as by a restore, it is rebuilt.
     """
+    note = _sources_note(warehouse)
+    sources = json.loads(note.read_text() or "{}") if note.exists() and warehouse.gold_monthly.exists() else {}
+    if sources.get("facts") not in warehouse.facts.version():
+        rebuild_gold(warehouse)
+        return
+
     month = month_start("observed_date").alias("month")
     touched = stage(loaded.select("city_id", month).distinct())
     whole_months = F.explode(F.sequence("month", F.last_day("month"))).alias("observed_date")
     nearby = warehouse.facts.read_periods_of(touched.select("month").distinct().select(whole_months))
     affected = nearby.select("*", month).join(touched, ["city_id", "month"], "left_semi").drop("month")
+    if sources["cities"] != warehouse.cities.version().current:
+        changed = warehouse.cities.read().join(warehouse.gold_summary.read(), CITY_LABEL.names, "left_anti")
+        histories = warehouse.facts.read().join(changed, "city_id", "left_semi")
+        affected = affected.join(changed, "city_id", "left_anti").unionByName(histories)
     merge_months(warehouse, month_totals(affected))
     rebuild_summary(warehouse)
+    _note_sources(warehouse)
 
 
 def merge_months(warehouse: Warehouse, totals: DataFrame) -> None:
@@ -40,3 +66,8 @@ def merge_months(warehouse: Warehouse, totals: DataFrame) -> None:
 def rebuild_summary(warehouse: Warehouse) -> None:
     """Derive the city summary from the exact totals that the monthly table keeps."""
     warehouse.gold_summary.replace(summary_from_months(warehouse.gold_monthly.read(), warehouse.cities.read()))
+
+
+def _note_sources(warehouse: Warehouse) -> None:
+    versions = {"facts": warehouse.facts.version().current, "cities": warehouse.cities.version().current}
+    _sources_note(warehouse).write_text(json.dumps(versions))

@@ -1,41 +1,42 @@
 """The ingest job: fetch, land, check, load, rebuild gold, export and log.
 
 All runs that are handed over together go through each step together. Each is still landed, judged and
-logged on its own, and where accepted runs overlap the later one wins, so the warehouse ends up as if they
-had run one after the other, for the price of one merge, one gold rebuild and one export.
+logged on its own, and where accepted runs overlap the one that started later wins, whenever either is loaded. So
+the warehouse ends up as if they had run in order, for the price of one merge, one gold rebuild and one export.
 """
 
 import logging
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import utc_text
-from skyledger.jobs.gold import rebuild_gold
+from skyledger.jobs.gold import rebuild_gold, refresh_gold
 from skyledger.jobs.load import load_cities
 from skyledger.jobs.reports import write_latest_quality
-from skyledger.jobs.restore import restore_lost_facts
+from skyledger.jobs.restore import export_facts, restore_lost_facts
 from skyledger.operators import payloads
-from skyledger.operators.checks import REAL_DATES, STANDARD_CHECKS, Check, profile
+from skyledger.operators.checks import REAL_DATES, Check, profile, standard_checks
 from skyledger.operators.cities import configured_cities
 from skyledger.operators.joins import lookup, spread
 from skyledger.operators.keyed import conform, latest
 from skyledger.operators.outcomes import MESSAGE_LIMIT, run_outcomes, source_failures
 from skyledger.operators.requests import build_requests, runnable, with_window
-from skyledger.schema import ARCHIVE_LAG_DAYS, CITY, KEY, OBSERVATION, RUN_ORDER, RUN_REQUEST
+from skyledger.schema import CITY, KEY, RUN_ORDER, RUN_REQUEST, Measure, observation
 from skyledger.sources.archive import Archive
 from skyledger.sources.landing import landing_name, read_landings, write_landings
-from skyledger.sources.snapshot import write_export
 from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The folders of one window sort by start, so a replay prefers the later run too.
-_PER_RUN = ("landing", "started", "run_id")
+# The folders of one window sort by start, so a replay prefers the later run too. Not every run id can name a
+# folder, so its digest does.
+_PER_RUN = ("landing", "started", "run")
 _SUCCEEDED = "status = 'succeeded'"
 
 
@@ -47,16 +48,17 @@ class RunFailed(RuntimeError):
 class IngestJob:
     """Runs requests for all cities of ``config`` against ``archive`` and into ``warehouse``.
 
-    ``checks`` must include the uniqueness of the key. Switch ``gold`` or ``export`` off where that table is
-    rebuilt on a schedule of its own.
+    ``measures`` are added to the warehouse's. ``checks`` replace the standard ones for those measures, and must
+    include the uniqueness of the key. ``gold`` may be 'refresh', to recompute only what a load touches. Switch it or
+    ``export`` off where that table is made on a schedule of its own.
     """
 
     warehouse: Warehouse
     config: DataFrame
     archive: Archive
-    checks: tuple[Check, ...] = STANDARD_CHECKS
-    lag_days: int = ARCHIVE_LAG_DAYS
-    gold: bool = True
+    checks: tuple[Check, ...] = ()
+    measures: tuple[Measure, ...] = ()
+    gold: bool | Literal["refresh"] = True
     export: bool = True
 
     def run_window(
@@ -66,90 +68,124 @@ class IngestJob:
         days: int | None = None,
         run_id: str | None = None,
     ) -> Row:
-        """Ingest one date window now, by default the last settled day. Raises ``RunFailed`` if it fails."""
-        values = (run_id or uuid.uuid4().hex[:12], datetime.now(UTC), start, end, days)
-        request = self.warehouse.spark.range(1).select(*map(F.lit, values)).toDF(*RUN_REQUEST.names)
-        outcome = self.run(conform(request, RUN_REQUEST)).first()
+        """Ingest one date window now, by default the last settled day. Raises ``RunFailed`` if it fails.
+
+        A ``run_id`` runs once. If it was interrupted, it is finished as the run that began back then; if it is
+        finished, its logged outcome is returned.
+        """
+        started_at = F.lit(datetime.now(UTC))
+        outcome = None
+        if run_id is not None:
+            self.warehouse.run_log.recover()
+            logged = self.warehouse.run_log.read().where(F.col("run_id") == run_id)
+            outcome = logged.where("finished_at IS NOT NULL").orderBy(F.desc("finished_at")).first()
+            fetched = self.warehouse.payloads.read().where(F.col("run_id") == run_id)
+            traces = logged.unionByName(fetched, allowMissingColumns=True)
+            began = traces.agg(F.unix_micros(F.max("started_at")), F.max("target_start"), F.max("target_end")).first()
+            started_at = F.coalesce(F.timestamp_micros(F.lit(began[0]).cast("long")), started_at)
+            start, end = began[1] or start, began[2] or end
+        if outcome is None:
+            values = (uuid.uuid4().hex[:12] if run_id is None else run_id, started_at, start, end, days)
+            request = self.warehouse.spark.range(1).select(*map(F.lit, values)).toDF(*RUN_REQUEST.names)
+            outcome = self.run(conform(request, RUN_REQUEST)).first()
         if outcome.status != "succeeded":
             raise RunFailed(f"run {outcome.run_id} failed: {outcome.message}")
         return outcome
 
     def run(self, requests: DataFrame, always_publish: bool = False) -> DataFrame:
-        """Execute all run ``requests`` and return one outcome for each.
+        """Execute all run ``requests`` and return one outcome for each, with the counts behind its verdict.
 
         The log is written last, so a run that it shows as finished is complete in every table.
         """
+        folders = {
+            "landing": landing_name(),
+            "started": utc_text("started_at", "yyyyMMdd'T'HHmmss"),
+            "run": F.concat(F.lit("id-"), F.md5("run_id")),
+        }
+        runs = stage(with_window(requests).withColumns(folders))
         try:
-            outcomes = self.load(requests)
-            if always_publish or not outcomes.where(_SUCCEEDED).isEmpty():
-                self.publish()
+            outcomes, loaded = self._load(runs)
+            if always_publish or loaded is not None:
+                self.publish(loaded)
         except Exception as problem:
-            self._log_crash(requests, problem)
+            self._log_crash(runs, problem)
             raise
-        self.warehouse.run_log.append(outcomes.withColumn("finished_at", F.current_timestamp()))
+        self._log(outcomes.withColumn("finished_at", F.current_timestamp()))
         return outcomes
 
-    def resume(self, requests: DataFrame) -> DataFrame:
-        """After a stop, execute the unfinished requests and bring gold and the export in step with the facts."""
-        return self.run(self.unfinished(requests), always_publish=True)
+    def resume(self, requests: DataFrame | None = None) -> DataFrame:
+        """After a stop, execute the unfinished requests and bring gold and the export in step with the facts.
 
-    def unfinished(self, requests: DataFrame) -> DataFrame:
-        """The requests that the run log does not show as finished."""
-        finished = self.warehouse.run_log.read().where("finished_at IS NOT NULL")
-        return stage(requests.join(finished, "run_id", "left_anti"))
+        Without ``requests``, those are the runs that the log shows as cut short.
+        """
+        self.warehouse.run_log.recover()
+        logged = self.warehouse.run_log.read()
+        if requests is None:
+            arguments = {"start_arg": F.col("target_start"), "end_arg": F.col("target_end")}
+            unfinished = conform(logged.where("finished_at IS NULL").withColumns(arguments), RUN_REQUEST)
+        else:
+            unfinished = requests.join(logged.where("finished_at IS NOT NULL"), "run_id", "left_anti")
+        return self.run(unfinished, always_publish=True)
+
+    def publish(self, loaded: DataFrame | None = None) -> None:
+        """Renew what is derived from the facts, after the upsert of the ``loaded`` rows: gold and the export."""
+        if self.gold == "refresh" and loaded is not None:
+            refresh_gold(self.warehouse, loaded)
+        elif self.gold:
+            rebuild_gold(self.warehouse)
+        if self.export:
+            export_facts(self.warehouse)
 
-    def load(self, requests: DataFrame) -> DataFrame:
-        """Fetch, land and check every run, and upsert the accepted ones. It may be repeated."""
+    def _load(self, runs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Fetch, land and check every run, and upsert the accepted ones. Gives the outcomes and what was upserted."""
+        self.warehouse.declare(self.measures)
         cities = load_cities(self.warehouse, self.config)
         restore_lost_facts(self.warehouse)
 
-        folders = {"landing": landing_name(), "started": utc_text("started_at", "yyyyMMdd'T'HHmmss")}
-        runs = with_window(requests, self.lag_days).withColumns(folders)
-        answers = self._fetch(build_requests(runs, cities))
+        answers = self._fetch(runs, cities)
         rows = self._land(answers, runs)
         outcomes = self._judge(rows, answers, runs.withColumn("expected_cities", F.lit(cities.count())))
+        if outcomes.where(_SUCCEEDED).isEmpty():
+            return outcomes, None
+        accepted = lookup(rows, outcomes, ["run_id"]).where(_SUCCEEDED).select(*rows.columns, "started_at")
+        winners = latest(accepted, KEY, RUN_ORDER).withColumn("loaded_at", F.current_timestamp())
+        return outcomes, self.warehouse.facts.upsert(winners, newest_by=RUN_ORDER)
 
-        accepted = outcomes.where(_SUCCEEDED).select(*RUN_ORDER)
-        if not accepted.isEmpty():
-            winners = latest(lookup(rows, accepted, ["run_id"]), KEY, RUN_ORDER)
-            self.warehouse.facts.upsert(winners.withColumn("loaded_at", F.current_timestamp()))
-        return outcomes
-
-    def publish(self) -> None:
-        """Rebuild what is derived from the facts: both gold tables and the export."""
-        if self.gold:
-            rebuild_gold(self.warehouse)
-        if self.export:
-            exported = write_export(self.warehouse.facts.read(), self.warehouse.export_folder)
-            log.info("exported %d rows", exported)
-
-    def _fetch(self, requests: DataFrame) -> DataFrame:
+    def _fetch(self, runs: DataFrame, cities: DataFrame) -> DataFrame:
         """Decoded answers to all requests. Answers are kept, and a resumed run does not ask again."""
-        kept, requests = self.warehouse.payloads, stage(requests)
-        key = list(kept.key)
-        kept.append(self.archive.fetch(requests.join(kept.read_periods_of(requests), key, "left_anti")))
-        answers = requests.join(kept.read_periods_of(requests).select(*key, "payload"), key)
-        decoded = payloads.decode(spread(answers, key))
+        kept, measures = self.warehouse.payloads, self.warehouse.measures
+        kept.recover()
+        key, requests = list(kept.key), stage(build_requests(runs, cities, measures))
+        kept.append(self.archive.fetch(requests.join(kept.read_periods_of(runs), key, "left_anti")))
+        answers = requests.join(spread(kept.read_periods_of(runs).select(*key, "payload"), key), key)
+        decoded = payloads.decode(answers, measures=measures, validated=True)
         failure = payloads.failure_message().alias("failure")
-        return stage(decoded.select(*_PER_RUN, "entry_no", *CITY.names, "days", failure))
+        return stage(decoded.select("run_id", *_PER_RUN, "entry_no", *CITY.names, "days", failure))
 
     def _land(self, answers: DataFrame, runs: DataFrame) -> DataFrame:
         """Land each run's rows and read them back, so that what is checked and loaded is what was landed."""
-        folder = self.warehouse.bronze_folder
-        write_landings(payloads.flatten(answers, [*_PER_RUN, *CITY.names]), folder, _PER_RUN)
+        folder, measures = self.warehouse.bronze_folder, self.warehouse.measures
+        write_landings(payloads.flatten(answers, [*_PER_RUN, *CITY.names]), folder, _PER_RUN, measures)
+        # Windows are pairs of calendar days that somebody asked for in this call. Only their folders are listed.
         windows = runnable(runs).agg(F.collect_set("landing")).first()[0]
-        landed = read_landings(self.warehouse.spark, folder, _PER_RUN, windows)
-        own = lookup(landed, runs.select(*_PER_RUN), _PER_RUN, "left_semi")
-        return stage(own.select("run_id", *OBSERVATION.names))
+        landed = read_landings(self.warehouse.spark, folder, _PER_RUN, windows, measures)
+        return stage(lookup(landed, runs, _PER_RUN).select("run_id", *observation(measures).names))
 
     def _judge(self, rows: DataFrame, answers: DataFrame, runs: DataFrame) -> DataFrame:
-        counts = stage(profile(rows, ["run_id"], (*self.checks, REAL_DATES), batches=runs))
-        write_latest_quality(self.warehouse, runnable(counts), "run_id", self.checks)
-        return stage(run_outcomes(counts.join(source_failures(answers), "run_id", "left"), self.checks))
+        checks = self.checks or standard_checks(self.warehouse.measures)
+        counts = profile(rows, ["run_id"], (*checks, REAL_DATES), batches=runs)
+        outcomes = stage(run_outcomes(counts.join(source_failures(answers), "run_id", "left"), checks))
+        write_latest_quality(self.warehouse, runnable(outcomes), "run_id", checks)
+        return outcomes
+
+    def _log(self, entries: DataFrame) -> None:
+        """An entry takes the place of the one that its run left when it was cut short."""
+        cut_short = entries.select("run_id", F.lit(None).cast("timestamp").alias("finished_at"))
+        self.warehouse.run_log.exchange(cut_short, entries)
 
-    def _log_crash(self, requests: DataFrame, problem: Exception) -> None:
+    def _log_crash(self, runs: DataFrame, problem: Exception) -> None:
         """Leave a trace of runs that an error cut short. They stay unfinished, so they will be run again."""
-        entries = with_window(requests, self.lag_days).select(
+        entries = runs.select(
             *RUN_ORDER,
             F.col("start_date").alias("target_start"),
             F.col("end_date").alias("target_end"),
@@ -157,7 +193,7 @@ class IngestJob:
             F.lit(f"{type(problem).__name__}: {problem}"[:MESSAGE_LIMIT]).alias("message"),
         )
         try:
-            self.warehouse.run_log.append(entries)
+            self._log(entries)
         except Exception:
             log.exception("the failed runs could not be logged")
 
@@ -165,7 +201,7 @@ class IngestJob:
 def land_windows(requests: DataFrame, config: DataFrame, archive: Archive, folder: str) -> None:
     """Only fetch and land, one folder per date window. The last run with rows for a window replaces it."""
     runs = with_window(requests).withColumn("landing", landing_name())
-    decoded = payloads.decode(archive.fetch(build_requests(runs, configured_cities(config))))
+    decoded = payloads.decode(archive.fetch(build_requests(runs, configured_cities(config))), validated=True)
     answers = stage(decoded.where("array_size(days) > 0").select("landing", *RUN_ORDER, *CITY.names, "days"))
     last_runs = latest(answers.select("landing", *RUN_ORDER), ["landing"], RUN_ORDER).select("run_id")
     current = lookup(answers, last_runs, ["run_id"], "left_semi")

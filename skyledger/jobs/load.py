@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.jobs.gold import refresh_gold
-from skyledger.operators.checks import KEY_CONSTRAINTS, LOAD_GATE, Check, profile, results, row_check
+from skyledger.operators.checks import KEY_CONSTRAINTS, Check, load_gate, profile, results, row_check
 from skyledger.operators.cities import configured_cities
 from skyledger.operators.gate import apply_gate
 from skyledger.operators.keyed import conform, latest
-from skyledger.schema import CITY, KEY, LANDING_ORDER, OBSERVATION, STRING, VALUES, record
+from skyledger.schema import CITY, KEY, LANDING_ORDER, STRING, observation, record, values
 from skyledger.sources.landing import parse_lines
 from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
@@ -33,7 +33,7 @@ def load_cities(warehouse: Warehouse, config: DataFrame) -> DataFrame:
 
 def load_batch(warehouse: Warehouse, batch: DataFrame) -> int:
     """Load one batch without judging its values, and return its size. An absent measure is stored as null."""
-    rows = stage(conform(batch, record(record(city_id=STRING, observed_date=STRING), VALUES)))
+    rows = stage(conform(batch, record(record(city_id=STRING, observed_date=STRING), values(warehouse.measures))))
     constraints = (_NAMED_CITY, *KEY_CONSTRAINTS)
     broken = results(profile(rows, [], constraints), [], constraints).where("NOT passed").collect()
     if broken:
@@ -47,32 +47,34 @@ def load_batch(warehouse: Warehouse, batch: DataFrame) -> int:
 def load_landings(
     warehouse: Warehouse,
     landed: DataFrame,
-    checks: Sequence[Check] = LOAD_GATE,
+    checks: Sequence[Check] = (),
     loaded_at: Column | None = None,
     with_gold: bool = False,
 ) -> None:
     """Judge every landing, load those that pass, and log each one.
 
-    A key keeps the row of its newest landing, also when an older one is loaded later. ``checks`` must
-    include the ``KEY_CONSTRAINTS``. ``loaded_at`` defaults to the time of the load. ``with_gold`` also
-    refreshes the city-months of gold that the load touches.
+    A key keeps the row of its newest landing, also when an older one is loaded later. ``checks`` replace the
+    ``load_gate`` and must include the ``KEY_CONSTRAINTS``. ``loaded_at`` defaults to the time of the load.
+    ``with_gold`` also refreshes the city-months of gold that the load touches.
     """
-    gated = apply_gate(landed, ["landing_id"], checks)
-    winners = latest(gated.accepted.select(*OBSERVATION.names, *LANDING_ORDER), KEY, LANDING_ORDER)
+    measures = [measure for measure in warehouse.measures if measure.name in landed.columns]
+    gated = apply_gate(landed, ["landing_id"], checks or load_gate(measures))
+    winners = latest(gated.accepted.select(*observation(measures).names, *LANDING_ORDER), KEY, LANDING_ORDER)
     stamped = winners.withColumn("loaded_at", F.current_timestamp() if loaded_at is None else loaded_at)
     loaded = warehouse.facts.upsert(stamped, newest_by=LANDING_ORDER)
     if with_gold:
         refresh_gold(warehouse, loaded)
-    _log_batches(warehouse, gated.verdicts, "landing_id")
+    warehouse.batch_log.append(log_entries(gated.verdicts))
 
 
 def replay_files(warehouse: Warehouse, lines: DataFrame) -> None:
     """Load landed JSON Lines again, each file as a batch. Where files overlap, the last by name wins."""
-    readable = set_aside_unreadable(warehouse, parse_lines(lines)).where("status = 'ok'")
-    gated = apply_gate(readable.select(*OBSERVATION.names, "file_name"), ["file_name"])
+    measures = warehouse.measures
+    readable = set_aside_unreadable(warehouse, parse_lines(lines, measures)).where("status = 'ok'")
+    gated = apply_gate(readable.select(*observation(measures).names, "file_name"), ["file_name"], load_gate(measures))
     winners = latest(gated.accepted, KEY, ["file_name"])
     warehouse.facts.upsert(winners.withColumn("loaded_at", F.current_timestamp()))
-    _log_batches(warehouse, gated.verdicts, "file_name")
+    warehouse.batch_log.append(log_entries(gated.verdicts))
 
 
 def set_aside_unreadable(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
@@ -83,13 +85,13 @@ def set_aside_unreadable(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     return parsed.drop("line")
 
 
-def _log_batches(warehouse: Warehouse, verdicts: DataFrame, batch_id: str) -> None:
+def log_entries(verdicts: DataFrame) -> DataFrame:
+    """Add what a log says of each judged batch: ``logged_at``, ``status``, ``rows_loaded`` and ``message``."""
     passed = F.col("passed")
-    entries = verdicts.select(
-        batch_id,
+    return verdicts.select(
+        "*",
         F.current_timestamp().alias("logged_at"),
         F.when(passed, "succeeded").otherwise("failed").alias("status"),
         F.when(passed, F.col("row_count")).otherwise(0).alias("rows_loaded"),
         F.coalesce("blocked_reason", F.lit("ok")).alias("message"),
     )
-    warehouse.batch_log.append(entries)

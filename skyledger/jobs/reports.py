@@ -13,6 +13,7 @@ from skyledger.operators.checks import STANDARD_CHECKS, Check, reports
 from skyledger.operators.coverage import warehouse_status
 from skyledger.schema import QUALITY_REPORT, record
 from skyledger.storage.files import Location
+from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,7 @@ def write_latest_quality(
 
 def write_quality_reports(warehouse: Warehouse, counts: DataFrame, batch_id: str) -> DataFrame:
     """Store one JSON document per profiled batch, passed or not, and return them as read back."""
+    counts = stage(counts)
     write_latest_quality(warehouse, counts, batch_id)
     declared = record(counts.select(batch_id).schema, QUALITY_REPORT)
     return _publish(warehouse, "quality", reports(counts, [batch_id]).to(declared))

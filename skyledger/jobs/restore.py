@@ -1,4 +1,4 @@
-"""Bringing facts back from a CSV snapshot. A restore is trusted, so no quality check applies."""
+"""Saving facts as a CSV snapshot and bringing them back. A restore is trusted, so no quality check applies."""
 
 import logging
 
@@ -7,18 +7,26 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.gold import rebuild_gold
 from skyledger.jobs.load import load_cities, set_aside_unreadable
-from skyledger.sources.snapshot import has_export, parse_snapshot, read_export, snapshot_rows
+from skyledger.sources import snapshot
 from skyledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def export_facts(warehouse: Warehouse, min_rows_per_file: int = snapshot.MIN_ROWS_PER_FILE) -> int:
+    """Write all facts, with all the warehouse's measures, into its export folder, and return their number."""
+    facts, measures = warehouse.facts.read(), warehouse.measures
+    exported = snapshot.write_export(facts, warehouse.export_folder, min_rows_per_file, measures)
+    log.info("exported %d rows", exported)
+    return exported
+
+
 def import_snapshot(warehouse: Warehouse, lines: DataFrame) -> int:
     """Upsert a snapshot's lines over the facts and return the table's row count; 0 if there is no snapshot."""
     if lines.isEmpty():
         log.info("no snapshot to import")
         return 0
-    rows = snapshot_rows(set_aside_unreadable(warehouse, parse_snapshot(lines)))
+    rows = snapshot.snapshot_rows(set_aside_unreadable(warehouse, snapshot.parse_snapshot(lines, warehouse.measures)))
     warehouse.facts.upsert(rows.withColumn("loaded_at", F.current_timestamp()))
     stored = warehouse.facts.read().count()
     log.info("snapshot imported; the fact table now has %d rows", stored)
@@ -33,10 +41,15 @@ def rehydrate(warehouse: Warehouse, config: DataFrame, lines: DataFrame) -> int:
     return stored
 
 
+def restore_export(warehouse: Warehouse, folder: str) -> None:
+    """Make the facts exactly those of the unedited export in ``folder``."""
+    exported = snapshot.read_export(warehouse.spark, folder, measures=warehouse.measures)
+    warehouse.facts.replace(exported.withColumn("loaded_at", F.current_timestamp()))
+
+
 def restore_lost_facts(warehouse: Warehouse) -> None:
     """If the fact table is gone but the warehouse's own last export is there, recreate it from that."""
     warehouse.facts.recover()
-    if not warehouse.facts.exists() and has_export(warehouse.spark, warehouse.export_folder):
+    if not warehouse.facts.exists() and snapshot.has_export(warehouse.spark, warehouse.export_folder):
         log.warning("the fact table is absent; restoring it from %s", warehouse.export_folder)
-        exported = read_export(warehouse.spark, warehouse.export_folder)
-        warehouse.facts.replace_partitions(exported.withColumn("loaded_at", F.current_timestamp()))
+        restore_export(warehouse, warehouse.export_folder)

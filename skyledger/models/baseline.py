@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.coverage import date_range
 from skyledger.operators.regression import fit_plane, predict
-from skyledger.schema import ARCHIVE_LAG_DAYS, KEY
+from skyledger.schema import KEY
+from skyledger.settings import ARCHIVE_LAG_DAYS
 from skyledger.storage.scratch import stage
 
 MIN_TRAINING_DAYS = 365
@@ -88,13 +89,14 @@ def _with_settled_past(values: DataFrame, cycles: DataFrame, lag_days: int) -> D
     )
 
 
-def backtest_forecast(values: DataFrame, first_day: date, lag_days: int = ARCHIVE_LAG_DAYS) -> DataFrame:
+def backtest_forecast(values: DataFrame, first_day: date) -> DataFrame:
     """Estimate each day from ``first_day`` on with only what had settled ``lag_days`` before it.
 
     The estimate is the city's cycle plus a share of the last settled day's departure from it and of the
     mean departure of the month before that. The two shares are learned over all cities. Nothing is learned
     from a value that was still unsettled on ``first_day``.
     """
+    lag_days = ARCHIVE_LAG_DAYS.of(values.sparkSession)
     day, last_settled_day = F.col("observed_date"), first_day - timedelta(days=lag_days)
     training = values.where(day <= last_settled_day)
     cycles = stage(fit_cycles(training, MIN_TRAINING_DAYS - lag_days))

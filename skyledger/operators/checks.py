@@ -60,7 +60,7 @@ def row_check(name: str, violation: str, what: str, blocking: bool = True, prefa
 
 def range_check(measure: Measure) -> Check:
     """Catches changed units and broken sensors. Nulls and values on a limit pass; NaN does not."""
-    name, low, high = measure.name, measure.low, measure.high
+    name, low, high = measure.name, float(measure.low), float(measure.high)
     # NaN is named because Parquet statistics leave it out, so a bare range filter could skip its file.
     violation = f"isnan({name}) OR {name} NOT BETWEEN {low}D AND {high}D"
     return row_check(f"range_{name}", violation, "rows outside", preface=f"expected {low} to {high}; ")
@@ -107,17 +107,25 @@ ALL_CITIES_PRESENT = Check(
 )
 REAL_DATES = row_check("real_dates", f"{real_date_sql('observed_date')} IS NULL", "rows without a real date")
 
+
+def standard_checks(measures: Sequence[Measure]) -> tuple[Check, ...]:
+    """The checks of a quality report, in report order: fourteen for the five standard measures."""
+    per_measure = *map(range_check, measures), *map(null_check, measures)
+    return NOT_EMPTY, UNIQUE_KEY, *per_measure, MAX_NOT_BELOW_MIN, ALL_CITIES_PRESENT
+
+
+def load_gate(measures: Sequence[Measure]) -> tuple[Check, ...]:
+    """Everything that keeps a batch with rows out of the fact table."""
+    return UNIQUE_KEY, *map(range_check, measures), MAX_NOT_BELOW_MIN, REAL_DATES
+
+
+STANDARD_CHECKS, LOAD_GATE = standard_checks(MEASURES), load_gate(MEASURES)
 RANGE_CHECKS = tuple(map(range_check, MEASURES))
 NULL_CHECKS = tuple(map(null_check, MEASURES))
-
-# The fourteen checks of a quality report, in report order.
-STANDARD_CHECKS = (NOT_EMPTY, UNIQUE_KEY, *RANGE_CHECKS, *NULL_CHECKS, MAX_NOT_BELOW_MIN, ALL_CITIES_PRESENT)
 # The rules that a single row can break by its values.
 VALUE_CHECKS = (*RANGE_CHECKS, MAX_NOT_BELOW_MIN)
 # What the fact table itself demands of a batch.
 KEY_CONSTRAINTS = (UNIQUE_KEY, REAL_DATES)
-# Everything that keeps a batch with rows out of the fact table.
-LOAD_GATE = (UNIQUE_KEY, *VALUE_CHECKS, REAL_DATES)
 
 
 def counted_by_any(checks: Sequence[Check]) -> Column:
@@ -134,19 +142,18 @@ def profile(
     """One row of counts per batch, a batch being the rows that agree in ``by`` (all rows if it is empty).
 
     ``batches`` lists the batches to report on, empty ones included. Its other columns are carried along and
-    may include ``expected_cities``.
+    may include ``expected_cities``. The rows are scanned once, and counted by key, by city and by batch.
     """
-    row_counts = [F.expr(f"count_if({c.count_rows}) AS {c.name}") for c in checks if c.count_rows]
-    tallies = [rows.groupBy(*by).agg(F.count("*").alias("row_count"), *row_counts)]
-    # Distinct counts are separate branches, so that their shuffles carry key columns only.
-    tallies += [
-        rows.select(*by, *check.count_distinct).distinct().select(*by, F.lit(1).alias(check.name))
-        for check in checks
-        if check.count_distinct
-    ]
-    stacked = stack(tallies)
-    counters = [name for name in stacked.columns if name not in by]
-    counts = stacked.groupBy(*by).agg(*(F.expr(f"sum({name}) AS {name}") for name in counters))
+    sums = {"row_count": "count(*)"} | {c.name: f"count_if({c.count_rows})" for c in checks if c.count_rows}
+    finest = sorted({name for check in checks for name in check.count_distinct})
+    if finest:
+        rows = rows.groupBy(*dict.fromkeys([*by, *finest])).agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
+        sums = {name: f"sum({name})" for name in sums}
+    for check in (check for check in checks if check.count_distinct):
+        columns = sorted(check.count_distinct)
+        sums[check.name] = "count(*)" if columns == finest else f"count(DISTINCT struct({', '.join(columns)}))"
+    counters = list(sums)
+    counts = rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
     if batches is not None:
         counts = batches.join(counts, list(by), "left")
     if "expected_cities" not in counts.columns:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import date_literal
 from skyledger.operators.keyed import stack
-from skyledger.schema import ARCHIVE_LAG_DAYS
+from skyledger.settings import ARCHIVE_LAG_DAYS
 from skyledger.storage.scratch import stage
 
 BLOCK_DAYS = 64
@@ -88,7 +88,7 @@ def backfill_ranges(facts: DataFrame, cities: DataFrame, today: date) -> DataFra
 
     A city without facts asks for the last ``FIRST_BACKFILL_DAYS`` settled days.
     """
-    settled = today - timedelta(days=ARCHIVE_LAG_DAYS)
+    settled = today - timedelta(days=ARCHIVE_LAG_DAYS.of(facts.sparkSession))
     newcomer_start = settled - timedelta(days=FIRST_BACKFILL_DAYS - 1)
     covered = stage(spans(day_masks(facts)))
     first_facts = covered.groupBy("city_id").agg(F.min("first_day").alias("first_date"))
@@ -170,5 +170,5 @@ def city_freshness(facts: DataFrame, cities: DataFrame, today: date) -> DataFram
         "latest_date",
         age.alias("freshness_days"),
         F.datediff(warehouse_latest, "latest_date").alias("days_behind_warehouse"),
-        F.coalesce(age > ARCHIVE_LAG_DAYS, F.lit(True)).alias("stale"),
+        F.coalesce(age > ARCHIVE_LAG_DAYS.of(facts.sparkSession), F.lit(True)).alias("stale"),
     )

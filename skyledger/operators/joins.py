@@ -2,22 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.operators.keyed import stack
+from skyledger.settings import HOT_KEY_ROWS
 from skyledger.storage.scratch import stage, staged_bytes
 
-HOT_KEY_SETTING = "spark.skyledger.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 20_000
-MAX_HOT_PARTNER_BYTES = 32 << 20
+SALTS = 64
+
+
+def _decoded_bytes(value: Column, kind: T.DataType) -> Column:
+    """About what a value takes in one of Spark's rows: a word, and its content if that has no fixed length."""
+    if isinstance(kind, T.StructType):
+        varying = [field for field in kind if field.dataType.typeName() in ("string", "binary", "array", "struct")]
+        return sum((_decoded_bytes(value[field.name], field.dataType) for field in varying), F.lit(8 + 8 * len(kind)))
+    if isinstance(kind, T.ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _decoded_bytes(item, kind.elementType))
+        return 8 + F.zeroifnull(content)
+    return 8 + F.zeroifnull(F.octet_length(value)) if isinstance(kind, (T.StringType, T.BinaryType)) else F.lit(8)
 
 
 def _fits_broadcast(staged: DataFrame) -> bool:
-    """Whether a staged table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a staged table is within the session's ``spark.sql.autoBroadcastJoinThreshold`` once decoded.
+
+    Spark itself would go by the size of the files, which can be a hundredth of that.
+    """
     limit = staged.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return staged_bytes(staged) <= limit
+    if staged_bytes(staged) > limit:
+        return False
+    size = F.sum(_decoded_bytes(F.struct("*"), staged.schema))
+    return (staged.coalesce(1).agg(size).first()[0] or 0) <= limit
 
 
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -33,29 +50,32 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
 
     A hot key holds more than one in ``MAX_HOT_KEYS`` of all rows, so there are fewer than that many.
     """
-    floor = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sizes = rows.groupBy(*key).agg(F.count("*").alias("key_rows"))
     fair_share = sizes.agg(F.sum("key_rows") / MAX_HOT_KEYS).scalar()
-    hot = stage(sizes.where(F.col("key_rows") > F.greatest(fair_share, F.lit(floor))).select(*key))
+    floor = F.lit(HOT_KEY_ROWS.of(rows.sparkSession))
+    hot = stage(sizes.where(F.col("key_rows") > F.greatest(fair_share, floor)).select(*key))
     return None if hot.isEmpty() else F.broadcast(hot)
 
 
-def _join_in_place(rows: DataFrame, other: DataFrame, hot: DataFrame, how: str = "inner") -> DataFrame:
-    """Join the rows of the ``hot`` keys without shuffling them, by broadcasting just their partners.
+def _join_hot_keys(rows: DataFrame, other: DataFrame, hot: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the rows of the ``hot`` keys where they are, by broadcasting just their partners.
 
-    Should even those be too large, it becomes a shuffle join that adaptive execution splits.
+    Should even those be too large, the rows are dealt out by a salt and every salt gets the partners.
     """
-    partners = stage(other.join(hot, hot.columns, "left_semi"))
-    if staged_bytes(partners) <= MAX_HOT_PARTNER_BYTES:
-        partners = F.broadcast(partners)
-    return rows.join(hot, hot.columns, "left_semi").join(partners, hot.columns, how)
+    key = hot.columns
+    crowd, partners = rows.join(hot, key, "left_semi"), stage(other.join(hot, key, "left_semi"))
+    if _fits_broadcast(partners):
+        return crowd.join(F.broadcast(partners), key, how)
+    salted = crowd.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(SALTS)))
+    copies = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
 class Lookup:
     """A table with one row per key, ready to be joined to rows that may be heavily skewed on that key.
 
     The table is written once and measured. Within the session's broadcast limit it is broadcast. Beyond it,
-    only the entries of hot keys are, so their rows stay where they are while all others are shuffled.
+    hot keys are joined apart, and only the other rows are shuffled by key.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
@@ -67,11 +87,11 @@ class Lookup:
         """Join with ``rows`` on the left; ``how`` is inner, left, left_semi or left_anti."""
         if self._fits:
             return rows.join(F.broadcast(self.table), self.key, how)
-        hot = hot_keys(rows, self.key)
+        hot, too_large = hot_keys(rows, self.key), self.table.hint("merge")
         if hot is None:
-            return rows.join(self.table, self.key, how)
-        others = rows.join(hot, self.key, "left_anti").join(self.table, self.key, how)
-        return _join_in_place(rows, self.table, hot, how).unionByName(others)
+            return rows.join(too_large, self.key, how)
+        others = rows.join(hot, self.key, "left_anti").join(too_large, self.key, how)
+        return _join_hot_keys(rows, self.table, hot, how).unionByName(others)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -87,7 +107,7 @@ def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     crowded = []
     for _ in range(2):
         if (hot := hot_keys(left, key)) is not None:
-            crowded.append(_join_in_place(left, right, hot))
+            crowded.append(_join_hot_keys(left, right, hot))
             left, right = left.join(hot, key, "left_anti"), right.join(hot, key, "left_anti")
         left, right = right, left
-    return stack([left.join(right, key), *crowded])
+    return stack([left.join(right.hint("merge"), key), *crowded])

@@ -59,12 +59,3 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
 def with_lane(rows: DataFrame) -> DataFrame:
     """Add a ``lane`` that splits any group, even one of identical rows, by the task that reads the row."""
     return rows.withColumn("lane", F.spark_partition_id() % LANES)
-
-
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row of a stream for each key, however late its copies come.
-
-    A stream's deduplication combines nothing before its shuffle, so copies are first thinned out in lanes
-    and at most one per lane reaches the task that owns the key.
-    """
-    return with_lane(stream).dropDuplicates([*key, "lane"]).drop("lane").dropDuplicates(list(key))

@@ -23,7 +23,7 @@ def source_failures(answers: DataFrame) -> DataFrame:
 
 
 def run_outcomes(runs: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
-    """One log entry per run, plus ``failed_cities`` and ``blocked_by``.
+    """Add each run's log entry, and its ``failed_cities`` and ``blocked_by``.
 
     ``runs`` holds each run's window, its ``source_failures``, and its profile under ``checks`` and
     ``REAL_DATES``. A run succeeds even if some cities failed; a rejected run's message gives only the reason.
@@ -32,15 +32,14 @@ def run_outcomes(runs: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) ->
     refusal = F.coalesce("window_error", blocked_reason(checks), blocked_reason([REAL_DATES]))
     judged = runs.withColumns({"refusal": refusal, "blocked_by": F.when(has_window, blocked_by(checks))})
     is_loaded = F.col("refusal").isNull()
-    return judged.select(
-        "run_id",
-        "started_at",
-        F.col("start_date").alias("target_start"),
-        F.col("end_date").alias("target_end"),
-        F.when(is_loaded, "succeeded").otherwise("failed").alias("status"),
-        F.when(is_loaded, F.col("row_count")).otherwise(0).alias("rows_loaded"),
-        F.coalesce("failed_cities", F.lit(0)).alias("failed_cities"),
-        "blocked_by",
-        F.when(has_window, F.col("blocked_by").isNull()).alias("quality_passed"),
-        F.substring(F.coalesce("refusal", "failures", F.lit("ok")), 1, MESSAGE_LIMIT).alias("message"),
+    return judged.withColumns(
+        {
+            "target_start": F.col("start_date"),
+            "target_end": F.col("end_date"),
+            "status": F.when(is_loaded, "succeeded").otherwise("failed"),
+            "rows_loaded": F.when(is_loaded, F.col("row_count")).otherwise(0),
+            "failed_cities": F.coalesce("failed_cities", F.lit(0)),
+            "quality_passed": F.when(has_window, F.col("blocked_by").isNull()),
+            "message": F.substring(F.coalesce("refusal", "failures", F.lit("ok")), 1, MESSAGE_LIMIT),
+        }
     )

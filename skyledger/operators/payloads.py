@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.documents import is_json_number_array, once, parse_object
-from skyledger.schema import MEASURE_NAMES, VARIANT, record
-
-PAYLOAD = record(daily=record(time=VARIANT, **dict.fromkeys(MEASURE_NAMES, VARIANT)))
+from skyledger.schema import MEASURE_NAMES, MEASURES, VARIANT, Measure, record
 
 
 def _measure_fault(name: str) -> Column:
@@ -32,23 +30,34 @@ def _measure_fault(name: str) -> Column:
     )
 
 
-def decode(answers: DataFrame, text: str = "payload") -> DataFrame:
-    """Parse the ``text`` column of each answer and judge its shape.
+def decode(
+    answers: DataFrame, text: str = "payload", measures: Sequence[Measure] = MEASURES, validated: bool = False
+) -> DataFrame:
+    """Parse the ``text`` column of each answer and judge its shape. An archive's payloads come ``validated`` as JSON.
 
     Adds the ``verdict`` ('ok' or the first fault), the ``measure`` at fault, ``date_count``, the
     ``value_count`` of an array of the wrong length, and for a sound answer its ``days``.
     """
-    daily = F.col("document.daily")
-    parsed = answers.select("*", once(parse_object(F.col(text), PAYLOAD)).alias("document"))
+    names, daily = [measure.name for measure in measures], F.col("document.daily")
+    layout = record(daily=record(time=VARIANT, **dict.fromkeys(names, VARIANT)))
+    dates = F.coalesce(daily["time"].try_cast("array<string>"), F.array())
+    series = {name: daily[name].try_cast("array<double>") for name in names}
+    numeric = {name: is_json_number_array(daily[name]) for name in names}
+    for name in (measure.name for measure in measures if not measure.required):
+        is_absent = daily[name].isNull() | F.is_variant_null(daily[name])
+        nulls = F.array_repeat(F.lit(None).cast("double"), F.array_size(dates))
+        series[name], numeric[name] = F.when(is_absent, nulls).otherwise(series[name]), is_absent | numeric[name]
+
+    parsed = answers.select("*", once(parse_object(F.col(text), layout, validated)).alias("document"))
     arrays = parsed.select(
         *answers.columns,
         F.when(F.col("document").isNull(), "bad_json").when(daily.isNull(), "no_daily").alias("unusable"),
-        F.coalesce(daily["time"].try_cast("array<string>"), F.array()).alias("observed_date"),
-        *(daily[name].try_cast("array<double>").alias(name) for name in MEASURE_NAMES),
-        F.struct(*(is_json_number_array(daily[name]).alias(name) for name in MEASURE_NAMES)).alias("numeric"),
+        dates.alias("observed_date"),
+        *(series[name].alias(name) for name in names),
+        F.struct(*(numeric[name].alias(name) for name in names)).alias("numeric"),
     )
     has_daily = F.col("unusable").isNull()
-    first_fault = F.when(has_daily, F.coalesce(*map(_measure_fault, MEASURE_NAMES)))
+    first_fault = F.when(has_daily, F.coalesce(*map(_measure_fault, names)))
     verdict = F.coalesce("unusable", "fault.verdict", F.lit("ok"))
     return arrays.select("*", once(first_fault).alias("fault")).select(
         *answers.columns,
@@ -56,7 +65,7 @@ def decode(answers: DataFrame, text: str = "payload") -> DataFrame:
         "fault.measure",
         F.when(has_daily, F.array_size("observed_date")).alias("date_count"),
         "fault.value_count",
-        F.when(verdict == "ok", F.arrays_zip("observed_date", *MEASURE_NAMES)).alias("days"),
+        F.when(verdict == "ok", F.arrays_zip("observed_date", *names)).alias("days"),
     )
 
 

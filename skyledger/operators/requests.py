@@ -1,27 +1,39 @@
 """From a run's arguments to one source request per city."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import utc_date
 from skyledger.functions.text import plain_decimal
-from skyledger.schema import ARCHIVE_LAG_DAYS, MEASURE_NAMES
+from skyledger.schema import MEASURES, RUN_ORDER, RUN_REQUEST, Measure
+from skyledger.settings import ARCHIVE_LAG_DAYS
 
 CITY_SHARDS = 1024
 
 
-def with_window(runs: DataFrame, lag_days: int = ARCHIVE_LAG_DAYS) -> DataFrame:
+def with_window(runs: DataFrame) -> DataFrame:
     """Add each run's inclusive ``start_date`` and ``end_date``, and a ``window_error`` if they are reversed.
 
     The window ends on the last settled day and is one day long unless the arguments say otherwise. An
     explicit start overrides the number of days.
     """
-    end = F.coalesce("end_arg", F.date_sub(utc_date("started_at"), lag_days))
+    end = F.coalesce("end_arg", F.date_sub(utc_date("started_at"), ARCHIVE_LAG_DAYS.of(runs.sparkSession)))
     start = F.coalesce("start_arg", F.date_sub(end, F.coalesce("days_arg", F.lit(1)) - 1))
     error = F.when(start > end, F.concat(F.lit("end "), end, F.lit(" precedes start "), start))
     return runs.withColumns({"start_date": start, "end_date": end, "window_error": error})
 
 
+def catch_up_windows(runs: DataFrame, cities: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each city's own window in the newest run: from the day after its newest fact, or the run's start without one."""
+    newest_run = runs.agg(F.max_by(F.struct(*RUN_REQUEST.names), F.struct(*RUN_ORDER))).scalar()
+    next_dates = facts.groupBy("city_id").agg(F.date_add(F.max("observed_date"), 1).alias("next_date"))
+    asked = cities.join(next_dates, "city_id", "left").withColumn("run", newest_run).where("run IS NOT NULL")
+    arguments = asked.select("city_id", "next_date", "run.*")
+    return with_window(arguments.withColumn("start_arg", F.coalesce("next_date", "start_arg")))
+
+
 def runnable(windows: DataFrame) -> DataFrame:
     """The runs whose window is in order."""
     return windows.where("window_error IS NULL").drop("window_error")
@@ -37,19 +49,19 @@ def for_each_city(runs: DataFrame, cities: DataFrame) -> DataFrame:
     return spread.join(sharded, "shard").drop("shard")
 
 
-def archive_query() -> Column:
+def archive_query(measures: Sequence[Measure] = MEASURES) -> Column:
     """The URL query that asks for all measures at the row's coordinates over its date window."""
     parameters = {
         "latitude": plain_decimal(F.col("latitude")),
         "longitude": plain_decimal(F.col("longitude")),
         "start_date": F.col("start_date").cast("string"),
         "end_date": F.col("end_date").cast("string"),
-        "daily": F.url_encode(F.lit(",".join(MEASURE_NAMES))),
+        "daily": F.url_encode(F.lit(",".join(measure.name for measure in measures))),
         "timezone": F.lit("UTC"),
     }
     return F.concat_ws("&", *(F.concat(F.lit(f"{name}="), value) for name, value in parameters.items()))
 
 
-def build_requests(windows: DataFrame, cities: DataFrame) -> DataFrame:
+def build_requests(windows: DataFrame, cities: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
     """One request per runnable run and city, with the columns of both and the ``query`` to send."""
-    return for_each_city(runnable(windows), cities).withColumn("query", archive_query())
+    return for_each_city(runnable(windows), cities).withColumn("query", archive_query(measures))

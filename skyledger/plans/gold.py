@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import charts
+from skyledger.analytics.comparisons import blend
 from skyledger.jobs.gold import rebuild_gold
 from skyledger.jobs.load import load_landings
 from skyledger.operators import rollups
@@ -22,6 +23,13 @@ def fact_city_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     return facts_with_city(*_star(spark, sf_dir))
 
 
+def blended_daily_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish one daily series per city, with missing and implausible values filled from the second provider."""
+    tables, published = Tables(spark, sf_dir), Warehouse.scratch(spark).blended
+    published.replace(blend(tables["fact_daily_weather"], tables["peer_weather"], tables["dim_city"]))
+    return published.read()
+
+
 def gold_monthly_city(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly weather figures for each city."""
     return rollups.monthly_city(*_star(spark, sf_dir))

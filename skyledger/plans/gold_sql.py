@@ -7,6 +7,7 @@ from skyledger.plans.shared_sql import (
     MEASURES,
     RAIN,
     accepted_landings,
+    each,
     exact,
     mean_two_places,
     merged,
@@ -68,3 +69,19 @@ SELECT city_name, count(DISTINCT city_id) AS cities,
        list(struct_pack(month, avg_temp_mean) ORDER BY month, city_id) AS series
 FROM ({GOLD_MONTHLY_CITY}) GROUP BY city_name
 """
+
+_USABLE = "CASE WHEN {m} BETWEEN {low} AND {high} AND NOT isnan({m}) THEN {m} END"
+_GAP = "stored_{m} - peer_{m}"
+_OFFSET = f"if(count({_GAP}) < 30 OR {{i}} > 2, 0, list({_GAP} ORDER BY {_GAP} NULLS LAST)[(count({_GAP}) + 1) // 2])"
+
+BLENDED_DAILY_WEATHER = f"""
+WITH ours AS (SELECT city_id, observed_date, {each(_USABLE + " AS stored_{m}")} FROM fact_daily_weather),
+theirs AS (
+    SELECT city_id, observed_date, {each(_USABLE + " AS peer_{m}")} FROM peer_weather
+    QUALIFY row_number() OVER (PARTITION BY city_id, observed_date ORDER BY published_at DESC) = 1),
+days AS (SELECT * FROM ours FULL JOIN theirs USING (city_id, observed_date)),
+offsets AS (SELECT city_id, {each(_OFFSET + " AS offset_{m}")} FROM days GROUP BY city_id)
+SELECT city_id, observed_date, {each("coalesce(stored_{m}, peer_{m} + offset_{m}) AS {m}")},
+       nullif(concat_ws(', ', {each("if(stored_{m} IS NULL AND peer_{m} IS NOT NULL, '{m}', NULL)")}), '') AS from_peer
+FROM days JOIN offsets USING (city_id) SEMI JOIN dim_city USING (city_id)
+"""

@@ -1,16 +1,31 @@
 """Queries that ask the archive for data, from building the requests to the whole ingest job."""
 
 import logging
+from contextlib import suppress
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics import source
+from skyledger.functions.measures import per_measure
 from skyledger.jobs.ingest import IngestJob, land_windows
+from skyledger.jobs.restore import restore_export
 from skyledger.operators import payloads
+from skyledger.operators.checks import null_check, range_check
 from skyledger.operators.cities import configured_cities
-from skyledger.operators.requests import build_requests, for_each_city, runnable, with_window
-from skyledger.schema import ATTEMPT_KEY, BRONZE, CITY, GOLD_SUMMARY, OBSERVATION, REQUEST_KEY, RUN_REQUEST
+from skyledger.operators.requests import build_requests, catch_up_windows, for_each_city, runnable, with_window
+from skyledger.schema import (
+    ATTEMPT_KEY,
+    BRONZE,
+    CITY,
+    GOLD_SUMMARY,
+    KEY,
+    OBSERVATION,
+    REQUEST_KEY,
+    RUN_REQUEST,
+    Measure,
+)
 from skyledger.sources.archive import RecordedArchive
 from skyledger.sources.landing import read_landings
 from skyledger.sources.live import LiveArchive
@@ -21,10 +36,20 @@ from skyledger.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 ARCHIVE_URL_SETTING = "spark.skyledger.archiveUrl"
+SNOW_DEPTH = Measure("snow_depth", 0.0, 50.0)
+
+
+class _Stop(Exception):
+    """Raised on purpose, in the recovery drill."""
+
+
+class _StoppingAfterTheLoad(IngestJob):
+    def publish(self, loaded: DataFrame | None = None) -> None:
+        raise _Stop("stopped by the recovery drill")
 
 
 def _archive(tables: Tables) -> RecordedArchive:
-    return RecordedArchive(tables.for_parsing("archive_responses"))
+    return RecordedArchive(tables["archive_responses"])
 
 
 def _job(tables: Tables) -> IngestJob:
@@ -33,18 +58,21 @@ def _job(tables: Tables) -> IngestJob:
 
 
 def run_window(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The dates that each run's arguments come to for each city, or why they make no window."""
+    """The dates that each configured city still needs from the newest run, or why they make no window."""
     tables = Tables(spark, sf_dir)
-    asked = for_each_city(with_window(tables["run_requests"]), configured_cities(tables["city_config"]))
+    cities = tables["city_config"].select("city_id").distinct()
+    asked = catch_up_windows(tables["run_requests"], cities, tables["fact_daily_weather"])
     return asked.select(*REQUEST_KEY, "start_date", "end_date", "window_error")
 
 
 def request_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One archive request per run and city. A run with a reversed window is logged as an error instead."""
+    """One archive request per run and city. A run with a reversed window is set aside as an error instead."""
     tables = Tables(spark, sf_dir)
     windows = with_window(tables["run_requests"])
-    for run in windows.dropna(subset="window_error").toLocalIterator():
-        log.error("run %s asks for nothing: %s", run.run_id, run.window_error)
+    errors = Warehouse.scratch(spark).reversed_runs
+    errors.append(windows.dropna(subset="window_error"))
+    if reversed_runs := errors.read().count():
+        log.error("%d runs ask for nothing; %s says why for each", reversed_runs, errors.path)
     requests = build_requests(windows, configured_cities(tables["city_config"]))
     return requests.select(*REQUEST_KEY, "start_date", "end_date", "query")
 
@@ -62,7 +90,7 @@ def live_archive_fetch(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def payload_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shape verdict on every answer that came with status 200."""
-    answers = Tables(spark, sf_dir).for_parsing("archive_responses").where("http_status = 200")
+    answers = Tables(spark, sf_dir)["archive_responses"].where("http_status = 200")
     decoded = payloads.decode(answers, "body")
     return decoded.select(*ATTEMPT_KEY, "verdict", "measure", "date_count", "value_count").distinct()
 
@@ -77,7 +105,7 @@ def attach_city(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flatten_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sound payloads of configured cities as one row per city and date."""
-    rows = payloads.flatten(payloads.decode(attach_city(spark, sf_dir)), ["run_id", *CITY.names])
+    rows = payloads.flatten(payloads.decode(attach_city(spark, sf_dir), validated=True), ["run_id", *CITY.names])
     return rows.select("run_id", "position", *BRONZE.names)
 
 
@@ -86,7 +114,7 @@ def isolate_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     runs = tables["archive_responses"].select("run_id").distinct()
     requests = for_each_city(runs, configured_cities(tables["city_config"]))
-    return payloads.city_outcomes(payloads.decode(_archive(tables).fetch(requests)), REQUEST_KEY)
+    return payloads.city_outcomes(payloads.decode(_archive(tables).fetch(requests), validated=True), REQUEST_KEY)
 
 
 def bronze_write(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,7 +126,7 @@ def bronze_write(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The variables and units that each run received, to notice when the archive changes either."""
-    return source.schema_drift(Tables(spark, sf_dir).for_parsing("archive_responses"))
+    return source.schema_drift(Tables(spark, sf_dir)["archive_responses"])
 
 
 def source_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,6 +143,36 @@ def daily_ingest_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def ingest_added_measure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest with snow depth as a sixth measure, and count per run and measure what was fetched and what is stored.
+
+    The export is restored into a second warehouse, and must bring back every snow depth.
+    """
+    tables = Tables(spark, sf_dir)
+    job = replace(_job(tables), measures=(SNOW_DEPTH,))
+    outcomes = job.run(tables["run_requests"])
+    facts, measures = job.warehouse.facts.read(), job.warehouse.measures
+
+    copy = Warehouse.scratch(spark)
+    copy.declare(measures)
+    restore_export(copy, job.warehouse.export_folder)
+    stored_snow, restored_snow = (rows.select(*KEY, SNOW_DEPTH.name).dropna() for rows in (facts, copy.facts.read()))
+    if not stored_snow.exceptAll(restored_snow).isEmpty():
+        raise RuntimeError(f"the export in {job.warehouse.export_folder} lacks values of {SNOW_DEPTH.name}")
+
+    def figures(measure: Measure) -> dict[str, Column]:
+        return {
+            "status": F.col("status"),
+            "batch_rows": F.col("row_count"),
+            "null_rows": F.col(null_check(measure).name),
+            "out_of_range_rows": F.col(range_check(measure).name),
+            "stored_values": F.zeroifnull(measure.name),
+        }
+
+    stored = facts.groupBy("run_id").agg(*(F.count(measure.name).alias(measure.name) for measure in measures))
+    return outcomes.join(stored, "run_id", "left").select("run_id", F.inline(per_measure(figures, measures)))
+
+
 def run_log_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The audit trail that the requested runs leave in a new warehouse, rejected runs included."""
     tables, warehouse = Tables(spark, sf_dir), Warehouse.scratch(spark)
@@ -142,10 +200,11 @@ def ingest_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     A new job, which knows only what is stored, finishes them.
     """
     tables = Tables(spark, sf_dir)
-    requests, stopped = tables["run_requests"], _job(tables)
-    stopped.run(stage(requests.where(F.col("started_at") == requests.agg(F.min("started_at")).scalar())))
-    stopped.load(stopped.unfinished(requests))
+    requests, job = tables["run_requests"], _job(tables)
+    job.run(requests.where(F.col("started_at") == requests.agg(F.min("started_at")).scalar()))
+    with suppress(_Stop):
+        _StoppingAfterTheLoad(job.warehouse, job.config, job.archive).resume(requests)
 
-    warehouse = Warehouse(spark, stopped.warehouse.root)
+    warehouse = Warehouse(spark, job.warehouse.root)
     IngestJob(warehouse, tables["city_config"], _archive(tables)).resume(requests)
     return warehouse.gold_summary.read().select(*GOLD_SUMMARY.names)

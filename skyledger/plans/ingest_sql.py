@@ -5,6 +5,7 @@ from skyledger.plans.shared_sql import (
     ARCHIVE_QUERY,
     CONFIGURED,
     INVERTED,
+    JSON_NUMBERS,
     MEASURES,
     OUT_OF_RANGE,
     PASSES_GATE,
@@ -97,11 +98,45 @@ dimension AS (
 """
 
 RUN_WINDOW = f"""
-WITH {_WINDOWS}, {CONFIGURED}
-SELECT run_id, city_id, start_date, end_date,
-       CASE WHEN start_date > end_date THEN 'end ' || end_date || ' precedes start ' || start_date END
-           AS window_error
-FROM windows, configured
+WITH {_WINDOWS}, {CONFIGURED},
+newest AS (SELECT * FROM windows ORDER BY started_at DESC, run_id DESC LIMIT 1),
+needed AS (
+    SELECT run_id, city_id, coalesce(max(observed_date) + 1, start_date) AS start_date, end_date
+    FROM newest, (configured LEFT JOIN fact_daily_weather USING (city_id))
+    GROUP BY run_id, city_id, newest.start_date, end_date)
+SELECT *, CASE WHEN start_date > end_date THEN 'end ' || end_date || ' precedes start ' || start_date END
+    AS window_error
+FROM needed
+"""
+
+_SNOW = "'$.daily.snow_depth'"
+_FIGURES = """SELECT run_id, '{m}' AS measure, count(*) AS batch_rows, count(*) - count({m}) AS null_rows,
+    count(*) FILTER ({m} NOT BETWEEN {low} AND {high}) AS outside, count({m}) FILTER (is_stored) AS stored
+    FROM ranked GROUP BY run_id"""
+
+INGEST_ADDED_MEASURE = f"""
+WITH {_WINDOWS}, {_FETCHED},
+with_snow AS (
+    SELECT *, doc ->> '$.daily.snow_depth[*]' AS depths FROM payloads
+    WHERE coalesce(json_type(doc, {_SNOW}), 'NULL') = 'NULL'
+       OR json_type(doc, {_SNOW}) = 'ARRAY' AND json_array_length(doc, {_SNOW}) = dates
+          AND list_has_all({JSON_NUMBERS}, json_type(doc, '$.daily.snow_depth[*]'))),
+batch AS (
+    SELECT *, try_cast(depths[position] AS DOUBLE) AS snow_depth
+    FROM {answer_days("with_snow")} JOIN configured USING (city_id) JOIN runs USING (run_id)),
+succeeded AS (
+    SELECT run_id FROM batch GROUP BY run_id
+    HAVING {PASSES_GATE} AND count(*) FILTER (snow_depth NOT BETWEEN 0 AND 50) = 0),
+ranked AS (
+    SELECT *, is_loaded AND row_number() OVER (
+        PARTITION BY city_id, observed_date ORDER BY is_loaded DESC, started_at DESC, run_id DESC) = 1 AS is_stored
+    FROM (SELECT *, run_id IN (FROM succeeded) AS is_loaded FROM batch)),
+figures AS ({each(_FIGURES, " UNION ALL ")} UNION ALL {_FIGURES.format(m="snow_depth", low=0, high=50)})
+SELECT run_id, measure, if(run_id IN (FROM succeeded), 'succeeded', 'failed') AS status,
+       coalesce(batch_rows, 0) AS batch_rows, coalesce(null_rows, 0) AS null_rows,
+       coalesce(outside, 0) AS out_of_range_rows, coalesce(stored, 0) AS stored_values
+FROM (SELECT run_id, unnest([{each("'{m}'")}, 'snow_depth']) AS measure FROM run_requests)
+LEFT JOIN figures USING (run_id, measure)
 """
 
 REQUEST_TABLE = f"""

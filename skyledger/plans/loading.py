@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics.comparisons import snapshot_changes
+from skyledger.analytics.landing_zone import unit_change_suspects
+from skyledger.jobs.backfill import BackfillJob
 from skyledger.jobs.load import load_cities, load_landings, replay_files, set_aside_unreadable
 from skyledger.jobs.restore import import_snapshot, rehydrate
+from skyledger.jobs.rollback import withdraw_landings
 from skyledger.operators.checks import KEY_CONSTRAINTS
 from skyledger.operators.cities import city_changes
 from skyledger.operators.keyed import with_real_dates
-from skyledger.schema import GOLD_MONTHLY, OBSERVATION
+from skyledger.schema import GOLD_MONTHLY, KEY, OBSERVATION
 from skyledger.sources.landing import parse_lines
 from skyledger.sources.snapshot import parse_snapshot, read_export, snapshot_rows, write_export
 from skyledger.sources.tables import Tables
+from skyledger.sources.windows import LandedWindows
 from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
 
@@ -51,9 +55,33 @@ def gated_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.facts.read().select(*OBSERVATION.names, "landing_id")
 
 
+def landing_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load all landings, withdraw those that look to be in other units, and say what became of their keys."""
+    tables = Tables(spark, sf_dir)
+    before, landed = tables["fact_daily_weather"], tables["bronze_weather"]
+    warehouse = Warehouse.scratch(spark, before)
+    load_landings(warehouse, landed)
+    suspects = unit_change_suspects(landed, before).where("suspect")
+    withdraw_landings(warehouse, suspects, landed, before, "the values look to be in other units")
+    return warehouse.rollbacks.read()
+
+
+def gap_backfill_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The facts after asking for each city's own gaps, each marked as filled, replaced or kept."""
+    tables = Tables(spark, sf_dir)
+    before = tables["fact_daily_weather"]
+    warehouse = Warehouse.scratch(spark, before, tables["dim_city"])
+    BackfillJob(warehouse, tables["city_config"], LandedWindows(tables["bronze_weather"])).close_gaps(tables.today)
+
+    facts, replaced = warehouse.facts.read(), before.select(*KEY, F.lit("replaced").alias("outcome"))
+    loaded = facts.where("request_start IS NOT NULL").join(replaced, list(KEY), "left").fillna({"outcome": "filled"})
+    kept = facts.where("request_start IS NULL").withColumn("outcome", F.lit("kept"))
+    return loaded.unionByName(kept).select(*OBSERVATION.names, "outcome", "request_start")
+
+
 def bronze_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every landed JSON line as typed columns, or with what is wrong with it. Bad lines are quarantined."""
-    parsed = parse_lines(Tables(spark, sf_dir).for_parsing("bronze_lines"))
+    parsed = parse_lines(Tables(spark, sf_dir)["bronze_lines"])
     return set_aside_unreadable(Warehouse.scratch(spark), parsed)
 
 
@@ -61,7 +89,7 @@ def bronze_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The facts after reprocessing the landed files, each with the file that wrote it."""
     tables = Tables(spark, sf_dir)
     warehouse = Warehouse.scratch(spark, tables["fact_daily_weather"])
-    replay_files(warehouse, tables.for_parsing("bronze_lines"))
+    replay_files(warehouse, tables["bronze_lines"])
     return warehouse.facts.read().select(*OBSERVATION.names, "file_name")
 
 
@@ -77,25 +105,25 @@ def import_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The facts after restoring the snapshot over them."""
     tables = Tables(spark, sf_dir)
     warehouse = Warehouse.scratch(spark, tables["fact_daily_weather"])
-    import_snapshot(warehouse, tables.for_parsing("snapshot_lines"))
+    import_snapshot(warehouse, tables["snapshot_lines"])
     return warehouse.facts.read().select(*OBSERVATION.names)
 
 
 def snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A dry run of a restore: the facts that the snapshot would add or change."""
     tables = Tables(spark, sf_dir)
-    snapshot = stage(snapshot_rows(parse_snapshot(tables.for_parsing("snapshot_lines"))))
+    snapshot = stage(snapshot_rows(parse_snapshot(tables["snapshot_lines"])))
     return snapshot_changes(snapshot, tables["fact_daily_weather"])
 
 
 def warehouse_rehydrate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly gold of a warehouse that was rebuilt from nothing but the city list and the snapshot."""
     tables, warehouse = Tables(spark, sf_dir), Warehouse.scratch(spark)
-    rehydrate(warehouse, tables["city_config"], tables.for_parsing("snapshot_lines"))
+    rehydrate(warehouse, tables["city_config"], tables["snapshot_lines"])
     return warehouse.gold_monthly.read().select(*GOLD_MONTHLY.names)
 
 
 def table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size of each main table of a warehouse with facts and cities; those not written yet are empty."""
     tables = Tables(spark, sf_dir)
-    return Warehouse.scratch(spark, tables["fact_daily_weather"], tables["dim_city"]).row_counts()
+    return Warehouse.scratch(spark).row_counts(**{name: tables[name] for name in ("fact_daily_weather", "dim_city")})

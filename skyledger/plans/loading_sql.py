@@ -1,5 +1,7 @@
 """DuckDB SQL with the same results as the queries in ``loading``."""
 
+from skyledger.plans.landing_zone_sql import UNIT_CHANGE_SUSPECTS
+from skyledger.plans.operations_sql import BACKFILL_REQUESTS
 from skyledger.plans.shared_sql import (
     BAD_VALUES,
     CONFIGURED,
@@ -62,6 +64,37 @@ WITH {accepted_landings()}, {merged("landed_at, landing_id", new="landing_id", n
 SELECT * FROM merged
 """
 
+LANDING_ROLLBACK = f"""
+WITH {accepted_landings()},
+suspects AS (SELECT landing_id FROM ({UNIT_CHANGE_SUSPECTS}) WHERE suspect),
+runners_up AS (
+    SELECT * FROM accepted ANTI JOIN suspects USING (landing_id)
+    QUALIFY row_number() OVER (PARTITION BY city_id, observed_date ORDER BY landed_at DESC, landing_id DESC) = 1)
+SELECT city_id, observed_date, loaded.landing_id AS withdrawn_landing_id,
+       CASE WHEN new.landing_id IS NOT NULL THEN 'reverted' WHEN old.city_id IS NOT NULL THEN 'restored'
+            ELSE 'deleted' END AS action,
+       new.landing_id, {each("if(new.landing_id IS NULL, old.{m}, new.{m}) AS {m}")}
+FROM (SELECT * FROM ({GATED_LOAD}) SEMI JOIN suspects USING (landing_id)) loaded
+LEFT JOIN runners_up new USING (city_id, observed_date)
+LEFT JOIN fact_daily_weather old USING (city_id, observed_date)
+"""
+
+GAP_BACKFILL_RUN = f"""
+WITH {DATED},
+served AS (
+    SELECT * FROM dated
+    QUALIFY rank() OVER (PARTITION BY city_id, observed_date ORDER BY landed_at DESC, landing_id DESC) = 1),
+batches AS (
+    SELECT * FROM served JOIN ({BACKFILL_REQUESTS}) USING (city_id) WHERE observed_date BETWEEN start_date AND end_date),
+sound AS (SELECT city_id, start_date FROM batches GROUP BY ALL HAVING {UNIQUE_KEYS} AND NOT bool_or({BAD_VALUES})),
+accepted AS (SELECT * FROM batches SEMI JOIN sound USING (city_id, start_date)),
+{merged("start_date", new="start_date", name="request_start")}
+SELECT merged.* EXCLUDE (request_start),
+       CASE WHEN request_start IS NULL THEN 'kept' WHEN old.city_id IS NULL THEN 'filled' ELSE 'replaced' END AS outcome,
+       request_start
+FROM merged LEFT JOIN fact_daily_weather old USING (city_id, observed_date)
+"""
+
 BRONZE_READ = f"""
 WITH parsed AS (SELECT *, {json_object("line")} AS doc FROM bronze_lines),
 judged AS (

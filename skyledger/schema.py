@@ -1,5 +1,7 @@
 """The measures, keys and record layouts that the whole library shares."""
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -17,20 +19,28 @@ VARIANT = T.VariantType()
 
 @dataclass(frozen=True)
 class Measure:
-    """A daily quantity, the inclusive range in which it is physically plausible, and its unit."""
+    """A daily quantity, the inclusive range in which it is physically plausible, and its unit.
+
+    An answer or a snapshot that lacks a ``required`` measure is refused. Any other is then null.
+    """
 
     name: str
     low: float
     high: float
-    unit: str
+    unit: str = ""
+    required: bool = False
+
+    def __post_init__(self) -> None:
+        if not (re.fullmatch("[A-Za-z][A-Za-z0-9_]*", self.name) and self.low <= self.high):
+            raise ValueError(f"a measure needs a plain name and a range in order: {self}")
 
 
 # The five daily measures in the order they are requested, stored and reported.
-TEMP_MAX = Measure("temperature_2m_max", -60.0, 60.0, "°C")
-TEMP_MIN = Measure("temperature_2m_min", -70.0, 50.0, "°C")
-TEMP_MEAN = Measure("temperature_2m_mean", -65.0, 55.0, "°C")
-PRECIPITATION = Measure("precipitation_sum", 0.0, 500.0, "mm")
-WINDSPEED = Measure("windspeed_10m_max", 0.0, 200.0, "km/h")
+TEMP_MAX = Measure("temperature_2m_max", -60.0, 60.0, "°C", required=True)
+TEMP_MIN = Measure("temperature_2m_min", -70.0, 50.0, "°C", required=True)
+TEMP_MEAN = Measure("temperature_2m_mean", -65.0, 55.0, "°C", required=True)
+PRECIPITATION = Measure("precipitation_sum", 0.0, 500.0, "mm", required=True)
+WINDSPEED = Measure("windspeed_10m_max", 0.0, 200.0, "km/h", required=True)
 
 MEASURES = (TEMP_MAX, TEMP_MIN, TEMP_MEAN, PRECIPITATION, WINDSPEED)
 TEMPERATURES = (TEMP_MAX, TEMP_MIN, TEMP_MEAN)
@@ -44,9 +54,6 @@ ATTEMPT_KEY = ("run_id", "city_id", "attempt")
 LANDING_ORDER = ("landed_at", "landing_id")
 RUN_ORDER = ("started_at", "run_id")
 
-# Days the archive needs before a date's values are final.
-ARCHIVE_LAG_DAYS = 6
-
 
 def record(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     """A schema with the fields of ``parts`` followed by ``columns``."""
@@ -54,21 +61,34 @@ def record(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
-VALUES = record(**dict.fromkeys(MEASURE_NAMES, DOUBLE))
 OBSERVATION_KEY = record(city_id=STRING, observed_date=DATE)
-OBSERVATION = record(OBSERVATION_KEY, VALUES)
-
-# A stored fact also names the run, landing or file that wrote it; the others stay null.
-FACT = record(
-    OBSERVATION, loaded_at=TIMESTAMP, run_id=STRING, landing_id=LONG, landed_at=TIMESTAMP, file_name=STRING
-)
-
 CITY_LABEL = record(city_id=STRING, city_name=STRING, country=STRING)
 CITY = record(CITY_LABEL, latitude=DOUBLE, longitude=DOUBLE)
 CITY_ENTRY = record(record(entry_no=LONG), CITY)
 
-# Landed rows keep the date as the text that the source sent.
-BRONZE = record(CITY, record(observed_date=STRING), VALUES)
+
+def values(measures: Iterable[Measure]) -> T.StructType:
+    return record(**{measure.name: DOUBLE for measure in measures})
+
+
+def observation(measures: Iterable[Measure]) -> T.StructType:
+    return record(OBSERVATION_KEY, values(measures))
+
+
+def fact(measures: Iterable[Measure]) -> T.StructType:
+    """A stored fact also names the run, backfill window, landing or file that wrote it; the others stay null."""
+    by_run = record(run_id=STRING, started_at=TIMESTAMP, request_start=DATE)
+    by_landing = record(landing_id=LONG, landed_at=TIMESTAMP, file_name=STRING)
+    return record(observation(measures), record(loaded_at=TIMESTAMP), by_run, by_landing)
+
+
+def bronze(measures: Iterable[Measure]) -> T.StructType:
+    """Landed rows keep the date as the text that the source sent."""
+    return record(CITY, record(observed_date=STRING), values(measures))
+
+
+VALUES, OBSERVATION, FACT, BRONZE = values(MEASURES), observation(MEASURES), fact(MEASURES), bronze(MEASURES)
+BLENDED = record(OBSERVATION, from_peer=STRING)
 LANDED_ROW = record(record(landing_id=LONG, landed_at=TIMESTAMP), BRONZE)
 
 TEXT_LINE = record(file_name=STRING, line_no=LONG, line=STRING)
@@ -100,6 +120,11 @@ RUN_LOG = record(
 BATCH_LOG = record(
     landing_id=LONG, file_name=STRING, logged_at=TIMESTAMP, status=STRING, rows_loaded=LONG, message=STRING
 )
+BACKFILL_LOG = record(
+    record(run_id=STRING, city_id=STRING, start_date=DATE, end_date=DATE),
+    record(logged_at=TIMESTAMP, status=STRING, rows_loaded=LONG, message=STRING),
+)
+ROLLBACK = record(OBSERVATION_KEY, record(withdrawn_landing_id=LONG, action=STRING, landing_id=LONG), VALUES)
 
 CHECK_RESULT = record(name=STRING, passed=BOOLEAN, blocking=BOOLEAN, detail=STRING, failing_rows=LONG)
 QUALITY_REPORT = record(checked_at=STRING, row_count=LONG, passed=BOOLEAN, results=T.ArrayType(CHECK_RESULT))

@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.documents import is_json_object
+from skyledger.functions.documents import has_top_level_key, once
 from skyledger.operators.joins import spread
 from skyledger.schema import REQUEST_KEY
 
@@ -40,39 +40,46 @@ class RecordedArchive:
 
     def outcomes(self) -> DataFrame:
         """What retrying came to for every recorded request: its first good answer, or its last error."""
-        attempt, status, body = F.col("attempt"), F.col("http_status"), F.col("body")
-        last = self.policy.max_attempts
-        failure = (
-            F.when(status.isNull() | ~attempt.between(1, last), "timeout")
-            .when(status != 200, "http_error")
-            .when(~is_json_object(body), "bad_json")
-            .when(~F.array_contains(F.json_object_keys(body), "daily"), "no_daily")
-        )
-        good_attempt = F.when(F.col("failure").isNull(), attempt)
-        tried = (
-            self.responses.withColumn("failure", failure)
-            .groupBy(*REQUEST_KEY)
-            .agg(
-                F.min(good_attempt).alias("attempts"),
-                F.min_by(body, good_attempt).alias("payload"),
-                F.max(F.when(attempt == last, F.col("failure"))).alias("error"),
-            )
-        )
-        return self._settled(tried, list(REQUEST_KEY))
+        return self._retried(spread(self._attempts(), REQUEST_KEY), list(REQUEST_KEY))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        answered = spread(requests.join(self.outcomes(), list(REQUEST_KEY), "left"), REQUEST_KEY)
-        return self._settled(answered, requests.columns)
+        asked = spread(requests, REQUEST_KEY).join(self._attempts().hint("merge"), list(REQUEST_KEY), "left")
+        return self._retried(asked, requests.columns)
+
+    def _attempts(self) -> DataFrame:
+        """One row per recorded request, with the status and body of each attempt. Nothing is parsed yet."""
+        status, columns = F.col("http_status"), []
+        for number in range(1, self.policy.max_attempts + 1):
+            is_it = F.col("attempt") == number
+            columns.append(F.max(F.when(is_it, status)).alias(f"status_{number}"))
+            columns.append(F.max(F.when(is_it & (status == 200), F.col("body"))).alias(f"body_{number}"))
+        return self.responses.groupBy(*REQUEST_KEY).agg(*columns)
+
+    def _retried(self, attempts: DataFrame, keep: list[str]) -> DataFrame:
+        """Go through each request's attempts as a client would, so that no body after the first good one is parsed."""
+
+        def ending_at(number: int, error: str | None = None) -> Column:
+            return F.struct(
+                F.lit(number).alias("attempts"),
+                F.lit(self.policy.waited_before(number)).alias("waited_seconds"),
+                F.when(F.lit(error is None), F.col(f"body_{number}")).alias("payload"),
+                F.lit(error).cast("string").alias("error"),
+            )
+
+        def has_daily(number: int) -> Column:
+            return has_top_level_key(F.col(f"body_{number}"), "daily")
+
+        def last_attempt(is_good: Column) -> Column:
+            return (
+                F.when(status.isNull(), ending_at(last, "timeout"))
+                .when(status != 200, ending_at(last, "http_error"))
+                .when(is_good.isNull(), ending_at(last, "bad_json"))
+                .when(~is_good, ending_at(last, "no_daily"))
+                .otherwise(ending_at(last))
+            )
 
-    def _settled(self, tried: DataFrame, keep: list[str]) -> DataFrame:
-        """A request without a good answer used up all attempts."""
         last = self.policy.max_attempts
-        attempts = F.coalesce("attempts", F.lit(last))
-        waits = F.lit([self.policy.waited_before(attempt) for attempt in range(1, last + 1)])
-        return tried.select(
-            *keep,
-            attempts.alias("attempts"),
-            F.element_at(waits, attempts).alias("waited_seconds"),
-            "payload",
-            F.when(F.col("payload").isNull(), F.coalesce("error", F.lit("timeout"))).alias("error"),
-        )
+        status = F.col(f"status_{last}")
+        early_successes = (F.when(has_daily(number), ending_at(number)) for number in range(1, last))
+        outcome = F.coalesce(*early_successes, F.get(F.transform(F.array(has_daily(last)), last_attempt), 0))
+        return attempts.select(*keep, once(outcome).alias("outcome")).select(*keep, "outcome.*")

@@ -9,50 +9,56 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import real_date
-from skyledger.functions.documents import is_json_number, json_string, once, parse_object
+from skyledger.functions.documents import UNREADABLE, is_json_number, json_string, once, parse_object
 from skyledger.operators.keyed import empty
-from skyledger.schema import BRONZE, MEASURE_NAMES, OBSERVATION, STRING, TEXT_LINE, VARIANT, record
+from skyledger.schema import KEY, MEASURES, STRING, TEXT_LINE, VARIANT, Measure, bronze, record
 from skyledger.storage.files import Location
 
-LINE = record(**dict.fromkeys(OBSERVATION.names, VARIANT))
-
 
 def landing_name() -> Column:
     """The name of the folder for the row's date window."""
     return F.concat_ws("_", F.lit("weather"), "start_date", "end_date")
 
 
-def write_landings(rows: DataFrame, folder: str, by: Sequence[str] = ("landing",)) -> None:
+def write_landings(
+    rows: DataFrame, folder: str, by: Sequence[str] = ("landing",), measures: Sequence[Measure] = MEASURES
+) -> None:
     """Write one subfolder per value of ``by``. Those that get rows are replaced, all others are left alone."""
-    writer = rows.select(*by, *BRONZE.names).write.partitionBy(*by)
+    writer = rows.select(*by, *bronze(measures).names).write.partitionBy(*by)
     writer.option("partitionOverwriteMode", "dynamic").json(folder, mode="overwrite", ignoreNullFields=False)
 
 
 def read_landings(
-    spark: SparkSession, folder: str, by: Sequence[str] = ("landing",), names: Sequence[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    by: Sequence[str] = ("landing",),
+    names: Sequence[str] | None = None,
+    measures: Sequence[Measure] = MEASURES,
 ) -> DataFrame:
     """Read what ``write_landings`` wrote. With ``names``, only the files of those landings are listed."""
-    schema = record(record(**dict.fromkeys(by, STRING)), BRONZE)
-    paths = [folder] if names is None else [f"{folder}/landing={name}" for name in names]
-    paths = [path for path in paths if Location(spark, path).exists()]
+    schema = record(record(**dict.fromkeys(by, STRING)), bronze(measures))
+    landed = {name.removeprefix("landing=") for name in Location(spark, folder).names() if name.startswith("landing=")}
+    paths = [f"{folder}/landing={name}" for name in sorted(landed if names is None else landed.intersection(names))]
     if not paths:
         return empty(spark, schema)
     reader = spark.read.schema(schema).option("basePath", folder)
     return reader.json(paths, mode="FAILFAST").select(*schema.names)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
     """Each line of landed text with its ``status`` and, if that is 'ok', its typed key and measures.
 
     The other statuses are 'blank', 'bad_json', 'bad_key' and 'bad_measure'. An absent measure is null.
     """
     line, fields = F.col("line"), F.col("fields")
+    names = [measure.name for measure in measures]
+    layout = record(**dict.fromkeys([*KEY, *names], VARIANT))
     keyed = (
-        lines.select(*TEXT_LINE.names, once(parse_object(line, LINE)).alias("fields"))
-        .withColumns({name: json_string(fields[name]) for name in ("city_id", "observed_date")})
+        lines.select(*TEXT_LINE.names, once(parse_object(line, layout)).alias("fields"))
+        .withColumns({name: json_string(fields[name]) for name in KEY})
         .withColumn("observed_date", real_date("observed_date"))
     )
-    all_numeric = F.least(*(is_json_number(fields[name]) for name in MEASURE_NAMES))
+    all_numeric = F.least(fields[UNREADABLE].isNull(), *(is_json_number(fields[name]) for name in names))
     status = (
         F.when(line.rlike(r"\A[ \t]*\z"), "blank")
         .when(fields.isNull(), "bad_json")
@@ -60,8 +66,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~all_numeric, "bad_measure")
         .otherwise("ok")
     )
-    values = {name: F.col(name) for name in ("city_id", "observed_date")}
-    values |= {name: fields[name].try_cast("double") for name in MEASURE_NAMES}
+    values = {name: F.col(name) for name in KEY}
+    values |= {name: fields[name].try_cast("double") for name in names}
     is_ok = F.col("status") == "ok"
     return keyed.withColumn("status", status).select(
         *TEXT_LINE.names, "status", *(F.when(is_ok, value).alias(name) for name, value in values.items())

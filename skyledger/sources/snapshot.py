@@ -1,6 +1,8 @@
 """The CSV snapshot: a sorted, byte-stable copy of the facts from which the warehouse can be rebuilt."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import real_date
@@ -9,9 +11,9 @@ from skyledger.functions.text import csv_fields, is_csv_number
 from skyledger.operators.joins import lookup
 from skyledger.operators.keyed import conform, latest
 from skyledger.operators.ordering import with_rows_before
-from skyledger.schema import KEY, LONG, MEASURE_NAMES, OBSERVATION, TEXT_LINE, record
-from skyledger.sources.lines import with_file_order
+from skyledger.schema import KEY, LONG, MEASURES, TEXT_LINE, Measure, observation, record
 from skyledger.storage.files import Location
+from skyledger.storage.journal import EVERYTHING, Journal
 
 MIN_ROWS_PER_FILE = 100_000
 MAX_FILES = 100_000
@@ -26,18 +28,21 @@ _DIALECT = {
 }
 
 
-def write_export(facts: DataFrame, folder: str, min_rows_per_file: int = MIN_ROWS_PER_FILE) -> int:
-    """Write the snapshot into ``folder``, replacing an earlier one, and return its number of rows.
+def write_export(
+    facts: DataFrame, folder: str, min_rows_per_file: int = MIN_ROWS_PER_FILE, measures: Sequence[Measure] = MEASURES
+) -> int:
+    """Write the snapshot into ``folder`` and return its number of rows. An earlier one stays until it is complete.
 
     In path order the files hold the facts sorted by key. They are cut by counting rows per city, not by
     Spark's sampled range boundaries, and ``loaded_at`` is left out: equal facts give equal file contents.
     """
-    rows = facts.select(*OBSERVATION.names)
-    total = rows.count()
+    rows = facts.select(*observation(measures).names)
+    cities = with_rows_before(rows.groupBy("city_id").count(), ["city_id"])
+    last_city = cities.orderBy(F.desc("rows_before")).first()
+    total = last_city.rows_before + last_city["count"] if last_city else 0
     writer = rows.write
     if total:
         rows_per_file = max(min_rows_per_file, total // MAX_FILES + 1)
-        cities = with_rows_before(rows.groupBy("city_id").count(), ["city_id"])
         assigned = rows.join(cities.selectExpr("city_id", f"int(rows_before div {rows_per_file}) AS part"), "city_id")
         writer = (
             assigned.repartitionById(total // rows_per_file + 1, "part")
@@ -45,31 +50,46 @@ def write_export(facts: DataFrame, folder: str, min_rows_per_file: int = MIN_ROW
             .sortWithinPartitions("part", *KEY)
             .write.partitionBy("part")
         )
-    writer.options(partitionOverwriteMode="static", **_DIALECT).csv(f"{folder}/{_DATASET}", mode="overwrite")
+    journal = Journal(facts.sparkSession, f"{folder}/{_DATASET}")
+    journal.recover()
+    journal.commit(writer.options(**_DIALECT).csv, EVERYTHING)
     return total
 
 
 def has_export(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` holds a snapshot that ``write_export`` finished."""
+    """Whether ``folder`` holds a complete snapshot. One that was written but not yet moved in is moved in now."""
+    Journal(spark, f"{folder}/{_DATASET}").recover()
     return Location(spark, f"{folder}/{_DATASET}/_SUCCESS").exists()
 
 
-def read_export(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
+def _with_position(text: DataFrame) -> DataFrame:
+    """Number the rows of unsplit files in path order, from each file's count and each row's place in its file."""
+    rows = text.withColumn("_file", F.col("_metadata.file_path"))
+    files = with_rows_before(rows.groupBy("_file").count(), ["_file"])
+    place = F.row_number().over(Window.partitionBy("rows_before").orderBy("_serial"))
+    offset = rows.withColumn("_serial", F.monotonically_increasing_id()).join(files, "_file")
+    return offset.withColumn("position", F.col("rows_before") + place)
+
+
+def read_export(
+    spark: SparkSession, folder: str, numbered: bool = False, measures: Sequence[Measure] = MEASURES
+) -> DataFrame:
     """Read what ``write_export`` wrote, by column name; if ``numbered``, with each row's ``position``."""
     reader = spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST")
     text = reader.csv(f"{folder}/{_DATASET}", recursiveFileLookup=True)
-    schema = record(record(position=LONG), OBSERVATION) if numbered else OBSERVATION
+    schema = record(record(position=LONG), observation(measures)) if numbered else observation(measures)
     # The reader takes a quoted empty id for null, but ids are never null.
-    return conform(with_file_order(text) if numbered else text, schema).fillna({"city_id": ""})
+    return conform(_with_position(text) if numbered else text, schema).fillna({"city_id": ""})
 
 
-def parse_snapshot(lines: DataFrame) -> DataFrame:
+def parse_snapshot(lines: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
     """Read the lines of CSV files that people may have edited, each file by its own header.
 
     Every line below a header gets a ``status``: 'bad_shape' (its fields do not match the header), 'bad_key',
     'bad_measure' or 'ok'. The typed key and measures mean something only for 'ok'.
     """
-    names = csv_fields(F.col("header"))
+    names, columns = csv_fields(F.col("header")), observation(measures).names
+    optional = {measure.name for measure in measures if not measure.required}
     headers = (
         lines.groupBy("file_name")
         .agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
@@ -77,21 +97,20 @@ def parse_snapshot(lines: DataFrame) -> DataFrame:
             "file_name",
             "header_no",
             F.array_size(names).alias("width"),
-            F.transform(F.lit(OBSERVATION.names), lambda name: F.array_position(names, name)).alias("places"),
+            F.transform(F.lit(columns), lambda name: F.array_position(names, name)).alias("places"),
         )
     )
-    fits_header = (F.array_size("fields") == F.col("width")) & (F.array_min("places") > 0)
-    picked = {
-        name: F.get("fields", F.col("places")[index].cast("int") - 1)
-        for index, name in enumerate(OBSERVATION.names)
-    }
+    places = {name: F.col("places")[index].cast("int") - 1 for index, name in enumerate(columns)}
+    has_columns = F.least(*(place for name, place in places.items() if name not in optional)) >= 0
+    fits_header = (F.array_size("fields") == F.col("width")) & has_columns
+    picked = {name: F.coalesce(F.get("fields", place), F.lit("")) for name, place in places.items()}
     status = (
         F.when(~fits_header.eqNullSafe(True), "bad_shape")
         .when((F.col("city_id") == "") | F.col("observed_date").isNull(), "bad_key")
-        .when(~F.least(*(is_csv_number(F.col(name)) for name in MEASURE_NAMES)), "bad_measure")
+        .when(~F.least(*(is_csv_number(F.col(name)) for name in columns[len(KEY) :])), "bad_measure")
         .otherwise("ok")
     )
-    values = [F.nullif(F.col(name), F.lit("")).try_cast("double").alias(name) for name in MEASURE_NAMES]
+    values = [F.nullif(F.col(name), F.lit("")).try_cast("double").alias(name) for name in columns[len(KEY) :]]
     return (
         lookup(lines, headers, ["file_name"])
         .where("line_no > header_no")
@@ -104,5 +123,5 @@ def parse_snapshot(lines: DataFrame) -> DataFrame:
 
 def snapshot_rows(parsed: DataFrame) -> DataFrame:
     """The observations that a parsed snapshot stands for: per key, its last readable line."""
-    readable = parsed.where("status = 'ok'").select(*OBSERVATION.names, "file_name", "line_no")
+    readable = parsed.where("status = 'ok'").drop("line", "status")
     return latest(readable, KEY, ["file_name", "line_no"]).drop("line_no")

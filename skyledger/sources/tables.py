@@ -7,12 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schema
 from skyledger.schema import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
-from skyledger.storage.files import Location
+from skyledger.settings import TODAY
 
-TODAY_SETTING = "spark.skyledger.today"
-DEFAULT_TODAY = "2025-06-20"
 INCREMENT_BYTES = 16 << 30
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 SCHEMAS = {
     "archive_responses": schema.RESPONSE,
@@ -41,18 +38,12 @@ class Tables:
 
     @property
     def today(self) -> date:
-        """The day as of which the tables are judged. It is a setting, so that reports can be reproduced."""
-        return date.fromisoformat(self.spark.conf.get(TODAY_SETTING, DEFAULT_TODAY))
+        """The day as of which the tables are judged."""
+        return TODAY.of(self.spark)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
-    def for_parsing(self, name: str) -> DataFrame:
-        """A table of raw text. One that is too small to be split by bytes is dealt out to all cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = Location(self.spark, self._path(name)).size() < cores * _SMALLEST_SPLIT_BYTES // 2
-        return self[name].repartition(cores) if is_small else self[name]
-
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, in increments of bounded size."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", INCREMENT_BYTES)

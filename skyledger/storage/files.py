@@ -8,14 +8,16 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder on the local disk, HDFS or an object store."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, near: "Location | None" = None):
+        """``near`` is a location on the same file system, which spares looking that up again."""
         self.path = path
         self._spark = spark
-        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = near._path_class if near else getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._handle = self._path_class(path)
+        self._system = near._system if near else self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        return Location(self._spark, f"{self.path}/{name}", self)
 
     def uri(self) -> str:
         """The absolute address, with its scheme, for readers other than Spark's."""
@@ -37,6 +39,13 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)
 
+    def read_text(self) -> str:
+        stream = self._system.open(self._handle)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Create or replace a small file."""
         stream = self._system.create(self._handle, True)
@@ -46,6 +55,7 @@ class Location:
             stream.close()
 
     def move_to(self, target: "Location") -> None:
+        self._system.mkdirs(target._handle.getParent())
         if not self._system.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 

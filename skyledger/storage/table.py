@@ -1,8 +1,11 @@
-"""Keyed Parquet tables with repeatable writes. A table has one writer at a time."""
+"""Keyed Parquet tables with repeatable writes. A table has one writer at a time.
+
+A write costs what it touches: new keys are appended, and a changed key has only the file that holds it rewritten.
+"""
 
-import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,21 +15,15 @@ from pyspark.sql.types import StructType
 from skyledger.functions.dates import utc_date
 from skyledger.operators.keyed import conform, empty, latest, stack
 from skyledger.schema import DATE, TIMESTAMP, record
-from skyledger.storage.files import Location, OwnFolder
+from skyledger.storage.files import Location
+from skyledger.storage.journal import EVERYTHING, Journal, Version
 from skyledger.storage.scratch import stage
 
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
 _AS_NUMBER = {DATE: (F.unix_date, F.date_from_unix_date), TIMESTAMP: (F.unix_micros, F.timestamp_micros)}
 
 Grain = Literal["day", "month", "year"]
 
 
-def grain_for(rows: int) -> Grain:
-    """The period that cuts a few years with this many rows into partitions neither tiny nor huge."""
-    return "year" if rows < 5_000_000 else "month" if rows < 5_000_000_000 else "day"
-
-
 def stored_grain(spark: SparkSession, path: str) -> Grain | None:
     """The period by which the table at ``path`` is partitioned; ``None`` if it has no partitions."""
     columns = {name.partition("=")[0] for name in Location(spark, path).names()}
@@ -38,6 +35,7 @@ class Table:
     """A Parquet folder with a declared schema, optionally partitioned by the period of a time column.
 
     If the table has both a ``key`` and a ``time_column``, rows with equal keys must have equal times.
+    A column that older files lack reads as null there.
     """
 
     spark: SparkSession
@@ -47,77 +45,82 @@ class Table:
     time_column: str | None = None
     grain: Grain = "month"
 
+    def __post_init__(self) -> None:
+        if self.grain not in get_args(Grain):
+            raise ValueError(f"a table cannot be partitioned by {self.grain!r}")
+
     def exists(self) -> bool:
         """Whether a write has ever been committed here."""
-        names = Location(self.spark, self.path).names()
-        return any(name == "_SUCCESS" or not name.startswith(("_", ".")) for name in names)
+        folder = Location(self.spark, self.path)
+        return (folder / "_SUCCESS").exists() or any(not name.startswith(("_", ".")) for name in folder.names())
+
+    def version(self) -> Version:
+        return self._journal.version()
 
     def read(self) -> DataFrame:
         """All rows. An absent table is empty and typed."""
-        return self._scan(self.path).drop(self._partition)
+        return self._scan(EVERYTHING if self.exists() else ()).drop(self._partition)
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` fall into."""
-        return self._around(rows)[0]
+        """The stored rows of just those partitions that ``rows`` fall into, from their first time to their last."""
+        nearby = self._near(rows)
+        return empty(self.spark, self.schema) if nearby is None else nearby.drop(self._partition)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its whole content."""
+        """Make ``rows`` the table's whole content. The old content stays until the new is complete."""
         self.recover()
-        self._write(self._laid_out(rows), self.path, "overwrite")
+        self._commit(self._laid_out(rows), EVERYTHING)
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
-        self._write(self._laid_out(rows), self.path, "append")
+        self._commit(self._laid_out(rows))
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. ``rows`` must not repeat a key."""
         self.recover()
-        rows = conform(stage(rows), self.schema)
-        self.append(rows.join(self.read_periods_of(rows), list(self.key), "left_anti"))
+        if self.exists():
+            rows = conform(stage(rows), self.schema)
+            rows = rows.join(self.read_periods_of(rows), list(self.key), "left_anti")
+        self.append(rows)
 
     def upsert(self, rows: DataFrame, newest_by: Sequence[str] = ()) -> DataFrame:
         """Insert ``rows``, or replace the stored rows with their keys whole. They must not repeat a key.
 
-        With ``newest_by``, a stored row that is greater in those columns stays. Only the partitions that
-        ``rows`` fall into are rewritten, and none if all their times are new, as in a daily load.
-        Returns the given rows, staged.
+        With ``newest_by``, a stored row that is greater in those columns stays. Returns the given rows, staged.
         """
         self.recover()
         rows = stage(rows)
-        stored, overlapping = self._around(conform(rows, self.schema))
-        if overlapping.isEmpty():
-            self.append(rows)
-        else:
-            self._rewrite(self._merged(stored, conform(rows, self.schema), newest_by))
+        incoming = conform(rows, self.schema)
+        files = self._files_holding(incoming, self.key)
+        self._commit(self._merged(self._scan(files), incoming, newest_by) if files else self._laid_out(rows), files)
         return rows
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall into: all of those, or none."""
+    def exchange(self, outgoing: DataFrame, rows: DataFrame) -> None:
+        """In one step, add ``rows`` and drop the stored rows that equal an ``outgoing`` one in its columns."""
         self.recover()
-        self._rewrite(self._laid_out(rows))
+        files = self._files_holding(outgoing, outgoing.columns)
+        staying = _matching(self._scan(files), outgoing, outgoing.columns, "left_anti")
+        self._commit(self._laid_out(stack([staying, conform(rows, self.schema)])), files)
 
     def recover(self) -> None:
-        """Finish a rewrite that an earlier writer had journalled but not published. Every write does this."""
-        journal = Location(self.spark, self._journal_path)
-        for name in journal.names():
-            entry = journal / name
-            if (entry / _READY).exists():
-                self._publish(entry)
+        """Finish a write that an earlier writer had journalled but not published. Every write does this."""
+        self._journal.recover()
+
+    @cached_property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, self.path)
 
     @property
     def _partition(self) -> str:
         """The partition column, which holds the first day of a row's period."""
         return f"{self.grain}_from"
 
-    @property
-    def _journal_path(self) -> str:
-        return f"{self.path}.journal"
-
-    def _around(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored rows of the partitions that ``rows`` fall into, and those within their span of time."""
-        if not (self.time_column and self.exists()):
-            stored = self.read()
-            return stored, stored
+    def _near(self, rows: DataFrame) -> DataFrame | None:
+        """A scan of all that can share a time with ``rows``; ``None`` if nothing can."""
+        if not self.exists():
+            return None
+        if not self.time_column:
+            return self._scan(EVERYTHING)
         time = F.col(self.time_column)
         # Times travel as numbers: a Python datetime would be ambiguous when the clocks go back.
         encode, decode = _AS_NUMBER[self.schema[self.time_column].dataType]
@@ -125,10 +128,16 @@ class Table:
         extent = rows.agg(F.collect_set(self._period()), encode(F.min(time)), encode(F.max(time)))
         periods, first, last = extent.first()
         # Naming the folders spares the listing of all the others' files.
-        touched = {f"{self._partition}={period}" for period in periods}
-        stored = self._scan(self.path, touched.intersection(Location(self.spark, self.path).names()))
-        stored = stored.drop(self._partition)
-        return stored, stored.where(time.between(decode(F.lit(first)), decode(F.lit(last))))
+        touched = {f"{self._partition}={period}" for period in periods} & {*Location(self.spark, self.path).names()}
+        return self._scan(touched).where(time.between(decode(F.lit(first)), decode(F.lit(last)))) if touched else None
+
+    def _files_holding(self, rows: DataFrame, columns: Sequence[str]) -> list[str]:
+        """The relative paths of the files with a row that equals one of ``rows`` in ``columns``, which alone are read."""
+        nearby = self._near(rows)
+        if nearby is None:
+            return []
+        file = F.substring_index("_metadata.file_path", "/", -2 if self.time_column else -1).alias("_file")
+        return _matching(nearby.select(*columns, file), rows, columns, "left_semi").agg(F.collect_set("_file")).first()[0]
 
     def _merged(self, stored: DataFrame, rows: DataFrame, newest_by: Sequence[str]) -> DataFrame:
         """One range shuffle both finds each key's winner and lays the files out by period and key."""
@@ -138,22 +147,6 @@ class Table:
             both, group = both.withColumn(self._partition, self._period()), [self._partition, *group]
         return latest(both.repartitionByRange(*group), group, [*newest_by, "_incoming"]).drop("_incoming")
 
-    def _rewrite(self, laid_out: DataFrame) -> None:
-        """Spark swaps partitions one by one, so a complete copy stays in a journal until it has swapped all."""
-        entry = OwnFolder(self.spark, self._journal_path, "rewrite")
-        try:
-            self._write(laid_out, (entry / "rows").path, "errorifexists")
-        except Exception:
-            entry.remove()
-            raise
-        (entry / _READY).write_text("")
-        self._publish(entry)
-        entry.remove()
-
-    def _publish(self, entry: Location) -> None:
-        self._write(self._scan((entry / "rows").path), self.path, "overwrite", overwrite="dynamic")
-        (entry / _READY).move_to(entry / _PUBLISHED)
-
     def _period(self) -> Column:
         is_timestamp = self.schema[self.time_column].dataType == TIMESTAMP
         day = utc_date(self.time_column) if is_timestamp else F.col(self.time_column)
@@ -166,16 +159,20 @@ class Table:
             return rows.hint("rebalance")
         return rows.withColumn(self._partition, self._period()).hint("rebalance", self._partition)
 
-    def _write(self, rows: DataFrame, path: str, mode: str, overwrite: str = "static") -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
-        # Under the default id, this write would also commit the task files that a killed one left behind.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        (writer.partitionBy(self._partition) if self.time_column else writer).parquet(path)
+    def _commit(self, laid_out: DataFrame, replaced: Sequence[str] = ()) -> None:
+        writer = laid_out.write.partitionBy(self._partition) if self.time_column else laid_out.write
+        self._journal.commit(writer.parquet, replaced)
 
-    def _scan(self, root: str, folders: Iterable[str] | None = None) -> DataFrame:
-        """The rows below ``root``, or in just the given partition folders, with their partition column."""
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        """The rows of the given folders or files of the table, with their partition column."""
         schema = record(self.schema, **{self._partition: DATE}) if self.time_column else self.schema
-        paths = [root] if folders is None else [f"{root}/{folder}" for folder in sorted(folders)]
-        if not (paths and Location(self.spark, root).exists()):
+        paths = [f"{self.path}/{part}" for part in sorted(parts)]
+        if not paths:
             return empty(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+
+def _matching(stored: DataFrame, rows: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null equals null."""
+    theirs = rows.select(*(F.col(name).alias(f"_their_{name}") for name in columns))
+    return stored.join(theirs, [F.col(name).eqNullSafe(F.col(f"_their_{name}")) for name in columns], how)

@@ -1,14 +1,20 @@
 """The tables and folders that make up a warehouse."""
 
+import json
+from collections.abc import Iterable
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schema
 from skyledger.operators.keyed import stack
-from skyledger.schema import BOOLEAN, KEY, LONG, RUN_ORDER, STRING, TIMESTAMP, record
+from skyledger.schema import BOOLEAN, KEY, LONG, MEASURES, RUN_ORDER, STRING, TIMESTAMP, Measure, record
+from skyledger.settings import FACT_GRAIN
+from skyledger.storage.files import Location
 from skyledger.storage.scratch import scratch_folder
-from skyledger.storage.table import Grain, Table, grain_for, stored_grain
+from skyledger.storage.table import Grain, Table, stored_grain
 
 _PAYLOAD = record(record(run_id=STRING, started_at=TIMESTAMP, city_id=STRING), schema.FETCH_OUTCOME)
 _STORED_MONTH = record(schema.GOLD_MONTHLY, schema.GOLD_TOTALS, refreshed=BOOLEAN)
@@ -16,31 +22,39 @@ _FAILING_ROW = record(
     record(landing_id=LONG, city_id=STRING, observed_date=STRING), schema.VALUES, failed_checks=STRING
 )
 _UNREADABLE_LINE = record(schema.TEXT_LINE, status=STRING)
+_REVERSED_RUN = record(schema.RUN_REQUEST, window_error=STRING)
 
 
 class Warehouse:
     """Everything stored under one root folder. Opening it writes nothing; absent tables read as empty.
 
-    ``fact_grain`` is the period by which a new fact table is partitioned, and so what a correction rewrites.
-    An existing table keeps its own.
+    ``fact_grain`` is the period by which a new fact table is partitioned, by default the session's setting.
+    An existing table keeps its own. ``measures`` are the standard ones and all that were ever declared here.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fact_grain: Grain = "month"):
+    def __init__(self, spark: SparkSession, root: str, fact_grain: Grain | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
 
-        fact_grain = stored_grain(spark, f"{self.root}/fact_daily_weather") or fact_grain
-        self.facts = self.table("fact_daily_weather", schema.FACT, KEY, "observed_date", fact_grain)
+        self._declared = Location(spark, f"{self.root}/measures.json")
+        declared = json.loads(self._declared.read_text()) if self._declared.exists() else []
+        self.measures = tuple(Measure(**fields) for fields in declared) or MEASURES
+        self._fact_grain = stored_grain(spark, f"{self.root}/fact_daily_weather") or fact_grain or FACT_GRAIN.of(spark)
+
         self.cities = self.table("dim_city", schema.CITY, ("city_id",))
         self.gold_monthly = self.table(
             "gold_monthly_city", _STORED_MONTH, ("city_id", "month"), "month", "year"
         )
         self.gold_summary = self.table("gold_city_summary", schema.GOLD_SUMMARY, ("city_id",))
+        self.blended = self.table("blended_daily_weather", schema.BLENDED, KEY, "observed_date", self._fact_grain)
 
         self.run_log = self.table("run_log", schema.RUN_LOG)
         self.batch_log = self.table("batch_log", schema.BATCH_LOG)
+        self.backfill_log = self.table("backfill_log", schema.BACKFILL_LOG)
+        self.rollbacks = self.table("rollbacks", schema.ROLLBACK, (*KEY, "withdrawn_landing_id"))
         self.payloads = self.table("payloads", _PAYLOAD, (*RUN_ORDER, "city_id"), "started_at", "day")
         self.failing_rows = self.table("quarantine/rows", _FAILING_ROW)
+        self.reversed_runs = self.table("quarantine/runs", _REVERSED_RUN)
         self.unreadable_lines = self.table(
             "quarantine/lines", _UNREADABLE_LINE, tuple(schema.TEXT_LINE.names)
         )
@@ -54,16 +68,29 @@ class Warehouse:
         cls, spark: SparkSession, facts: DataFrame | None = None, cities: DataFrame | None = None
     ) -> "Warehouse":
         """A new warehouse in scratch space that starts with the given tables."""
-        root = scratch_folder(spark, "warehouse").path
-        if facts is None:
-            warehouse = cls(spark, root)
-        else:
-            warehouse = cls(spark, root, grain_for(facts.count()))
-            warehouse.facts.replace(facts)
-        if cities is not None:
-            warehouse.cities.replace(cities)
+        warehouse = cls(spark, scratch_folder(spark, "warehouse").path)
+        for table, rows in ((warehouse.facts, facts), (warehouse.cities, cities)):
+            if rows is not None:
+                table.replace(rows)
         return warehouse
 
+    @property
+    def facts(self) -> Table:
+        return self.table("fact_daily_weather", schema.fact(self.measures), KEY, "observed_date", self._fact_grain)
+
+    def declare(self, measures: Iterable[Measure]) -> None:
+        """Add measures, or change their ranges, for this and every later job. No stored row is rewritten.
+
+        The list is kept with the tables, so that a job which was not told of a measure cannot drop its values.
+        """
+        merged = tuple({measure.name: measure for measure in (*self.measures, *measures)}.values())
+        columns = [name.lower() for name in (*schema.fact(merged).names, *schema.CITY.names[1:])]
+        if len(set(columns)) < len(columns):
+            raise ValueError("a measure needs a name that no other column has, in any case")
+        if merged != self.measures:
+            self._declared.write_text(json.dumps(list(map(asdict, merged)), indent=2))
+            self.measures = merged
+
     def table(
         self,
         name: str,
@@ -74,13 +101,12 @@ class Warehouse:
     ) -> Table:
         return Table(self.spark, f"{self.root}/{name}", columns, key, time_column, grain)
 
-    def row_counts(self) -> DataFrame:
+    def row_counts(self, **kept_elsewhere: DataFrame) -> DataFrame:
         """The ``row_count`` of the facts, the dimension, the run log and gold, by ``table_name``."""
+        own = (self.facts, self.cities, self.run_log, self.gold_monthly, self.gold_summary)
+        tables = {table.path.rpartition("/")[2]: table.read() for table in own} | kept_elsewhere
         return stack(
-            table.read().select(
-                F.lit(table.path.rpartition("/")[2]).alias("table_name"), F.count("*").alias("row_count")
-            )
-            for table in (self.facts, self.cities, self.run_log, self.gold_monthly, self.gold_summary)
+            rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
         )
 
     def checkpoint_folder(self, stream: str) -> str:

@@ -5,7 +5,7 @@ memory never expires, so it is kept in month-partitioned tables, of which an inc
 months that it touches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.comparisons import PEER_TOLERANCES
@@ -74,17 +74,34 @@ def _finite_means(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _disagreeing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """Compare each key's distinct values first, so that only rows that disagree and are close in time pair up."""
+    """Pair a publication only with those cells of landed rows that can hold a disagreeing match.
+
+    A cell is a key's rows of one week and one degree. Its ranges of time and value are tested before its rows are.
+    """
     landed_at, published_at = F.unix_micros("landed_at"), F.unix_micros("published_at")
+
+    def disagrees(value: str) -> Column:
+        return exceeds(F.col(value) - F.col("peer_value"), PEER_TOLERANCES[TEMP_MEAN])
+
+    def is_timely(first: Column, last: Column) -> Column:
+        return published_at.between(first - MATCH_WITHIN_MICROS, last + MATCH_WITHIN_MICROS)
+
+    cell = [*KEY, "week", "degree"]
+    ours = ours.withColumns({"week": F.floor(landed_at / MATCH_WITHIN_MICROS), "degree": F.rint("landed_value")})
+    cells = ours.groupBy(*cell).agg(
+        F.min("landed_value").alias("lowest"),
+        F.max("landed_value").alias("highest"),
+        F.min(landed_at).alias("first"),
+        F.max(landed_at).alias("last"),
+    )
     week = F.floor(published_at / MATCH_WITHIN_MICROS)
-    conflicts = (
-        balanced_join(theirs, ours.select(*KEY, "landed_value").distinct(), KEY)
-        .where(exceeds(F.col("landed_value") - F.col("peer_value"), PEER_TOLERANCES[TEMP_MEAN]))
-        .withColumn("week", F.explode(F.sequence(week - 1, week + 1)))
+    candidates = (
+        balanced_join(theirs.withColumn("week", F.explode(F.sequence(week - 1, week + 1))), cells, [*KEY, "week"])
+        .where((disagrees("lowest") | disagrees("highest")) & is_timely(F.col("first"), F.col("last")))
+        .select(*cell, "published_at", "peer_value")
     )
-    by_week = ours.withColumn("week", F.floor(landed_at / MATCH_WITHIN_MICROS))
-    pairs = balanced_join(by_week, conflicts, [*KEY, "landed_value", "week"])
-    return pairs.where(F.abs(landed_at - published_at) <= MATCH_WITHIN_MICROS).select(*DISAGREEMENT.names)
+    pairs = balanced_join(ours, candidates, cell)
+    return pairs.where(disagrees("landed_value") & is_timely(landed_at, landed_at)).select(*DISAGREEMENT.names)
 
 
 def cross_check_providers(landed: DataFrame, published: DataFrame, warehouse: Warehouse) -> StreamJob:

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from skyledger.jobs.gold import merge_months
 from skyledger.jobs.load import load_landings
 from skyledger.operators import payloads
+from skyledger.operators.cities import ATTRIBUTES
 from skyledger.operators.joins import lookup
-from skyledger.operators.keyed import first_arrivals, latest
+from skyledger.operators.keyed import latest
 from skyledger.operators.rollups import month_totals
-from skyledger.schema import ATTEMPT_KEY, INT, LANDING_ORDER, LONG, OBSERVATION, RESPONSE, STRING, VALUES, record
+from skyledger.schema import ATTEMPT_KEY, INT, LONG, RESPONSE, STRING, VALUES, record
 from skyledger.storage.scratch import stage
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.runner import StreamJob, for_each_increment
+from skyledger.streaming.seen import record_attempts, seen_attempts
 
 ANSWER_ROW = record(
     record(run_id=STRING, city_id=STRING, attempt=INT, position=INT, observed_date=STRING), VALUES
@@ -23,12 +25,12 @@ ANSWER_ROW = record(
 def load_new_landings(landed: DataFrame, warehouse: Warehouse, with_gold: bool = False) -> StreamJob:
     """Check, load and log each landing once, in whatever order and however often it is delivered.
 
-    ``landed`` is a file stream whose folders are deliveries. A landing must arrive whole in one delivery,
-    so the stream may not limit the files per trigger. The log is written last and marks a landing as done.
+    ``landed`` comes from ``read_inbox``. A landing must arrive whole in one ``delivery``, so the stream may not
+    limit the files per trigger. The log is written last and marks a landing as done.
     """
-    delivery = F.replace("_metadata.file_path", "_metadata.file_name").alias("delivery")
 
     def load(batch: DataFrame, _: int) -> None:
+        warehouse.batch_log.recover()
         # Ids grow with arrival, so their range skips nearly all files of the log.
         first, last = batch.agg(F.min("landing_id"), F.max("landing_id")).first()
         done = warehouse.batch_log.read().where(F.col("landing_id").between(first, last))
@@ -36,7 +38,7 @@ def load_new_landings(landed: DataFrame, warehouse: Warehouse, with_gold: bool =
         due = latest(copies, ["landing_id"], ["delivery"]).join(done, "landing_id", "left_anti")
         load_landings(warehouse, lookup(batch, due, copies.columns, "left_semi"), with_gold=with_gold)
 
-    rows = landed.select(*OBSERVATION.names, *LANDING_ORDER, delivery)
+    rows = landed.drop(*ATTRIBUTES)
     return for_each_increment(rows, warehouse.checkpoint_folder("load"), load)
 
 
@@ -54,6 +56,8 @@ def flatten_answers(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Turn each sound answer into bronze rows, once, and quarantine every other answer."""
 
     def split(batch: DataFrame, number: int) -> None:
+        fresh = record_attempts(seen_attempts(warehouse, "flatten"), batch, number)
+        batch = latest(batch, ATTEMPT_KEY, ["received_at"]).join(fresh, list(ATTEMPT_KEY), "left_semi")
         status, is_sound = F.col("http_status"), F.col("verdict") == "ok"
         verdict = F.when(status.isNull(), "timeout").when(status != 200, "http_error").otherwise(F.col("verdict"))
         decoded = payloads.decode(batch.withColumn("payload", F.when(status == 200, F.col("body"))))
@@ -66,7 +70,7 @@ def flatten_answers(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
             # An increment owns one folder, so one that is processed again replaces its own output.
             rows.write.parquet(f"{table.path}/increment={number}", mode="overwrite")
 
-    return for_each_increment(first_arrivals(responses, ATTEMPT_KEY), warehouse.checkpoint_folder("flatten"), split)
+    return for_each_increment(responses.select(*RESPONSE.names), warehouse.checkpoint_folder("flatten"), split)
 
 
 def maintain_monthly_gold(new_facts: DataFrame, warehouse: Warehouse) -> StreamJob:

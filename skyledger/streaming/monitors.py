@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import has_any_value
 from skyledger.operators.checks import MAX_NOT_BELOW_MIN, NULL_CHECKS, RANGE_CHECKS, counted_by_any
 from skyledger.operators.coverage import day_masks
-from skyledger.operators.keyed import first_arrivals, with_real_dates
+from skyledger.operators.keyed import with_real_dates
 from skyledger.schema import ATTEMPT_KEY, BOOLEAN, DATE, LONG, STRING, TIMESTAMP, record
+from skyledger.storage.scratch import stage
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.runner import StreamJob, for_each_increment
+from skyledger.streaming.seen import record_attempts, seen_attempts
 
 OUTAGE_WINDOW = record(window_start=TIMESTAMP, attempts=LONG, failures=LONG, timeouts=LONG, outage=BOOLEAN)
 QUALITY_HOUR = record(
@@ -48,18 +50,21 @@ def _window_start(name: str) -> Column:
 
 def watch_outages(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Count attempts and failures per five minutes, and flag the windows in which most attempts failed."""
-    status = F.col("http_status")
-    windows = (
-        first_arrivals(responses.select(*ATTEMPT_KEY, "received_at", "http_status"), ATTEMPT_KEY)
-        .groupBy(F.window("received_at", "5 minutes"))
-        .agg(
+    seen, status, window = seen_attempts(warehouse, "outages"), F.col("http_status"), F.window("received_at", "5 minutes")
+
+    def recount(batch: DataFrame, number: int) -> None:
+        touched = stage(record_attempts(seen, batch, number).select(window).distinct())
+        nearby = seen.read_periods_of(touched.select(F.explode(F.array("window.start", "window.end")).alias("received_at")))
+        counts = nearby.groupBy(window).agg(
             F.count("*").alias("attempts"),
             F.count_if(~status.eqNullSafe(200)).alias("failures"),
             F.count_if(status.isNull()).alias("timeouts"),
         )
-        .select("*", _window_start("window_start"), F.expr("2 * failures > attempts AS outage"))
-    )
-    return _mirror(windows, outage_windows(warehouse), warehouse.checkpoint_folder("outages"))
+        flagged = counts.select("*", _window_start("window_start"), F.expr("2 * failures > attempts AS outage"))
+        outage_windows(warehouse).upsert(flagged.join(touched, "window", "left_semi"))
+
+    attempts = responses.select(*ATTEMPT_KEY, "received_at", "http_status")
+    return for_each_increment(attempts, warehouse.checkpoint_folder("outages"), recount)
 
 
 def count_quality(landed: DataFrame, warehouse: Warehouse) -> StreamJob:

@@ -1,18 +1,27 @@
 """Feeding a stored table through a streaming job, for instance to start a new job from history."""
 
 from collections.abc import Callable, Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.storage.files import Location
 from skyledger.storage.scratch import scratch_folder
 from skyledger.streaming.runner import StreamJob
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """A stream of the deliveries in ``folder``. Each is a subfolder that is moved in once it is complete."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").load(folder, file_format)
+    """A stream of the rows in ``folder``, each with its ``delivery``.
+
+    A delivery is a subfolder, or a file that lies directly in the inbox. It is moved in once it is complete.
+    """
+    rows = spark.readStream.schema(schema).option("recursiveFileLookup", "true").load(folder, file_format)
+    inbox_depth = urlsplit(Location(spark, folder).uri()).path.rstrip("/").count("/")
+    file = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")
+    is_loose = F.regexp_count(file, F.lit("/")) == inbox_depth + 1
+    return rows.withColumn("delivery", F.when(is_loose, file).otherwise(F.regexp_replace(file, r"/[^/]*\z", "")))
 
 
 def replay(

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skyledger.settings import STATE_PARTITIONS
 from skyledger.storage.scratch import scratch_scope, stage
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -21,23 +24,29 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start with the given trigger, such as ``processingTime="10 minutes"``.
 
-        Unless the session says otherwise, state is kept on disk, since it never expires, and in one
-        partition per core, since adaptive execution cannot resize it.
+        Adaptive execution cannot resize state, so its partitions are a setting of their own. Unless the session
+        says otherwise it is kept on disk, since it never expires.
         """
-        preferred = {
+        conf = self.spark.conf
+        defaults = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
         }
-        unset = [name for name in preferred if self.spark.conf.get(name, None) is None]
         # A stream copies the session's settings when it starts, so they need only hold until then.
-        try:
-            for name in unset:
-                self.spark.conf.set(name, preferred[name])
-            return self.writer.trigger(**trigger).start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
+        with _starting:
+            wanted = {name: conf.get(name, None) or value for name, value in defaults.items()}
+            wanted["spark.sql.shuffle.partitions"] = str(STATE_PARTITIONS.of(self.spark))
+            before = {name: conf.get(name, None) for name in wanted}
+            try:
+                for name, value in wanted.items():
+                    conf.set(name, value)
+                return self.writer.trigger(**trigger).start()
+            finally:
+                for name, value in before.items():
+                    if value is None:
+                        conf.unset(name)
+                    else:
+                        conf.set(name, value)
 
     def drain(self) -> None:
         """Process everything that has arrived, and stop."""
