@@ -152,6 +152,9 @@ def _runs(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         for number, city in enumerate([*PLACES, "stranger"]):
             values = _weather(rng, end)
             good = _payload(dates, values)
+            if number == 0:
+                depths = {"a=b": [51] * len(dates), "range": [0.5, None, 50], "001e5": ["deep"]}
+                good = _payload(dates, values, snow_depth=depths.get(run)).replace("{", '{"_checksum": 7, ', 1)
             if number == 1 and run in ("too hot", "bad date"):
                 good = _payload(dates * 2, [99, 100, 0, 0, 0]) if run == "too hot" else _payload([None, 5], values)
             broken = _broken_payloads(good, dates, values)
@@ -181,6 +184,7 @@ def _bronze_lines(rng: random.Random) -> list[tuple]:
             *(line(city) for city in (None, 7, ["plain"], {"a": 1})),
             *(line(day=day) for day in [*BAD_DATES, 20250613]),
             *(line(**{RAIN: odd}) for odd in ("1.5", "", "NaN", True, [1], {})),
+            *(line("checked", _checksum=7), line("twice", **{RAIN: "?"}).replace('"?"', '{"a": 1, "a": 2}')),
             '{"observed_date": "2025-06-20", "city_id": "\\u00e9", "Temperature_2m_max": 5}',
         ],
         "b/weather.jsonl": [line(**{HIGH: 60, LOW: None, RAIN: 1e-5}), line("new")],

@@ -1,11 +1,15 @@
 """Small rows for the tests. Cities, readings and payloads are all made up."""
 
 import json
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,5 +79,20 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_writes() -> Iterator[dict[int, list[DataFrame]]]:
+    """Every frame that is written within the block, staged steps included, by the id of the writing thread."""
+    written, create = {}, DataFrameWriter.__init__
+
+    def record_and_create(writer: DataFrameWriter, rows: DataFrame) -> None:
+        written.setdefault(threading.get_ident(), []).append(rows)
+        create(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record_and_create):
+        yield written
+
+
 def data_files(folder: str) -> list[Path]:
-    return sorted(Path(folder).rglob("part-*"))
+    """The files that a reader of the folder sees."""
+    files = Path(folder).rglob("part-*")
+    return sorted(file for file in files if not any(part[0] == "_" for part in file.relative_to(folder).parts))

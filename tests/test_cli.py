@@ -1,8 +1,10 @@
 import json
+from unittest.mock import patch
 
 import pytest
 
 from skyledger.cli import main
+from skyledger.jobs.ingest import IngestJob
 from skyledger.schema import OBSERVATION
 from skyledger.sources.snapshot import read_export, write_export
 from skyledger.storage.warehouse import Warehouse
@@ -37,6 +39,19 @@ def test_ingest_reports_and_signals_a_failed_run(warehouse, cities, tmp_path, ca
     assert [(bar["label"], bar["warmth"]) for bar in report("diurnal_range")] == [("Aa (XA)", 0.0)]
 
 
+def test_an_interrupted_ingest_is_resumed_with_its_added_measure(warehouse, cities, tmp_path, capsys):
+    responses = str(tmp_path / "responses")
+    recording({("r1", "aa"): payload(1, snow=2)}).responses.write.parquet(responses)
+    options = ["--warehouse", warehouse.root, "--cities", cities, "--responses", responses, "--no-export"]
+    with patch.object(IngestJob, "_land", side_effect=OSError("made-up failure")), pytest.raises(OSError):
+        main(["ingest", *options, "--run-id", "r1", "--measure", "snow:0:9"])
+
+    assert main(["resume", *options]) == 0
+    assert "finished 1 runs" in capsys.readouterr().out
+    assert rows_of(warehouse.run_log.read(), "run_id", "status") == [("r1", "succeeded")]
+    assert rows_of(Warehouse(warehouse.spark, warehouse.root).facts.read(), "snow") == [(2.0,)]
+
+
 def test_replay_judges_the_part_files_of_a_landing_together(warehouse, tmp_path):
     files = {
         "rejected/part-00000.json": landed_row(city="aa"),

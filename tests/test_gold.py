@@ -3,9 +3,11 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 from skyledger.jobs.gold import rebuild_gold, refresh_gold
+from skyledger.jobs.restore import restore_export, restore_lost_facts
 from skyledger.operators.coverage import freshness, missing_dates
 from skyledger.operators.rollups import city_summary, monthly_city
 from skyledger.schema import GOLD_MONTHLY
+from skyledger.sources.snapshot import write_export
 from tests.builders import HIGH, LOW, MEAN, RAIN, city_list, fact, facts, march, rows_of
 
 
@@ -41,6 +43,15 @@ def test_a_fill_value_beyond_any_decimal_does_not_fail_the_rollup(spark):
     assert rows_of(monthly_city(rows, city_list("aa")), "avg_temp_mean", "max_temp") == [(7.5e307, 9.96921e36)]
 
 
+def assert_equals_a_rebuild(warehouse):
+    def both_tables():
+        return rows_of(warehouse.gold_monthly.read(), *GOLD_MONTHLY.names), rows_of(warehouse.gold_summary.read())
+
+    after_refresh = both_tables()
+    rebuild_gold(warehouse)
+    assert both_tables() == after_refresh
+
+
 def test_a_refresh_recomputes_only_touched_months_and_equals_a_rebuild(warehouse):
     warehouse.cities.replace(city_list("aa", "bb"))
     warehouse.facts.replace(facts(*(fact(city, day) for city in ("aa", "bb") for day in (1, 2, 40))))
@@ -50,13 +61,29 @@ def test_a_refresh_recomputes_only_touched_months_and_equals_a_rebuild(warehouse
     monthly = warehouse.gold_monthly.read()
     refreshed = rows_of(monthly.where("refreshed"), "city_id", "month", "avg_temp_mean")
     assert refreshed == [("aa", march(1), 14.5), ("bb", march(62), 14.0)]
+    assert_equals_a_rebuild(warehouse)
 
-    def both_tables():
-        return rows_of(warehouse.gold_monthly.read(), *GOLD_MONTHLY.names), rows_of(warehouse.gold_summary.read())
 
-    after_refresh = both_tables()
+def test_a_refresh_takes_in_restored_facts(warehouse):
+    warehouse.cities.replace(city_list("aa"))
+    write_export(facts(*(fact(day=day) for day in (1, 40, 80, 120))), warehouse.export_folder)
+    restore_lost_facts(warehouse)
+    refresh_gold(warehouse, warehouse.facts.upsert(facts(fact(day=160))))
+    assert rows_of(warehouse.gold_summary.read(), "days_observed") == [(5,)]
+
+    restore_export(warehouse, warehouse.export_folder)
+    refresh_gold(warehouse, warehouse.facts.upsert(facts(fact(day=2))))
+    assert_equals_a_rebuild(warehouse)
+
+
+def test_a_refresh_follows_a_renaming_and_a_newly_listed_city_with_old_facts(warehouse):
+    warehouse.cities.replace(city_list("aa", "bb"))
+    warehouse.facts.replace(facts(*(fact(city, day) for city in ("aa", "bb", "cc") for day in (1, 40))))
     rebuild_gold(warehouse)
-    assert both_tables() == after_refresh
+    warehouse.cities.upsert(city_list("aa", "cc").replace("AA", "Renamed"))
+    refresh_gold(warehouse, warehouse.facts.upsert(facts(fact("aa", 41))))
+    assert rows_of(warehouse.gold_monthly.read().where("NOT refreshed"), "city_id") == [("bb",), ("bb",)]
+    assert_equals_a_rebuild(warehouse)
 
 
 def test_missing_dates_are_the_calendar_minus_the_stored_days(spark):

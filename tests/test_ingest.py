@@ -2,8 +2,11 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 from urllib.error import HTTPError, URLError
 from urllib.parse import unquote
 
@@ -11,12 +14,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.jobs.ingest import IngestJob, land_windows
+from skyledger.jobs.restore import import_snapshot
+from skyledger.operators.coverage import backfill_ranges, city_freshness
+from skyledger.operators.requests import with_window
 from skyledger.plans import ingest
-from skyledger.schema import BRONZE, KEY, REQUEST_KEY, RUN_REQUEST
+from skyledger.schema import BRONZE, KEY, REQUEST_KEY, RUN_REQUEST, Measure
 from skyledger.sources.archive import RecordedArchive
+from skyledger.sources.lines import read_lines
 from skyledger.sources.live import LiveArchive
 from skyledger.sources.snapshot import read_export, write_export
 from skyledger.sources.tables import Tables
+from skyledger.storage.warehouse import Warehouse
 from tests.awkward_tables import write_tables
 from tests.builders import (
     HIGH,
@@ -30,6 +38,7 @@ from tests.builders import (
     frame,
     march,
     payload,
+    plan_of,
     recording,
     rows_of,
 )
@@ -40,6 +49,16 @@ def requests(*run_ids):
     return frame(rows, RUN_REQUEST)
 
 
+@contextmanager
+def stopping_at(step):
+    with patch.object(IngestJob, step, side_effect=OSError("made-up failure")), pytest.raises(OSError):
+        yield
+
+
+def log_of(warehouse):
+    return rows_of(warehouse.run_log.read().selectExpr("run_id", "finished_at IS NOT NULL", "message"))
+
+
 def test_a_rejected_run_is_landed_reported_and_logged_but_reaches_no_table(warehouse):
     archive = recording({("r1", "aa"): payload(1), ("r1", "bb"): payload(1, **{HIGH: 95.0})})
     IngestJob(warehouse, city_list("aa", "bb"), archive).run(requests("r1"))
@@ -52,28 +71,81 @@ def test_a_rejected_run_is_landed_reported_and_logged_but_reaches_no_table(wareh
     assert logged == [("failed", 0, False, f"blocked by range_{HIGH}")]
 
 
-def test_a_crash_after_the_load_is_logged_and_resumed_without_fetching_again(warehouse, monkeypatch):
+def test_a_crash_after_the_load_is_logged_and_resumed_without_fetching_again(warehouse):
     cities, queue = city_list("aa"), requests("r1", "r2")
     archive = recording({("r1", "aa"): payload(1, 2), ("r2", "aa"): payload(2, 3, **{MEAN: 17.0})})
     job = IngestJob(warehouse, cities, archive)
     job.run(queue.where("run_id = 'r1'"))
-
-    def lose_the_cluster(_):
-        raise OSError("made-up failure")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(IngestJob, "publish", lose_the_cluster)
-        job.resume(queue)
+    for _ in range(2):
+        with stopping_at("publish"):
+            job.resume(queue)
+    assert log_of(warehouse) == [("r1", True, "ok"), ("r2", False, "OSError: made-up failure")]
 
     resumed = IngestJob(warehouse, cities, recording({})).resume(queue)
     assert rows_of(resumed, "run_id", "status") == [("r2", "succeeded")]
     assert rows_of(warehouse.gold_summary.read(), "days_observed", "avg_temp_mean") == [(3, 16.0)]
     assert rows_of(read_export(warehouse.spark, warehouse.export_folder), MEAN) == [(14.0,), (17.0,), (17.0,)]
-    assert rows_of(warehouse.run_log.read().selectExpr("run_id", "finished_at IS NOT NULL", "message")) == [
-        ("r1", True, "ok"),
-        ("r2", False, "OSError: made-up failure"),
-        ("r2", True, "ok"),
-    ]
+    assert log_of(warehouse) == [("r1", True, "ok"), ("r2", True, "ok")]
+
+
+def test_a_resumed_run_does_not_overwrite_a_later_one(warehouse):
+    archive = recording({("r1", "aa"): payload(1, 2, **{MEAN: 10.0}), ("r2", "aa"): payload(2, **{MEAN: 17.0})})
+    job, queue = IngestJob(warehouse, city_list("aa"), archive, gold="refresh", export=False), requests("r1", "r2")
+    with stopping_at("_land"):
+        job.run(queue.where("run_id = 'r1'"))
+    job.run(queue.where("run_id = 'r2'"))
+    job.resume()
+    assert rows_of(warehouse.facts.read(), "observed_date", MEAN) == [(march(1), 10.0), (march(2), 17.0)]
+    assert rows_of(warehouse.gold_summary.read(), "avg_temp_mean") == [(13.5,)]
+    assert log_of(warehouse) == [("r1", True, "ok"), ("r2", True, "ok")]
+
+
+def test_a_run_id_that_is_given_again_continues_that_run_even_if_it_is_empty(warehouse):
+    job = IngestJob(warehouse, city_list("aa"), recording({("", "aa"): payload(1)}), gold=False, export=False)
+    with stopping_at("_land"):
+        job.run_window(end=march(1), run_id="")
+    retries = [replace(job, archive=recording({})).run_window(run_id="") for _ in range(2)]
+    assert [(outcome.rows_loaded, outcome.target_end) for outcome in retries] == [(1, march(1))] * 2
+    assert log_of(warehouse) == [("", True, "ok")]
+
+
+def test_a_sixth_measure_needs_only_configuration_and_outlives_jobs_that_were_not_told(spark, warehouse, tmp_path):
+    warehouse.facts.replace(facts(fact("old")))
+    bodies = {
+        ("r1", "aa"): payload(1, humidity=80),
+        ("r1", "bb"): payload(1, Humidity=500),
+        ("r1", "cc"): payload(1, humidity="damp"),
+        ("r2", "aa"): payload(1, humidity=101),
+    }
+    measures = (Measure("humidity", 0, 100),)
+    job = IngestJob(warehouse, city_list("aa", "bb", "cc"), recording(bodies), measures=measures, gold=False)
+    job.run(requests("r1", "r2"))
+    assert log_of(warehouse) == [("r1", True, "CC: bad value in humidity for CC"), ("r2", True, "blocked by range_humidity")]
+    report = json.loads((Path(warehouse.reports_folder) / "latest_quality.json").read_text())
+    assert {"range_humidity", "nulls_humidity"} < {result["name"] for result in report["results"]}
+
+    reopened, copy = Warehouse(spark, warehouse.root), Warehouse(spark, str(tmp_path / "copy"))
+    reopened.facts.upsert(facts(fact("bb")))
+    copy.declare(measures)
+    import_snapshot(copy, read_lines(spark, warehouse.export_folder))
+    for each in (reopened, copy):
+        assert rows_of(each.facts.read(), "city_id", "humidity") == [("aa", 80.0), ("bb", None), ("old", None)]
+    with pytest.raises(ValueError, match="no other column"):
+        warehouse.declare([Measure("Latitude", 0, 1)])
+
+
+def test_one_lag_setting_moves_the_ingest_the_backfill_and_freshness(spark, configure):
+    configure({"spark.skyledger.archiveLagDays": "2"})
+    stored, cities = facts(fact(day=15)), city_list("aa")
+    assert rows_of(with_window(requests("r1")), "end_date") == [(march(18),)]
+    assert rows_of(backfill_ranges(stored, cities, march(20))) == [("aa", march(16), march(18), 3)]
+    assert rows_of(city_freshness(stored, cities, march(20)), "stale") == [(True,)]
+
+
+def test_recorded_bodies_are_parsed_only_after_the_requests_have_picked_them(spark):
+    plan = plan_of(recording({("r1", "aa"): payload(1)}).fetch(spark.range(1).selectExpr("string(id) run_id", "hex(id) city_id")))
+    above_the_join, _, below_it = plan.partition("Join")
+    assert "from_json" in above_the_join and "from_json" not in below_it
 
 
 def test_lost_facts_come_back_from_the_export_and_a_long_message_is_cut(warehouse):

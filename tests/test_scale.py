@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators import joins
 from skyledger.operators.joins import balanced_join, hot_keys, lookup
 from skyledger.operators.keyed import conform, latest
 from skyledger.operators.ordering import exact_percentiles, with_position, with_previous
 from skyledger.plans import gold, landing_zone, quality, streams
 from skyledger.sources.tables import SCHEMAS, Tables
-from skyledger.storage.scratch import stage
-from tests.builders import AS_IF_HUGE, MEAN, fact, facts, plan_of, rows_of
+from skyledger.storage.scratch import stage, staged_bytes
+from tests.builders import AS_IF_HUGE, MEAN, fact, facts, plan_of, recorded_writes, rows_of
 
 ROWS = 30_000
 
@@ -54,6 +55,14 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure):
     assert "Broadcast" not in plan_of(lookup(rows, table, ["id"]))
 
 
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    rows = spark.range(10**5).selectExpr("id AS key", "sha2(string(id), 512) AS padding")
+    many_rows = stage(spark.range(3_000_000).selectExpr("id div 100000 AS key"))
+    wide_rows = stage(spark.range(30).selectExpr("id AS key", "array_repeat(repeat('x', 1000), 1000) AS series"))
+    assert max(map(staged_bytes, (many_rows, wide_rows))) < 1 << 20
+    assert "Broadcast" not in plan_of(lookup(rows, wide_rows, ["key"])) + plan_of(balanced_join(rows, many_rows, ["key"]))
+
+
 def test_predecessors_carry_across_the_chunks_of_a_hot_key(skewed):
     before, expected = {}, []
     for key, number in rows_of(skewed):
@@ -81,11 +90,26 @@ def test_the_latest_row_is_chosen_before_the_shuffle_too(skewed):
 
 def test_a_load_reads_only_the_partitions_it_touches(warehouse):
     warehouse.facts.replace(facts(fact(day=1), fact(day=2), fact(day=40)))
-    nearby = warehouse.facts.read_periods_of(facts(fact(day=3)))
+    nearby = warehouse.facts.read_periods_of(facts(fact(day=1), fact(day=3)))
     assert {file.split("/")[-2] for file in nearby.inputFiles()} == {"month_from=2025-03-01"}
     assert nearby.count() == 2
 
 
+def test_all_checks_share_one_scan_and_the_stored_reports_one_profile(spark, small_tables):
+    def scans(step):
+        return len(re.findall(r"FileScan parquet \[[^]]*observed_date", plan_of(step)))
+
+    assert scans(quality.quality_suite(spark, small_tables)) == 1
+    with recorded_writes() as written:
+        quality.quality_report_json(spark, small_tables)
+    assert [scans(step) for steps in written.values() for step in steps] == [1, 0]
+
+
+def test_the_points_of_a_name_are_ordered_before_they_meet(spark, small_tables):
+    last_step = plan_of(gold.monthly_series(spark, small_tables)).partition("Exchange")[0]
+    assert "collect_list" in last_step and "city_id" not in last_step
+
+
 def test_a_single_check_reads_only_its_own_column(spark, small_tables):
     plan = plan_of(quality.range_precipitation_sum(spark, small_tables))
     assert "ReadSchema: struct<landing_id:bigint,precipitation_sum:double>" in plan
@@ -109,13 +133,26 @@ def test_monthly_gold_shuffles_only_partial_totals(spark, small_tables):
     assert "partial_sum" in plan.partition("Exchange hashpartitioning")[2]
 
 
-def test_a_key_that_is_hot_for_both_providers_is_not_paired_up(spark, tmp_path):
-    # All pairs would be forty billion rows. Only the first publication disagrees.
-    rows = spark.range(200_000).selectExpr("id", "'aa' AS city_id", "DATE '2025-03-01' AS observed_date")
+def write_one_hot_key(spark, folder, size, landed_value, published_at, peer_value):
+    rows = spark.range(size).selectExpr("id", "'aa' AS city_id", "DATE '2025-03-01' AS observed_date")
     sides = {
-        "bronze_weather": ["id AS landing_id", "timestamp_seconds(id) AS landed_at", f"10 AS {MEAN}"],
-        "peer_weather": ["timestamp_seconds(id) AS published_at", f"if(id = 0, 20, 11) AS {MEAN}"],
+        "bronze_weather": ["id AS landing_id", "timestamp_seconds(id) AS landed_at", f"{landed_value} AS {MEAN}"],
+        "peer_weather": [f"timestamp_seconds({published_at}) AS published_at", f"{peer_value} AS {MEAN}"],
     }
     for name, columns in sides.items():
-        conform(rows.selectExpr("*", *columns), SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+        conform(rows.selectExpr("*", *columns), SCHEMAS[name]).write.parquet(str(folder / f"{name}.parquet"))
+
+
+def test_a_key_that_is_hot_for_both_providers_is_not_paired_up(spark, tmp_path):
+    # All pairs would be forty billion rows. Only the first publication disagrees.
+    write_one_hot_key(spark, tmp_path, 200_000, "10 + id / 1e6", "id", "if(id = 0, 20, 11)")
     assert streams.stream_provider_check(spark, str(tmp_path)).count() == 200_000
+
+
+@pytest.mark.parametrize("days_apart", [8, 100])
+def test_values_that_disagree_but_came_too_far_apart_are_not_paired_up(spark, tmp_path, monkeypatch, days_apart):
+    write_one_hot_key(spark, tmp_path, 1000, "id / 100", f"id + {days_apart} * 86400", "20 + id / 100")
+    sizes = []
+    monkeypatch.setattr(joins, "stage", lambda rows: sizes.append(rows.count()) or stage(rows))
+    assert streams.stream_provider_check(spark, str(tmp_path)).isEmpty()
+    assert 0 < max(sizes) <= 1000

@@ -2,11 +2,15 @@ import csv
 import math
 from pathlib import Path
 
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
 from skyledger.jobs.load import replay_files
 from skyledger.jobs.restore import import_snapshot
 from skyledger.schema import OBSERVATION
 from skyledger.sources.lines import read_lines
-from skyledger.sources.snapshot import read_export, write_export
+from skyledger.sources.snapshot import has_export, read_export, write_export
 from tests.builders import HIGH, LOW, MEAN, RAIN, WIND, data_files, fact, facts, march, rows_of
 
 
@@ -27,6 +31,16 @@ def test_exports_are_sorted_across_files_and_equal_byte_for_byte(spark, tmp_path
     assert keys == sorted(keys)
 
 
+def test_an_export_that_dies_in_its_write_stage_leaves_the_last_one(spark, tmp_path, monkeypatch):
+    write_export(facts(fact("old")), str(tmp_path))
+    write_csv, doomed = DataFrameWriter.csv, spark.range(9).select(F.raise_error("made-up failure").cast("string"))
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda _, *path, **mode: write_csv(doomed.write, *path, **mode))
+    with pytest.raises(Exception, match="made-up failure"):
+        write_export(facts(fact("new")), str(tmp_path))
+    assert has_export(spark, str(tmp_path))
+    assert rows_of(read_export(spark, str(tmp_path)), "city_id") == [("old",)]
+
+
 def test_the_round_trip_keeps_every_bit(spark, tmp_path):
     odd = {HIGH: math.nan, LOW: -math.inf, MEAN: 0.1 + 0.2, RAIN: None, WIND: 5e-324}
     rows = facts(*(fact(city, **odd) for city in ("", " a ", '"', '""', "a,b", "a\nb", "\\", "#")))

@@ -2,11 +2,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.jobs.load import KeyViolation, load_batch, load_landings
 from skyledger.schema import FACT, KEY
+from skyledger.storage.files import Location
+from skyledger.storage.journal import Journal
 from skyledger.storage.scratch import scratch_scope, shared_folder, stage
-from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
 from tests.builders import HIGH, RAIN, WIND, city_list, data_files, fact, facts, landed, landed_row, march, rows_of
 
@@ -41,6 +43,46 @@ def test_only_touched_months_are_rewritten_and_new_days_rewrite_nothing(warehous
     assert warehouse.facts.read().count() == 3
 
 
+def test_new_keys_on_a_stored_date_rewrite_nothing_and_a_correction_only_its_own_file(warehouse):
+    warehouse.facts.upsert(facts(fact("aa"), fact("bb")))
+    (first,) = data_files(warehouse.facts.path)
+    warehouse.facts.upsert(facts(fact("cc"), fact("dd")))
+    (second,) = set(data_files(warehouse.facts.path)) - {first}
+    assert first.exists()
+
+    warehouse.facts.upsert(facts(fact("cc", **{WIND: 3.0})))
+    assert first.exists() and not second.exists()
+    assert rows_of(warehouse.facts.read(), "city_id", WIND) == [("aa", 22.0), ("bb", 22.0), ("cc", 3.0), ("dd", 22.0)]
+
+
+@pytest.mark.parametrize("write", ["upsert", "replace"])
+def test_a_write_that_stops_after_any_move_is_finished_by_the_next(spark, tmp_path, monkeypatch, write):
+    old, new = facts(fact(day=1), fact(day=40)), facts(fact(day=1, **{WIND: 3.0}), fact(day=40, **{WIND: 4.0}))
+    move = Location.move_to
+    # The first move commits the change.
+    for moves in range(1, 4 if write == "replace" else 6):
+        table, allowed = Warehouse(spark, str(tmp_path / str(moves))).facts, iter(range(moves))
+        table.replace(old)
+        with monkeypatch.context() as patch, pytest.raises(StopIteration):
+            patch.setattr(Location, "move_to", lambda source, target: (next(allowed), move(source, target)))
+            getattr(table, write)(new)
+        table.recover()
+        assert rows_of(table.read(), WIND) == [(3.0,), (4.0,)]
+
+
+def test_a_replacement_that_fails_leaves_the_table_as_it_was(warehouse):
+    warehouse.facts.replace(facts(fact()))
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.facts.replace(warehouse.facts.read().withColumn(WIND, F.raise_error("made-up failure")))
+    assert rows_of(warehouse.facts.read(), WIND) == [(22.0,)]
+
+
+def test_the_grain_is_a_setting_and_does_not_follow_the_size(spark, configure):
+    assert Warehouse.scratch(spark, facts(fact())).facts.grain == "month"
+    configure({"spark.skyledger.factGrain": "day"})
+    assert Warehouse.scratch(spark, facts(fact())).facts.grain == "day"
+
+
 @pytest.mark.parametrize("bad_row", [{}, {"city_id": None}, {"observed_date": "2025-03"}])
 def test_a_batch_with_a_broken_key_is_refused_whole(warehouse, bad_row):
     with pytest.raises(KeyViolation):
@@ -52,12 +94,12 @@ def test_a_rewrite_that_dies_while_swapping_loses_no_rows(warehouse, monkeypatch
     warehouse.facts.replace(facts(fact("aa"), fact("bb")))
     correction = facts(fact("aa", **{WIND: 3.0}))
 
-    def die_with_the_old_partition_gone(table, _):
-        next(Path(table.path).glob("month_from=*")).rename(tmp_path / "lost")
+    def die_with_the_old_partition_gone(*_):
+        next(Path(warehouse.facts.path).glob("month_from=*")).rename(tmp_path / "lost")
         raise OSError("made-up storage failure")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "_publish", die_with_the_old_partition_gone)
+        patch.setattr(Journal, "_publish", die_with_the_old_partition_gone)
         warehouse.facts.upsert(correction)
 
     warehouse.facts.upsert(correction)

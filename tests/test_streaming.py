@@ -4,6 +4,7 @@ from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.operators.coverage import coverage_summary
@@ -59,6 +60,14 @@ def test_each_landing_is_loaded_and_logged_once_however_it_is_delivered(warehous
     assert logged == [(1, 2), (2, 2), (3, 0), (4, 0)]
 
 
+def test_a_loose_file_that_is_dropped_twice_loads_once(warehouse, inbox, tmp_path):
+    landings, rows = inbox(LANDED_ROW), frame([landed_row(1), landed_row(1, "bb")], LANDED_ROW).toArrow()
+    for name in ("first.parquet", "the same again.parquet"):
+        pq.write_table(rows, tmp_path / "inbox-0" / name)
+    loading.load_new_landings(landings.stream, warehouse).drain()
+    assert rows_of(warehouse.batch_log.read(), "landing_id", "rows_loaded") == [(1, 2)]
+
+
 def test_each_answer_is_flattened_or_quarantined_once(warehouse, inbox):
     answers = inbox(RESPONSE)
     first = response("aa", body=payload(1, 2)), response("bb", status=503, body=payload(1))
@@ -123,12 +132,14 @@ def test_hourly_counters_survive_a_reprocessed_increment(warehouse, inbox):
     assert [row[2:] for row in rows_of(monitors.quality_hours(warehouse).read())] == [(2, 1, 1, 1), (1, 0, 0, 0)]
 
 
-def test_state_is_kept_on_disk_without_changing_the_session(spark, warehouse, inbox):
+def test_state_is_kept_on_disk_in_the_set_partitions_without_changing_the_session(spark, configure, warehouse, inbox):
+    configure({"spark.skyledger.statePartitions": "3"})
     landings, before = inbox(LANDED_ROW), spark.conf.getAll
     landings.deliver(landed_row())
     query = monitors.track_coverage(landings.stream, warehouse).start(availableNow=True)
     query.awaitTermination()
     assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
     assert spark.conf.getAll == before
 
 
