@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.documents import once
 from skyledger.llm.columns import let, or_empty, record, total, with_fields, words_of
 
 BUCKETS = 1 << 15
@@ -51,8 +52,9 @@ def fit_ngram_weights(docs: DataFrame, buckets: int = BUCKETS, pseudo_count: flo
     if buckets.bit_count() != 1:
         raise ValueError("the number of buckets must be a power of two")
     # Generators keep this loop over all tokens in compiled code, which lambda functions would leave.
-    tokens = docs.select("trusted", F.explode(F.array(_tokens("text"))).alias("tokens")).select("*", F.posexplode("tokens"))
-    pair = _buckets(F.col("col"), F.get("tokens", F.col("pos") + 1), buckets)
+    texts = docs.select("trusted", once(_tokens("text")).alias("tokens"))
+    tokens = texts.select("*", F.posexplode("tokens").alias("place", "token"))
+    pair = _buckets(F.col("token"), F.get("tokens", F.col("place") + 1), buckets)
     ngrams = tokens.select("trusted", F.explode(F.array(*pair)).alias("bucket"))
     counts = ngrams.groupBy("bucket").agg(F.count_if("trusted").alias("target"), F.count("*").alias("raw")).collect()
     trusted_share = sum(row.target for row in counts) / max(sum(row.raw for row in counts), 1)
@@ -107,7 +109,8 @@ def _repeat_words(words: Column) -> Column:
         return F.concat(F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " "), F.lit(" "), start.cast("string"))
 
     def covered(starts: Column) -> Column:
-        return total(F.zip_with(starts, _shifted(starts, 1), lambda this, later: F.least(later - this, F.lit(REPEAT_WINDOW))))
+        gaps = F.zip_with(starts, _shifted(starts, 1), lambda this, following: following - this)
+        return total(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW)))
 
     def count(hashes: Column) -> Column:
         numbered = F.transform(hashes, lambda window, start: F.shiftleft(window, 31) + start)

@@ -133,7 +133,8 @@ def _random_keys(text: Column, min_length: int, rate: float) -> Column:
 
     runs = F.concat(*(_occurrences(text, Shape(f"[{run}]{{{min_length},}}")) for run in _KEY_CHARACTERS))
     distinct = let(F.sort_array(runs), lambda rows: F.filter(rows, lambda run, i: ~run.eqNullSafe(F.get(rows, i - 1))))
-    tested = F.transform(F.filter(distinct, is_mixed), lambda run: run.withField("p", ordinary_text_p_value(run["value"])))
+    mixed = F.filter(distinct, is_mixed)
+    tested = F.transform(mixed, lambda run: run.withField("p", ordinary_text_p_value(run["value"])))
     keys = let(tested, lambda candidates: benjamini_hochberg(candidates, rate))
     return F.when(text.rlike(f"[A-Za-z0-9+/_-]{{{min_length},}}"), keys).otherwise(F.array())
 

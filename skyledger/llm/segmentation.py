@@ -115,7 +115,8 @@ def segment(docs: DataFrame, model_file: str, n_best: int = N_BEST) -> DataFrame
         raise ValueError("n_best must be at least 1")
     model = share(docs.sparkSession, PieceModel(model_file))
     text = F.make_valid_utf8("text")
-    return with_fields(docs, per_text(lambda texts: _segment(model.value, texts, n_best), _SEGMENTED, text, _SLICE_BYTES))
+    segmented = per_text(lambda texts: _segment(model.value, texts, n_best), _SEGMENTED, text, _SLICE_BYTES)
+    return with_fields(docs, segmented)
 
 
 def nth_best(rank: int) -> Column:

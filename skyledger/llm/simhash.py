@@ -46,7 +46,11 @@ def fingerprint(text: Column | str = "text", shingle: int = SHINGLE_WORDS) -> Co
 
     A to Z are lower-cased. A text of fewer words is one shingle, one without words gives 0, and so does a tied bit.
     """
-    return per_text(lambda texts: pa.array([_fingerprint(t, shingle) for t in as_bytes(texts)], pa.int64()), "long", text)
+
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array([_fingerprint(one, shingle) for one in as_bytes(texts)], pa.int64())
+
+    return per_text(fingerprints, "long", text)
 
 
 def _variants(width: int, distance: int) -> Iterator[str]:

@@ -33,7 +33,7 @@ _LEVELS = ("site", "domain", "suffix", "crawl")
 # A prior counts as this many pages: at least, at most, and where the data cannot tell.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR, _DEFAULT_PRIOR = 2.0, 1000.0, 10.0
 _URL = r"://([^/?#]*)([^?#]*)"
-_NOT_CONTENT = r"(?is)<(script|style|nav|footer|head)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
+_NOT_CONTENT = r"(?is)<(script|style|title|h1|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 
 
 @dataclass(frozen=True)

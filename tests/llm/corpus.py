@@ -30,7 +30,7 @@ ODD_ROWS = [
     (901, None),
     (902, ""),
     (903, " \t\r\n\v\f"),
-    (904, "Ünï ▁\U0001f600\x00\x1c"),
+    (904, "Ünï\u00a0▁\U0001f600\x00\x1c"),
     (905, prose(905)),
     (905, prose(905)),
     (905, prose(906)),
@@ -46,7 +46,8 @@ def table(**columns: pa.Array) -> DataFrame:
 def documents(rows: list[tuple], *clashing: str) -> DataFrame:
     """``doc_id`` and ``text``, a null ``lang``, and a constant column for each of the ``clashing`` names."""
     ids, texts = ([row[place] for row in rows] for place in (0, 1))
-    docs = table(doc_id=pa.array(ids, pa.int64()), text=pa.array(texts, pa.string()), lang=pa.nulls(len(ids), pa.string()))
+    lang = pa.nulls(len(ids), pa.string())
+    docs = table(doc_id=pa.array(ids, pa.int64()), text=pa.array(texts, pa.string()), lang=lang)
     return docs.select("*", *(F.lit("theirs").alias(name) for name in clashing))
 
 

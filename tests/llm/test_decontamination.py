@@ -17,7 +17,8 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(max_automaton_byte
     rng = random.Random(1)
 
     def babble(n_words):
-        return "".join(rng.choice(["a", "A", "b", "ab", "É", "é", "7"]) + rng.choice([" ", ", ", "\n", "_"]) for _ in range(n_words))
+        words = rng.choices(["a", "A", "b", "ab", "É", "é", "7"], k=n_words)
+        return "".join(word + rng.choice([" ", ", ", "\n", "_"]) for word in words)
 
     items = [(number, babble(rng.randint(2, 7))) for number in range(12)]
     items += [items[0], (3, babble(6)), (None, "7 7 7"), (20, None), (21, "?!"), (22, prose(907, 5))]
@@ -30,7 +31,8 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(max_automaton_byte
 
 
 def test_spans_point_into_the_original_text_and_cover_questions_and_answers(spark):
-    quiz = spark.createDataFrame([("q", "Which river is longest?", "The Blue Öre")], "item_id string, asked string, answer string")
+    item = "q", "Which river is longest?", "The Blue Öre"
+    quiz = spark.createDataFrame([item], "item_id string, asked string, answer string")
     text = "😀 née: WHICH river -- is\nlongest?! Not the blue Öres but (the blue Öre)."
     found = find_contamination(documents([(1, text)]), quiz, ["asked", "answer"])
     assert [text[start:end] for start, end in found.first().spans] == ["WHICH river -- is\nlongest", "the blue Öre"]

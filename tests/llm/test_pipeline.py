@@ -25,7 +25,8 @@ def folder(spark, tmp_path_factory):
 def test_every_stage_takes_effect_and_clean_documents_come_through(spark, folder):
     result = decode(corpus_pipeline.run(spark, folder), tokenizer_file(PIECE_MODEL))
     expected = [*((n, prose(n)) for n in range(100)), (202, LEAK.replace("made-up-for-this-test", "[SECRET]"))]
-    assert in_any_order(result.select("doc_id", "decoded", "n_chars")) == in_any_order((*row, len(row[1])) for row in expected)
+    expected = [(doc_id, text, len(text)) for doc_id, text in expected]
+    assert in_any_order(result.select("doc_id", "decoded", "n_chars")) == in_any_order(expected)
 
 
 @pytest.mark.parametrize(("number", "rows_left"), [(0, 5), (1, 7), (2, 11), (3, 11)])

@@ -2,7 +2,7 @@ import math
 import random
 import re
 from collections import Counter
-from itertools import zip_longest
+from itertools import pairwise
 
 import pytest
 
@@ -40,7 +40,7 @@ def test_a_document_on_any_limit_is_kept():
 def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials():
     def ngrams(text):
         tokens = re.findall(r"[.|]+|\w+", text)
-        return [*tokens, *(first if second is None else (first, second) for first, second in zip_longest(tokens, tokens[1:]))]
+        return [*tokens, *pairwise(tokens), tokens[-1]]
 
     texts = ["one two. one", "two one two", "one| two| three|"]
     target, raw = Counter(ngrams(texts[0])), Counter(ngram for text in texts for ngram in ngrams(text))
@@ -58,7 +58,8 @@ def test_clutter_goes_and_untrusted_prose_stays_however_the_ids_are_joined(spark
     docs = documents([(n, prose(n) if n < 240 else clutter(n)) for n in range(300)] + [(None, None)], "trusted")
     trusted = spark.createDataFrame([(None,), (0,), *((n,) for n in range(100))], "doc_id long")
     weights = fit_ngram_weights(mark_trusted(docs, trusted))
-    assert [row.doc_id for row in apply_quality_rules(docs, weights).where("kept").orderBy("doc_id").collect()] == [*range(240)]
+    kept = apply_quality_rules(docs, weights).where("kept")
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(240)]
 
     monkeypatch.setattr(tasks, "MAX_BROADCAST_IDS", 10)
     shuffled = mark_trusted(docs, trusted)

@@ -15,7 +15,10 @@ from tests.llm.brute_force import digest
 
 @pytest.fixture(scope="module")
 def read(medium_tables):
-    return lambda name, *columns: list(zip(*pq.read_table(f"{medium_tables}/{name}.parquet", columns=[*columns]).to_pydict().values()))
+    def rows(name, *columns):
+        return list(zip(*pq.read_table(f"{medium_tables}/{name}.parquet").select(columns).to_pydict().values()))
+
+    return rows
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +52,8 @@ def test_pseudo_likelihood_beats_word_counts_alone(run, texts):
 
 def test_simhash_groups(run, texts):
     fingerprints = {doc: brute_force.simhash(text) for doc, text in texts.items()}
-    expected = [(doc, f"{fingerprints[doc]:016x}", first) for doc, first in brute_force.components(fingerprints).items()]
+    groups = brute_force.components(fingerprints)
+    expected = [(doc, f"{value:016x}", groups[doc]) for doc, value in fingerprints.items()]
     assert run(queries.simhash_groups, "doc_id bigint, fingerprint string, component_id bigint") == expected
 
 
@@ -65,7 +69,8 @@ def test_secret_findings(run, texts):
 def test_url_verdicts(run, read):
     rows = run(queries.url_verdicts, "page_id bigint, host string, path string, rule string, verdict string")
     verdicts = {rule.name: rule.verdict for rule in queries.URL_RULES}
-    for (page, host, path, rule, verdict, _, bound), given in zip(rows, sorted(read("pages", "page_id", "url")), strict=True):
+    urls = sorted(read("pages", "page_id", "url"))
+    for (page, host, path, rule, verdict, _, bound), given in zip(rows, urls, strict=True):
         assert page == given[0] and f"://{host}{path}".lower() in given[1].lower()
         assert verdict == verdicts.get(rule, "block" if bound > 0.5 else "allow")
 
@@ -98,7 +103,8 @@ def test_repeated_passages(run, texts):
     sizes = [len(brute_force.words(text)) for text in texts.values()]
     kept = brute_force.without_repeats(texts.items())
     expected = [(doc, n, n - len(words), digest(" ".join(words))) for doc, n, words in zip(texts, sizes, kept)]
-    assert run(queries.repeated_passages, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string") == expected
+    columns = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string"
+    assert run(queries.repeated_passages, columns) == expected
 
 
 def test_best_segmentations(run, texts):

@@ -90,7 +90,7 @@ def test_benjamini_hochberg_steps_up_and_keeps_ties_together(spark):
 def test_redaction_merges_overlaps_and_leaves_the_rest_alone():
     key = made_up_key(random.Random(5), HEX, 32)
     redactions = {
-        f'😀 token = "x{key}.y" and {key}﻿end': '😀 token = "[SECRET]" and [SECRET]﻿end',
+        f'😀 token = "x{key}.y" and {key}\ufeffend': '😀 token = "[SECRET]" and [SECRET]\ufeffend',
         f"{key}AKIA{'Q' * 16}": "[SECRET]",
         f"é {key}" * 5000: "é [SECRET]" * 5000,
     }

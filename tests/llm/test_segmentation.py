@@ -25,7 +25,8 @@ def best_scores(text, library, scores):
         ids = {start: library.piece_to_id(marked[start:end]) for start in range(max(end - 16, 0), end)}
         ways = {start: scores[piece] for start, piece in ids.items() if piece > 258}
         ways.setdefault(end - 1, sum(scores[3 + byte] for byte in marked[end - 1].encode()))
-        best.append(sorted((before + score for start, score in ways.items() for before in best[start]), reverse=True)[:N_BEST])
+        totals = [before + score for start, score in ways.items() for before in best[start]]
+        best.append(sorted(totals, reverse=True)[:N_BEST])
     return best[-1]
 
 
@@ -64,8 +65,9 @@ def test_a_text_is_segmented_alike_alone_and_among_others(model_file):
 
 def test_decoding_skips_nulls_and_control_pieces(spark, model_file):
     word = SentencePieceProcessor(model_file=model_file).encode("word")
-    rows = spark.createDataFrame([(0, None), (1, []), (2, [1, *word, None, 2]), (3, [3 + 0xC3])], "n int, ids array<int>")
-    assert in_any_order(decode(rows, model_file).drop("ids")) == [(0, ""), (1, ""), (2, "word"), (3, "�")]
+    sequences = [None, [], [1, *word, None, 2], [3 + 0xC3]]
+    rows = spark.createDataFrame(list(enumerate(sequences)), "n int, ids array<int>")
+    assert in_any_order(decode(rows, model_file).drop("ids")) == [(0, ""), (1, ""), (2, "word"), (3, "\ufffd")]
 
 
 def test_empty_tables_and_a_single_best(model_file):

@@ -22,11 +22,11 @@ def test_the_deep_nodes_are_exactly_the_maximal_repeats(seed):
             for start, repeat in enumerate(brute_force.windows(text, length)):
                 occurrences.setdefault(repeat, []).append(((row, start), fenced[start], fenced[start + length + 1]))
     sides = {repeat: list(map(set, zip(*found))) for repeat, found in occurrences.items()}
-    expected = [(len(repeat), sorted(at)) for repeat, (at, left, right) in sides.items() if min(len(left), len(right)) > 1]
+    expected = [(len(repeat), sorted(at)) for repeat, (at, *around) in sides.items() if min(map(len, around)) > 1]
 
     tree = SuffixTree(np.concatenate(texts), np.array(list(map(len, texts))), min_depth=3)
     leaves = list(zip(tree.rows.tolist(), tree.starts.tolist()))
-    nodes = [(depth, *node) for depth, first_leaves, sizes in tree.maximal_repeats() for node in zip(first_leaves, sizes)]
+    nodes = [(depth, *node) for depth, *runs in tree.maximal_repeats() for node in zip(*runs)]
     assert sorted((depth, sorted(leaves[first : first + size])) for depth, first, size in nodes) == sorted(expected)
 
 
@@ -42,14 +42,16 @@ def assert_equals_brute_force(rows, window, **options):
 @pytest.mark.parametrize("window", [3, 12])
 def test_texts_full_of_overlapping_repeats_equal_brute_force(window):
     rng = random.Random(window)
-    rows = [(rng.randrange(60), " ".join(rng.choices("ab" if window > 8 else "abcdefghij", k=rng.randint(0, 150)))) for _ in range(80)]
+    words = "ab" if window > 8 else "abcdefghij"
+    rows = [(rng.randrange(60), " ".join(rng.choices(words, k=rng.randint(0, 150)))) for _ in range(80)]
     assert_equals_brute_force(rows, window)
 
 
 def test_passages_count_from_fifty_words_in_odd_rows_too():
     source = prose(907, 40_000).split()
     rows = [(n, f"{prose(n)} {' '.join(source[-n * 100 :][:n])} end") for n in (49, 50, 51, 300)]
-    rows += [(1, f"{prose(1)} {prose(1)}"), (2, prose(900)), (None, prose(1)), (3, "la " * 700), (4, "la " * 60 + "end")]
+    rows += [(1, f"{prose(1)} {prose(1)}"), (2, prose(900)), (None, prose(1))]
+    rows += [(3, "la " * 700), (4, "la " * 60 + "end")]
     assert_equals_brute_force([*rows, *ODD_ROWS, (910, prose(906)), (910, prose(906))], 50)
 
 

@@ -33,7 +33,7 @@ def test_the_bytes_are_those_of_the_published_format():
 def test_remembering_words_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 500)
     rng, encoder = random.Random(1), tokenizing.TextEncoder(tokenizer_file(name))
-    parts = [*"aesAΣİ9.,'! \n\v\x1c\x85 ̸́ 😀", "'ll", "'re", "<|endoftext|>", " ", "word"]
+    parts = [*"aesAΣİ9.,'! \n\v\x1c\x85\u00a0\u0301\u0338\u2000😀", "'ll", "'re", "<|endoftext|>", " ", "word"]
     library = Tokenizer.from_file(tokenizer_file(name))
     for _ in range(10):
         texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(200)]
@@ -50,12 +50,14 @@ def test_the_files_hold_every_row_in_order(spark, tmp_path):
 
     library = Tokenizer.from_file(path)
     expected = [(doc_id, [*library.encode(text or "", add_special_tokens=False).ids, END]) for doc_id, text in rows]
-    assert in_any_order((row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored) == in_any_order(expected)
+    found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored]
+    assert in_any_order(found) == in_any_order(expected)
     assert [row.doc_id for row in stored] == [*sorted(doc_id for doc_id, _ in rows if doc_id is not None), None, None]
     assert [row.start for row in stored] == np.cumsum([0, *(row.n_tokens for row in stored[:-1])]).tolist()
 
     shards = sorted(Path(folder).glob("tokens-*"))
-    assert len(shards) > 4 and [shard.name for shard in shards] == [row.shard for row in sorted(manifest, key=lambda r: r.start)]
+    assert len(shards) > 4
+    assert [shard.name for shard in shards] == [row.shard for row in sorted(manifest, key=lambda row: row.start)]
     frequencies = np.bincount([token for _, ids in expected for token in ids])
     by_rank = np.frombuffer(shards[0].read_bytes(), "<u4", np.count_nonzero(frequencies), offset=12)
     assert by_rank.tolist() == sorted(np.flatnonzero(frequencies), key=lambda token: (-frequencies[token], token))

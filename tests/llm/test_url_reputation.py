@@ -17,7 +17,8 @@ def pages(urls, *clashing):
 
 def outcomes(spark, **tallies):
     """From ``host=(bad, good)``, with underscores for dots."""
-    rows = [(f"http://{host.replace('_', '.')}/", n < bad) for host, (bad, good) in tallies.items() for n in range(bad + good)]
+    urls = {f"http://{host.replace('_', '.')}/": tally for host, tally in tallies.items()}
+    rows = [(url, page < bad) for url, (bad, good) in urls.items() for page in range(bad + good)]
     return spark.createDataFrame([*rows, (None, True), ("http://unjudged.org/", None)], "url string, bad boolean")
 
 
@@ -71,7 +72,8 @@ def test_the_strength_of_a_known_prior_is_recovered(spark):
 def test_the_bound_is_close_to_the_exact_quantile(spark):
     grid = (np.arange(200_000) + 0.5) / 200_000
     shapes = [(a, b) for a in (0.05, 1.0, 2.5, 20.0, 900.0) for b in (1.0, 3.0, 50.0, 700.0)]
-    bounds = spark.createDataFrame(shapes, "a double, b double").select("*", beta_lower_bound(F.col("a"), F.col("b"), 0.95))
+    parameters = spark.createDataFrame(shapes, "a double, b double")
+    bounds = parameters.select("*", beta_lower_bound(F.col("a"), F.col("b"), 0.95))
     for a, b, bound in bounds.collect():
         log_density = (a - 1) * np.log(grid) + (b - 1) * np.log1p(-grid)
         cumulative = np.cumsum(np.exp(log_density - log_density.max()))
