@@ -15,7 +15,8 @@ from skyledger.llm.queries import PIECE_MODEL, good_documents, read_table, token
 from skyledger.llm.secret_scan import redact_secrets
 from skyledger.llm.segmentation import segment
 from skyledger.llm.simhash import drop_near_duplicates
-from skyledger.llm.tasks import mark_trusted, stage_and_release
+from skyledger.llm.tasks import mark_trusted
+from skyledger.storage.scratch import scratch_folder, scratch_scope
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -64,8 +65,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put ``documents`` through all stages. Each result is written to shared storage as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage_and_release(apply(spark, docs, sf_dir))
+    """Put ``documents`` through all stages. Each result is written to shared storage as Parquet and read again.
+
+    A result is given up once the next is complete, so at most two copies of the corpus are in scratch space.
+    """
+    docs, spent = read_table(spark, sf_dir, "documents"), None
+    for name, apply in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            result = apply(spark, docs, sf_dir)
+            result.write.parquet(folder.path, mode="append")
+        if spent:
+            spent.remove()
+        docs, spent = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
