@@ -86,8 +86,8 @@ def blend(facts: DataFrame, peer: DataFrame, cities: DataFrame, min_shared_days:
 
     # The facts from before and after the peer's time have no partner, so they skip the shuffle.
     may_match = _during(peer)
-    paired = usable(facts.where(may_match), "stored").join(usable(current_publications(peer), "peer"), list(KEY), "full")
-    paired = stage(paired)
+    published = usable(current_publications(peer), "peer")
+    paired = stage(usable(facts.where(may_match), "stored").join(published, list(KEY), "full"))
     offsets = paired.groupBy("city_id").agg(F.struct(*(median_gap(m.name) for m in TEMPERATURES)).alias("offset"))
     days = stack([paired.join(offsets, "city_id"), usable(facts.where(~may_match.eqNullSafe(True)), "stored")])
 

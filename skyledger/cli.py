@@ -164,7 +164,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     def fetching(run: Callable) -> argparse.ArgumentParser:
         options = job(run, cities="required")
-        options.add_argument("--lag-days", type=int, help=f"until a date is settled; default: {ARCHIVE_LAG_DAYS.default}")
+        lag = f"until a date is settled; default: {ARCHIVE_LAG_DAYS.default}"
+        options.add_argument("--lag-days", type=int, help=lag)
         options.add_argument("--no-export", dest="export", action="store_false", help="skip the CSV snapshot")
         options.add_argument("--fetch-tasks", type=int, default=LiveArchive.tasks, help="tasks that fetch at once")
         source = options.add_mutually_exclusive_group(required=True)

@@ -147,7 +147,8 @@ def profile(
     sums = {"row_count": "count(*)"} | {c.name: f"count_if({c.count_rows})" for c in checks if c.count_rows}
     finest = sorted({name for check in checks for name in check.count_distinct})
     if finest:
-        rows = rows.groupBy(*dict.fromkeys([*by, *finest])).agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
+        groups = rows.groupBy(*dict.fromkeys([*by, *finest]))
+        rows = groups.agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
         sums = {name: f"sum({name})" for name in sums}
     for check in (check for check in checks if check.count_distinct):
         columns = sorted(check.count_distinct)

@@ -20,7 +20,8 @@ def _decoded_bytes(value: Column, kind: T.DataType) -> Column:
         varying = [field for field in kind if field.dataType.typeName() in ("string", "binary", "array", "struct")]
         return sum((_decoded_bytes(value[field.name], field.dataType) for field in varying), F.lit(8 + 8 * len(kind)))
     if isinstance(kind, T.ArrayType):
-        content = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _decoded_bytes(item, kind.elementType))
+        sizes = F.transform(value, lambda item: _decoded_bytes(item, kind.elementType))
+        content = F.aggregate(sizes, F.lit(0).cast("long"), lambda so_far, size: so_far + size)
         return 8 + F.zeroifnull(content)
     return 8 + F.zeroifnull(F.octet_length(value)) if isinstance(kind, (T.StringType, T.BinaryType)) else F.lit(8)
 

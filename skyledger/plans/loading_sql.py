@@ -85,12 +85,14 @@ served AS (
     SELECT * FROM dated
     QUALIFY rank() OVER (PARTITION BY city_id, observed_date ORDER BY landed_at DESC, landing_id DESC) = 1),
 batches AS (
-    SELECT * FROM served JOIN ({BACKFILL_REQUESTS}) USING (city_id) WHERE observed_date BETWEEN start_date AND end_date),
+    SELECT * FROM served JOIN ({BACKFILL_REQUESTS}) USING (city_id)
+    WHERE observed_date BETWEEN start_date AND end_date),
 sound AS (SELECT city_id, start_date FROM batches GROUP BY ALL HAVING {UNIQUE_KEYS} AND NOT bool_or({BAD_VALUES})),
 accepted AS (SELECT * FROM batches SEMI JOIN sound USING (city_id, start_date)),
 {merged("start_date", new="start_date", name="request_start")}
 SELECT merged.* EXCLUDE (request_start),
-       CASE WHEN request_start IS NULL THEN 'kept' WHEN old.city_id IS NULL THEN 'filled' ELSE 'replaced' END AS outcome,
+       CASE WHEN request_start IS NULL THEN 'kept' WHEN old.city_id IS NULL THEN 'filled'
+            ELSE 'replaced' END AS outcome,
        request_start
 FROM merged LEFT JOIN fact_daily_weather old USING (city_id, observed_date)
 """

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import real_date
 from skyledger.operators import payloads
 from skyledger.operators.joins import lookup
-from skyledger.operators.keyed import empty
-from skyledger.schema import CITY, DATE, KEY, LANDING_ORDER, STRING, Measure, record
+from skyledger.operators.keyed import conform, empty
+from skyledger.schema import CITY, DATE, KEY, LANDING_ORDER, LONG, STRING, TIMESTAMP, Measure, record, values
 from skyledger.sources.archive import Archive
 from skyledger.storage.scratch import stage
 
@@ -53,9 +53,10 @@ class LandedWindows:
 
     def serve(self, requests: DataFrame, measures: Sequence[Measure]) -> Served:
         day = F.explode(F.sequence("start_date", "end_date").cast("array<string>")).alias("observed_date")
-        values = [(F.col(m.name) if m.name in self.landed.columns else F.lit(None)).cast("double").alias(m.name) for m in measures]
+        layout = record(record(city_id=STRING, observed_date=STRING), values(measures))
+        landed = conform(self.landed, record(layout, landed_at=TIMESTAMP, landing_id=LONG))
         recency = F.rank().over(Window.partitionBy(*KEY).orderBy(*map(F.desc, LANDING_ORDER)))
-        wanted = lookup(self.landed.select(*KEY, *LANDING_ORDER, *values), requests.select(*WINDOW_KEY, day), KEY)
+        wanted = lookup(landed, requests.select(*WINDOW_KEY, day), KEY)
         newest = wanted.withColumn("recency", recency).where("recency = 1")
         nothing = empty(requests.sparkSession, record(city_id=STRING, start_date=DATE, failure=STRING))
         return Served(lookup(newest, requests, WINDOW_KEY), nothing)

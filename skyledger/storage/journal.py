@@ -60,11 +60,12 @@ class Journal:
 
     def _publish(self, entry: Location) -> None:
         kept = Location(self._spark, f"{self._superseded}/{entry.path.rpartition('/')[2]}/{self._name}")
-        for name in json.loads((entry / _READY).read_text()):
-            source, target = self._folder / name, kept / name
-            if source.exists() and not target.exists():
-                source.move_to(target)
+        # If the new files went in as a whole folder, they are not to be taken for what they replaced.
         if (entry / "files").exists():
+            for name in json.loads((entry / _READY).read_text()):
+                source, target = self._folder / name, kept / name
+                if source.exists() and not target.exists():
+                    source.move_to(target)
             _move_into(entry / "files", self._folder)
         (entry / _READY).move_to(entry / _PUBLISHED)
 

@@ -132,12 +132,13 @@ class Table:
         return self._scan(touched).where(time.between(decode(F.lit(first)), decode(F.lit(last)))) if touched else None
 
     def _files_holding(self, rows: DataFrame, columns: Sequence[str]) -> list[str]:
-        """The relative paths of the files with a row that equals one of ``rows`` in ``columns``, which alone are read."""
+        """The relative paths of the files with a row that equals one of ``rows`` in ``columns``."""
         nearby = self._near(rows)
         if nearby is None:
             return []
         file = F.substring_index("_metadata.file_path", "/", -2 if self.time_column else -1).alias("_file")
-        return _matching(nearby.select(*columns, file), rows, columns, "left_semi").agg(F.collect_set("_file")).first()[0]
+        holders = _matching(nearby.select(*columns, file), rows, columns, "left_semi")
+        return holders.agg(F.collect_set("_file")).first()[0]
 
     def _merged(self, stored: DataFrame, rows: DataFrame, newest_by: Sequence[str]) -> DataFrame:
         """One range shuffle both finds each key's winner and lays the files out by period and key."""

@@ -106,7 +106,8 @@ class Warehouse:
         own = (self.facts, self.cities, self.run_log, self.gold_monthly, self.gold_summary)
         tables = {table.path.rpartition("/")[2]: table.read() for table in own} | kept_elsewhere
         return stack(
-            rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
+            rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+            for name, rows in tables.items()
         )
 
     def checkpoint_folder(self, stream: str) -> str:

@@ -50,11 +50,13 @@ def _window_start(name: str) -> Column:
 
 def watch_outages(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Count attempts and failures per five minutes, and flag the windows in which most attempts failed."""
-    seen, status, window = seen_attempts(warehouse, "outages"), F.col("http_status"), F.window("received_at", "5 minutes")
+    seen = seen_attempts(warehouse, "outages")
+    status, window = F.col("http_status"), F.window("received_at", "5 minutes")
 
     def recount(batch: DataFrame, number: int) -> None:
         touched = stage(record_attempts(seen, batch, number).select(window).distinct())
-        nearby = seen.read_periods_of(touched.select(F.explode(F.array("window.start", "window.end")).alias("received_at")))
+        limits = F.explode(F.array("window.start", "window.end")).alias("received_at")
+        nearby = seen.read_periods_of(touched.select(limits))
         counts = nearby.groupBy(window).agg(
             F.count("*").alias("attempts"),
             F.count_if(~status.eqNullSafe(200)).alias("failures"),

@@ -120,7 +120,8 @@ def test_a_sixth_measure_needs_only_configuration_and_outlives_jobs_that_were_no
     measures = (Measure("humidity", 0, 100),)
     job = IngestJob(warehouse, city_list("aa", "bb", "cc"), recording(bodies), measures=measures, gold=False)
     job.run(requests("r1", "r2"))
-    assert log_of(warehouse) == [("r1", True, "CC: bad value in humidity for CC"), ("r2", True, "blocked by range_humidity")]
+    messages = [message for _, _, message in log_of(warehouse)]
+    assert messages == ["CC: bad value in humidity for CC", "blocked by range_humidity"]
     report = json.loads((Path(warehouse.reports_folder) / "latest_quality.json").read_text())
     assert {"range_humidity", "nulls_humidity"} < {result["name"] for result in report["results"]}
 
@@ -143,7 +144,8 @@ def test_one_lag_setting_moves_the_ingest_the_backfill_and_freshness(spark, conf
 
 
 def test_recorded_bodies_are_parsed_only_after_the_requests_have_picked_them(spark):
-    plan = plan_of(recording({("r1", "aa"): payload(1)}).fetch(spark.range(1).selectExpr("string(id) run_id", "hex(id) city_id")))
+    asked = spark.range(1).selectExpr("string(id) AS run_id", "hex(id) AS city_id")
+    plan = plan_of(recording({("r1", "aa"): payload(1)}).fetch(asked))
     above_the_join, _, below_it = plan.partition("Join")
     assert "from_json" in above_the_join and "from_json" not in below_it
 

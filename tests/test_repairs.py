@@ -38,7 +38,8 @@ def test_each_gap_is_asked_for_and_judged_alone(spark, warehouse):
             raise TimeoutError
         return answers[start].encode()
 
-    job = BackfillJob(warehouse, city_list("aa"), ArchiveWindows(LiveArchive("", tasks=1, get=get, sleep=lambda _: None)))
+    archive = LiveArchive("", tasks=1, get=get, sleep=lambda _: None)
+    job = BackfillJob(warehouse, city_list("aa"), ArchiveWindows(archive))
     assert job.close_gaps(march(126)) == 2
     assert rows_of(warehouse.backfill_log.read(), "start_date", "end_date", "rows_loaded", "message") == [
         (march(2), march(4), 3, "ok"),

@@ -60,7 +60,8 @@ def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
     many_rows = stage(spark.range(3_000_000).selectExpr("id div 100000 AS key"))
     wide_rows = stage(spark.range(30).selectExpr("id AS key", "array_repeat(repeat('x', 1000), 1000) AS series"))
     assert max(map(staged_bytes, (many_rows, wide_rows))) < 1 << 20
-    assert "Broadcast" not in plan_of(lookup(rows, wide_rows, ["key"])) + plan_of(balanced_join(rows, many_rows, ["key"]))
+    assert "Broadcast" not in plan_of(lookup(rows, wide_rows, ["key"]))
+    assert "Broadcast" not in plan_of(balanced_join(rows, many_rows, ["key"]))
 
 
 def test_predecessors_carry_across_the_chunks_of_a_hot_key(skewed):

@@ -55,14 +55,17 @@ def test_new_keys_on_a_stored_date_rewrite_nothing_and_a_correction_only_its_own
     assert rows_of(warehouse.facts.read(), "city_id", WIND) == [("aa", 22.0), ("bb", 22.0), ("cc", 3.0), ("dd", 22.0)]
 
 
-@pytest.mark.parametrize("write", ["upsert", "replace"])
-def test_a_write_that_stops_after_any_move_is_finished_by_the_next(spark, tmp_path, monkeypatch, write):
+@pytest.mark.parametrize(
+    ("write", "is_new", "all_moves"), [("upsert", False, 6), ("replace", False, 4), ("replace", True, 3)]
+)
+def test_a_write_that_stops_after_any_move_is_finished_later(spark, tmp_path, monkeypatch, write, is_new, all_moves):
     old, new = facts(fact(day=1), fact(day=40)), facts(fact(day=1, **{WIND: 3.0}), fact(day=40, **{WIND: 4.0}))
     move = Location.move_to
     # The first move commits the change.
-    for moves in range(1, 4 if write == "replace" else 6):
+    for moves in range(1, all_moves):
         table, allowed = Warehouse(spark, str(tmp_path / str(moves))).facts, iter(range(moves))
-        table.replace(old)
+        if not is_new:
+            table.replace(old)
         with monkeypatch.context() as patch, pytest.raises(StopIteration):
             patch.setattr(Location, "move_to", lambda source, target: (next(allowed), move(source, target)))
             getattr(table, write)(new)

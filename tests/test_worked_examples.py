@@ -38,7 +38,8 @@ def close(*rows):
 
 def test_warmest_cities_tie_after_rounding_and_put_nulls_last(answer):
     means = {"a": 9.995, "B": 10.004, "c": 10.005, "0": None, "unlisted": 50.0}
-    facts, cities = [mean(name, 1, value) for name, value in means.items()], list(map(city, ["a", "B", "c", "0", "idle"]))
+    facts = [mean(name, 1, value) for name, value in means.items()]
+    cities = list(map(city, ["a", "B", "c", "0", "idle"]))
     ranking = answer(gold.warmest_cities, "position", "city_id", "avg_temp_mean", facts=facts, dim_city=cities)
     assert ranking == [(1, "c", 10.01), (2, "B", 10.0), (3, "a", 10.0), (4, "0", None)]
 
@@ -71,13 +72,15 @@ def test_an_anomaly_needs_twenty_recent_differing_values_and_more_than_three_dev
     cases = {"far": (usual, 30, 13.1), "on the limit": (usual, 30, 13.0), "late": (usual, 32, 40.0)}
     cases["constant"] = ([10.0] * 21, 30, 40.0)
     facts = [mean(name, *day) for name, (past, *last) in cases.items() for day in (*enumerate(past), last)]
-    assert answer(diagnostics.history_anomalies, facts=facts) == close(("far", march(30), MEAN, 13.1, 21, 10.0, 1.0, 3.1))
+    anomalies = answer(diagnostics.history_anomalies, facts=facts)
+    assert anomalies == close(("far", march(30), MEAN, 13.1, 21, 10.0, 1.0, 3.1))
 
 
 def test_the_best_shift_is_the_smallest_and_then_the_negative_one(answer):
     series = {"late": lambda day: day, "alternating": lambda day: day % 2, "short": lambda day: day}
     facts = [mean(name, day, float(f(day))) for name, f in series.items() for day in range(1, 16 - (name == "short"))]
-    peer = [mean(name, day, float(f(day - 1)), published_at=NOON) for name, f in series.items() for day in range(-3, 20)]
+    days = range(-4, 19)
+    peer = [mean(name, day + 1, float(f(day)), published_at=NOON) for name, f in series.items() for day in days]
     assert answer(diagnostics.date_misalignment, facts=facts, peer_weather=peer) == [
         ("alternating", march(1), -1, 0.0, 1.0),
         ("late", march(1), 1, 0.0, 1.0),
@@ -96,7 +99,8 @@ def test_bias_uses_only_the_last_publication_and_plausible_pairs(answer):
 def test_a_landing_halfway_to_another_unit_is_no_suspect(answer):
     # Normals of 10 °C and 36 km/h are 50 °F and 10 m/s.
     facts = [mean("aa", 1, 10.0, **{WIND: 36.0}), mean("aa", 2, 99.0, **{WIND: None})]
-    landed = [landed_row(1, **{MEAN: 30.0, WIND: 22.9}), landed_row(2, **{MEAN: 30.1, WIND: None}), landed_row(3, day=40)]
+    landed = [landed_row(1, **{MEAN: 30.0, WIND: 22.9}), landed_row(2, **{MEAN: 30.1, WIND: None})]
+    landed.append(landed_row(3, day=40))
     suspects = answer(landing_zone.unit_change_suspects, "landing_id", "measure", "suspect", facts=facts, landed=landed)
     assert suspects == [(1, MEAN, False), (1, WIND, True), (2, MEAN, True)]
 
