@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import as_bytes, offsets_of, slice_bounds
-from skyledger.llm.columns import ascii_lower, with_fields
+from skyledger.llm.columns import ascii_lower, unpacked, with_fields
 from skyledger.llm.tasks import share
+from skyledger.operators.joins import lookup
+from skyledger.operators.keyed import stack
 from skyledger.storage.scratch import stage
 
 WINDOW_WORDS = 10
@@ -91,7 +93,8 @@ def _scan(automaton: ahocorasick.Automaton, text: bytes, spans: list[dict], item
     return len(words), int(hit.sum()), merged, sorted(set(item_ids).union(*{ids for _, (_, ids) in matches}))
 
 
-def _findings(windows: DataFrame, spans: Column, item_ids: Column) -> Column:
+def _findings(windows: DataFrame, text: Column | str, spans: Column | None = None, ids: Column | None = None) -> Column:
+    """The findings of one automaton over ``windows``, merged with the ``spans`` and item ``ids`` of any others."""
     shared = share(windows.sparkSession, windows.toArrow())
 
     @F.arrow_udf(_FINDINGS)
@@ -102,7 +105,23 @@ def _findings(windows: DataFrame, spans: Column, item_ids: Column) -> Column:
                 rows = zip(as_bytes(texts[start:end].fill_null("")), *(c[start:end].to_pylist() for c in earlier))
                 yield pa.array([_scan(automaton, *row) for row in rows], _FINDINGS_TYPE)
 
-    return scan_texts("text", spans, item_ids)
+    earlier = (F.lit(spans).cast(_SPANS), F.lit(ids).cast("array<string>"))
+    return scan_texts(text, *(F.coalesce(found, F.array()) for found in earlier))
+
+
+def _in_several_passes(docs: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
+    """One scan for each part of the windows. All but the last write only their hits, once for each distinct text."""
+    digest = F.sha2("text", 256).alias("digest")
+
+    def hits(windows: DataFrame) -> DataFrame:
+        found = with_fields(docs.select("text"), _findings(windows, "text")).where("n_hit > 0")
+        return stage(found.select(digest, "spans", "item_ids").distinct())
+
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+    earlier = stack(map(hits, parts[:-1])).groupBy("digest").agg(*gathered)
+    marked = lookup(docs.select(digest, F.struct("*").alias("document")), earlier, ["digest"], "left")
+    last = _findings(parts[-1], F.col("document")["text"], F.col("spans"), F.col("item_ids"))
+    return unpacked(with_fields(marked.drop("digest"), last), "document")
 
 
 def find_contamination(
@@ -128,9 +147,6 @@ def find_contamination(
     size = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))).first()[0] or 1
     passes = math.ceil(size / max_automaton_bytes)
     part = F.pmod(F.xxhash64("window", "item_id"), F.lit(passes))
-
-    nothing = F.array().cast(_SPANS), F.array().cast("array<string>")
-    found = with_fields(docs, _findings(windows.where(part == 0), *nothing))
-    for number in range(1, passes):
-        found = with_fields(stage(found), _findings(windows.where(part == number), F.col("spans"), F.col("item_ids")))
-    return found
+    if passes > 1:
+        return _in_several_passes(docs, [windows.where(part == number) for number in range(passes)])
+    return with_fields(docs, _findings(windows, "text"))

@@ -3,6 +3,8 @@
 Two multinomials over hashed unigrams and bigrams are counted, one on trusted text and one on the whole raw corpus
 (Xie et al., NeurIPS 2023). A document's score is the mean log-likelihood ratio of its n-grams. Every document is
 held against one threshold, so the verdicts depend on neither sampling nor partitioning. Only counts are shuffled.
+
+Copies count in both multinomials, so a text that floods the corpus without being trusted scores low.
 """
 
 import math

@@ -13,7 +13,7 @@ from skyledger.llm.batches import SLICE_BYTES, text_slices
 from skyledger.session import ship_library
 from skyledger.storage.scratch import stage
 
-MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_IDS = 1_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

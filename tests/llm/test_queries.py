@@ -2,13 +2,15 @@
 
 import zlib
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from skyledger.llm import queries
+from skyledger.llm import queries, queries_sql
+from tests.comparison import assert_same_table
 from tests.llm import brute_force
 from tests.llm.brute_force import digest
 
@@ -36,6 +38,15 @@ def run(spark, medium_tables):
     return rows
 
 
+@pytest.mark.parametrize("name", ["benchmark_contamination", "repeated_passages"])
+def test_a_query_matches_its_sql(spark, small_tables, name):
+    database = duckdb.connect()
+    for table in ("documents", "benchmark"):
+        database.read_parquet(f"{small_tables}/{table}.parquet").create(table)
+    expected = database.sql(getattr(queries_sql, name.upper())).to_arrow_table()
+    assert_same_table(getattr(queries, name)(spark, small_tables).toArrow(), expected)
+
+
 def test_benchmark_contamination(run, read, texts):
     columns = "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
     found = brute_force.contamination(texts.values(), read("benchmark", "item_id", "text"))
