@@ -22,7 +22,7 @@ from skyledger.jobs.restore import export_facts, restore_lost_facts
 from skyledger.operators import payloads
 from skyledger.operators.checks import REAL_DATES, Check, profile, standard_checks
 from skyledger.operators.cities import configured_cities
-from skyledger.operators.joins import lookup, spread
+from skyledger.operators.joins import lookup
 from skyledger.operators.keyed import conform, latest
 from skyledger.operators.outcomes import MESSAGE_LIMIT, run_outcomes, source_failures
 from skyledger.operators.requests import build_requests, runnable, with_window
@@ -37,7 +37,6 @@ log = logging.getLogger(__name__)
 # The folders of one window sort by start, so a replay prefers the later run too. Not every run id can name a
 # folder, so its digest does.
 _PER_RUN = ("landing", "started", "run")
-_SUCCEEDED = "status = 'succeeded'"
 
 
 class RunFailed(RuntimeError):
@@ -144,20 +143,21 @@ class IngestJob:
 
         answers = self._fetch(runs, cities)
         rows = self._land(answers, runs)
-        outcomes = self._judge(rows, answers, runs.withColumn("expected_cities", F.lit(cities.count())))
-        if outcomes.where(_SUCCEEDED).isEmpty():
+        outcomes = self._judge(rows, answers, runs)
+        accepted = outcomes.where("status = 'succeeded'").select(*RUN_ORDER)
+        if accepted.isEmpty():
             return outcomes, None
-        accepted = lookup(rows, outcomes, ["run_id"]).where(_SUCCEEDED).select(*rows.columns, "started_at")
-        winners = latest(accepted, KEY, RUN_ORDER).withColumn("loaded_at", F.current_timestamp())
+        winners = latest(rows.join(accepted, "run_id"), KEY, RUN_ORDER).withColumn("loaded_at", F.current_timestamp())
         return outcomes, self.warehouse.facts.upsert(winners, newest_by=RUN_ORDER)
 
     def _fetch(self, runs: DataFrame, cities: DataFrame) -> DataFrame:
-        """Decoded answers to all requests. Answers are kept, and a resumed run does not ask again."""
+        """Decoded answers to all requests. Each is kept with its city, and a resumed run does not ask for it again."""
         kept, measures = self.warehouse.payloads, self.warehouse.measures
         kept.recover()
-        key, requests = list(kept.key), stage(build_requests(runs, cities, measures))
-        kept.append(self.archive.fetch(requests.join(kept.read_periods_of(runs), key, "left_anti")))
-        answers = requests.join(spread(kept.read_periods_of(runs).select(*key, "payload"), key), key)
+        known = kept.read_periods_of(runs)
+        unanswered = build_requests(runs, cities, measures).join(known, list(kept.key), "left_anti")
+        kept.append(self.archive.fetch(unanswered), rebalance=False)
+        answers = kept.read_periods_of(runs).join(runs, list(RUN_ORDER))
         decoded = payloads.decode(answers, measures=measures, validated=True)
         failure = payloads.failure_message().alias("failure")
         return stage(decoded.select("run_id", *_PER_RUN, "entry_no", *CITY.names, "days", failure))
@@ -169,12 +169,12 @@ class IngestJob:
         # Windows are pairs of calendar days that somebody asked for in this call. Only their folders are listed.
         windows = runnable(runs).agg(F.collect_set("landing")).first()[0]
         landed = read_landings(self.warehouse.spark, folder, _PER_RUN, windows, measures)
-        return stage(lookup(landed, runs, _PER_RUN).select("run_id", *observation(measures).names))
+        return stage(landed.join(runs, list(_PER_RUN)).select("run_id", *observation(measures).names))
 
     def _judge(self, rows: DataFrame, answers: DataFrame, runs: DataFrame) -> DataFrame:
         checks = self.checks or standard_checks(self.warehouse.measures)
-        counts = profile(rows, ["run_id"], (*checks, REAL_DATES), batches=runs)
-        outcomes = stage(run_outcomes(counts.join(source_failures(answers), "run_id", "left"), checks))
+        batches = runs.join(source_failures(answers).hint("merge"), "run_id", "left")
+        outcomes = stage(run_outcomes(profile(rows, ["run_id"], (*checks, REAL_DATES), batches), checks))
         write_latest_quality(self.warehouse, runnable(outcomes), "run_id", checks)
         return outcomes
 

@@ -9,7 +9,7 @@ from skyledger.jobs.gold import refresh_gold
 from skyledger.operators.checks import KEY_CONSTRAINTS, Check, load_gate, profile, results, row_check
 from skyledger.operators.cities import configured_cities
 from skyledger.operators.gate import apply_gate
-from skyledger.operators.keyed import conform, latest
+from skyledger.operators.keyed import conform, latest, stack
 from skyledger.schema import CITY, KEY, LANDING_ORDER, STRING, observation, record, values
 from skyledger.sources.landing import parse_lines
 from skyledger.storage.scratch import stage
@@ -26,8 +26,9 @@ def load_cities(warehouse: Warehouse, config: DataFrame) -> DataFrame:
     """Merge the city list into the dimension, if that changes anything, and return one row per listed city."""
     cities = stage(configured_cities(config))
     warehouse.cities.recover()
-    if not cities.join(warehouse.cities.read(), CITY.names, "left_anti").isEmpty():
-        warehouse.cities.upsert(cities)
+    stored = warehouse.cities.read()
+    if not cities.join(stored, CITY.names, "left_anti").isEmpty():
+        warehouse.cities.replace(stack([cities, stored.join(cities, "city_id", "left_anti")]))
     return cities
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup
-from skyledger.operators.keyed import latest, stack, with_real_dates
-from skyledger.schema import KEY, LANDING_ORDER, OBSERVATION
+from skyledger.operators.keyed import conform, latest, stack, with_real_dates
+from skyledger.schema import KEY, LANDING_ORDER
 from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
 
@@ -37,7 +37,7 @@ def withdraw_landings(
     won = lookup(warehouse.facts.read().select(*KEY, "landing_id").dropna(), withdrawn, ["landing_id"], "left_semi")
     vacated = stage(won.withColumnRenamed("landing_id", "withdrawn_landing_id"))
 
-    contenders = lookup(with_real_dates(landed).select(*OBSERVATION.names, *LANDING_ORDER), vacated, KEY, "left_semi")
+    contenders = lookup(conform(with_real_dates(landed), warehouse.facts.schema), vacated, KEY, "left_semi")
     loadable = lookup(contenders, remaining, ["landing_id"], "left_semi").withColumn("loaded_at", F.current_timestamp())
     earlier = before.drop(*LANDING_ORDER).join(vacated, list(KEY), "left_semi")
     successors = stage(latest(stack([loadable, earlier]), KEY, LANDING_ORDER))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import real_date_sql, utc_text
 from skyledger.functions.text import names_where
-from skyledger.operators.keyed import stack
 from skyledger.schema import KEY, MEASURES, TEMP_MAX, TEMP_MIN, Measure
 
 # The share of a batch that a measure may leave null without a warning.
@@ -156,7 +155,7 @@ def profile(
     counters = list(sums)
     counts = rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
     if batches is not None:
-        counts = batches.join(counts, list(by), "left")
+        counts = batches.join(counts.hint("merge"), list(by), "left")
     if "expected_cities" not in counts.columns:
         counts = counts.withColumn("expected_cities", F.lit(None).cast("long"))
     return counts.fillna(0, counters)

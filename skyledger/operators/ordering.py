@@ -19,27 +19,33 @@ _PARTITION_ROWS = 1 << 33
 _CHUNK_ROWS = 4096
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[Column | str], weight: Column) -> DataFrame:
-    """Add ``_slice``, the row's ``_place`` in it from 0, and the ``_offset`` weight of earlier slices."""
+def _sorted_slices(rows: DataFrame, order: Sequence[Column | str], weight: Column) -> tuple[DataFrame, int]:
+    """The rows with their ``_slice``, ``_place`` in it and ``_offset`` weight of earlier slices, and all weight."""
     marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % _PARTITION_ROWS}
     sliced = stage(rows.orderBy(*order).withColumns(marks))
     # One number per shuffle partition is collected.
     totals = dict(sliced.groupBy("_slice").agg(F.sum(weight)).collect())
     offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
-    return sliced.withColumn("_offset", F.expr(f"array({', '.join(f'{n}L' for n in offsets)})[_slice]"))
+    offset = F.expr(f"array({', '.join(f'{n}L' for n in offsets)})[_slice]")
+    return sliced.withColumn("_offset", offset), sum(totals.values())
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Put each row's ``position`` in ``order``, from 1 and without gaps, before its columns."""
     position = F.col("_offset") + F.col("_place") + 1
-    return _sorted_slices(rows, order, F.lit(1)).select(position.alias("position"), *rows.columns)
+    return _sorted_slices(rows, order, F.lit(1))[0].select(position.alias("position"), *rows.columns)
+
+
+def counted_off(groups: DataFrame, order: Sequence[Column | str], size: str = "count") -> tuple[DataFrame, int]:
+    """``with_rows_before``, and the summed ``size`` of all groups."""
+    within_slice = F.sum(size).over(Window.partitionBy("_slice").orderBy("_place")) - F.col(size)
+    sliced, total = _sorted_slices(groups, order, F.col(size))
+    return sliced.select(*groups.columns, (F.col("_offset") + within_slice).alias("rows_before")), total
 
 
 def with_rows_before(groups: DataFrame, order: Sequence[Column | str], size: str = "count") -> DataFrame:
     """Add ``rows_before``: the summed ``size`` of all groups that come earlier in ``order``."""
-    within_slice = F.sum(size).over(Window.partitionBy("_slice").orderBy("_place")) - F.col(size)
-    sliced = _sorted_slices(groups, order, F.col(size))
-    return sliced.select(*groups.columns, (F.col("_offset") + within_slice).alias("rows_before"))
+    return counted_off(groups, order, size)[0]
 
 
 def exact_percentiles(

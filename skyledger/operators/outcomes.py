@@ -14,12 +14,16 @@ _FAILURES_PER_MESSAGE = MESSAGE_LIMIT // 20 + 1
 
 
 def source_failures(answers: DataFrame) -> DataFrame:
-    """Per run with any: the number of ``failed_cities``, and their ``failures`` in the order of the list."""
+    """Per run: how many cities were asked (``expected_cities``) and failed, and their ``failures`` in list order."""
+    tallies = answers.groupBy("run_id").agg(
+        F.count("*").alias("expected_cities"), F.count("failure").alias("failed_cities")
+    )
     failed = answers.where("failure IS NOT NULL").select("run_id", "entry_no", "failure")
     in_order = F.sort_array(F.collect_list(F.struct("entry_no", "failure")))["failure"]
     shown = first_rows(failed, ["run_id"], ["entry_no"], _FAILURES_PER_MESSAGE)
     messages = shown.groupBy("run_id").agg(F.array_join(in_order, "; ").alias("failures"))
-    return failed.groupBy("run_id").agg(F.count("*").alias("failed_cities")).join(messages, "run_id")
+    # Both sides are partitioned by run already, so merging them moves nothing.
+    return tallies.join(messages.hint("merge"), "run_id", "left")
 
 
 def run_outcomes(runs: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:

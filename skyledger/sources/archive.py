@@ -40,7 +40,7 @@ class RecordedArchive:
 
     def outcomes(self) -> DataFrame:
         """What retrying came to for every recorded request: its first good answer, or its last error."""
-        return self._retried(spread(self._attempts(), REQUEST_KEY), list(REQUEST_KEY))
+        return self._retried(self._attempts(), list(REQUEST_KEY))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         asked = spread(requests, REQUEST_KEY).join(self._attempts().hint("merge"), list(REQUEST_KEY), "left")

@@ -10,7 +10,7 @@ from skyledger.functions.documents import once
 from skyledger.functions.text import csv_fields, is_csv_number
 from skyledger.operators.joins import lookup
 from skyledger.operators.keyed import conform, latest
-from skyledger.operators.ordering import with_rows_before
+from skyledger.operators.ordering import counted_off, with_rows_before
 from skyledger.schema import KEY, LONG, MEASURES, TEXT_LINE, Measure, observation, record
 from skyledger.storage.files import Location
 from skyledger.storage.journal import EVERYTHING, Journal
@@ -37,9 +37,7 @@ def write_export(
     Spark's sampled range boundaries, and ``loaded_at`` is left out: equal facts give equal file contents.
     """
     rows = facts.select(*observation(measures).names)
-    cities = with_rows_before(rows.groupBy("city_id").count(), ["city_id"])
-    last_city = cities.orderBy(F.desc("rows_before")).first()
-    total = last_city.rows_before + last_city["count"] if last_city else 0
+    cities, total = counted_off(rows.groupBy("city_id").count(), ["city_id"])
     writer = rows.write
     if total:
         rows_per_file = max(min_rows_per_file, total // MAX_FILES + 1)

@@ -71,9 +71,10 @@ class Table:
         self.recover()
         self._commit(self._laid_out(rows), EVERYTHING)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add ``rows``. Large ones that are evenly spread already need no ``rebalance``, and so no shuffle."""
         self.recover()
-        self._commit(self._laid_out(rows))
+        self._commit(self._laid_out(rows, rebalance))
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. ``rows`` must not repeat a key."""
@@ -153,12 +154,11 @@ class Table:
         day = utc_date(self.time_column) if is_timestamp else F.col(self.time_column)
         return day if self.grain == "day" else F.trunc(day, self.grain)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Rebalancing merges small periods into one task and splits a large one over many."""
-        rows = conform(rows, self.schema)
-        if not self.time_column:
-            return rows.hint("rebalance")
-        return rows.withColumn(self._partition, self._period()).hint("rebalance", self._partition)
+        period = {self._partition: self._period()} if self.time_column else {}
+        rows = conform(rows, self.schema).withColumns(period)
+        return rows.hint("rebalance", *period) if rebalance else rows
 
     def _commit(self, laid_out: DataFrame, replaced: Sequence[str] = ()) -> None:
         writer = laid_out.write.partitionBy(self._partition) if self.time_column else laid_out.write

@@ -16,7 +16,7 @@ from skyledger.storage.files import Location
 from skyledger.storage.scratch import scratch_folder
 from skyledger.storage.table import Grain, Table, stored_grain
 
-_PAYLOAD = record(record(run_id=STRING, started_at=TIMESTAMP, city_id=STRING), schema.FETCH_OUTCOME)
+_PAYLOAD = record(record(run_id=STRING, started_at=TIMESTAMP), schema.CITY_ENTRY, schema.FETCH_OUTCOME)
 _STORED_MONTH = record(schema.GOLD_MONTHLY, schema.GOLD_TOTALS, refreshed=BOOLEAN)
 _FAILING_ROW = record(
     record(landing_id=LONG, city_id=STRING, observed_date=STRING), schema.VALUES, failed_checks=STRING

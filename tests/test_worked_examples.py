@@ -109,7 +109,7 @@ def test_a_warm_city_that_joins_does_not_warm_the_index(answer):
     cells = [("a", 1, 15, 10.0), ("a", 32, 15, 10.0), ("b", 32, 15, 22.0), ("b", 1, 14, 22.0)]
     facts = [mean(name, first + day, value) for name, first, days, value in cells for day in range(days)]
     index = answer(climate.country_temperature_index, facts=facts, dim_city=[city("a"), city("b")])
-    # Both levels tend to 14. After the first round they are 10 and 16, and each round leaves a quarter of the rest.
+    # Both levels tend to 14. After the first pass they are 10 and 16, and each pass leaves a quarter of the rest.
     assert index == close(("XA", march(1), 1, 10.0, 14 - 4 / 4**9), ("XA", march(32), 2, 16.0, 14 + 2 / 4**9))
     assert 14 - index[0][-1] == pytest.approx(4 / 4**9)
 
