@@ -108,7 +108,7 @@ def _repeat_words(words: Column) -> Column:
 
     def spelled(entry: Column) -> Column:
         start = entry.bitwiseAND(0x7FFFFFFF).cast("int")
-        return F.concat(F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " "), F.lit(" "), start.cast("string"))
+        return F.concat_ws(" ", *(F.get(words, start + shift) for shift in range(REPEAT_WINDOW)), start)
 
     def covered(starts: Column) -> Column:
         gaps = F.zip_with(starts, _shifted(starts, 1), lambda this, following: following - this)

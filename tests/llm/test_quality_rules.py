@@ -20,7 +20,7 @@ def test_the_counts_equal_brute_force():
     rng = random.Random(1)
     parts = ["a ", "a ", "a ", "b ", "a\n", "é#\t", "\n", " \r\n", "a\x01 ", "1 "]
     rows = [(number, "".join(rng.choices(parts, k=rng.randint(1, 90)))) for number in range(300)]
-    rows += [*ODD_ROWS, (950, "again " * 30_000)]
+    rows += [*ODD_ROWS, (950, "again " * 200_000)]
     judged = apply_quality_rules(documents(rows, "n_words", "KEPT", "score"), [0.0])
     expected = [(doc_id, *brute_force.quality_counts(text)) for doc_id, text in rows]
     assert in_any_order(judged.select("doc_id", *COUNTS)) == in_any_order(expected)
