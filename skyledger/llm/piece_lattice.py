@@ -5,7 +5,7 @@ Everything works on UTF-8 bytes, with a plain space where the model writes its w
 
 import heapq
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -37,8 +37,10 @@ class PieceModel:
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         plain = [number for number in range(len(names)) if not any(is_kind(number) for is_kind in special)]
         pieces = {number: names[number].replace(_WORD_MARKER, " ").encode() for number in plain}
-        if any(b" " in piece.lstrip(b" ") for piece in pieces.values()):
-            raise ValueError(f"{path} has pieces that span words")
+        # Whether a byte and the next can belong to one character or piece. If not, every path has a node between them.
+        self.may_join = np.zeros((256, 256), bool)
+        self.may_join[:, 0x80:0xC0] = True
+        self.may_join[tuple(zip(*{pair for piece in pieces.values() for pair in pairwise(piece)}))] = True
         spellings = pieces | {number: bytes([byte]) for byte, number in enumerate(self.byte_ids.tolist())}
         self.spellings = [spellings.get(number, b"") for number in range(len(names))]
 

@@ -1,9 +1,9 @@
 """The n best SentencePiece segmentations of whole documents, and decoding. Nothing is shuffled.
 
 Text is taken as it is, with the usual space put before it, and every segmentation decodes to exactly that text.
-No piece spans two words, so a document's lattice is a chain of its words' lattices. Each distinct word is scored
-once by Viterbi. The n best documents can differ from the best only in the n - 1 words whose runner-up is closest,
-so the backward A* search runs over those, however long the document is.
+A text is cut wherever no piece can reach across, which leaves about its words, so its lattice is a chain of theirs.
+Each distinct word is scored once by Viterbi. The n best paths can differ from the best only in the n - 1 words
+whose runner-up is closest, so the backward A* search runs over those, however long the document is.
 """
 
 from collections.abc import Iterator
@@ -35,13 +35,13 @@ _SEGMENTED = """
 """
 
 
-def _split_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of the texts, each with the spaces before it, and each text's count."""
+def _cut_into_words(model: PieceModel, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The stretches of the texts that no piece reaches out of, and each text's count."""
     data, sizes = flat_bytes(texts)
     data = np.insert(data, offsets_of(sizes)[:-1][sizes > 0], _SPACE)
     bounds = offsets_of(sizes + (sizes > 0))
-    begins = np.append(data == _SPACE, True)
-    begins[1:-1] &= data[:-1] != _SPACE
+    begins = np.ones(len(data) + 1, bool)
+    begins[1:-1] = ~model.may_join[data[:-1], data[1:]]
     begins[bounds] = True
     cuts = np.flatnonzero(begins)
     return blobs(data, np.diff(cuts)).dictionary_encode(), np.diff(np.searchsorted(cuts, bounds))
@@ -67,7 +67,7 @@ def _alternatives(lattice: Lattice, chunks: range, spans: list, ids: np.ndarray,
 
 
 def _segment(model: PieceModel, texts: pa.Array, n_best: int) -> pa.StructArray:
-    words, n_words = _split_before_spaces(texts)
+    words, n_words = _cut_into_words(model, texts)
     index, word_bounds = words.indices.to_numpy(), offsets_of(n_words)
     spellings, word_scores, leads = _best_spellings(model, words.dictionary)
     data, sizes = flat_bytes(spellings.take(index))
