@@ -31,6 +31,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def part_of(values: Column, start: Column, end: Column) -> Column:
+    """``values[start:end]``, for many parts of one array. Inside a lambda function, ``slice`` copies all of it."""
+    part = F.transform(F.sequence(start, end - 1), lambda place: F.get(values, place))
+    return F.when(start < end, part).otherwise(F.array())
+
+
 def total(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
     """The sum of ``term`` over an array, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))

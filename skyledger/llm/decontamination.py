@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import as_bytes, offsets_of, slice_bounds
-from skyledger.llm.columns import ascii_lower, unpacked, with_fields
+from skyledger.llm.columns import ascii_lower, part_of, unpacked, with_fields
 from skyledger.llm.tasks import share
 from skyledger.operators.joins import lookup
 from skyledger.operators.keyed import stack
@@ -47,8 +47,8 @@ def benchmark_windows(benchmark: DataFrame, fields: Sequence[str], window: int)
     texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
     words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0)
     items = texts.select("item_id", words.alias("words")).where("size(words) > 0")
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - window, F.lit(0)))
+    windows = F.transform(starts, lambda start: F.array_join(part_of(F.col("words"), start, start + window), " "))
     return items.select(F.explode(windows).alias("window"), "item_id").distinct()
 
 
