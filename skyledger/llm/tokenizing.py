@@ -1,6 +1,10 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded once where that changes nothing."""
 
 import json
+import os
+import re
+import string
+from array import array
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -25,6 +29,9 @@ _WORDWISE_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 )
+_MARKS = "!#$%&*,.:;?"
+# Letters that such a tokenizer normalises one by one, whatever stands beside them.
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _ENCODINGS_AT_ONCE = 1024
 
 
@@ -35,20 +42,22 @@ def _steps(part: dict | None, key: str) -> list[dict]:
 def _is_wordwise(definition: dict) -> bool:
     """Whether the ids of a text are provably those of its words, one after another."""
     splits = _steps(definition["pre_tokenizer"], "pretokenizers")
+    added = [token["content"] for token in definition["added_tokens"]]
     return (
         splits[:1] == [_WORDWISE_SPLIT]
-        and all(step["type"] == "ByteLevel" for step in splits[1:])
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splits[1:])
         and all(step in _WORDWISE_NORMALIZERS for step in _steps(definition["normalizer"], "normalizers"))
-        and all(set(token["content"]).isdisjoint(" \t\n\v\f\r.,") for token in definition["added_tokens"])
+        and all(set(token).isdisjoint(_MARKS + string.whitespace) and not token.isalpha() for token in added)
         and not definition["model"].get("dropout")
     )
 
 
 def _with_marks_apart(texts: pa.Array) -> pa.Array:
-    """Put a space between a small letter and a full stop or comma, which saves a third of the distinct words."""
+    """Put a space between an ASCII letter and a punctuation mark, which saves a third of the distinct words."""
     data, sizes = flat_bytes(texts)
-    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    marks = marks[(data[marks] >= ord("a")) & (data[marks] <= ord("z"))] + 1
+    is_mark, is_letter = (np.isin(np.arange(256), list(kind.encode())) for kind in (_MARKS, string.ascii_letters))
+    marks = np.flatnonzero((data[1:] > ord(" ")) & (data[1:] < ord("A"))) + 1
+    marks = marks[is_mark[data[marks]] & is_letter[data[marks - 1]]]
     added = np.diff(np.searchsorted(marks, offsets_of(sizes)))
     return blobs(np.insert(data, marks, ord(" ")), sizes + added).view(pa.string())
 
@@ -61,15 +70,27 @@ class TextEncoder:
         self._wordwise = _is_wordwise(json.loads(self._definition))
         self._remembered: dict[bytes, bytes] = {}
         self.vocabulary_size = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
-        self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
+        self.id_type = np.dtype(np.uint16 if self.vocabulary_size <= 1 << 16 else np.uint32)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark runs a task on every core already, so the library's own threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _letter_forms(self) -> list[str]:
+        """What the tokenizer's own steps make of each Latin letter before its model sees it, by code point."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def form(letter: str) -> str:
+            return splitter.pre_tokenize_str(normalizer.normalize_str(letter) if normalizer else letter)[0][0]
+
+        return [form(letter) if _LATIN_WORD.match(letter) else letter for letter in map(chr, range(256))]
+
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
         encoded = []
         for start in range(0, len(texts), _ENCODINGS_AT_ONCE):
@@ -83,7 +104,15 @@ class TextEncoder:
         new = [place for place, ids in enumerate(encoded) if ids is None]
         if len(self._remembered) + len(new) > MAX_REMEMBERED_WORDS:
             self._remembered.clear()
-        for place, ids in zip(new, self._encode_each([words[place] for place in new])):
+        # A word of Latin letters is one split, so it can go straight to the model, at less than half the cost.
+        tokenize, forms, id_code, others = self._tokenizer.model.tokenize, self._letter_forms, self.id_type.char, []
+        for place in new:
+            if _LATIN_WORD.fullmatch(word := words[place].decode(errors="replace")):
+                ids = array(id_code, [token.id for token in tokenize(word.translate(forms))])
+                encoded[place] = self._remembered[words[place]] = ids.tobytes()
+            else:
+                others.append(place)
+        for place, ids in zip(others, self._encode_each([words[place] for place in others])):
             encoded[place] = self._remembered[words[place]] = ids
         return encoded
 

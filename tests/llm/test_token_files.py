@@ -34,6 +34,7 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 500)
     rng, encoder = random.Random(1), tokenizing.TextEncoder(tokenizer_file(name))
     parts = [*"aesAΣİ9.,'! \n\v\x1c\x85\u00a0\u0301\u0338\u2000😀", "'ll", "'re", "<|endoftext|>", " ", "word"]
+    parts += ["?", "$$", "*", *map(chr, range(0xA8, 0x104)), *"          "]
     library = Tokenizer.from_file(tokenizer_file(name))
     for _ in range(10):
         texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(200)]
