@@ -7,6 +7,8 @@ from math import prod
 import numpy as np
 
 _ADAM_DECAYS = (0.9, 0.99)
+# The exponential of anything within this bound is an ordinary 32-bit float.
+_SAFE_LOGIT = 70.0
 
 
 @dataclass(frozen=True)
@@ -23,17 +25,16 @@ class WindowNetwork:
 
     def __init__(self, layout: Layout, symbols: int, class_shares: np.ndarray):
         """An untrained network, which predicts about ``class_shares`` in any context."""
-        inputs, classes = 2 * layout.reach * layout.width, len(class_shares)
+        inputs, units, classes = 2 * layout.reach * layout.width, layout.hidden, len(class_shares)
         self.layout = layout
-        self._shapes = [
-            (symbols, layout.width), (layout.hidden, inputs), (layout.hidden, 1), (classes, layout.hidden), (classes, 1)
-        ]
+        # The output layer's last column is its bias, so that no pass over all logits is needed to add it.
+        self._shapes = [(symbols, layout.width), (units, inputs), (units, 1), (classes, units + 1)]
         self.weights = np.zeros(sum(map(prod, self._shapes)), np.float32)
-        embedding, hidden, _, output, output_bias = self._layers()
+        embedding, hidden, _, output = self._layers()
         random = np.random.default_rng(0)
-        for layer, spread in ((embedding, 0.1), (hidden, inputs**-0.5), (output, 0.05)):
+        for layer, spread in ((embedding, 0.1), (hidden, inputs**-0.5), (output[:, :-1], 0.05)):
             layer[:] = random.normal(0, spread, layer.shape)
-        output_bias[:, 0] = np.log(class_shares)
+        output[:, -1] = np.log(class_shares)
 
     def _layers(self) -> list[np.ndarray]:
         layers, start = [], 0
@@ -44,32 +45,37 @@ class WindowNetwork:
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The inputs with a row per token, and the activations and logits with a column per token."""
-        embedding, hidden, hidden_bias, output, output_bias = self._layers()
+        embedding, hidden, hidden_bias, output = self._layers()
         inputs = embedding.take(contexts, axis=0).reshape(len(contexts), -1)
-        activations = np.tanh(hidden @ inputs.T + hidden_bias)
+        activations = np.ones((len(hidden) + 1, len(contexts)), self.weights.dtype)
+        np.tanh(hidden @ inputs.T + hidden_bias, out=activations[:-1])
         logits = output @ activations
-        logits += output_bias
-        logits -= logits.max(axis=0)
+        if np.abs(output).sum(axis=1).max() > _SAFE_LOGIT:
+            logits -= logits.max(axis=0)
         return inputs, activations, logits
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """For each row of context symbols, the log-probability of its class."""
         logits = self._forward(contexts)[2]
         chosen = logits[classes, np.arange(len(classes))]
-        return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        return chosen - np.log(_column_sums(np.exp(logits, out=logits)))
 
     def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability, laid out like ``weights``."""
-        embedding, hidden, _, output, _ = self._layers()
+        embedding, hidden, _, output = self._layers()
         inputs, activations, logits = self._forward(contexts)
+        # The softmax's errors are left times its sums. The much smaller activations are divided instead.
         errors = np.exp(logits, out=logits)
-        errors *= 1 / errors.sum(axis=0)
-        errors[classes, np.arange(len(classes))] -= 1
-        at_hidden = (output.T @ errors) * (1 - activations * activations)
-        cells = np.arange(embedding.size).reshape(embedding.shape).take(contexts, axis=0)
-        at_embedding = np.bincount(cells.ravel(), (at_hidden.T @ hidden).ravel(), embedding.size)
-        parts = at_embedding, at_hidden @ inputs, at_hidden.sum(axis=1), errors @ activations.T, errors.sum(axis=1)
-        return np.concatenate([part.ravel() for part in parts], dtype=self.weights.dtype) / len(classes)
+        sums = _column_sums(errors)
+        errors[classes, np.arange(len(classes))] -= sums
+        divided = activations * (1 / (sums * len(classes)))
+        at_hidden = (output[:, :-1].T @ errors) * (divided[-1] - divided[:-1] * activations[:-1])
+
+        by_dimension = hidden.reshape(len(hidden), -1, self.layout.width).T.reshape(-1, len(hidden))
+        at_inputs, symbols = (by_dimension @ at_hidden).reshape(self.layout.width, -1), contexts.T.ravel()
+        at_embedding = np.transpose([np.bincount(symbols, slopes, len(embedding)) for slopes in at_inputs])
+        parts = at_embedding, at_hidden @ inputs, at_hidden.sum(axis=1), errors @ divided.T
+        return np.concatenate([part.ravel() for part in parts], dtype=self.weights.dtype)
 
     def train(self, minibatches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
         """Take one Adam step for each minibatch of contexts and classes. Returns the number of tokens seen."""
@@ -84,3 +90,7 @@ class WindowNetwork:
             self.weights = self.weights - corrected_rate * mean / (np.sqrt(square) + 1e-6)
             tokens += len(classes)
         return tokens
+
+
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    return np.ones(len(matrix), matrix.dtype) @ matrix
