@@ -155,8 +155,9 @@ def drop_near_duplicates(
     """
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), row_identity().alias("row")).alias("rank")
     documents = stage(docs.select(rank, fingerprint("text", shingle).alias("fingerprint")))
-    keepers = _with_component(documents, "rank", distance, max_comparisons).where("rank = first").select("rank")
-    # Spark applies this limit before the shuffle as well, and the join reuses that shuffle.
-    copy = F.row_number().over(Window.partitionBy("rank").orderBy("rank"))
-    rows = docs.select(rank, F.struct("*").alias("row")).withColumn("copy", copy).where("copy = 1")
-    return rows.join(keepers.distinct(), "rank", "left_semi").select("row.*")
+    firsts = _with_component(documents, "rank", distance, max_comparisons).where("rank = first")
+    keepers = stage_and_release(firsts.select(F.to_json("rank.row").alias("key")).distinct())
+    # Spark applies this limit before the shuffle as well. On a plain key the join reuses that shuffle.
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    keyed = docs.select(F.to_json(row_identity()).alias("key"), F.struct("*").alias("row"))
+    return keyed.withColumn("copy", copy).where("copy = 1").join(keepers, "key", "left_semi").select("row.*")

@@ -5,6 +5,8 @@ import pytest
 
 from skyledger.llm import simhash
 from skyledger.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from skyledger.storage.scratch import stage
+from tests.builders import plan_of
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose, table
 
@@ -73,5 +75,11 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns():
     assert in_any_order(kept) == in_any_order((*row, None, *["theirs"] * 4) for row in expected)
 
 
+def test_dropping_rows_shuffles_the_text_once(as_if_huge):
+    kept = drop_near_duplicates(stage(documents([(1, "a"), (2, "b")])))
+    # The other shuffle is that of the ids which stay.
+    assert plan_of(kept).count("Exchange") == 2
+
+
 def test_an_empty_table_has_no_groups():
     assert near_duplicate_groups(documents([])).isEmpty()
