@@ -29,7 +29,17 @@ from skyledger.llm.batches import (
     structs,
     word_hashes,
 )
-from skyledger.llm.columns import gaps_between, let, record, row_identity, total, unpacked, with_fields, words_of
+from skyledger.llm.columns import (
+    gaps_between,
+    let,
+    part_of,
+    record,
+    row_identity,
+    total,
+    unpacked,
+    with_fields,
+    words_of,
+)
 from skyledger.llm.suffix_tree import SuffixTree
 from skyledger.llm.tasks import Batches, per_task, per_text, stage_and_release
 from skyledger.operators.joins import lookup
@@ -98,7 +108,7 @@ def _shared_stretches(passages: DataFrame, window: int, reach: int) -> DataFrame
 
     def cut(words: Column) -> Column:
         def stretch(run: Column) -> Column:
-            text = F.array_join(F.slice(words, run["start"] + 1, run["words"]), " ")
+            text = F.array_join(part_of(words, run["start"], run["start"] + run["words"]), " ")
             offset = F.col("offset") + run["start"]
             return record(offset=offset, text=text, prefix=run["prefix"], group_words=run["group_words"])
 
@@ -194,7 +204,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, max_group_words:
 
     def without_spans(words: Column) -> Column:
         def keep(gaps: Column) -> Column:
-            pieces = F.transform(gaps, lambda gap: F.slice(words, gap["start"] + 1, gap["end"] - gap["start"]))
+            pieces = F.transform(gaps, lambda gap: part_of(words, gap["start"], gap["end"]))
             removed = F.size(words) - total(gaps, lambda gap: gap["end"] - gap["start"])
             counts = {"n_words": F.size(words).cast("long"), "n_removed": removed.cast("long")}
             return record(text=F.array_join(F.flatten(pieces), ""), **counts)
