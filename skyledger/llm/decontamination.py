@@ -5,30 +5,29 @@ that is no letter or digit separates words. So a passage is found whatever its c
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import as_bytes, offsets_of, slice_bounds
+from skyledger.llm.batches import blobs, flat_bytes, offsets_of, ranges, slice_bounds, split_words
 from skyledger.llm.columns import ascii_lower, part_of, unpacked, with_fields
 from skyledger.llm.tasks import share
+from skyledger.llm.word_automaton import NO_PHRASE, WordAutomaton
 from skyledger.operators.joins import lookup
 from skyledger.operators.keyed import stack
 from skyledger.storage.scratch import stage
 
 WINDOW_WORDS = 10
-# An automaton takes up to about 70 bytes for each byte of its windows, in every Python worker.
-MAX_AUTOMATON_BYTES = 4 << 20
+# For each byte of its windows an automaton takes about 2 bytes in every Python worker; 8 for one-letter words.
+MAX_AUTOMATON_BYTES = 64 << 20
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SPACE = ord(" ")
-_FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
+_FOLDED = np.array([byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in bytes(range(256)).lower()], "u1")
 
 _SPANS = "array<struct<start: int, end: int>>"
 _FINDINGS = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>"
@@ -52,58 +51,57 @@ def benchmark_windows(benchmark: DataFrame, fields: Sequence[str], window: int)
     return items.select(F.explode(windows).alias("window"), "item_id").distinct()
 
 
-def _automaton(windows: pa.Table) -> ahocorasick.Automaton:
-    """Matches UTF-8 bytes. The spaces around each window keep it from matching parts of words."""
-    items = defaultdict(set)
-    for window, item_id in zip(as_bytes(windows["window"]), windows["item_id"].to_pylist()):
-        items[window].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for window, item_ids in items.items():
-        automaton.add_word(f" {window.decode('latin-1')} ", (window.count(b" ") + 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
 def _runs(flags: np.ndarray) -> np.ndarray:
     """The starts, and the ends, of the runs of true values."""
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).T
 
 
-def _scan(automaton: ahocorasick.Automaton, text: bytes, spans: list[dict], item_ids: list[str]) -> tuple:
-    """One text's findings, merged with the ``spans`` and ``item_ids`` that were found in it before."""
-    folded = text.translate(_FOLDED)
-    words = folded.split()
-    normalised = b" %b " % b" ".join(words)
-    matches = list(automaton.iter(normalised.decode("latin-1"))) if len(automaton) else []
-    if not matches and not spans:
-        return len(words), 0, [], []
+class _Scanner:
+    """The automaton over a benchmark's windows, and the items that each window comes from."""
+
+    def __init__(self, windows: pa.Table):
+        distinct = windows.group_by("window").aggregate([("item_id", "distinct")])
+        self._automaton = WordAutomaton(distinct["window"].combine_chunks().cast(pa.string()))
+        self._item_ids = distinct["item_id_distinct"].combine_chunks()
+
+    def findings(self, texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> pa.Array:
+        """Each text's findings, merged with the ``spans`` and ``item_ids`` that were found in it before."""
+        data, sizes = flat_bytes(texts.fill_null(""))
+        words, counts = split_words(blobs(_FOLDED.take(data), sizes).view(pa.string()))
+        matches = np.split(self._automaton.scan(words, counts), np.cumsum(counts))
+        rows = zip(np.split(data, np.cumsum(sizes)), matches, spans.to_pylist(), item_ids.to_pylist())
+        return pa.array([self._located(*row) for row in rows], _FINDINGS_TYPE)
+
+    def _located(self, text: np.ndarray, matches: np.ndarray, spans: list[dict], item_ids: list[str]) -> tuple:
+        """One text's findings, from its bytes and the longest window that ends at each of its words."""
+        last_words = np.flatnonzero(matches != NO_PHRASE)
+        if not len(last_words) and not spans:
+            return len(matches), 0, [], []
 
-    # Folding keeps every byte in its place, so the n-th normalised word is the n-th run in the folded text.
-    code_points = offsets_of((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
-    word_starts, word_ends = code_points[_runs(np.frombuffer(folded, np.uint8) != _SPACE)]
-    spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == _SPACE)
+        # Folding keeps every byte in its place, so the n-th normalised word is the n-th run in the folded text.
+        code_points = offsets_of((text & 0xC0) != 0x80)
+        word_starts, word_ends = code_points[_runs(_FOLDED.take(text) != _SPACE)]
 
-    hit = np.zeros(len(words), bool)
-    for end, (_, (length, _)) in zip(np.searchsorted(spaces, [place for place, _ in matches]), matches):
-        hit[end - length : end] = True
-    for span in spans:
-        hit[slice(*np.searchsorted(word_starts, [span["start"], span["end"]]))] = True
-    first, after = _runs(hit)
-    merged = list(zip(word_starts[first].tolist(), word_ends[after - 1].tolist()))
-    return len(words), int(hit.sum()), merged, sorted(set(item_ids).union(*{ids for _, (_, ids) in matches}))
+        windows, hit = matches[last_words], np.zeros(len(matches), bool)
+        lengths = self._automaton.lengths[windows]
+        hit[ranges(last_words + 1 - lengths, lengths)] = True
+        for span in spans:
+            hit[slice(*np.searchsorted(word_starts, [span["start"], span["end"]]))] = True
+        first, after = _runs(hit)
+        merged = list(zip(word_starts[first].tolist(), word_ends[after - 1].tolist()))
+        items = self._item_ids.take(self._automaton.with_endings(windows)).flatten().unique()
+        return len(matches), int(hit.sum()), merged, sorted({*item_ids, *items.to_pylist()})
 
 
 def _findings(windows: DataFrame, text: Column | str, spans: Column | None = None, ids: Column | None = None) -> Column:
     """The findings of one automaton over ``windows``, merged with the ``spans`` and item ``ids`` of any others."""
-    shared = share(windows.sparkSession, windows.toArrow())
+    scanner = share(windows.sparkSession, _Scanner(windows.toArrow()))
 
     @F.arrow_udf(_FINDINGS)
     def scan_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        automaton = _automaton(shared.value)
-        for texts, *earlier in batches:
-            for start, end in pairwise(slice_bounds(texts)):
-                rows = zip(as_bytes(texts[start:end].fill_null("")), *(c[start:end].to_pylist() for c in earlier))
-                yield pa.array([_scan(automaton, *row) for row in rows], _FINDINGS_TYPE)
+        for columns in batches:
+            for start, end in pairwise(slice_bounds(columns[0])):
+                yield scanner.value.findings(*(column[start:end] for column in columns))
 
     earlier = (F.lit(spans).cast(_SPANS), F.lit(ids).cast("array<string>"))
     return scan_texts(text, *(F.coalesce(found, F.array()) for found in earlier))
