@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import SLICE_BYTES, text_slices
+from skyledger.operators.keyed import stack
 from skyledger.session import ship_library
 from skyledger.storage.scratch import stage
 
@@ -80,12 +81,33 @@ def stage_and_release(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def mark_trusted(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+def _split_by_bloom_filter(docs: DataFrame, ids: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` may be among ``ids``, and those whose is not, both without a shuffle.
+
+    An id sets three bits of one 64-bit block, so at most ``blocks`` rows are broadcast however many ids there are.
+    """
+    digest = "xxhash64(string(doc_id))"
+    block = F.expr(f"pmod({digest} >> 18, {blocks})").alias("block")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom_filter = stage(ids.groupBy(block).agg(F.bit_or(bits).alias("set_bits")))
+    probed = docs.select("*", block).join(F.broadcast(bloom_filter), "block", "left")
+    passes = F.col("doc_id").isNotNull() & F.col("set_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(docs.columns), probed.where(~passes).select(docs.columns)
+
+
+def mark_trusted(docs: DataFrame, trusted_ids: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """``doc_id``, ``text`` and whether the id is ``trusted``. A null id never is; a repeated one counts once.
 
-    The ids are counted. Up to ``MAX_BROADCAST_IDS`` are broadcast, so no text moves; more are joined by a shuffle.
+    The ids are counted. Up to ``max_broadcast_ids`` are broadcast, so no text moves. For more, a Bloom filter of
+    that many rows is, and only the texts that pass it are shuffled to the ids. With ten times as many ids, those
+    are the trusted texts and about 6% of the others.
     """
-    ids = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    if trusted_ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return docs.select("doc_id", "text").join(ids, "doc_id", "left").fillna({"trusted": False})
+    docs = docs.select("doc_id", "text")
+    ids = trusted_ids.select(F.col("doc_id").try_cast(docs.schema[0].dataType)).distinct()
+    marks = ids.withColumn("trusted", F.lit(True))
+    if trusted_ids.count() <= max_broadcast_ids:
+        marked = docs.join(F.broadcast(marks), "doc_id", "left")
+    else:
+        candidates, others = _split_by_bloom_filter(docs, ids, max_broadcast_ids)
+        marked = stack([candidates.join(marks.hint("merge"), "doc_id", "left"), others])
+    return marked.fillna({"trusted": False})
