@@ -6,7 +6,6 @@ from itertools import pairwise
 
 import pytest
 
-from skyledger.llm import tasks
 from skyledger.llm.quality_rules import apply_quality_rules, fit_ngram_weights
 from skyledger.llm.tasks import mark_trusted
 from tests.builders import plan_of
@@ -54,16 +53,17 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials():
     assert scores == pytest.approx(expected, abs=1e-5)
 
 
-def test_clutter_goes_and_untrusted_prose_stays_however_the_ids_are_joined(spark, monkeypatch, as_if_huge):
+def test_clutter_goes_and_untrusted_prose_stays_however_the_ids_are_joined(spark, as_if_huge):
     docs = documents([(n, prose(n) if n < 240 else clutter(n)) for n in range(300)] + [(None, None)], "trusted")
     trusted = spark.createDataFrame([(None,), (0,), *((n,) for n in range(100))], "doc_id long")
     weights = fit_ngram_weights(mark_trusted(docs, trusted))
     kept = apply_quality_rules(docs, weights).where("kept")
     assert sorted(row.doc_id for row in kept.collect()) == [*range(240)]
 
-    monkeypatch.setattr(tasks, "MAX_BROADCAST_IDS", 10)
-    shuffled = mark_trusted(docs, trusted)
-    assert "Broadcast" not in plan_of(shuffled) and fit_ngram_weights(shuffled) == weights
+    shuffled = mark_trusted(docs, trusted, max_broadcast_ids=10)
+    joins = set(re.findall(r"(\w+Join) \[([a-z_]+)", plan_of(shuffled)))
+    assert joins == {("BroadcastHashJoin", "block"), ("SortMergeJoin", "doc_id")}
+    assert fit_ngram_weights(shuffled) == weights
 
 
 def test_nothing_is_learned_without_trusted_text():
