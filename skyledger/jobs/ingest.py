@@ -27,6 +27,7 @@ from skyledger.operators.keyed import conform, latest
 from skyledger.operators.outcomes import MESSAGE_LIMIT, run_outcomes, source_failures
 from skyledger.operators.requests import build_requests, runnable, with_window
 from skyledger.schema import CITY, KEY, RUN_ORDER, RUN_REQUEST, Measure, observation
+from skyledger.session import side_by_side
 from skyledger.sources.archive import Archive
 from skyledger.sources.landing import landing_name, read_landings, write_landings
 from skyledger.storage.scratch import stage
@@ -128,12 +129,14 @@ class IngestJob:
 
     def publish(self, loaded: DataFrame | None = None) -> None:
         """Renew what is derived from the facts, after the upsert of the ``loaded`` rows: gold and the export."""
+        steps = []
         if self.gold == "refresh" and loaded is not None:
-            refresh_gold(self.warehouse, loaded)
+            steps.append(lambda: refresh_gold(self.warehouse, loaded))
         elif self.gold:
-            rebuild_gold(self.warehouse)
+            steps.append(lambda: rebuild_gold(self.warehouse))
         if self.export:
-            export_facts(self.warehouse)
+            steps.append(lambda: export_facts(self.warehouse))
+        side_by_side(self.warehouse.spark, *steps)
 
     def _load(self, runs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """Fetch, land and check every run, and upsert the accepted ones. Gives the outcomes and what was upserted."""

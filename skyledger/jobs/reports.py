@@ -12,7 +12,9 @@ from skyledger.analytics.runs import recent_runs
 from skyledger.operators.checks import STANDARD_CHECKS, Check, reports
 from skyledger.operators.coverage import warehouse_status
 from skyledger.schema import QUALITY_REPORT, record
+from skyledger.session import side_by_side
 from skyledger.storage.files import Location
+from skyledger.storage.journal import Journal
 from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
 
@@ -22,9 +24,9 @@ LATEST_QUALITY_FILE = "latest_quality.json"
 
 
 def _publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Replace one report and return it as read back."""
+    """Replace one report, once the new one is complete, and return it as read back."""
     path = f"{warehouse.reports_folder}/{name}"
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    Journal(warehouse.spark, path).replace(rows.write.option("ignoreNullFields", False).json)
     return warehouse.spark.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
@@ -59,8 +61,11 @@ def write_status(
     """
     facts = warehouse.facts.read() if facts is None else facts
     run_log = warehouse.run_log.read() if run_log is None else run_log
-    _publish(warehouse, "diurnal_range", diurnal_ranking(warehouse.gold_summary.read()))
-    _publish(warehouse, "monthly_means", monthly_points(warehouse.gold_monthly.read()))
-    status = _publish(warehouse, "status", warehouse_status(facts, warehouse.cities.read(), today))
-    runs = _publish(warehouse, "recent_runs", recent_runs(run_log))
+    status, runs, *_ = side_by_side(
+        warehouse.spark,
+        lambda: _publish(warehouse, "status", warehouse_status(facts, warehouse.cities.read(), today)),
+        lambda: _publish(warehouse, "recent_runs", recent_runs(run_log)),
+        lambda: _publish(warehouse, "diurnal_range", diurnal_ranking(warehouse.gold_summary.read())),
+        lambda: _publish(warehouse, "monthly_means", monthly_points(warehouse.gold_monthly.read())),
+    )
     return runs.withColumn("figures", status.select(F.struct("*")).scalar()).select(*runs.columns, "figures.*")

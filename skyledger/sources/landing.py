@@ -13,6 +13,7 @@ from skyledger.functions.documents import UNREADABLE, is_json_number, json_strin
 from skyledger.operators.keyed import empty
 from skyledger.schema import KEY, MEASURES, STRING, TEXT_LINE, VARIANT, Measure, bronze, record
 from skyledger.storage.files import Location
+from skyledger.storage.journal import Journal
 
 
 def landing_name() -> Column:
@@ -23,9 +24,12 @@ def landing_name() -> Column:
 def write_landings(
     rows: DataFrame, folder: str, by: Sequence[str] = ("landing",), measures: Sequence[Measure] = MEASURES
 ) -> None:
-    """Write one subfolder per value of ``by``. Those that get rows are replaced, all others are left alone."""
-    writer = rows.select(*by, *bronze(measures).names).write.partitionBy(*by)
-    writer.option("partitionOverwriteMode", "dynamic").json(folder, mode="overwrite", ignoreNullFields=False)
+    """Write one subfolder per value of ``by``. Those that get rows are replaced, all others are left alone.
+
+    A replaced landing may be the only copy of what the archive once said, so it is kept in ``_superseded``.
+    """
+    writer = rows.select(*by, *bronze(measures).names).write.partitionBy(*by).option("ignoreNullFields", False)
+    Journal(rows.sparkSession, folder).replace_partitions(writer.json, len(by))
 
 
 def read_landings(

@@ -13,7 +13,7 @@ from skyledger.operators.keyed import conform, latest
 from skyledger.operators.ordering import counted_off, with_rows_before
 from skyledger.schema import KEY, LONG, MEASURES, TEXT_LINE, Measure, observation, record
 from skyledger.storage.files import Location
-from skyledger.storage.journal import EVERYTHING, Journal
+from skyledger.storage.journal import Journal
 
 MIN_ROWS_PER_FILE = 100_000
 MAX_FILES = 100_000
@@ -48,9 +48,7 @@ def write_export(
             .sortWithinPartitions("part", *KEY)
             .write.partitionBy("part")
         )
-    journal = Journal(facts.sparkSession, f"{folder}/{_DATASET}")
-    journal.recover()
-    journal.commit(writer.options(**_DIALECT).csv, EVERYTHING)
+    Journal(facts.sparkSession, f"{folder}/{_DATASET}").replace(writer.options(**_DIALECT).csv)
     return total
 
 

@@ -28,7 +28,8 @@ class Version(NamedTuple):
 
 class Journal:
     def __init__(self, spark: SparkSession, path: str):
-        parent, _, self._name = path.rpartition("/")
+        path = path.rstrip("/")
+        parent, _, self._name = (path if "/" in path else f"./{path}").rpartition("/")
         self._spark = spark
         self._folder = Location(spark, path)
         self._entries = Location(spark, f"{parent}/_journal/{self._name}")
@@ -48,6 +49,22 @@ class Journal:
         self._publish(entry)
         entry.remove()
 
+    def replace(self, write: Callable[[str], None]) -> None:
+        """Make the files that ``write`` puts at the path it is given the folder's whole content."""
+        self.recover()
+        self.commit(write, EVERYTHING)
+
+    def replace_partitions(self, write: Callable[[str], None], levels: int) -> None:
+        """Replace only those subfolders, ``levels`` deep, that ``write`` makes too."""
+        replaced: list[str] = []
+
+        def write_and_compare(path: str) -> None:
+            write(path)
+            replaced.extend(_in_both(Location(self._spark, path), self._folder, levels))
+
+        self.recover()
+        self.commit(write_and_compare, replaced)
+
     def recover(self) -> None:
         """Finish a change that an earlier writer had written but not published. Call this before any other."""
         for name in self._entries.names():
@@ -70,11 +87,22 @@ class Journal:
         (entry / _READY).move_to(entry / _PUBLISHED)
 
 
+def _data_names(folder: Location) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]
+
+
+def _in_both(new: Location, old: Location, levels: int) -> list[str]:
+    """The relative paths, ``levels`` deep, that both folders have."""
+    names = [name for name in _data_names(new) if (old / name).exists()]
+    if levels == 1:
+        return names
+    return [f"{name}/{rest}" for name in names for rest in _in_both(new / name, old / name, levels - 1)]
+
+
 def _move_into(source: Location, target: Location) -> None:
     """Data files have unique names, so whatever the target already has is a folder or one of Spark's markers."""
     if not target.exists():
         source.move_to(target)
         return
-    for name in source.names():
-        if not name.startswith(("_", ".")):
-            _move_into(source / name, target / name)
+    for name in _data_names(source):
+        _move_into(source / name, target / name)

@@ -11,6 +11,7 @@ from skyledger.operators.joins import lookup
 from skyledger.operators.keyed import latest
 from skyledger.operators.rollups import month_totals
 from skyledger.schema import ATTEMPT_KEY, INT, LONG, RESPONSE, STRING, VALUES, record
+from skyledger.storage.journal import Journal
 from skyledger.storage.scratch import stage
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
@@ -52,6 +53,11 @@ def unsound_answers(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine/answers", record(RESPONSE, verdict=STRING, increment=LONG))
 
 
+def _replace_increment(table: Table, rows: DataFrame, number: int) -> None:
+    """An increment owns one folder, so one that is processed again replaces its own output."""
+    Journal(table.spark, f"{table.path}/increment={number}").replace(rows.write.parquet)
+
+
 def flatten_answers(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Turn each sound answer into bronze rows, once, and quarantine every other answer."""
 
@@ -67,8 +73,7 @@ def flatten_answers(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
             (answer_rows(warehouse), payloads.flatten(answers, ATTEMPT_KEY)),
             (unsound_answers(warehouse), answers.where(~is_sound).drop("days")),
         ):
-            # An increment owns one folder, so one that is processed again replaces its own output.
-            rows.write.parquet(f"{table.path}/increment={number}", mode="overwrite")
+            _replace_increment(table, rows, number)
 
     return for_each_increment(responses.select(*RESPONSE.names), warehouse.checkpoint_folder("flatten"), split)
 

@@ -1,9 +1,9 @@
 """Small rows for the tests. Cities, readings and payloads are all made up."""
 
 import json
-import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -79,13 +79,16 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+WRITTEN: ContextVar[list[DataFrame]] = ContextVar("written")
+
+
 @contextmanager
-def recorded_writes() -> Iterator[dict[int, list[DataFrame]]]:
-    """Every frame that is written within the block, staged steps included, by the id of the writing thread."""
-    written, create = {}, DataFrameWriter.__init__
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """Every frame that is written within the block, staged steps included, or else in the writer's own ``WRITTEN``."""
+    written, create = [], DataFrameWriter.__init__
 
     def record_and_create(writer: DataFrameWriter, rows: DataFrame) -> None:
-        written.setdefault(threading.get_ident(), []).append(rows)
+        WRITTEN.get(written).append(rows)
         create(writer, rows)
 
     with patch.object(DataFrameWriter, "__init__", record_and_create):

@@ -3,14 +3,13 @@
 The awkward tables are queried outside UTC and on the code paths that otherwise only huge data takes.
 """
 
-import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
 
 from skyledger.plans.catalog import equivalent_sql, named_queries
-from tests.builders import AS_IF_HUGE, plan_of, recorded_writes
+from tests.builders import AS_IF_HUGE, WRITTEN, plan_of, recorded_writes
 from tests.comparison import assert_same_table, database
 
 EXACT = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
@@ -49,11 +48,11 @@ CASES = [(tables, name) for tables in SETTINGS for name in (EMPTY_CASES if table
 connect = cache(database)
 
 
-def execute(session, name, folder, written):
+def execute(session, name, folder):
     """The query's rows, and the plans of its result and of every step with a join that it wrote on the way."""
-    written.pop(threading.get_ident(), None)
+    WRITTEN.set([])
     result = EXACT[name](session, folder)
-    steps = [step for step in written.pop(threading.get_ident(), []) if "Join" in step._jdf.logicalPlan().toString()]
+    steps = [step for step in WRITTEN.get() if "Join" in step._jdf.logicalPlan().toString()]
     return result.toArrow(), "\n".join(map(plan_of, [*steps, result]))
 
 
@@ -66,9 +65,9 @@ def executions(spark, request):
             sessions[tables].conf.set(setting, value)
 
     selected = [item.callspec.params["case"] for item in request.session.items if "executions" in item.fixturenames]
-    with recorded_writes() as written, ThreadPoolExecutor(4) as pool:
+    with recorded_writes(), ThreadPoolExecutor(4) as pool:
         yield {
-            (tables, name): pool.submit(execute, sessions[tables], name, request.getfixturevalue(tables), written)
+            (tables, name): pool.submit(execute, sessions[tables], name, request.getfixturevalue(tables))
             for tables, name in selected
         }
         pool.shutdown(cancel_futures=True)

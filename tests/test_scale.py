@@ -103,7 +103,7 @@ def test_all_checks_share_one_scan_and_the_stored_reports_one_profile(spark, sma
     assert scans(quality.quality_suite(spark, small_tables)) == 1
     with recorded_writes() as written:
         quality.quality_report_json(spark, small_tables)
-    assert [scans(step) for steps in written.values() for step in steps] == [1, 0]
+    assert [scans(step) for step in written] == [1, 0]
 
 
 def test_the_points_of_a_name_are_ordered_before_they_meet(spark, small_tables):

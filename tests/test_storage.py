@@ -1,14 +1,18 @@
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.jobs.load import KeyViolation, load_batch, load_landings
+from skyledger.jobs.reports import write_status
 from skyledger.schema import FACT, KEY
+from skyledger.session import side_by_side
+from skyledger.sources.landing import read_landings, write_landings
 from skyledger.storage.files import Location
 from skyledger.storage.journal import Journal
-from skyledger.storage.scratch import scratch_scope, shared_folder, stage
+from skyledger.storage.scratch import scratch_folder, scratch_scope, shared_folder, stage
 from skyledger.storage.warehouse import Warehouse
 from tests.builders import HIGH, RAIN, WIND, city_list, data_files, fact, facts, landed, landed_row, march, rows_of
 
@@ -80,6 +84,45 @@ def test_a_replacement_that_fails_leaves_the_table_as_it_was(warehouse):
     assert rows_of(warehouse.facts.read(), WIND) == [(22.0,)]
 
 
+def test_a_landing_that_stops_after_any_move_is_finished_and_keeps_what_it_replaced(spark, tmp_path, monkeypatch):
+    def land(folder, wind, *cities):
+        rows = landed(*(landed_row(city=city, **{WIND: wind}) for city in cities))
+        write_landings(rows.withColumn("landing", F.lit("march")).withColumn("run", F.col("city_id")), folder, by)
+
+    by, move = ("landing", "run"), Location.move_to
+    for moves in range(1, 5):
+        folder, allowed = f"{tmp_path}/{moves}/bronze/", iter(range(moves))
+        land(folder, 1.0, "bb", "cc")
+        with monkeypatch.context() as patch, pytest.raises(StopIteration):
+            patch.setattr(Location, "move_to", lambda source, target: (next(allowed), move(source, target)))
+            land(folder, 2.0, "aa", "bb")
+        Journal(spark, folder).recover()
+        assert rows_of(read_landings(spark, folder, by), "city_id", WIND) == [("aa", 2.0), ("bb", 2.0), ("cc", 1.0)]
+        assert [file.parent.name for file in data_files(f"{tmp_path}/{moves}/_superseded")] == ["run=bb"]
+
+
+def test_a_report_that_fails_leaves_the_last_one(warehouse):
+    write_status(warehouse, march(9), facts(fact()))
+    before = data_files(f"{warehouse.reports_folder}/status")
+    doomed = facts(fact()).repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "made-up failure").isNull())
+    with pytest.raises(Exception, match="made-up failure"):
+        write_status(warehouse, march(10), doomed)
+    assert before and data_files(f"{warehouse.reports_folder}/status") == before
+
+
+def test_steps_side_by_side_overlap_and_share_the_scratch_scope(spark):
+    both_running = Barrier(2, timeout=30)
+
+    def step():
+        both_running.wait()
+        return scratch_folder(spark, "step")
+
+    with scratch_scope():
+        folders = side_by_side(spark, step, step)
+        assert [folder.exists() for folder in folders] == [True, True]
+    assert not any(folder.exists() for folder in folders)
+
+
 def test_the_grain_is_a_setting_and_does_not_follow_the_size(spark, configure):
     assert Warehouse.scratch(spark, facts(fact())).facts.grain == "month"
     configure({"spark.skyledger.factGrain": "day"})
