@@ -69,11 +69,11 @@ def components(fingerprints, distance=2):
     return {doc_id: least[value] for doc_id, value in fingerprints.items()}
 
 
-def known_secrets(text):
+def known_secrets(text, whole_matches=False):
     assign = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     shapes = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in shapes
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -71,7 +71,7 @@ def test_simhash_groups(run, texts):
 def test_secret_findings(run, texts):
     columns = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
     for row, (doc, text) in zip(run(queries.secret_findings, columns), texts.items(), strict=True):
-        spans = [f"{kind}:{start}:{end}" for kind, start, end in brute_force.known_secrets(text)]
+        spans = [f"{kind}:{start}:{end}" for kind, start, end in brute_force.known_secrets(text, whole_matches=True)]
         counts = (sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex"))
         assert row[:5] == (doc, *counts, digest(",".join(spans)))
         assert [span for span in row[5].split(",") if span and not span.startswith("random")] == spans

@@ -102,3 +102,13 @@ def test_redaction_merges_overlaps_and_leaves_the_rest_alone():
 
 def test_an_empty_table_has_no_secrets():
     assert redact_secrets(documents([])).isEmpty()
+
+
+def test_a_whole_match_starts_at_the_name_but_counts_by_the_length_of_its_value():
+    texts = ['😀 Token = "' + "a" * 16 + '"', "password=" + "v" * 11, "f" * 16 + "api_key:" + "v" * 12]
+    found = find_secrets(documents(list(enumerate(texts))), whole_matches=True).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.secrets)) for row in found] == [
+        [("assign", 2, 27), ("hex", 11, 27)],
+        [],
+        [("hex", 0, 17), ("assign", 16, 36)],
+    ]
