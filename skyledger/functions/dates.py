@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+BLOCK_DAYS = 64
 
 
 def real_date_sql(text: str) -> str:
@@ -31,6 +32,12 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def block_and_bit(day: Column | str = "observed_date") -> tuple[Column, Column]:
+    """The first day of the block of 64 that holds the date, and the mask of that date alone."""
+    offset = F.pmod(F.unix_date(day), F.lit(BLOCK_DAYS))
+    return F.date_sub(day, offset), F.call_function("shiftleft", F.lit(1).cast("long"), offset)
+
+
 def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 

@@ -9,30 +9,23 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import date_literal
+from skyledger.functions.dates import BLOCK_DAYS, block_and_bit, date_literal
 from skyledger.operators.keyed import stack
 from skyledger.settings import ARCHIVE_LAG_DAYS
 from skyledger.storage.scratch import stage
 
-BLOCK_DAYS = 64
 FIRST_BACKFILL_DAYS = 120
 
 
-def _block_and_bit() -> tuple[Column, Column]:
-    """The first day of the block that holds the row's date, and the mask of that date alone."""
-    offset = F.pmod(F.unix_date("observed_date"), F.lit(BLOCK_DAYS))
-    return F.date_sub("observed_date", offset), F.call_function("shiftleft", F.lit(1).cast("long"), offset)
-
-
 def day_masks(rows: DataFrame) -> DataFrame:
     """Per city and block of 64 days from ``block_start``, a ``mask`` of its dates. Works on a stream too."""
-    block_start, bit = _block_and_bit()
+    block_start, bit = block_and_bit()
     return rows.groupBy("city_id", block_start.alias("block_start")).agg(F.bit_or(bit).alias("mask"))
 
 
 def uncovered(rows: DataFrame, masks: DataFrame) -> DataFrame:
     """The rows whose city and date are not in the ``day_masks``."""
-    block_start, bit = _block_and_bit()
+    block_start, bit = block_and_bit()
     joined = rows.withColumn("block_start", block_start).join(masks, ["city_id", "block_start"], "left")
     return joined.where(F.zeroifnull("mask").bitwiseAND(bit) == 0).select(*rows.columns)
 

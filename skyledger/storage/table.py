@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.dates import utc_date
+from skyledger.functions.dates import block_and_bit, utc_date
 from skyledger.operators.keyed import conform, empty, latest, stack
 from skyledger.schema import DATE, TIMESTAMP, record
 from skyledger.storage.files import Location
@@ -138,7 +138,11 @@ class Table:
         if nearby is None:
             return []
         file = F.substring_index("_metadata.file_path", "/", -2 if self.time_column else -1).alias("_file")
-        holders = _matching(nearby.select(*columns, file), rows, columns, "left_semi")
+        stored = nearby.select(*columns, file)
+        if self.time_column in columns and self.schema[self.time_column].dataType == DATE:
+            holders = _sharing_a_day(stored, rows.select(*columns), self.time_column)
+        else:
+            holders = _matching(stored, rows, columns, "left_semi")
         return holders.agg(F.collect_set("_file")).first()[0]
 
     def _merged(self, stored: DataFrame, rows: DataFrame, newest_by: Sequence[str]) -> DataFrame:
@@ -177,3 +181,16 @@ def _matching(stored: DataFrame, rows: DataFrame, columns: Sequence[str], how: s
     """A semi or anti join in which null equals null."""
     theirs = rows.select(*(F.col(name).alias(f"_their_{name}") for name in columns))
     return stored.join(theirs, [F.col(name).eqNullSafe(F.col(f"_their_{name}")) for name in columns], how)
+
+
+def _sharing_a_day(stored: DataFrame, keys: DataFrame, day: str) -> DataFrame:
+    """The ``_file`` of the stored rows that equal one of ``keys``. Both sides travel as masks of 64 days."""
+    block, bit = block_and_bit(F.col(day).cast("date"))
+    others = keys.drop(day).columns
+
+    def masks(rows: DataFrame, name: str, *keep: str) -> DataFrame:
+        folded = rows.groupBy(*others, block.alias(day), *keep).agg(F.bit_or(bit).alias(name))
+        return folded.select(F.struct(*others, day).alias("_block"), name, *keep)
+
+    both = masks(stored, "_ours", "_file").join(masks(keys, "_theirs").hint("merge"), "_block")
+    return both.where("(_ours & _theirs) != 0")

@@ -35,9 +35,12 @@ def load_new_landings(landed: DataFrame, warehouse: Warehouse, with_gold: bool =
         # Ids grow with arrival, so their range skips nearly all files of the log.
         first, last = batch.agg(F.min("landing_id"), F.max("landing_id")).first()
         done = warehouse.batch_log.read().where(F.col("landing_id").between(first, last))
-        copies = batch.select("landing_id", "delivery").distinct()
+        copies = stage(batch.select("landing_id", "delivery").distinct())
         due = latest(copies, ["landing_id"], ["delivery"]).join(done, "landing_id", "left_anti")
-        load_landings(warehouse, lookup(batch, due, copies.columns, "left_semi"), with_gold=with_gold)
+        # Nearly all copies are due. Naming the others lets the rows stay where they are.
+        redelivered = copies.join(due.hint("merge"), copies.columns, "left_anti")
+        fresh = lookup(batch.dropna(subset="landing_id"), redelivered, copies.columns, "left_anti")
+        load_landings(warehouse, fresh, with_gold=with_gold)
 
     rows = landed.drop(*ATTRIBUTES)
     return for_each_increment(rows, warehouse.checkpoint_folder("load"), load)

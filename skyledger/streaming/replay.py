@@ -19,9 +19,13 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType, file_format
     """
     rows = spark.readStream.schema(schema).option("recursiveFileLookup", "true").load(folder, file_format)
     inbox_depth = urlsplit(Location(spark, folder).uri()).path.rstrip("/").count("/")
-    file = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")
-    is_loose = F.regexp_count(file, F.lit("/")) == inbox_depth + 1
-    return rows.withColumn("delivery", F.when(is_loose, file).otherwise(F.regexp_replace(file, r"/[^/]*\z", "")))
+    # This runs for every row, so it uses no pattern and counts bytes, not characters.
+    file = F.col("_metadata.file_path")
+    loose_parts = F.when(file.contains("://"), inbox_depth + 4).otherwise(inbox_depth + 2)
+    is_loose = F.call_function("substring_index", file, F.lit("/"), loose_parts) == file
+    parent_bytes = F.octet_length(file) - F.octet_length(F.substring_index(file, "/", -1)) - 1
+    parent = F.substring(file.cast("binary"), 1, parent_bytes).cast("string")
+    return rows.withColumn("delivery", F.when(is_loose, file).otherwise(parent))
 
 
 def replay(
