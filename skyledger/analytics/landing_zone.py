@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import real_date, utc_date
+from skyledger.functions.dates import BLOCK_DAYS, block_and_bit, real_date, utc_date
 from skyledger.functions.measures import has_any_value, per_measure, plausible
 from skyledger.functions.numbers import finite, is_finite, millionths
 from skyledger.operators.checks import LOAD_GATE, VALUE_CHECKS, counted_by_any, profile, results
@@ -13,6 +13,7 @@ from skyledger.operators.joins import Lookup, lookup
 from skyledger.operators.keyed import latest, with_real_dates
 from skyledger.operators.ordering import with_previous
 from skyledger.schema import KEY, LANDING_ORDER, OBSERVATION, TEMP_MEAN, WINDSPEED, Measure
+from skyledger.storage.scratch import stage
 
 # The scale and offset that a value would have in Fahrenheit, or in metres per second.
 OTHER_UNITS = {TEMP_MEAN: (1.8, 32.0), WINDSPEED: (1 / 3.6, 0.0)}
@@ -57,25 +58,35 @@ def window_audit(landings: DataFrame, landed: DataFrame) -> DataFrame:
     """The landings whose dates are not those that were asked for, which none of the checks looks at.
 
     ``stray_rows`` have no real date inside the window. ``short_cities`` came, but not with every day of it,
-    and together lack ``missing_days``.
+    and together lack ``missing_days``. Rows are folded into counts per date and masks per city before any join.
     """
     windows = landings.select("landing_id", "range_start", "range_end")
-    day = real_date("observed_date")
-    asked_day = F.when(day.between(F.col("range_start"), F.col("range_end")), day)
+    dated = landed.select("landing_id", "city_id", real_date("observed_date").alias("day"))
+    strays = (
+        dated.groupBy("landing_id", "day")
+        .count()
+        .join(windows.hint("merge"), "landing_id")
+        .groupBy("landing_id")
+        .agg(F.expr("sum(if(day BETWEEN range_start AND range_end, 0, count))").alias("stray_rows"))
+    )
+
+    block, bit = block_and_bit("day")
+    masks = stage(dated.groupBy("landing_id", "city_id", block.alias("block")).agg(F.bit_or(bit).alias("mask")))
+    early = F.greatest(F.datediff("range_start", "block"), F.lit(0))
+    late = F.greatest(BLOCK_DAYS - 1 - F.datediff("range_end", "block"), F.lit(0))
+    every_day = F.lit(-1).cast("long")
+    from_start = F.call_function("shiftleft", every_day, early)
+    asked = from_start.bitwiseAND(F.call_function("shiftrightunsigned", every_day, late))
+    days = F.when(early + late < BLOCK_DAYS, F.bit_count(asked.bitwiseAND(F.zeroifnull("mask")))).otherwise(0)
     lacking = F.datediff("range_end", "range_start") + 1 - F.col("days")
-    return (
-        lookup(landed, windows, ["landing_id"])
-        .select(*windows.columns, "city_id", asked_day.alias("day"))
+    shortfalls = (
+        lookup(masks, windows.distinct(), ["landing_id"])
         .groupBy(*windows.columns, "city_id")
-        .agg(F.count_if(F.col("day").isNull()).alias("strays"), F.count_distinct("day").alias("days"))
+        .agg(F.sum(days).alias("days"))
         .groupBy("landing_id")
-        .agg(
-            F.sum("strays").alias("stray_rows"),
-            F.count_if(lacking > 0).alias("short_cities"),
-            F.sum(F.greatest(lacking, F.lit(0))).alias("missing_days"),
-        )
-        .where("stray_rows + missing_days > 0")
+        .agg(F.count_if(lacking > 0).alias("short_cities"), F.sum(F.greatest(lacking, F.lit(0))).alias("missing_days"))
     )
+    return strays.join(shortfalls.hint("merge"), "landing_id").where("stray_rows + missing_days > 0")
 
 
 def settling_lag(landed: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.analytics.landing_zone import window_audit
 from skyledger.operators.keyed import conform
 from skyledger.schema import FACT, KEY, LANDED_ROW
 from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import loading
 from skyledger.streaming.replay import read_inbox
-from tests.builders import AS_IF_HUGE, MEAN, plan_of
+from tests.builders import AS_IF_HUGE, MEAN, plan_of, rows_of
 
 ROWS = 100_000
 
@@ -68,3 +69,13 @@ def test_new_landings_are_not_shuffled_to_a_list_of_themselves(spark, configure,
         patch.setattr(loading, "load_landings", lambda _, rows, **__: plans.append((rows.count(), plan_of(rows))))
         loading.load_new_landings(arriving, stocked).drain()
     assert [(size, "hashpartitioning" in plan) for size, plan in plans] == [(ROWS, False)]
+
+
+def test_the_window_audit_shuffles_masks_and_still_counts_every_stray_copy(spark, configure, history):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = history.selectExpr("1L AS landing_id", *KEY).where("city_id != '7' OR observed_date != '2023-01-01'")
+    rows = rows.union(rows.where("city_id = '7' AND observed_date <= '2022-01-02'"))
+    asked = spark.sql("SELECT 1L landing_id, DATE '2022-01-02' range_start, date_add('2022-01-01', 997) range_end")
+    found = []
+    assert shuffled_per_row(spark, lambda: found.extend(rows_of(window_audit(asked, rows)))) < 3
+    assert found == [(1, 301, 1, 1)]
