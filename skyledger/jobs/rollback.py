@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import Lookup, lookup
 from skyledger.operators.keyed import conform, latest, stack, with_real_dates
 from skyledger.schema import KEY, LANDING_ORDER
 from skyledger.storage.scratch import stage
@@ -37,12 +37,13 @@ def withdraw_landings(
     won = lookup(warehouse.facts.read().select(*KEY, "landing_id").dropna(), withdrawn, ["landing_id"], "left_semi")
     vacated = stage(won.withColumnRenamed("landing_id", "withdrawn_landing_id"))
 
-    contenders = lookup(conform(with_real_dates(landed), warehouse.facts.schema), vacated, KEY, "left_semi")
+    vacancies = Lookup(vacated, KEY)
+    contenders = stage(vacancies.join_few(conform(with_real_dates(landed), warehouse.facts.schema), "left_semi"))
     loadable = lookup(contenders, remaining, ["landing_id"], "left_semi").withColumn("loaded_at", F.current_timestamp())
-    earlier = before.drop(*LANDING_ORDER).join(vacated, list(KEY), "left_semi")
+    earlier = vacancies.join_few(before.drop(*LANDING_ORDER), "left_semi")
     successors = stage(latest(stack([loadable, earlier]), KEY, LANDING_ORDER))
     warehouse.facts.exchange(vacated.select(*KEY), successors)
 
     action = F.when(F.col("landing_id").isNotNull(), "reverted").otherwise("restored")
-    now_stored = warehouse.facts.read_periods_of(vacated).withColumn("action", action)
+    now_stored = vacancies.join_few(warehouse.facts.read_periods_of(vacated), "left_semi").withColumn("action", action)
     warehouse.rollbacks.upsert(vacated.join(now_stored, list(KEY), "left").fillna({"action": "deleted"}))

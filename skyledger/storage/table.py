@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.dates import block_and_bit, utc_date
+from skyledger.operators.joins import sift
 from skyledger.operators.keyed import conform, empty, latest, stack
 from skyledger.schema import DATE, TIMESTAMP, record
 from skyledger.storage.files import Location
@@ -100,7 +101,10 @@ class Table:
         """In one step, add ``rows`` and drop the stored rows that equal an ``outgoing`` one in its columns."""
         self.recover()
         files = self._files_holding(outgoing, outgoing.columns)
-        staying = _matching(self._scan(files), outgoing, outgoing.columns, "left_anti")
+        staying = self._scan(files)
+        if files:
+            doubtful, safe = sift(staying, outgoing, outgoing.columns)
+            staying = stack([safe, _matching(doubtful, outgoing, outgoing.columns, "left_anti")])
         self._commit(self._laid_out(stack([staying, conform(rows, self.schema)])), files)
 
     def recover(self) -> None:

@@ -5,6 +5,9 @@ from pathlib import Path
 import pytest
 
 from skyledger.analytics.landing_zone import window_audit
+from skyledger.jobs.load import load_landings
+from skyledger.jobs.rollback import withdraw_landings
+from skyledger.operators import joins
 from skyledger.operators.keyed import conform
 from skyledger.schema import FACT, KEY, LANDED_ROW
 from skyledger.storage.scratch import stage
@@ -79,3 +82,20 @@ def test_the_window_audit_shuffles_masks_and_still_counts_every_stray_copy(spark
     found = []
     assert shuffled_per_row(spark, lambda: found.extend(rows_of(window_audit(asked, rows)))) < 3
     assert found == [(1, 301, 1, 1)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sifted_lookup_equals_a_join_even_with_a_crowded_filter(spark, configure, monkeypatch, how):
+    configure(AS_IF_HUGE)
+    monkeypatch.setattr(joins, "FILTER_BLOCKS", 2)
+    rows = spark.range(500).selectExpr("nullif(id % 400, 9) AS key", "id")
+    table = spark.range(0, 200, 3).selectExpr("int(nullif(id, 9)) AS key", "-id AS found")
+    assert rows_of(joins.Lookup(table, ["key"]).join_few(rows, how)) == rows_of(rows.join(table, "key", how))
+
+
+def test_a_withdrawal_shuffles_no_landed_or_earlier_row_of_other_keys(spark, configure, history, warehouse):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    first, before = history.where("landing_id = 0"), conform(history, FACT)
+    load_landings(warehouse, first)
+    assert shuffled_per_row(spark, lambda: withdraw_landings(warehouse, first, history, before, "a test")) < 3
+    assert rows_of(warehouse.rollbacks.read(), "action") == [("restored",)] * 200
