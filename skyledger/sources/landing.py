@@ -15,6 +15,13 @@ from skyledger.schema import KEY, MEASURES, STRING, TEXT_LINE, VARIANT, Measure,
 from skyledger.storage.files import Location
 from skyledger.storage.journal import Journal
 
+MAX_PLAIN_LINES = 20_000
+
+
+def compression_for(rows: DataFrame) -> str:
+    """Few rows stay plain text, for people to read. Many are gzipped, since every line repeats all field names."""
+    return "gzip" if rows.limit(MAX_PLAIN_LINES + 1).count() > MAX_PLAIN_LINES else "none"
+
 
 def landing_name() -> Column:
     """The name of the folder for the row's date window."""
@@ -28,7 +35,8 @@ def write_landings(
 
     A replaced landing may be the only copy of what the archive once said, so it is kept in ``_superseded``.
     """
-    writer = rows.select(*by, *bronze(measures).names).write.partitionBy(*by).option("ignoreNullFields", False)
+    lines = rows.select(*by, *bronze(measures).names)
+    writer = lines.write.partitionBy(*by).options(ignoreNullFields=False, compression=compression_for(rows))
     Journal(rows.sparkSession, folder).replace_partitions(writer.json, len(by))
 
 

@@ -10,11 +10,12 @@ from skyledger.jobs.rollback import withdraw_landings
 from skyledger.operators import joins
 from skyledger.operators.keyed import conform
 from skyledger.schema import FACT, KEY, LANDED_ROW
+from skyledger.sources.landing import read_landings, write_landings
 from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import loading
 from skyledger.streaming.replay import read_inbox
-from tests.builders import AS_IF_HUGE, MEAN, plan_of, rows_of
+from tests.builders import AS_IF_HUGE, MEAN, data_files, plan_of, rows_of
 
 ROWS = 100_000
 
@@ -99,3 +100,10 @@ def test_a_withdrawal_shuffles_no_landed_or_earlier_row_of_other_keys(spark, con
     load_landings(warehouse, first)
     assert shuffled_per_row(spark, lambda: withdraw_landings(warehouse, first, history, before, "a test")) < 3
     assert rows_of(warehouse.rollbacks.read(), "action") == [("restored",)] * 200
+
+
+def test_landed_files_are_compressed_and_read_back_whole(spark, history, tmp_path):
+    folder = str(tmp_path / "bronze")
+    write_landings(history.selectExpr("*", "'all' AS landing"), folder)
+    assert sum(file.stat().st_size for file in data_files(folder)) < 20 * ROWS
+    assert rows_of(read_landings(spark, folder), *KEY, MEAN) == rows_of(history, *KEY, MEAN)
