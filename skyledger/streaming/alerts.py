@@ -12,7 +12,7 @@ from skyledger.analytics.comparisons import PEER_TOLERANCES
 from skyledger.analytics.stations import mean_temperatures
 from skyledger.functions.dates import SECONDS_PER_DAY
 from skyledger.functions.numbers import exceeds, is_finite, varies
-from skyledger.operators.joins import Lookup, balanced_join
+from skyledger.operators.joins import Lookup, balanced_join, lookup, sift
 from skyledger.operators.keyed import stack, with_real_dates
 from skyledger.schema import DOUBLE, KEY, LONG, OBSERVATION_KEY, TEMP_MEAN, TIMESTAMP, record
 from skyledger.storage.scratch import stage
@@ -73,10 +73,19 @@ def _finite_means(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(is_finite(TEMP_MEAN.name)).withColumnRenamed(TEMP_MEAN.name, name)
 
 
+def _doubtful(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """The distinct landed rows that disagree with the lowest or the highest value published for their key."""
+    extremes = theirs.groupBy(*KEY).agg(F.min("peer_value").alias("lowest"), F.max("peer_value").alias("highest"))
+    value, tolerance = F.col("landed_value"), PEER_TOLERANCES[TEMP_MEAN]
+    is_far = exceeds(value - F.col("lowest"), tolerance) | exceeds(value - F.col("highest"), tolerance)
+    return lookup(ours, extremes, KEY).where(is_far).select(*ours.columns).distinct()
+
+
 def _disagreeing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """Pair a publication only with those cells of landed rows that can hold a disagreeing match.
 
     A cell is a key's rows of one week and one degree. Its ranges of time and value are tested before its rows are.
+    Only ``_doubtful`` rows are put into cells.
     """
     landed_at, published_at = F.unix_micros("landed_at"), F.unix_micros("published_at")
 
@@ -86,6 +95,8 @@ def _disagreeing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     def is_timely(first: Column, last: Column) -> Column:
         return published_at.between(first - MATCH_WITHIN_MICROS, last + MATCH_WITHIN_MICROS)
 
+    ours = stage(_doubtful(ours, theirs))
+    theirs, _ = sift(theirs, ours, KEY)
     cell = [*KEY, "week", "degree"]
     ours = ours.withColumns({"week": F.floor(landed_at / MATCH_WITHIN_MICROS), "degree": F.rint("landed_value")})
     cells = ours.groupBy(*cell).agg(
@@ -113,7 +124,7 @@ def cross_check_providers(landed: DataFrame, published: DataFrame, warehouse: Wa
     seen_published = warehouse.table("alerts/seen_published", _SEEN_PUBLISHED, time_column="observed_date")
 
     def match(batch: DataFrame, _: int) -> None:
-        ours = stage(batch.select(*_SEEN_LANDED.names).dropna(subset="landed_value").distinct())
+        ours = batch.select(*_SEEN_LANDED.names).dropna(subset="landed_value")
         theirs = stage(batch.select(*_SEEN_PUBLISHED.names).dropna(subset="peer_value").distinct())
         # An increment that is processed again leaves copies in the seen tables, which add no alert.
         seen_published.append(theirs)

@@ -13,7 +13,7 @@ from skyledger.schema import FACT, KEY, LANDED_ROW
 from skyledger.sources.landing import read_landings, write_landings
 from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
-from skyledger.streaming import loading
+from skyledger.streaming import alerts, loading
 from skyledger.streaming.replay import read_inbox
 from tests.builders import AS_IF_HUGE, MEAN, data_files, plan_of, rows_of
 
@@ -107,3 +107,17 @@ def test_landed_files_are_compressed_and_read_back_whole(spark, history, tmp_pat
     write_landings(history.selectExpr("*", "'all' AS landing"), folder)
     assert sum(file.stat().st_size for file in data_files(folder)) < 20 * ROWS
     assert rows_of(read_landings(spark, folder), *KEY, MEAN) == rows_of(history, *KEY, MEAN)
+
+
+def test_looking_for_hot_keys_does_not_shuffle_every_key(spark):
+    keys = spark.range(0, 10 * ROWS, 1, 1).selectExpr("md5(string(id)) AS key")
+    assert shuffled_per_row(spark, lambda: joins.hot_keys(keys, ["key"])) < 10
+
+
+def test_providers_that_agree_are_compared_in_one_shuffle(spark, configure, history):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ours = conform(history, FACT).selectExpr(*KEY, "landing_id", "landed_at", f"{MEAN} AS landed_value")
+    peer_value = "if(observed_date = DATE '2022-01-05', 20, landed_value) AS peer_value"
+    theirs, found = ours.where("landing_id = 0").selectExpr(*KEY, "landed_at AS published_at", peer_value), []
+    assert shuffled_per_row(spark, lambda: found.extend(alerts._disagreeing(ours, theirs).collect())) < 45
+    assert [(row.landing_id, row.peer_value) for row in found] == [(0, 20.0)]
