@@ -7,7 +7,7 @@ import pytest
 from skyledger.analytics.landing_zone import window_audit
 from skyledger.jobs.load import load_landings
 from skyledger.jobs.rollback import withdraw_landings
-from skyledger.operators import joins
+from skyledger.operators import gate, joins
 from skyledger.operators.keyed import conform
 from skyledger.schema import FACT, KEY, LANDED_ROW
 from skyledger.sources.landing import read_landings, write_landings
@@ -15,7 +15,7 @@ from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import alerts, loading
 from skyledger.streaming.replay import read_inbox
-from tests.builders import AS_IF_HUGE, MEAN, data_files, plan_of, rows_of
+from tests.builders import AS_IF_HUGE, MEAN, data_files, landed, landed_row, plan_of, rows_of
 
 ROWS = 100_000
 
@@ -121,3 +121,17 @@ def test_providers_that_agree_are_compared_in_one_shuffle(spark, configure, hist
     theirs, found = ours.where("landing_id = 0").selectExpr(*KEY, "landed_at AS published_at", peer_value), []
     assert shuffled_per_row(spark, lambda: found.extend(alerts._disagreeing(ours, theirs).collect())) < 45
     assert [(row.landing_id, row.peer_value) for row in found] == [(0, 20.0)]
+
+
+@pytest.fixture(scope="module")
+def with_repeats(history):
+    """The history and a landing -1, in which a real date, a made-up malformed one and null come more than once."""
+    dates = ["2025-03-01"] * 3 + ["2025-3-1", None] * 2 + ["2025-03-02", ""]
+    return history.union(landed(*(landed_row(-1, observed_date=day) for day in dates)))
+
+
+def test_failing_rows_are_found_without_shuffling_the_sound_ones(spark, configure, with_repeats):
+    configure(AS_IF_HUGE)
+    found = []
+    assert shuffled_per_row(spark, lambda: found.extend(gate.failing_rows(with_repeats, ["landing_id"]).collect())) < 2
+    assert [(row.landing_id, row.failed_checks) for row in found] == [(-1, "unique_city_date")] * 7
