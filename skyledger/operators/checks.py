@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import real_date_sql, utc_text
 from skyledger.functions.text import names_where
+from skyledger.operators.keyed import DATE_BLOCK, with_date_blocks
 from skyledger.schema import KEY, MEASURES, TEMP_MAX, TEMP_MIN, Measure
 
 # The share of a batch that a measure may leave null without a warning.
@@ -142,16 +143,22 @@ def profile(
 
     ``batches`` lists the batches to report on, empty ones included. Its other columns are carried along and
     may include ``expected_cities``. The rows are scanned once, and counted by key, by city and by batch.
+    A city's dates are counted as bits of masks, so a task holds one entry for up to 64 keys.
     """
     sums = {"row_count": "count(*)"} | {c.name: f"count_if({c.count_rows})" for c in checks if c.count_rows}
     finest = sorted({name for check in checks for name in check.count_distinct})
+    coarser = {name for check in checks if sorted(check.count_distinct) != finest for name in check.count_distinct}
     if finest:
-        groups = rows.groupBy(*dict.fromkeys([*by, *finest]))
-        rows = groups.agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
+        group, distinct = list(dict.fromkeys([*by, *finest])), F.lit(1)
+        if "observed_date" in set(finest) - coarser - set(by):
+            group.remove("observed_date")
+            rows, group, distinct = with_date_blocks(rows), [*group, *DATE_BLOCK], F.bit_count(F.bit_or("_day_bit"))
+        partial = (F.expr(f"{sql} AS {name}") for name, sql in sums.items())
+        rows = rows.groupBy(*group).agg(*partial, distinct.alias("_distinct"))
         sums = {name: f"sum({name})" for name in sums}
     for check in (check for check in checks if check.count_distinct):
         columns = sorted(check.count_distinct)
-        sums[check.name] = "count(*)" if columns == finest else f"count(DISTINCT struct({', '.join(columns)}))"
+        sums[check.name] = "sum(_distinct)" if columns == finest else f"count(DISTINCT struct({', '.join(columns)}))"
     counters = list(sums)
     counts = rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
     if batches is not None:

@@ -7,10 +7,12 @@ import pytest
 from skyledger.analytics.landing_zone import window_audit
 from skyledger.jobs.load import load_landings
 from skyledger.jobs.rollback import withdraw_landings
-from skyledger.operators import gate, joins
+from skyledger.operators import checks, gate, joins
 from skyledger.operators.keyed import conform
+from skyledger.plans import quality
 from skyledger.schema import FACT, KEY, LANDED_ROW
 from skyledger.sources.landing import read_landings, write_landings
+from skyledger.sources.tables import SCHEMAS
 from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import alerts, loading
@@ -135,3 +137,27 @@ def test_failing_rows_are_found_without_shuffling_the_sound_ones(spark, configur
     found = []
     assert shuffled_per_row(spark, lambda: found.extend(gate.failing_rows(with_repeats, ["landing_id"]).collect())) < 2
     assert [(row.landing_id, row.failed_checks) for row in found] == [(-1, "unique_city_date")] * 7
+
+
+@pytest.fixture(scope="module")
+def shuffled_by(spark, history, tmp_path_factory):
+    """What a named query shuffles per row, on tables that hold the history."""
+    folder = tmp_path_factory.mktemp("history")
+    tables = {
+        "bronze_weather": history,
+        "fact_daily_weather": history,
+        "landings": history.selectExpr("landing_id", "landed_at AS started_at").distinct(),
+        "dim_city": history.select("city_id").distinct(),
+    }
+    for name, rows in tables.items():
+        conform(rows, SCHEMAS[name]).write.parquet(str(folder / f"{name}.parquet"))
+    return lambda query: shuffled_per_row(spark, lambda: query(spark, str(folder)).collect())
+
+
+def test_masks_tell_apart_all_spellings_of_a_date(with_repeats):
+    counts = checks.profile(with_repeats, ["landing_id"]).where("landing_id <= 0")
+    assert rows_of(counts, "row_count", "unique_city_date", "completeness_cities") == [(9, 5, 1), (200, 200, 1)]
+
+
+def test_the_failure_trend_holds_no_entry_per_key(shuffled_by):
+    assert shuffled_by(quality.check_failure_trend) < 2
