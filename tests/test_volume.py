@@ -161,3 +161,7 @@ def test_masks_tell_apart_all_spellings_of_a_date(with_repeats):
 
 def test_the_failure_trend_holds_no_entry_per_key(shuffled_by):
     assert shuffled_by(quality.check_failure_trend) < 2
+
+
+def test_the_stored_reports_hold_no_entry_per_key(shuffled_by):
+    assert shuffled_by(quality.quality_report_json) < 2
