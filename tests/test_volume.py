@@ -165,3 +165,7 @@ def test_the_failure_trend_holds_no_entry_per_key(shuffled_by):
 
 def test_the_stored_reports_hold_no_entry_per_key(shuffled_by):
     assert shuffled_by(quality.quality_report_json) < 2
+
+
+def test_the_suite_holds_no_entry_per_key(shuffled_by):
+    assert shuffled_by(quality.quality_suite) < 2
