@@ -169,3 +169,7 @@ def test_the_stored_reports_hold_no_entry_per_key(shuffled_by):
 
 def test_the_suite_holds_no_entry_per_key(shuffled_by):
     assert shuffled_by(quality.quality_suite) < 2
+
+
+def test_the_verdicts_hold_no_entry_per_key(shuffled_by):
+    assert shuffled_by(quality.quality_verdict) < 2
