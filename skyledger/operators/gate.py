@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import real_date
 from skyledger.functions.text import names_where
 from skyledger.operators.checks import (
     LOAD_GATE,
@@ -18,7 +17,7 @@ from skyledger.operators.checks import (
     verdicts,
 )
 from skyledger.operators.joins import Lookup, lookup, sift
-from skyledger.operators.keyed import DATE_BLOCK, with_date_blocks
+from skyledger.operators.keyed import DATE_BLOCK, stack, with_date_blocks
 from skyledger.schema import KEY, MEASURE_NAMES
 from skyledger.storage.scratch import stage
 
@@ -76,17 +75,19 @@ def failing_rows(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def key_violations(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """The batches that would break the fact table's key, with the number of faults of each kind."""
-    keys = rows.groupBy(*by, *KEY).agg(F.count("*").alias("copies"))
-    copies, is_real, is_null = F.col("copies"), F.col("is_real"), F.col("observed_date").isNull()
+    blocks = stage(_key_blocks(rows, by))
+    repeats = with_date_blocks(_repeated_keys(rows, by, blocks)).select(*by, *DATE_BLOCK, F.lit(True).alias("repeats"))
+    copies, is_real = F.col("copies"), F.col("_block_start").isNotNull()
+    is_null = ~is_real & F.col("_odd_date").isNull()
     return (
-        keys.withColumn("is_real", real_date("observed_date").isNotNull())
+        stack([blocks, repeats])
         .groupBy(*by)
         .agg(
             F.sum(copies).alias("row_count"),
             F.sum(F.when(is_null, copies).otherwise(0)).alias("null_dates"),
             F.sum(F.when(~is_null & ~is_real, copies).otherwise(0)).alias("bad_dates"),
-            F.count_if(is_real & (copies > 1)).alias("repeated_keys"),
-            F.sum(F.when(is_real, copies - 1).otherwise(0)).alias("surplus_rows"),
+            F.count_if(is_real & F.col("repeats")).alias("repeated_keys"),
+            F.sum(F.when(is_real, copies - F.col("keys")).otherwise(0)).alias("surplus_rows"),
         )
         .where("null_dates + bad_dates + repeated_keys > 0")
     )

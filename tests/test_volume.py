@@ -173,3 +173,11 @@ def test_the_suite_holds_no_entry_per_key(shuffled_by):
 
 def test_the_verdicts_hold_no_entry_per_key(shuffled_by):
     assert shuffled_by(quality.quality_verdict) < 2
+
+
+def test_the_key_constraints_hold_no_entry_per_key(shuffled_by):
+    assert shuffled_by(quality.key_constraints) < 2
+
+
+def test_only_real_dates_count_as_repeated_keys(with_repeats):
+    assert rows_of(gate.key_violations(with_repeats, ["landing_id"])) == [(-1, 9, 2, 3, 1, 2)]
