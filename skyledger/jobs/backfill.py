@@ -16,6 +16,7 @@ from skyledger.operators.coverage import backfill_ranges, merge_gaps
 from skyledger.operators.gate import without_batches
 from skyledger.operators.requests import archive_query
 from skyledger.schema import DATE, RUN_ORDER, bronze, record
+from skyledger.sources.landing import compression_for
 from skyledger.sources.windows import WINDOW_KEY, WindowSource
 from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
@@ -75,5 +76,5 @@ class BackfillJob:
     def _land(self, rows: DataFrame, folder: str) -> DataFrame:
         """All batches share a folder and name their window in each line, since there may be millions of them."""
         layout = record(bronze(self.warehouse.measures), start_date=DATE)
-        rows.select(*layout.names).write.json(folder, ignoreNullFields=False)
+        rows.select(*layout.names).write.json(folder, compression=compression_for(rows), ignoreNullFields=False)
         return self.warehouse.spark.read.schema(layout).json(folder, mode="FAILFAST")

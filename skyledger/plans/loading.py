@@ -13,6 +13,7 @@ from skyledger.jobs.restore import import_snapshot, rehydrate
 from skyledger.jobs.rollback import withdraw_landings
 from skyledger.operators.checks import KEY_CONSTRAINTS
 from skyledger.operators.cities import city_changes
+from skyledger.operators.joins import sift
 from skyledger.operators.keyed import with_real_dates
 from skyledger.schema import GOLD_MONTHLY, KEY, OBSERVATION
 from skyledger.sources.landing import parse_lines
@@ -73,8 +74,10 @@ def gap_backfill_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, before, tables["dim_city"])
     BackfillJob(warehouse, tables["city_config"], LandedWindows(tables["bronze_weather"])).close_gaps(tables.today)
 
-    facts, replaced = warehouse.facts.read(), before.select(*KEY, F.lit("replaced").alias("outcome"))
-    loaded = facts.where("request_start IS NOT NULL").join(replaced, list(KEY), "left").fillna({"outcome": "filled"})
+    facts = warehouse.facts.read()
+    fetched = facts.where("request_start IS NOT NULL")
+    replaced, _ = sift(before.select(*KEY, F.lit("replaced").alias("outcome")), fetched, KEY)
+    loaded = fetched.join(replaced, list(KEY), "left").fillna({"outcome": "filled"})
     kept = facts.where("request_start IS NULL").withColumn("outcome", F.lit("kept"))
     return loaded.unionByName(kept).select(*OBSERVATION.names, "outcome", "request_start")
 

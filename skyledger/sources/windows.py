@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import real_date
 from skyledger.operators import payloads
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import Lookup, lookup
 from skyledger.operators.keyed import conform, empty
 from skyledger.schema import CITY, DATE, KEY, LANDING_ORDER, LONG, STRING, TIMESTAMP, Measure, record, values
 from skyledger.sources.archive import Archive
@@ -56,7 +56,7 @@ class LandedWindows:
         layout = record(record(city_id=STRING, observed_date=STRING), values(measures))
         landed = conform(self.landed, record(layout, landed_at=TIMESTAMP, landing_id=LONG))
         recency = F.rank().over(Window.partitionBy(*KEY).orderBy(*map(F.desc, LANDING_ORDER)))
-        wanted = lookup(landed, requests.select(*WINDOW_KEY, day), KEY)
-        newest = wanted.withColumn("recency", recency).where("recency = 1")
+        wanted = Lookup(requests.select(*WINDOW_KEY, day), KEY).join_few(landed)
+        newest = stage(wanted.withColumn("recency", recency).where("recency = 1"))
         nothing = empty(requests.sparkSession, record(city_id=STRING, start_date=DATE, failure=STRING))
         return Served(lookup(newest, requests, WINDOW_KEY), nothing)

@@ -10,14 +10,15 @@ from skyledger.jobs.rollback import withdraw_landings
 from skyledger.operators import checks, gate, joins
 from skyledger.operators.keyed import conform
 from skyledger.plans import quality
-from skyledger.schema import FACT, KEY, LANDED_ROW
+from skyledger.schema import FACT, KEY, LANDED_ROW, MEASURES
 from skyledger.sources.landing import read_landings, write_landings
 from skyledger.sources.tables import SCHEMAS
+from skyledger.sources.windows import LandedWindows
 from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import alerts, loading
 from skyledger.streaming.replay import read_inbox
-from tests.builders import AS_IF_HUGE, MEAN, data_files, landed, landed_row, plan_of, rows_of
+from tests.builders import AS_IF_HUGE, MEAN, city_list, data_files, landed, landed_row, plan_of, rows_of
 
 ROWS = 100_000
 
@@ -181,3 +182,11 @@ def test_the_key_constraints_hold_no_entry_per_key(shuffled_by):
 
 def test_only_real_dates_count_as_repeated_keys(with_repeats):
     assert rows_of(gate.key_violations(with_repeats, ["landing_id"])) == [(-1, 9, 2, 3, 1, 2)]
+
+
+def test_serving_a_window_shuffles_no_rows_outside_it(spark, configure, history):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    asked = city_list("7").selectExpr("*", "DATE '2022-03-01' AS start_date", "DATE '2022-03-09' AS end_date")
+    source, found = LandedWindows(history), []
+    assert shuffled_per_row(spark, lambda: found.extend(source.serve(asked, MEASURES).rows.collect())) < 2
+    assert sorted(row.observed_date for row in found) == [f"2022-03-0{day}" for day in range(1, 10)]
