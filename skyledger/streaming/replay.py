@@ -40,10 +40,12 @@ def replay(
     folder = scratch_folder(spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"
     increment = F.pmod(F.xxhash64(*together), F.lit(increments))
-    rows.withColumn("increment", increment).write.partitionBy("increment").parquet(waiting.path)
 
     inbox.make_folder()
-    for name in waiting.names():
-        if name.startswith("increment="):
-            (waiting / name).move_to(inbox / name.replace("=", "-"))
+    # One scan per increment streams the rows through. A partitioned write would sort all that a task reads.
+    for number in range(increments):
+        name, arriving = f"increment-{number}", rows.where(increment == number)
+        if not arriving.isEmpty():
+            arriving.write.parquet((waiting / name).path)
+            (waiting / name).move_to(inbox / name)
             job(read_inbox(spark, inbox.path, rows.schema)).drain()

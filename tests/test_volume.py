@@ -17,8 +17,8 @@ from skyledger.sources.windows import LandedWindows
 from skyledger.storage.scratch import stage
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import alerts, loading
-from skyledger.streaming.replay import read_inbox
-from tests.builders import AS_IF_HUGE, MEAN, city_list, data_files, landed, landed_row, plan_of, rows_of
+from skyledger.streaming.replay import read_inbox, replay
+from tests.builders import AS_IF_HUGE, MEAN, city_list, data_files, landed, landed_row, plan_of, recorded_writes, rows_of
 
 ROWS = 100_000
 
@@ -190,3 +190,14 @@ def test_serving_a_window_shuffles_no_rows_outside_it(spark, configure, history)
     source, found = LandedWindows(history), []
     assert shuffled_per_row(spark, lambda: found.extend(source.serve(asked, MEASURES).rows.collect())) < 2
     assert sorted(row.observed_date for row in found) == [f"2022-03-0{day}" for day in range(1, 10)]
+
+
+def test_a_replay_writes_each_increment_by_itself_instead_of_sorting_all_rows(history):
+    class Idle:
+        def drain(self):
+            pass
+
+    with recorded_writes() as written:
+        replay(history, ["landing_id"], lambda _: Idle())
+    sizes = [rows.count() for rows in written]
+    assert len(sizes) == 3 and sum(sizes) == ROWS
