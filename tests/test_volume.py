@@ -201,3 +201,7 @@ def test_a_replay_writes_each_increment_by_itself_instead_of_sorting_all_rows(hi
         replay(history, ["landing_id"], lambda _: Idle())
     sizes = [rows.count() for rows in written]
     assert len(sizes) == 3 and sum(sizes) == ROWS
+
+
+def test_the_audit_of_the_facts_holds_no_entry_per_key(shuffled_by):
+    assert shuffled_by(quality.stored_facts_audit) < 2
