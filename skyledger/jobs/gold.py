@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_start
+from skyledger.operators.joins import sift
 from skyledger.operators.rollups import month_totals, summary_from_months, with_monthly_figures
 from skyledger.schema import CITY_LABEL
 from skyledger.storage.files import Location
@@ -47,12 +48,14 @@ def refresh_gold(warehouse: Warehouse, loaded: DataFrame) -> None:
     touched = stage(loaded.select("city_id", month).distinct())
     whole_months = F.explode(F.sequence("month", F.last_day("month"))).alias("observed_date")
     nearby = warehouse.facts.read_periods_of(touched.select("month").distinct().select(whole_months))
-    affected = nearby.select("*", month).join(touched, ["city_id", "month"], "left_semi").drop("month")
+    # The facts are sifted where they lie. Only their totals are shuffled to the exact list of city-months.
+    affected, _ = sift(nearby.select("*", month), touched, touched.columns)
+    totals = stage(month_totals(affected.drop("month"))).join(touched, touched.columns, "left_semi")
     if sources["cities"] != warehouse.cities.version().current:
         changed = warehouse.cities.read().join(warehouse.gold_summary.read(), CITY_LABEL.names, "left_anti")
         histories = warehouse.facts.read().join(changed, "city_id", "left_semi")
-        affected = affected.join(changed, "city_id", "left_anti").unionByName(histories)
-    merge_months(warehouse, month_totals(affected))
+        totals = totals.join(changed, "city_id", "left_anti").unionByName(month_totals(histories))
+    merge_months(warehouse, totals)
     rebuild_summary(warehouse)
     _note_sources(warehouse)
 

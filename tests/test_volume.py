@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from skyledger.analytics.landing_zone import window_audit
+from skyledger.jobs.gold import rebuild_gold, refresh_gold
 from skyledger.jobs.load import load_landings
 from skyledger.jobs.rollback import withdraw_landings
 from skyledger.operators import checks, gate, joins
@@ -205,3 +206,12 @@ def test_a_replay_writes_each_increment_by_itself_instead_of_sorting_all_rows(hi
 
 def test_the_audit_of_the_facts_holds_no_entry_per_key(shuffled_by):
     assert shuffled_by(quality.stored_facts_audit) < 2
+
+
+def test_a_refresh_of_gold_shuffles_no_facts(spark, configure, history, stocked):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stocked.cities.replace(city_list("7", "8"))
+    rebuild_gold(stocked)
+    loaded = stocked.facts.upsert(conform(history.where("city_id = '7'"), FACT))
+    assert shuffled_per_row(spark, lambda: refresh_gold(stocked, loaded)) < 2
+    assert rows_of(stocked.gold_monthly.read(), "city_id", "refreshed") == [("7", True)] * 33 + [("8", False)] * 33
