@@ -1,6 +1,6 @@
 """What the landed batches reveal about the source and about the gate."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import BLOCK_DAYS, block_and_bit, real_date, utc_date
@@ -9,8 +9,8 @@ from skyledger.functions.numbers import finite, is_finite, millionths
 from skyledger.operators.checks import LOAD_GATE, VALUE_CHECKS, counted_by_any, profile, results
 from skyledger.operators.coverage import day_masks, uncovered
 from skyledger.operators.gate import rejected_batches, without_batches
-from skyledger.operators.joins import Lookup, lookup
-from skyledger.operators.keyed import latest, with_real_dates
+from skyledger.operators.joins import Lookup, hot_keys, lookup, spread
+from skyledger.operators.keyed import with_real_dates
 from skyledger.operators.ordering import with_previous
 from skyledger.schema import KEY, LANDING_ORDER, OBSERVATION, TEMP_MEAN, WINDSPEED, Measure
 from skyledger.storage.scratch import stage
@@ -98,25 +98,24 @@ def settling_lag(landed: DataFrame) -> DataFrame:
         finite(TEMP_MEAN.name).alias("value"),
         has_any_value().alias("has_any_value"),
     )
-    # A key's value has one tally per age, so the join below has no hot key however often the key landed.
-    tallies = rows.groupBy(*KEY, "value", "age_days").agg(
-        F.count("*").alias("rows"), F.count_if(~F.col("has_any_value")).alias("empty")
-    )
-    valued = rows.select(*KEY, *LANDING_ORDER, "value").dropna(subset="value")
-    final = latest(valued, KEY, [*LANDING_ORDER, "value"]).select(*KEY, "value", F.lit(True).alias("is_final"))
-
-    def rows_where(condition: str) -> Column:
-        return F.expr(f"sum(if({condition}, rows, 0))")
-
-    return (
-        tallies.join(final, [*KEY, "value"], "left")
-        .groupBy("age_days")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("empty").alias("empty_rows"),
-            rows_where("value IS NOT NULL").alias("valued_rows"),
-            rows_where("value IS NOT NULL AND is_final IS NULL").alias("changed_rows"),
-        )
+    value = F.col("value")
+    final = F.max(F.when(value.isNotNull(), F.struct(*LANDING_ORDER, value)))
+
+    def with_final(some: DataFrame) -> DataFrame:
+        return spread(some, KEY).withColumn("final", final.over(Window.partitionBy(*KEY)))
+
+    # Most keys land only a few times, so grouping them before the shuffle would hold all that a task reads.
+    if (hot := hot_keys(rows, KEY)) is None:
+        judged = with_final(rows)
+    else:
+        crowd = rows.join(hot, list(KEY), "left_semi")
+        in_place = crowd.join(F.broadcast(crowd.groupBy(*KEY).agg(final.alias("final"))), list(KEY))
+        judged = with_final(rows.join(hot, list(KEY), "left_anti")).unionByName(in_place)
+    return judged.groupBy("age_days").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(~F.col("has_any_value")).alias("empty_rows"),
+        F.count(value).alias("valued_rows"),
+        F.count_if(value != F.col("final.value")).alias("changed_rows"),
     )
 
 

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.analytics.landing_zone import window_audit
+from skyledger.analytics.landing_zone import settling_lag, window_audit
 from skyledger.jobs.gold import rebuild_gold, refresh_gold
 from skyledger.jobs.load import load_landings
 from skyledger.jobs.rollback import withdraw_landings
@@ -215,3 +215,16 @@ def test_a_refresh_of_gold_shuffles_no_facts(spark, configure, history, stocked)
     loaded = stocked.facts.upsert(conform(history.where("city_id = '7'"), FACT))
     assert shuffled_per_row(spark, lambda: refresh_gold(stocked, loaded)) < 2
     assert rows_of(stocked.gold_monthly.read(), "city_id", "refreshed") == [("7", True)] * 33 + [("8", False)] * 33
+
+
+def test_the_settling_lag_groups_nothing_by_key_before_its_shuffle(history):
+    plan = plan_of(settling_lag(history))
+    assert plan.count("FileScan") == 1
+    assert not any(step in plan.rpartition("Exchange")[2] for step in ("Aggregate", "Sort"))
+
+
+def test_a_hot_key_settles_like_any_other(configure):
+    configure(AS_IF_HUGE)
+    means = {"aa": [1.0] * 12 + [2.0, None], "bb": [1.0, 2.0, None]}
+    rows = landed(*(landed_row(n, city, **{MEAN: mean}) for city in means for n, mean in enumerate(means[city])))
+    assert rows_of(settling_lag(rows)) == [(19, 17, 0, 15, 13)]
