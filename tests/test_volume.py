@@ -228,3 +228,7 @@ def test_a_hot_key_settles_like_any_other(configure):
     means = {"aa": [1.0] * 12 + [2.0, None], "bb": [1.0, 2.0, None]}
     rows = landed(*(landed_row(n, city, **{MEAN: mean}) for city in means for n, mean in enumerate(means[city])))
     assert rows_of(settling_lag(rows)) == [(19, 17, 0, 15, 13)]
+
+
+def test_the_uniqueness_check_holds_no_entry_per_key(shuffled_by):
+    assert shuffled_by(quality.unique_city_date) < 2
