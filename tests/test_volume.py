@@ -232,3 +232,10 @@ def test_a_hot_key_settles_like_any_other(configure):
 
 def test_the_uniqueness_check_holds_no_entry_per_key(shuffled_by):
     assert shuffled_by(quality.unique_city_date) < 2
+
+
+def test_a_landing_that_is_made_twice_keeps_both_copies_compressed(history, tmp_path):
+    for _ in range(2):
+        write_landings(history.selectExpr("*", "'all' AS landing"), str(tmp_path / "bronze"))
+    for folder in ("bronze", "_superseded"):
+        assert 0 < sum(file.stat().st_size for file in data_files(str(tmp_path / folder))) < 20 * ROWS
