@@ -20,6 +20,7 @@ from skyledger.functions.dates import real_date_sql, utc_text
 from skyledger.functions.text import names_where
 from skyledger.operators.keyed import DATE_BLOCK, with_date_blocks
 from skyledger.schema import KEY, MEASURES, TEMP_MAX, TEMP_MIN, Measure
+from skyledger.storage.sizing import in_shares
 
 # The share of a batch that a measure may leave null without a warning.
 NULL_TOLERANCE = 0.10
@@ -143,7 +144,8 @@ def profile(
 
     ``batches`` lists the batches to report on, empty ones included. Its other columns are carried along and
     may include ``expected_cities``. The rows are scanned once, and counted by key, by city and by batch.
-    A city's dates are counted as bits of masks, so a task holds one entry for up to 64 keys.
+    A city's dates are counted as bits of masks, so a task holds one entry for up to 64 keys. Large input is
+    counted at once, in a number of tasks that grows with it.
     """
     sums = {"row_count": "count(*)"} | {c.name: f"count_if({c.count_rows})" for c in checks if c.count_rows}
     finest = sorted({name for check in checks for name in check.count_distinct})
@@ -160,7 +162,7 @@ def profile(
         columns = sorted(check.count_distinct)
         sums[check.name] = "sum(_distinct)" if columns == finest else f"count(DISTINCT struct({', '.join(columns)}))"
     counters = list(sums)
-    counts = rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
+    counts = in_shares(rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items())))
     if batches is not None:
         counts = batches.join(counts.hint("merge"), list(by), "left")
     if "expected_cities" not in counts.columns:
