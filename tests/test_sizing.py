@@ -74,3 +74,7 @@ def test_settings_for_one_step_are_added_to_the_callers_and_do_not_reach_them(sp
 
 def test_the_stored_reports_get_more_tasks_for_more_rows(task_growth):
     assert task_growth(quality.quality_report_json) >= 2
+
+
+def test_the_suite_gets_more_tasks_for_more_rows(task_growth):
+    assert task_growth(quality.quality_suite) >= 2
