@@ -78,3 +78,7 @@ def test_the_stored_reports_get_more_tasks_for_more_rows(task_growth):
 
 def test_the_suite_gets_more_tasks_for_more_rows(task_growth):
     assert task_growth(quality.quality_suite) >= 2
+
+
+def test_the_verdicts_get_more_tasks_for_more_rows(task_growth):
+    assert task_growth(quality.quality_verdict) >= 2
