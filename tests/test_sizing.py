@@ -82,3 +82,7 @@ def test_the_suite_gets_more_tasks_for_more_rows(task_growth):
 
 def test_the_verdicts_get_more_tasks_for_more_rows(task_growth):
     assert task_growth(quality.quality_verdict) >= 2
+
+
+def test_the_audit_of_the_facts_gets_more_tasks_for_more_rows(task_growth):
+    assert task_growth(quality.stored_facts_audit) >= 2
