@@ -86,3 +86,7 @@ def test_the_verdicts_get_more_tasks_for_more_rows(task_growth):
 
 def test_the_audit_of_the_facts_gets_more_tasks_for_more_rows(task_growth):
     assert task_growth(quality.stored_facts_audit) >= 2
+
+
+def test_the_uniqueness_check_gets_more_tasks_for_more_rows(task_growth):
+    assert task_growth(quality.unique_city_date) >= 2
