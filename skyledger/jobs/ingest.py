@@ -150,7 +150,9 @@ class IngestJob:
         accepted = outcomes.where("status = 'succeeded'").select(*RUN_ORDER)
         if accepted.isEmpty():
             return outcomes, None
-        winners = latest(rows.join(accepted, "run_id"), KEY, RUN_ORDER).withColumn("loaded_at", F.current_timestamp())
+        # An accepted run holds a key only once, so sorting before the shuffle would cost much and drop little.
+        candidates = rows.join(accepted, "run_id").repartition("city_id")
+        winners = latest(candidates, KEY, RUN_ORDER).withColumn("loaded_at", F.current_timestamp())
         return outcomes, self.warehouse.facts.upsert(winners, newest_by=RUN_ORDER)
 
     def _fetch(self, runs: DataFrame, cities: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from skyledger.operators.keyed import empty
 from skyledger.schema import KEY, MEASURES, STRING, TEXT_LINE, VARIANT, Measure, bronze, record
 from skyledger.storage.files import Location
 from skyledger.storage.journal import Journal
+from skyledger.storage.sizing import with_open_files
 
 MAX_PLAIN_LINES = 20_000
 
@@ -35,9 +36,9 @@ def write_landings(
 
     A replaced landing may be the only copy of what the archive once said, so it is kept in ``_superseded``.
     """
-    lines = rows.select(*by, *bronze(measures).names)
-    writer = lines.write.partitionBy(*by).options(ignoreNullFields=False, compression=compression_for(rows))
-    Journal(rows.sparkSession, folder).replace_partitions(writer.json, len(by))
+    with with_open_files(rows.select(*by, *bronze(measures).names)) as lines:
+        writer = lines.write.partitionBy(*by).options(ignoreNullFields=False, compression=compression_for(rows))
+        Journal(rows.sparkSession, folder).replace_partitions(writer.json, len(by))
 
 
 def read_landings(

@@ -19,6 +19,10 @@ from skyledger.schema import DATE, TIMESTAMP, record
 from skyledger.storage.files import Location
 from skyledger.storage.journal import EVERYTHING, Journal, Version
 from skyledger.storage.scratch import stage
+from skyledger.storage.sizing import input_bytes, shares_of, with_open_files
+
+# Open files are buffered in memory, so the splits of the source are merged only up to this size.
+FILL_TASK_BYTES = 256 << 20
 
 _AS_NUMBER = {DATE: (F.unix_date, F.date_from_unix_date), TIMESTAMP: (F.unix_micros, F.timestamp_micros)}
 
@@ -72,6 +76,20 @@ class Table:
         self.recover()
         self._commit(self._laid_out(rows), EVERYTHING)
 
+    def fill(self, rows: DataFrame) -> None:
+        """``replace`` for rows that come straight from files. Large ones are written by the tasks that read them.
+
+        Each task makes a file per period, so small sources and daily partitions are still gathered by a shuffle.
+        """
+        shares = shares_of(rows)
+        if shares == 1 or self.grain == "day":
+            self.replace(rows)
+            return
+        self.recover()
+        tasks = min(shares, max(self.spark.sparkContext.defaultParallelism, input_bytes(rows) // FILL_TASK_BYTES + 1))
+        with with_open_files(self._laid_out(rows, rebalance=False).coalesce(tasks)) as laid_out:
+            self._commit(laid_out, EVERYTHING)
+
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add ``rows``. Large ones that are evenly spread already need no ``rebalance``, and so no shuffle."""
         self.recover()

@@ -71,7 +71,7 @@ class Warehouse:
         warehouse = cls(spark, scratch_folder(spark, "warehouse").path)
         for table, rows in ((warehouse.facts, facts), (warehouse.cities, cities)):
             if rows is not None:
-                table.replace(rows)
+                table.fill(rows)
         return warehouse
 
     @property

@@ -4,11 +4,15 @@ import uuid
 
 import pytest
 
-from skyledger.operators.keyed import conform
+from skyledger.jobs import ingest
+from skyledger.operators.keyed import conform, latest
 from skyledger.plans import quality
-from skyledger.sources.tables import SCHEMAS
+from skyledger.schema import KEY
+from skyledger.sources.landing import read_landings, write_landings
+from skyledger.sources.tables import SCHEMAS, Tables
 from skyledger.storage.sizing import with_settings
-from tests.builders import MEAN, rows_of
+from skyledger.storage.warehouse import Warehouse
+from tests.builders import MEAN, city_list, data_files, march, payload, plan_of, recorded_writes, recording, rows_of
 
 SMALL_SHARES = {"spark.skyledger.taskInputBytes": "8192", "spark.sql.shuffle.partitions": "2"}
 
@@ -90,3 +94,33 @@ def test_the_audit_of_the_facts_gets_more_tasks_for_more_rows(task_growth):
 
 def test_the_uniqueness_check_gets_more_tasks_for_more_rows(task_growth):
     assert task_growth(quality.unique_city_date) >= 2
+
+
+def test_many_facts_are_copied_into_a_warehouse_without_a_shuffle(spark, configure, two_sizes):
+    configure(SMALL_SHARES)
+    facts = Tables(spark, two_sizes[0])["fact_daily_weather"]
+    with recorded_writes() as written:
+        stored = Warehouse.scratch(spark, facts).facts
+    assert ["Exchange" in plan_of(step) for step in written] == [False]
+    assert rows_of(stored.read(), *facts.columns) == rows_of(facts)
+    assert {file.parent.name for file in data_files(stored.path)} == {"month_from=2022-01-01", "month_from=2022-04-01"}
+
+
+@pytest.mark.parametrize("landings", [3, 90])
+def test_many_rows_are_landed_whole_through_open_files(spark, configure, two_sizes, tmp_path, landings):
+    configure(SMALL_SHARES)
+    name, folder = f"concat('n', pmod(hash(city_id), {landings})) AS landing", str(tmp_path / "bronze")
+    rows = Tables(spark, two_sizes[0])["bronze_weather"].coalesce(1).selectExpr("*", name)
+    with recorded_writes() as written:
+        write_landings(rows, folder)
+    assert written[0].sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters") != "0"
+    assert rows_of(read_landings(spark, folder), "landing", *KEY, MEAN) == rows_of(rows, "landing", *KEY, MEAN)
+
+
+def test_accepted_rows_are_not_sorted_before_their_shuffle(warehouse, monkeypatch):
+    winners = []
+    monkeypatch.setattr(ingest, "latest", lambda *arguments: winners.append(latest(*arguments)) or winners[-1])
+    archive = recording({("first", "aa"): payload(1, 2)})
+    job = ingest.IngestJob(warehouse, city_list("aa"), archive, gold=False, export=False)
+    assert job.run_window(march(1), march(2), run_id="first").rows_loaded == 2
+    assert "Sort" not in plan_of(winners[0]).partition("Exchange")[2]
