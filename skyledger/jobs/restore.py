@@ -44,7 +44,7 @@ def rehydrate(warehouse: Warehouse, config: DataFrame, lines: DataFrame) -> int:
 def restore_export(warehouse: Warehouse, folder: str) -> None:
     """Make the facts exactly those of the unedited export in ``folder``."""
     exported = snapshot.read_export(warehouse.spark, folder, measures=warehouse.measures)
-    warehouse.facts.replace(exported.withColumn("loaded_at", F.current_timestamp()))
+    warehouse.facts.fill(exported.withColumn("loaded_at", F.current_timestamp()))
 
 
 def restore_lost_facts(warehouse: Warehouse) -> None:

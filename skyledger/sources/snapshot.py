@@ -10,14 +10,19 @@ from skyledger.functions.documents import once
 from skyledger.functions.text import csv_fields, is_csv_number
 from skyledger.operators.joins import lookup
 from skyledger.operators.keyed import conform, latest
-from skyledger.operators.ordering import counted_off, with_rows_before
+from skyledger.operators.ordering import counted_off, with_range_label, with_rows_before
 from skyledger.schema import KEY, LONG, MEASURES, TEXT_LINE, Measure, observation, record
 from skyledger.storage.files import Location
 from skyledger.storage.journal import Journal
+from skyledger.storage.scratch import stage
 
 MIN_ROWS_PER_FILE = 100_000
 MAX_FILES = 100_000
 
+# Spark shuffles into up to 200 partitions without buffering rows. More are used only to keep each task's sort small.
+_UNBUFFERED_TASKS = 192
+_ROWS_PER_TASK = 2_000_000
+
 _DATASET = "fact_daily_weather.csv"
 _DIALECT = {
     "header": "true",
@@ -35,15 +40,19 @@ def write_export(
 
     In path order the files hold the facts sorted by key. They are cut by counting rows per city, not by
     Spark's sampled range boundaries, and ``loaded_at`` is left out: equal facts give equal file contents.
+    A row finds its file from the first city of each, so the facts are shuffled once however many cities there are.
     """
     rows = facts.select(*observation(measures).names)
     cities, total = counted_off(rows.groupBy("city_id").count(), ["city_id"])
     writer = rows.write
     if total:
         rows_per_file = max(min_rows_per_file, total // MAX_FILES + 1)
-        assigned = rows.join(cities.selectExpr("city_id", f"int(rows_before div {rows_per_file}) AS part"), "city_id")
+        files, named = total // rows_per_file + 1, F.col("city_id").isNotNull()
+        parts = cities.where(named).groupBy(F.expr(f"int(rows_before div {rows_per_file})").alias("part"))
+        starts = stage(parts.agg(F.min("city_id").alias("city_id")).select("city_id", "part"))
         writer = (
-            assigned.repartitionById(total // rows_per_file + 1, "part")
+            with_range_label(rows.where(named), starts, files)
+            .repartitionById(min(files, max(_UNBUFFERED_TASKS, total // _ROWS_PER_TASK)), "part")
             .withColumn("part", F.lpad("part", len(str(MAX_FILES)), "0"))
             .sortWithinPartitions("part", *KEY)
             .write.partitionBy("part")

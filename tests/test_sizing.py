@@ -5,9 +5,12 @@ import uuid
 import pytest
 
 from skyledger.jobs import ingest
+from skyledger.jobs.restore import export_facts, restore_export
 from skyledger.operators.keyed import conform, latest
+from skyledger.operators.ordering import with_range_label
 from skyledger.plans import quality
-from skyledger.schema import KEY
+from skyledger.schema import KEY, OBSERVATION
+from skyledger.sources import snapshot
 from skyledger.sources.landing import read_landings, write_landings
 from skyledger.sources.tables import SCHEMAS, Tables
 from skyledger.storage.sizing import with_settings
@@ -88,6 +91,37 @@ def test_the_verdicts_get_more_tasks_for_more_rows(task_growth):
     assert task_growth(quality.quality_verdict) >= 2
 
 
+def test_a_large_export_is_restored_without_a_shuffle_or_a_sort(spark, configure, two_sizes, warehouse):
+    source = Warehouse.scratch(spark, Tables(spark, two_sizes[0])["fact_daily_weather"])
+    export_facts(source, 300)
+    configure(SMALL_SHARES)
+    with recorded_writes() as written:
+        restore_export(warehouse, source.export_folder)
+    assert ["Exchange" in plan_of(step) for step in written] == [False]
+    assert written[0].sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters") != "0"
+    assert rows_of(warehouse.facts.read(), *OBSERVATION.names) == rows_of(source.facts.read(), *OBSERVATION.names)
+
+
+def test_an_export_shuffles_the_facts_once_however_many_cities(spark, configure, monkeypatch, two_sizes, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(snapshot, "_UNBUFFERED_TASKS", 3)
+    facts = Tables(spark, two_sizes[0])["fact_daily_weather"]
+    with recorded_writes() as written:
+        snapshot.write_export(facts, str(tmp_path), 100)
+    assert "Join" not in plan_of(written[-1])
+    files = [file.read_text().splitlines()[1:] for file in data_files(str(tmp_path))]
+    assert list(map(len, files)) == [100] * 10
+    keys = [line.split(",")[:2] for lines in files for line in lines]
+    assert keys == [[city, str(day)] for city, day in rows_of(facts, *KEY)]
+
+
+@pytest.mark.parametrize(("ranges", "most"), [(1, 1), (2, 2), (4, 4), (5, 5), (3, 40)])
+def test_every_value_finds_its_range(spark, ranges, most):
+    starts = spark.range(ranges).selectExpr("id * 10 AS value", "-id AS label")
+    found = with_range_label(spark.range(60).toDF("value"), starts, most)
+    assert rows_of(found) == [(value, -min(value // 10, ranges - 1)) for value in range(60)]
+
+
 def test_the_audit_of_the_facts_gets_more_tasks_for_more_rows(task_growth):
     assert task_growth(quality.stored_facts_audit) >= 2
 
