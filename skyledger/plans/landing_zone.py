@@ -19,18 +19,18 @@ def settling_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def observation_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the source corrected each observation from one accepted landing to the next."""
-    return landing_zone.revisions(Tables(spark, sf_dir)["bronze_weather"])
+    return landing_zone.revisions(Tables(spark, sf_dir).in_shares("bronze_weather"))
 
 
 def gate_cost_by_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many good rows each blocking rule turns away along with the bad ones, as a basis for tuning it."""
-    return landing_zone.gate_cost(Tables(spark, sf_dir)["bronze_weather"])
+    return landing_zone.gate_cost(Tables(spark, sf_dir).in_shares("bronze_weather"))
 
 
 def days_lost_to_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Observations that were fetched but never stored, because every batch that held them was rejected."""
     tables = Tables(spark, sf_dir)
-    return landing_zone.days_lost_to_gate(tables["bronze_weather"], tables["fact_daily_weather"])
+    return landing_zone.days_lost_to_gate(tables.in_shares("bronze_weather"), tables["fact_daily_weather"])
 
 
 def unit_change_suspects(spark: SparkSession, sf_dir: str) -> DataFrame:

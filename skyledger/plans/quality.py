@@ -19,7 +19,7 @@ def _landing_counts(
     spark: SparkSession, sf_dir: str, suite: Sequence[checks.Check] = checks.STANDARD_CHECKS
 ) -> DataFrame:
     tables = Tables(spark, sf_dir)
-    return checks.profile(tables["bronze_weather"], LANDING, suite, batches=tables["landings"])
+    return checks.profile(tables.in_shares("bronze_weather"), LANDING, suite, batches=tables["landings"])
 
 
 def quality_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def stored_facts_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def check_failure_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each check failed on each day, to spot a source going bad or a check too noisy to heed."""
     tables = Tables(spark, sf_dir)
-    return landing_zone.check_failure_trend(tables["landings"], tables["bronze_weather"])
+    return landing_zone.check_failure_trend(tables["landings"], tables.in_shares("bronze_weather"))
 
 
 def _one_check(spark: SparkSession, sf_dir: str, check: checks.Check) -> DataFrame:

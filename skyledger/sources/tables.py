@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schema
 from skyledger.schema import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 from skyledger.settings import TODAY
+from skyledger.storage.sizing import read_in_shares
 
 INCREMENT_BYTES = 16 << 30
 
@@ -44,6 +45,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def in_shares(self, name: str) -> DataFrame:
+        """The table for a step that counts keys as it reads: more rows get more tasks instead of larger ones."""
+        return read_in_shares(self.spark, lambda session: Tables(session, self.folder)[name])
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, in increments of bounded size."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", INCREMENT_BYTES)

@@ -3,12 +3,14 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.jobs import ingest
 from skyledger.jobs.restore import export_facts, restore_export
-from skyledger.operators.keyed import conform, latest
+from skyledger.operators import checks
+from skyledger.operators.keyed import conform, latest, with_date_blocks
 from skyledger.operators.ordering import with_range_label
-from skyledger.plans import quality
+from skyledger.plans import landing_zone, quality
 from skyledger.schema import KEY, OBSERVATION
 from skyledger.sources import snapshot
 from skyledger.sources.landing import read_landings, write_landings
@@ -158,3 +160,47 @@ def test_accepted_rows_are_not_sorted_before_their_shuffle(warehouse, monkeypatc
     job = ingest.IngestJob(warehouse, city_list("aa"), archive, gold=False, export=False)
     assert job.run_window(march(1), march(2), run_id="first").rows_loaded == 2
     assert "Sort" not in plan_of(winners[0]).partition("Exchange")[2]
+
+
+def most_in_a_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, two_sizes, tmp_path_factory):
+    """The tables of 4,000 rows, in files of 100."""
+    folder = str(tmp_path_factory.mktemp("split"))
+    for name in ("bronze_weather", "fact_daily_weather", "landings", "dim_city"):
+        Tables(spark, two_sizes[1])[name].write.option("maxRecordsPerFile", 100).parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.fixture
+def keys_per_scan(spark, configure, monkeypatch, many_files):
+    """The most keys that one task of a query reads and counts, where Spark would give it all. Its result must stay."""
+
+    def most(query, operator=checks):
+        expected, counted = rows_of(query(spark, many_files)), []
+        configure(SMALL_SHARES | {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"})
+        monkeypatch.setattr(operator, "with_date_blocks", lambda rows: counted.append(rows) or with_date_blocks(rows))
+        result = query(spark, many_files)
+        assert rows_of(result) == expected
+        assert result.sparkSession is spark and spark.conf.get("spark.sql.files.minPartitionNum") == "1"
+        return most_in_a_task(counted[0])
+
+    return most
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.quality_suite,
+        quality.quality_verdict,
+        quality.check_failure_trend,
+        landing_zone.gate_cost_by_check,
+        landing_zone.observation_revisions,
+        landing_zone.days_lost_to_gate,
+    ],
+)
+def test_a_task_checks_only_its_share_of_the_landed_rows(keys_per_scan, query):
+    assert keys_per_scan(query) <= 200
