@@ -20,7 +20,7 @@ from skyledger.functions.dates import real_date_sql, utc_text
 from skyledger.functions.text import names_where
 from skyledger.operators.keyed import DATE_BLOCK, with_date_blocks
 from skyledger.schema import KEY, MEASURES, TEMP_MAX, TEMP_MIN, Measure
-from skyledger.storage.sizing import in_shares
+from skyledger.storage.sizing import in_shares, join_in_shares
 
 # The share of a batch that a measure may leave null without a warning.
 NULL_TOLERANCE = 0.10
@@ -162,9 +162,8 @@ def profile(
         columns = sorted(check.count_distinct)
         sums[check.name] = "sum(_distinct)" if columns == finest else f"count(DISTINCT struct({', '.join(columns)}))"
     counters = list(sums)
-    counts = in_shares(rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items())))
-    if batches is not None:
-        counts = batches.join(counts.hint("merge"), list(by), "left")
+    counts = rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
+    counts = in_shares(counts) if batches is None else join_in_shares(batches, counts, by)
     if "expected_cities" not in counts.columns:
         counts = counts.withColumn("expected_cities", F.lit(None).cast("long"))
     return counts.fillna(0, counters)

@@ -204,3 +204,17 @@ def keys_per_scan(spark, configure, monkeypatch, many_files):
 )
 def test_a_task_checks_only_its_share_of_the_landed_rows(keys_per_scan, query):
     assert keys_per_scan(query) <= 200
+
+
+def test_a_task_judges_no_more_landings_when_there_are_more(spark, configure, two_sizes):
+    configure(SMALL_SHARES)
+    few, many = (most_in_a_task(quality.quality_verdict(spark, folder)) for folder in two_sizes)
+    assert many < 2 * few
+
+
+def test_repeated_null_and_empty_batches_are_all_reported_for_large_input(spark, configure, two_sizes):
+    configure(SMALL_SHARES)
+    batches = spark.sql("SELECT explode(array(6L, 7L, 7L, -1L, NULL)) AS landing_id")
+    counts = checks.profile(Tables(spark, two_sizes[1])["bronze_weather"], ["landing_id"], batches=batches)
+    found = rows_of(counts, "landing_id", "row_count", "unique_city_date")
+    assert found == [(None, 0, 0), (-1, 0, 0), (6, 10, 10), (7, 20, 10), (7, 20, 10)]
