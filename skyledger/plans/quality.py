@@ -66,7 +66,7 @@ def key_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stored_facts_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fourteen checks on the whole fact table, into which restores put rows unchecked."""
     tables = Tables(spark, sf_dir)
-    counts = checks.profile(tables["fact_daily_weather"], [])
+    counts = checks.profile(tables.in_shares("fact_daily_weather"), [])
     expected = F.lit(tables["dim_city"].count())
     return checks.results(counts.withColumn("expected_cities", expected), []).drop("detail")
 

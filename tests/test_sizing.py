@@ -218,3 +218,7 @@ def test_repeated_null_and_empty_batches_are_all_reported_for_large_input(spark,
     counts = checks.profile(Tables(spark, two_sizes[1])["bronze_weather"], ["landing_id"], batches=batches)
     found = rows_of(counts, "landing_id", "row_count", "unique_city_date")
     assert found == [(None, 0, 0), (-1, 0, 0), (6, 10, 10), (7, 20, 10), (7, 20, 10)]
+
+
+def test_a_task_audits_only_its_share_of_the_facts(keys_per_scan):
+    assert keys_per_scan(quality.stored_facts_audit) <= 200
