@@ -54,13 +54,13 @@ def quality_report_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 def failing_rows_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the rows for which their landing is rejected, with the checks that each one fails."""
     quarantine = Warehouse.scratch(spark).failing_rows
-    quarantine.replace(gate.failing_rows(Tables(spark, sf_dir)["bronze_weather"], LANDING))
+    quarantine.replace(gate.failing_rows(Tables(spark, sf_dir).in_shares("bronze_weather"), LANDING))
     return quarantine.read()
 
 
 def key_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landings that the loader must refuse for null, malformed or repeated keys."""
-    return gate.key_violations(Tables(spark, sf_dir)["bronze_weather"], LANDING)
+    return gate.key_violations(Tables(spark, sf_dir).in_shares("bronze_weather"), LANDING)
 
 
 def stored_facts_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs import ingest
 from skyledger.jobs.restore import export_facts, restore_export
-from skyledger.operators import checks
+from skyledger.operators import checks, gate
 from skyledger.operators.keyed import conform, latest, with_date_blocks
 from skyledger.operators.ordering import with_range_label
 from skyledger.plans import landing_zone, quality
@@ -222,3 +222,11 @@ def test_repeated_null_and_empty_batches_are_all_reported_for_large_input(spark,
 
 def test_a_task_audits_only_its_share_of_the_facts(keys_per_scan):
     assert keys_per_scan(quality.stored_facts_audit) <= 200
+
+
+@pytest.mark.parametrize(
+    ("query", "operator"),
+    [(quality.unique_city_date, checks), (quality.key_constraints, gate), (quality.failing_rows_quarantine, gate)],
+)
+def test_a_task_seeks_repeated_keys_only_in_its_share_of_the_rows(keys_per_scan, query, operator):
+    assert keys_per_scan(query, operator) <= 200
